@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from delaylake.functions.csv_text import typed_field, typed_flight
 from delaylake.functions.measures import all_present
 from delaylake.plans.yearly import HISTORY_YEARS, load_year_of
-from delaylake.schema import CARRIER, FLIGHT_COLUMNS, FLIGHT_NUMBER, MEASURES, ROUTE
+from delaylake.schema import (
+    CARRIER,
+    FLIGHT_COLUMNS,
+    FLIGHT_NUMBER,
+    MEASURES,
+    ROUTE,
+    require_columns,
+)
 from delaylake.tables import catalog, history
 from delaylake.tables.scratch import measured_snapshot
 
@@ -44,12 +51,14 @@ def load_first_delivery(records: DataFrame, table: str) -> None:
 
 
 def merge_corrections(changes: DataFrame, table: str, quarantine_table: str) -> None:
-    """Update and insert flights by key in a table that ``load_first_delivery`` stored.
+    """Update and insert flights by key in a history that was loaded with flight numbers.
 
-    A change replaces all stored rows with its key, and ``merge_action`` records what last happened
-    to each row. Only the flight years with changes are read and rewritten. The changes without a
-    full key become the quarantine table.
+    A change replaces all stored rows with its key. If the table has ``merge_action``, that records
+    what last happened to each row. Only the flight years with changes are read and rewritten. The
+    changes without a full key become the quarantine table.
     """
+    flights = history.read_partitioned(changes.sparkSession, table)
+    require_columns(flights, FLIGHT_KEY)
     is_keyed = all_present(*FLIGHT_KEY)
     latest, found = measured_snapshot(
         latest_per_flight(changes), years=F.collect_set(F.when(is_keyed, F.year("fl_date")))
@@ -57,14 +66,15 @@ def merge_corrections(changes: DataFrame, table: str, quarantine_table: str) ->
     catalog.replace_table(latest.where(~is_keyed).drop("copies"), quarantine_table)
 
     key = list(FLIGHT_KEY)
-    winners = latest.where(is_keyed).select(*key, *MEASURES)
-    stored = history.read_partitioned(changes.sparkSession, table).where(
+    winners = latest.where(is_keyed)
+    stored = flights.where(
         (F.col("load_unit") == history.FULL_LOAD) & F.col("fl_year").isin(found["years"])
     )
     matched = stored.join(winners, key, "left_semi").select(*key).distinct()
     applied = winners.join(matched.withColumn("merge_action", F.lit("updated")), key, "left")
     changed = history.laid_out(applied.fillna({"merge_action": "inserted"}), history.FULL_LOAD)
-    catalog.overwrite_partitions(stored.join(winners, key, "left_anti").unionByName(changed), table)
+    kept = stored.join(winners, key, "left_anti")
+    catalog.overwrite_partitions(kept.unionByName(changed.select(stored.columns)), table)
 
 
 def compare_deliveries(

@@ -1,0 +1,37 @@
+"""Turning recorded flights back into the messages that a sender would have sent."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from delaylake.functions.messages import encode_flight
+from delaylake.functions.times import slot_number
+from delaylake.operators.running import with_running
+from delaylake.schema import FLIGHT_COLUMNS
+from delaylake.tables.scratch import snapshot
+
+_BUCKET_LENGTH = timedelta(minutes=10)
+
+
+def as_messages(flights: DataFrame, partitions: int = 8) -> DataFrame:
+    """One message per flight, sent at its ingest_ts.
+
+    Each partition's offsets count up from 0 in order of send time. The flights are dealt evenly
+    over the partitions, copies of one flight too, so which partition gets a flight is arbitrary.
+    """
+    dealt = snapshot(
+        flights.select(
+            F.pmod(F.monotonically_increasing_id(), F.lit(partitions)).alias("msg_partition"),
+            F.col("ingest_ts").alias("msg_ts"),
+            F.lit(1).alias("messages"),
+            *FLIGHT_COLUMNS,
+        )
+    )
+    bucket = slot_number("msg_ts", _BUCKET_LENGTH)
+    return with_running(dealt, ["msg_partition"], bucket, ["msg_ts"], ["messages"]).select(
+        "msg_partition",
+        F.coalesce("messages_before", F.lit(0)).alias("msg_offset"),
+        "msg_ts",
+        encode_flight().alias("msg_value"),
+    )

@@ -2,11 +2,12 @@
 
 import json
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.schema import MESSAGE_SCHEMA
@@ -29,6 +30,9 @@ class Topic(Protocol):
     def offset_ranges(self, spark: SparkSession, progress: str) -> dict[int, range]:
         """For each partition, offsets up to its end that cover all the job has yet to read."""
 
+    def send(self, messages: DataFrame) -> None:
+        """Add messages whose offsets count from 0 at the end of the topic."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -60,6 +64,11 @@ class KafkaTopic:
         report = query and query.lastProgress
         return unread_offsets(json.loads(report.json)["sources"][0], self.name) if report else {}
 
+    def send(self, messages: DataFrame) -> None:
+        """Add the messages' bytes. Kafka gives them their partitions, offsets and times."""
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        messages.select(F.col("msg_value").alias("value")).write.save(format="kafka", **options)
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -79,11 +88,7 @@ class FolderTopic:
         firsts = self._first_offsets(spark, progress)
         if not firsts:
             return messages
-        first_by_partition = F.map_from_arrays(
-            F.lit(list(firsts)).cast("array<bigint>"), F.lit(list(firsts.values()))
-        )
-        is_new = F.col("msg_offset") >= F.try_element_at(first_by_partition, "msg_partition")
-        return messages.where(F.coalesce(is_new, F.lit(True)))
+        return messages.where(F.coalesce(F.col("msg_offset") >= by_partition(firsts), F.lit(True)))
 
     def offset_ranges(self, spark: SparkSession, progress: str) -> dict[int, range]:
         """For each partition, the offsets from the job's start position to the present end."""
@@ -101,6 +106,12 @@ class FolderTopic:
         """Add messages that already have their partition, offset and send time."""
         messages.select(*MESSAGE_SCHEMA.names).to(MESSAGE_SCHEMA).write.parquet(self.path, "append")
 
+    def send(self, messages: DataFrame) -> None:
+        """Add messages whose offsets count from 0 at the end of their partitions."""
+        ends = {part: held.stop for part, held in self._held_offsets(messages.sparkSession).items()}
+        shift = F.coalesce(by_partition(ends), F.lit(0))
+        self.publish(messages.withColumn("msg_offset", F.col("msg_offset") + shift))
+
     def _first_offsets(self, spark: SparkSession, progress: str) -> dict[int, int]:
         """The lowest offset to read in each partition with a backlog; fixed at the first start."""
         saved = SharedPath(spark, progress) / "start-offsets.json"
@@ -110,11 +121,19 @@ class FolderTopic:
         return {int(partition): offset for partition, offset in saved.read_json().items()}
 
     def _held_offsets(self, spark: SparkSession) -> dict[int, range]:
-        by_partition = self.read(spark).groupBy("msg_partition")
-        ends = by_partition.agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+        if not SharedPath(spark, self.path).exists():
+            return {}
+        partitions = self.read(spark).groupBy("msg_partition")
+        ends = partitions.agg(F.min("msg_offset"), F.max("msg_offset")).collect()
         return {partition: range(first, last + 1) for partition, first, last in ends}
 
 
+def by_partition(numbers: Mapping[int, int]) -> Column:
+    """The number given for a message's partition, or null."""
+    keys, values = (F.lit(list(side)).cast("array<bigint>") for side in (numbers, numbers.values()))
+    return F.try_element_at(F.map_from_arrays(keys, values), "msg_partition")
+
+
 def stream_id(spark: SparkSession, progress: str) -> str:
     """The id that Spark gave the stream with that progress folder. Restarts keep it."""
     return (SharedPath(spark, progress) / "metadata").read_json()["id"]

@@ -17,6 +17,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that a statement gives over the extracts in a folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Both must have the same column names, types and rows, in any order of rows."""
     with connect(data_dir) as connection:
