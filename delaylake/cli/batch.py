@@ -3,7 +3,16 @@
 from argparse import Namespace
 
 from delaylake.cli.lake import Commands, Lake, add_command, add_output_options, put_out
-from delaylake.plans import corrections, estimates, gold, loads, predictions, quality, yearly
+from delaylake.plans import (
+    corrections,
+    estimates,
+    gold,
+    increments,
+    loads,
+    predictions,
+    quality,
+    yearly,
+)
 from delaylake.plans.uploads import Upload, inventory
 from delaylake.sources.text_tree import list_files, read_lines
 from delaylake.tables import history
@@ -11,8 +20,8 @@ from delaylake.tables import history
 
 def add_commands(commands: Commands) -> None:
     """Add the subcommands of this module."""
-    on_folders = (reload_history, load_years, run_batch, check_upload, load_upload, merge_corrections)
-    parsers = {job: add_command(commands, job) for job in on_folders}
+    on_trees = (reload_history, load_years, run_batch, check_upload, load_upload, merge_corrections)
+    parsers = {job: add_command(commands, job) for job in on_trees}
     for parser in parsers.values():
         parser.add_argument("folder", help="root of a tree of CSV files")
     for job in (reload_history, load_years, run_batch):
@@ -44,7 +53,7 @@ def add_commands(commands: Commands) -> None:
     add_command(commands, build_airports)
     add_command(commands, split_history)
     add_output_options(add_command(commands, sketch_routes))
-    add_command(commands, train_arrival_model).add_argument("model", help="new folder to save it in")
+    add_command(commands, train_arrival_model).add_argument("model", help="new folder for it")
 
     parser = add_command(commands, refresh_routes)
     parser.add_argument("increment", help="name under which the flights count once")
@@ -128,10 +137,11 @@ def build_airports(lake: Lake, args: Namespace) -> None:
 
 
 def refresh_routes(lake: Lake, args: Namespace) -> None:
-    """Count new flights into the route table; history is read only the first time."""
+    """Count new flights into the route table; history is read once after each gold build."""
     tables = lake.table("route_totals"), lake.routes
-    gold.add_to_routes(history.read(lake.spark, lake.history), "history", *tables)
-    gold.add_to_routes(lake.spark.read.parquet(args.path), args.increment, *tables)
+    if not increments.is_started(lake.spark, lake.routes):
+        increments.start(history.read(lake.spark, lake.history), *tables)
+    increments.add(lake.spark.read.parquet(args.path), args.increment, *tables)
 
 
 def split_history(lake: Lake, args: Namespace) -> None:

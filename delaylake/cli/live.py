@@ -6,14 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from delaylake.cli.lake import Commands, Lake, add_command
+from delaylake.cli.lake import Commands, Lake, add_command, add_output_options, put_out
 from delaylake.errors import DelayLakeError, MissingTableError
 from delaylake.plans import maintenance, serving
 from delaylake.plans.replay import as_messages
 from delaylake.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from delaylake.streaming import boards, closed_hours, enrich, episodes, ingest, knock_on, monitor
 from delaylake.streaming.batches import Run, finish
-from delaylake.tables import history, segments
+from delaylake.tables import history, keyed, live, segments
 
 _INGESTS = {
     "all": ingest.start_ingest,
@@ -33,6 +33,16 @@ _STREAMS = {
     "knock_on_delays": knock_on.start_flagging,
     "closed_hours": closed_hours.start_closing,
 }
+_WINDOWED_STREAMS = ("airline_hours", "airport_windows")
+# How to read each table that a stream keeps.
+_READERS = {
+    **dict.fromkeys(_STREAMS, keyed.read),
+    "troubled_slots": episodes.read_episodes,
+    "knock_on_delays": knock_on.read_flagged,
+    "closed_hours": closed_hours.read_account,
+    "route_alerts": segments.read,
+    "predicted_arrivals": segments.read,
+}
 
 
 def add_commands(commands: Commands) -> None:
@@ -44,16 +54,23 @@ def add_commands(commands: Commands) -> None:
     variant.add_argument("--monitor", action="store_true", help="also record throughput and lag")
 
     parser = add_command(commands, stream)
-    parser.add_argument("table", choices=[*_STREAMS, "route_alerts", "predicted_arrivals"])
+    parser.add_argument("table", choices=_READERS)
     parser.add_argument("--model", help="folder of the saved model, for predicted_arrivals")
+    parser.add_argument("--forget-after", help=f"watermark for {' and '.join(_WINDOWED_STREAMS)}")
     _add_stream_options(parser)
 
+    parser = add_command(commands, show_stream)
+    parser.add_argument("table", choices=[*_READERS, "quarantine", "lag"])
+    add_output_options(parser)
+
     parser = add_command(commands, panel)
     parser.add_argument("--every", type=float, default=2, help="seconds between refreshes")
     parser.add_argument("--once", action="store_true", help="print the panel once and end")
 
     parser = add_command(commands, compact)
-    parser.add_argument("--table", help="a table that a stream appends to; default: the live table")
+    parser.add_argument(
+        "--table", choices=["route_alerts", "predicted_arrivals"], help="default: the live table"
+    )
     parser.add_argument("--file-bytes", type=int, default=segments.TARGET_FILE_BYTES)
 
     parser = add_command(commands, roll_over)
@@ -85,10 +102,23 @@ def stream(lake: Lake, args: Namespace) -> None:
         if not args.model:
             raise DelayLakeError("predicted_arrivals needs --model; see train-arrival-model")
         finish(enrich.start_arrival_scoring(messages, args.model, table, run))
+    elif args.table in _WINDOWED_STREAMS:
+        finish(_STREAMS[args.table](messages, table, run, args.forget_after))
     else:
         finish(_STREAMS[args.table](messages, table, run))
 
 
+def show_stream(lake: Lake, args: Namespace) -> None:
+    """Show what a stream has stored so far, or the ingest's quarantine or lag readings."""
+    if args.table == "quarantine":
+        rows = segments.read(lake.spark, ingest.quarantine_table(lake.live))
+    elif args.table == "lag":
+        rows = monitor.read_readings(lake.spark, lake.live)
+    else:
+        rows = _READERS[args.table](lake.spark, lake.table(args.table))
+    put_out(rows, lake, args)
+
+
 def panel(lake: Lake, args: Namespace) -> None:
     """Print the all-time rankings, and the live figures again and again."""
     has_rankings = False
@@ -103,7 +133,10 @@ def panel(lake: Lake, args: Namespace) -> None:
 
 def compact(lake: Lake, args: Namespace) -> None:
     """Merge the small files that frequent appends leave."""
-    segments.compact(lake.spark, lake.table(args.table) if args.table else lake.live, args.file_bytes)
+    if args.table:
+        segments.compact(lake.spark, lake.table(args.table), args.file_bytes)
+    else:
+        live.compact(lake.spark, lake.live, args.file_bytes)
 
 
 def roll_over(lake: Lake, args: Namespace) -> None:

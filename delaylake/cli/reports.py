@@ -48,9 +48,12 @@ _HISTORY_REPORTS = {
     "sample": estimates.sample_by_airline_and_year,
     "column-profile": quality.column_profile,
     "reporting-gaps": quality.reporting_gaps,
+    "delivery-faults": quality.delivery_faults,
+    "code-variants": quality.code_variants,
 }
 _LIVE_REPORTS = {
     "unified-airlines": blended.unified_airlines,
+    "layer-overlap": blended.layer_overlap,
     "live-routes": blended.routes_against_history,
     "live-percentiles": blended.delay_percentiles,
 }

@@ -1,5 +1,7 @@
 """Splitting CSV lines and typing their fields. Text that cannot be read becomes null."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +57,12 @@ def unquote(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def header_names(line: Column) -> Column:
+    """The names in a header line: unquoted, with A to Z in lower case, and no byte-order mark."""
+    plain = F.translate(F.regexp_replace(line, "^\ufeff", ""), ascii_uppercase, ascii_lowercase)
+    return F.transform(split_fields(plain), unquote)
+
+
 def top_folder(path: Column) -> Column:
     """The first folder of a relative path; null for a file at the root."""
     return F.when(path.contains("/"), F.substring_index(path, "/", 1))

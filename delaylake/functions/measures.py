@@ -4,9 +4,6 @@ Means skip nulls, are null without values, and let NaN and infinities through. A
 not see those goes through ``known`` first.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,52 +18,45 @@ _FIGURES = {
     "arr_delay": ("avg_arr_delay", 1),
     "cancelled": ("cancel_pct", 100),
 }
+_PARTS = ("sum", "count")
 
 
 def is_known(name: str) -> Column:
-    """Whether a number is finite; null for null. Spark orders NaN above infinity."""
-    return (F.col(name) > float("-inf")) & (F.col(name) < float("inf"))
+    """Whether a number is finite; null for null."""
+    return F.expr(_is_finite(name))
 
 
 def known(name: str) -> Column:
     """The number if it is finite, else null."""
-    return F.when(is_known(name), F.col(name))
+    return F.expr(f"CASE WHEN {_is_finite(name)} THEN {name} END")
 
 
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def figures(*measures: str) -> list[Column]:
     """Aggregates over flights: total_flights and the published figure of each measure."""
-    return [F.count("*").alias("total_flights"), *(_figure(m, F.avg(m)) for m in measures)]
+    return [F.expr("count(*) AS total_flights"), *(_figure(m, f"avg({m})") for m in measures)]
 
 
 def totals(*measures: str) -> list[Column]:
     """Aggregates over flights that add up: total_flights, <measure>_sum and <measure>_count."""
-    return [
-        F.count("*").alias("total_flights"),
-        *(F.sum(measure).alias(f"{measure}_sum") for measure in measures),
-        *(F.count(measure).alias(f"{measure}_count") for measure in measures),
-    ]
+    parts = (F.expr(f"{part}({m}) AS {m}_{part}") for part in _PARTS for m in measures)
+    return [F.expr("count(*) AS total_flights"), *parts]
 
 
 def merged_totals(*measures: str) -> list[Column]:
     """Aggregates that turn rows of ``totals`` into the totals of a wider group."""
-    parts = [f"{measure}_{part}" for part in ("sum", "count") for measure in measures]
-    return [F.sum(name).alias(name) for name in ("total_flights", *parts)]
-
-
-def merged_mean(measure: str) -> Column:
-    """The aggregate that gives the mean of a measure from rows of ``totals``."""
-    return F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_count"))
+    parts = (f"{measure}_{part}" for part in _PARTS for measure in measures)
+    return [F.expr(f"sum({name}) AS {name}") for name in ("total_flights", *parts)]
 
 
 def merged_figures(*measures: str) -> list[Column]:
     """Aggregates over rows of ``totals`` that equal ``figures`` over the flights behind them."""
-    flights = F.sum("total_flights").alias("total_flights")
-    return [flights, *(_figure(measure, merged_mean(measure)) for measure in measures)]
+    means = (_figure(m, f"try_divide(sum({m}_sum), sum({m}_count))") for m in measures)
+    return [F.expr("sum(total_flights) AS total_flights"), *means]
 
 
 def sum_where(condition: Column, name: str) -> Column:
@@ -74,6 +64,11 @@ def sum_where(condition: Column, name: str) -> Column:
     return F.sum(F.when(condition, F.col(name)).otherwise(0))
 
 
-def _figure(measure: str, mean: Column) -> Column:
+def _is_finite(name: str) -> str:
+    """Two comparisons, which a Parquet scan can use. Spark orders NaN above infinity."""
+    return f"{name} > double('-inf') AND {name} < double('inf')"
+
+
+def _figure(measure: str, mean: str) -> Column:
     name, factor = _FIGURES[measure]
-    return (mean * factor).alias(name)
+    return F.expr(f"{mean} * {factor} AS {name}")

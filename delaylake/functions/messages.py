@@ -40,7 +40,7 @@ def with_body(messages: DataFrame, body_type: str) -> DataFrame:
     )
     # Spark does not push filters below a generator, so each message is parsed only once.
     opened = messages.select("*", F.inline(F.array(envelope)))
-    return opened.select(*messages.columns, F.when(F.col("is_whole"), F.col("body")).alias("body"))
+    return opened.select(*messages.columns, F.expr("CASE WHEN is_whole THEN body END AS body"))
 
 
 def parse_flights(messages: DataFrame) -> DataFrame:
@@ -80,8 +80,8 @@ def encode_flight() -> Column:
 
 
 def _with_flight(messages: DataFrame) -> DataFrame:
-    return with_body(messages, f"struct<{_BODY}>").select(
+    return with_body(messages, f"struct<{_BODY}>").selectExpr(
         "*",
-        F.col("body.FL_DATE").try_cast("date").alias("fl_date"),
-        *(F.col(f"body.{name.upper()}").alias(name) for name in (*CODES, *MEASURES)),
+        "try_cast(body.FL_DATE AS DATE) AS fl_date",
+        *(f"body.{name.upper()} AS {name}" for name in (*CODES, *MEASURES)),
     )

@@ -1,4 +1,4 @@
-"""Communities of a weighted graph by the Louvain method (Blondel et al., 2008), run in parallel."""
+"""Communities of a weighted graph by the Louvain method (Blondel et al., 2008), in parallel."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,28 +18,21 @@ def find_communities(
     higher resolution gives smaller communities. Nodes move to the neighbouring community that gains
     most; then the communities become the nodes of the next level, until none merge any more.
     """
-    both_ways = edges.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("src").alias("node"), F.col("dst").alias("neighbour")),
-                F.struct(F.col("dst").alias("node"), F.col("src").alias("neighbour")),
-            )
-        ),
-        "weight",
-    )
-    links, members = snapshot(_summed(both_ways)), None
+    both_ways = "stack(4, src, dst, w, dst, src, w, src, src, 0D, dst, dst, 0D)"
+    links = edges.withColumn("w", F.col("weight").cast("double")).selectExpr(both_ways)
+    links, members = links.toDF("node", "neighbour", "weight"), None
     for _ in range(max_levels):
-        placed, has_moved = _settle(links, resolution, max_sweeps)
+        links, graph = measured_snapshot(_summed(links), weight=F.sum("weight"))
+        placed, has_moved = _settle(links, graph["weight"], resolution, max_sweeps)
         members = placed if members is None else _relabelled(members, "community", placed)
         if not has_moved:
             break
-        merged = _relabelled(_relabelled(links, "node", placed), "neighbour", placed)
-        links = snapshot(_summed(merged))
+        links = _relabelled(_relabelled(links, "node", placed), "neighbour", placed)
     return members
 
 
 def _summed(links: DataFrame) -> DataFrame:
-    return links.groupBy("node", "neighbour").agg(F.sum("weight").cast("double").alias("weight"))
+    return links.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight"))
 
 
 def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
@@ -48,55 +41,51 @@ def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
     return joined.drop(column).withColumnRenamed("_community", column)
 
 
-def _settle(links: DataFrame, resolution: float, max_sweeps: int) -> tuple[DataFrame, bool]:
-    """The (node, community) of one level, and whether any node wanted to leave its own."""
-    alone = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-    state, graph = measured_snapshot(
-        alone.withColumn("community", F.col("node")), weight=F.sum("degree")
-    )
+def _settle(
+    links: DataFrame, weight: float | None, resolution: float, max_sweeps: int
+) -> tuple[DataFrame, bool]:
+    """The (node, community) of one level, and whether any node wanted to leave its own.
+
+    Every node has a link to itself, if only one of no weight.
+    """
+    placed = links.where("node = neighbour").selectExpr("node", "node AS community")
     has_moved = False
-    for sweep in range(max_sweeps if graph["weight"] else 0):
-        state, restless = measured_snapshot(
-            _sweep(links, state, resolution / graph["weight"], sweep),
-            weight=F.sum(F.when(F.col("wants_move"), F.col("degree")).otherwise(0)),
+    for sweep in range(max_sweeps if weight else 0):
+        moves, restless = measured_snapshot(
+            _sweep(links, placed, resolution / weight, sweep),
+            weight=F.expr("sum(if(wants_move, degree, 0))"),
         )
+        placed = moves.select("node", "community")
         has_moved |= restless["weight"] > 0
-        if restless["weight"] <= _SETTLED_SHARE * graph["weight"]:
+        if restless["weight"] <= _SETTLED_SHARE * weight:
             break
-    return state.select("node", "community"), has_moved
+    return placed, has_moved
 
 
-def _sweep(links: DataFrame, state: DataFrame, penalty: float, sweep: int) -> DataFrame:
-    """Let each node find its best community, and some of them move there."""
-    outward = links.where(F.col("node") != F.col("neighbour")).join(
-        state.select(F.col("node").alias("neighbour"), F.col("community").alias("option")),
-        "neighbour",
-    )
-    pulls = (
-        outward.select("node", "option", "weight")
-        .union(state.select("node", "community", F.lit(0.0)))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("pull"))
-    )
-    volumes = state.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-    is_own = F.col("option") == F.col("community")
-    others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - penalty * F.col("degree") * others
+def _sweep(links: DataFrame, placed: DataFrame, penalty: float, sweep: int) -> DataFrame:
+    """Let each node find its best community, and some of them move there.
+
+    The windows run over summed links, so each holds at most one row for every node.
+    """
+    others = "volume - if(is_own, degree, 0)"
     best = (
-        pulls.join(volumes, "option")
-        .join(state, "node")
-        .groupBy("node", "degree", "community")
-        .agg(F.max(F.struct(gain, is_own, "option"))["option"].alias("option"))
+        links.join(placed.toDF("neighbour", "option"), "neighbour")
+        .groupBy("node", "option")
+        .agg(F.expr("sum(weight) AS pull"), F.expr("max(node = neighbour) AS is_own"))
+        # Links go both ways, so all that pulls towards a community adds up to its members' degrees.
+        .selectExpr("*", "sum(pull) OVER (PARTITION BY option) AS volume")
+        .selectExpr("*", "sum(pull) OVER (PARTITION BY node) AS degree")
+        .selectExpr("*", f"pull - {penalty!r}D * degree * ({others}) AS gain")
+        .groupBy("node", "degree")
+        .agg(
+            F.expr("max(struct(gain, is_own, option)).option AS best"),
+            F.expr("max(option) FILTER (WHERE is_own) AS own"),
+        )
     )
-
     # Moving only towards a lower hash keeps two nodes from swapping places for ever. Every other
     # sweep turns the order around, so no move is barred twice in a row.
-    salt = F.lit(sweep // 2)
-    is_downhill = F.xxhash64(salt, "option") < F.xxhash64(salt, "community")
-    may_move = is_downhill == F.lit(sweep % 2 == 0)
-    return best.select(
-        "node",
-        "degree",
-        F.when(may_move, F.col("option")).otherwise(F.col("community")).alias("community"),
-        (~is_own).alias("wants_move"),
+    salt, is_turned = divmod(sweep, 2)
+    may_move = f"xxhash64({salt}, best) {'>' if is_turned else '<'} xxhash64({salt}, own)"
+    return best.selectExpr(
+        "node", "degree", f"if({may_move}, best, own) AS community", "best != own AS wants_move"
     )

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylake.operators.frames import join_null_safe
+from delaylake.operators.lookup import Lookup
 from delaylake.tables.files import SharedPath
-from delaylake.tables.scratch import measured_snapshot, snapshot
+from delaylake.tables.scratch import measured_snapshot
 
 _EFFECTS_SCHEMA = "factor string, level string, effect double"
 _SMALLEST_CHANCE = 1e-9
@@ -31,12 +32,16 @@ def alternating_effects(
     cells, overall = measured_snapshot(rows.groupBy(*factors).agg(*_cell(target)), mean=_mean())
     excess = F.col("total") - F.col("size") * (overall["mean"] or 0.0)
     cells = cells.withColumns({"total": excess, **{_effect(f): F.lit(0.0) for f in factors}})
-    for _ in range(iterations):
-        for factor in factors:
-            level = Window.partitionBy(factor)
-            others = sum(F.col(_effect(other)) for other in factors if other != factor)
-            left_over = F.sum(F.col("total") - F.col("size") * others).over(level)
-            cells = cells.withColumn(_effect(factor), left_over / F.sum("size").over(level))
+
+    def mean_left_over(factor: str) -> Column:
+        level = Window.partitionBy(factor)
+        others = sum(F.col(_effect(other)) for other in factors if other != factor)
+        left_over = F.sum(F.col("total") - F.col("size") * others).over(level)
+        return left_over / F.sum("size").over(level)
+
+    turns = [(_effect(factor), mean_left_over(factor)) for factor in factors]
+    for name, effect in turns * iterations:
+        cells = cells.withColumn(name, effect)
     return _by_level(cells, factors)
 
 
@@ -64,7 +69,7 @@ class EffectsModel:
     link: Link
     overall_mean: float
     factors: Sequence[str]
-    effects: DataFrame
+    effects: Lookup
 
     @classmethod
     def fit(
@@ -95,14 +100,14 @@ class EffectsModel:
             _fit_in_turn(cells.where(F.col("family") == n), family, link, prior_rows)
             for n, family in enumerate(families)
         ]
-        effects = snapshot(reduce(DataFrame.unionByName, fitted).drop("size"))
+        effects = Lookup.store(reduce(DataFrame.unionByName, fitted).drop("size"))
         return cls(link, overall_mean, factors, effects)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted mean of the target to batch or streaming rows that have the factors."""
         scored = rows
         for factor in self.factors:
-            effects = self.effects.where(F.col("factor") == factor).select(
+            effects = self.effects.for_join.where(F.col("factor") == factor).select(
                 F.col("level").alias("_level"), F.col("effect").alias(_effect(factor))
             )
             scored = scored.withColumn("_level", F.col(factor).cast("string"))
@@ -113,15 +118,21 @@ class EffectsModel:
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
-        self.effects.write.parquet(f"{folder}/effects")
-        settings = {"link": self.link, "overall_mean": self.overall_mean, "factors": self.factors}
-        SharedPath(self.effects.sparkSession, f"{folder}/model.json").write_json(settings)
+        self.effects.rows.write.parquet(f"{folder}/effects")
+        settings = {
+            "link": self.link,
+            "overall_mean": self.overall_mean,
+            "factors": self.factors,
+            "effects_size": self.effects.size,
+        }
+        SharedPath(self.effects.rows.sparkSession, f"{folder}/model.json").write_json(settings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "EffectsModel":
         """Read a model that ``save`` wrote."""
         settings = SharedPath(spark, f"{folder}/model.json").read_json()
-        effects = spark.read.schema(_EFFECTS_SCHEMA).parquet(f"{folder}/effects")
+        rows = spark.read.schema(_EFFECTS_SCHEMA).parquet(f"{folder}/effects")
+        effects = Lookup(rows, settings["effects_size"])
         return cls(Link(settings["link"]), settings["overall_mean"], settings["factors"], effects)
 
 

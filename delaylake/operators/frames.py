@@ -1,10 +1,13 @@
 """Small general helpers for DataFrames."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 @contextmanager
@@ -21,5 +24,15 @@ def join_null_safe(
 ) -> DataFrame:
     """An inner or left join on columns of the same name, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def row_hash(names: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of some columns. xxhash64 skips nulls, so flags keep their places apart."""
+    return F.xxhash64(F.lit(seed), *names, *map(F.isnull, names))
+
+
+def from_records(spark: SparkSession, records: Sequence[Mapping], schema: StructType) -> DataFrame:
+    """A few records, such as a job's own report, in a form that needs no Python worker to read."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,10 +1,13 @@
 """Lloyd's k-means from a given first grouping, which MLlib's DataFrame API does not offer."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Centres = Mapping[int, Sequence[float]]
+
 
 def refine_clusters(
     points: DataFrame,
@@ -27,12 +30,11 @@ def refine_clusters(
         return points
     placed = points.withColumn("_at", F.array(*axes))
     centre = F.array(*(F.avg(F.col("_at")[axis]) for axis in range(len(axes))))
+    summary = [centre, F.expr("count_if(new != old)"), F.count("*")]
 
-    def summarise(new: Column, old: Column) -> tuple[dict[int, list[float]], float]:
-        pairs = placed.select("_at", new.alias("new"), old.alias("old"))
-        moved = F.count_if(F.col("new") != F.col("old"))
-        found = pairs.groupBy("new").agg(centre, moved, F.count("*")).collect()
-        ids, centres, moves, sizes = zip(*found)
+    def summarise(new: Column, old: Column) -> tuple[Centres, float]:
+        pairs = placed.select("_at", new, old).toDF("_at", "new", "old")
+        ids, centres, moves, sizes = zip(*pairs.groupBy("new").agg(*summary).collect())
         return dict(zip(ids, centres)), sum(moves) / sum(sizes)
 
     assignment = F.col(cluster)
@@ -46,12 +48,13 @@ def refine_clusters(
     return placed.withColumn(cluster, assignment).drop("_at")
 
 
-def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
-    options = [
-        F.struct(
-            sum((F.col("_at")[axis] - at) ** 2 for axis, at in enumerate(centre)).alias("distance"),
-            F.lit(number).alias("number"),
-        )
-        for number, centre in centres.items()
-    ]
-    return F.array_min(F.array(*options))["number"]
+def _nearest(centres: Centres) -> Column:
+    """The centres enter as one constant, so every iteration reuses the same generated code."""
+    listed = json.dumps([{"number": number, "at": at} for number, at in centres.items()])
+    distance = "reduce(zip_with(_at, c.at, (x, y) -> x - y), 0D, (total, d) -> total + d * d)"
+    return F.expr(f"""
+        array_min(transform(
+            from_json('{listed}', 'array<struct<number: int, at: array<double>>>'),
+            c -> named_struct('distance', {distance}, 'number', c.number)
+        )).number
+    """)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.operators.frames import join_null_safe
+from delaylake.operators.lookup import Lookup
 from delaylake.tables.scratch import measured_snapshot, snapshot
 
 _STEPS_PER_SNAPSHOT = 5
@@ -25,20 +26,17 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         ends.groupBy("src").agg(F.sum("weight").alias("out_weight")), count=F.count("*")
     )
     node_count = max(size["count"], 1)
-    moves = snapshot(_moves(edges, nodes, node_count, damping))
+    moves = Lookup.store(_moves(edges, nodes, node_count, damping))
 
     pool = 1.0
     held = edges.sparkSession.range(1, numPartitions=1).select(
         F.lit(None).cast(edges.schema["src"].dataType).alias("src"), F.lit(pool).alias("held")
     )
+    receiver, received = F.expr("dst AS src"), F.expr("sum(held * share) AS held")
     for done in range(0, iterations, _STEPS_PER_SNAPSHOT):
         for _ in range(min(_STEPS_PER_SNAPSHOT, iterations - done)):
-            held = (
-                join_null_safe(held, moves, ["src"])
-                .groupBy(F.col("dst").alias("src"))
-                .agg(F.sum(F.col("held") * F.col("share")).alias("held"))
-            )
-        held, found = measured_snapshot(held, pool=F.sum(F.when(F.isnull("src"), F.col("held"))))
+            held = join_null_safe(held, moves.for_join, ["src"]).groupBy(receiver).agg(received)
+        held, found = measured_snapshot(held, pool=F.expr("sum(if(src IS NULL, held, 0))"))
         pool = found["pool"] or 0.0
     score = F.coalesce("held", F.lit(0.0)) + pool / node_count
     return nodes.join(held, "src", "left").select(F.col("src").alias("node"), score.alias("score"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylake.operators.lookup import Lookup
 from delaylake.tables.scratch import measured_snapshot, snapshot
 
 _STEPS_PER_SNAPSHOT = 5
@@ -46,7 +47,8 @@ def cheapest_ways(edges: DataFrame, starts: DataFrame) -> DataFrame:
     # step reads the state only once and several steps fit into one plan.
     starts, edges = snapshot(starts), snapshot(edges.select("src", "dst", "cost"))
     nodes = edges.select("dst").union(starts.select("start")).distinct()
-    steps = snapshot(edges.union(nodes.select("dst", "dst", F.lit(None))).toDF("node", "to", "step"))
+    stays = nodes.select("dst", "dst", F.lit(None))
+    steps = Lookup.store(edges.union(stays).toDF("node", "next", "step"))
     best = starts.select(
         "start",
         F.col("start").alias("node"),
@@ -62,18 +64,13 @@ def cheapest_ways(edges: DataFrame, starts: DataFrame) -> DataFrame:
             return best.drop("is_new")
 
 
-def _relax(best: DataFrame, steps: DataFrame) -> DataFrame:
-    stays = F.col("step").isNull()
-    moved = F.struct(
-        (F.col("cost") + F.col("step")).alias("cost"),
-        F.lit(True).alias("is_new"),
-        F.concat("way", F.array("to")).alias("way"),
-    )
-    offer = F.when(stays, F.struct("cost", F.lit(False).alias("is_new"), "way")).otherwise(moved)
+def _relax(best: DataFrame, steps: Lookup) -> DataFrame:
+    kept = "struct(cost, false AS is_new, way)"
+    moved = "struct(cost + step AS cost, true AS is_new, array_append(way, next) AS way)"
     return (
-        best.join(steps, "node")
-        .where(stays | F.col("is_new"))
-        .groupBy("start", F.col("to").alias("node"))
-        .agg(F.min(offer).alias("offer"))
-        .select("start", "node", "offer.*")
+        best.join(steps.for_join, "node")
+        .where("step IS NULL OR is_new")
+        .groupBy("start", "next")
+        .agg(F.expr(f"min(if(step IS NULL, {kept}, {moved})) AS offer"))
+        .selectExpr("start", "next AS node", "offer.*")
     )

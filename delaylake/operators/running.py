@@ -33,7 +33,7 @@ def with_running(
             "_bucket",
             F.lit(False).alias("_is_row"),
             *(aggregate(f"_{name}").over(earlier_buckets).alias(name) for name in values),
-            *(aggregate(f"_{name}").over(all_buckets).alias(f"_{name}_overall") for name in values),
+            *(aggregate(f"_{name}").over(all_buckets).alias(f"_{name}_all") for name in values),
         )
     )
     earlier = (
@@ -47,7 +47,7 @@ def with_running(
             *rows.columns,
             "_is_row",
             *(aggregate(name).over(earlier).alias(f"{name}_before") for name in values),
-            *(F.first(f"_{name}_overall").over(earlier).alias(f"{name}_overall") for name in values),
+            *(F.first(f"_{name}_all").over(earlier).alias(f"{name}_overall") for name in values),
         )
         .where("_is_row")
         .drop("_is_row")

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylake.operators.frames import join_null_safe
-from delaylake.tables.scratch import measured_snapshot, snapshot
+from delaylake.operators.frames import join_null_safe, row_hash
+from delaylake.operators.lookup import Lookup
+from delaylake.tables.scratch import measured_snapshot
 
 COPIES_PER_TASK = 100_000
 
@@ -26,18 +27,16 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     )
     if not size["total"]:
         return rows
-    # xxhash64 skips nulls, so the null flags keep (null, 1) and (1, null) apart.
-    identity = [*rows.columns, *(F.col(name).isNull() for name in rows.columns), "_copy"]
     tickets = (
         _numbered_copies(distinct, size["most_copies"])
-        .withColumn("_ticket", F.xxhash64(F.lit(seed), *identity))
+        .withColumn("_ticket", row_hash([*rows.columns, "_copy"], seed))
         .withColumn("_bucket", F.pmod("_ticket", F.lit(math.isqrt(size["total"]) // 8 + 1)))
     )
     bucket = [*strata, "_bucket"]
-    quotas = snapshot(_quotas(tickets.groupBy(*bucket).count(), strata, one_in))
+    quotas = Lookup.store(_quotas(tickets.groupBy(*bucket).count(), strata, one_in))
     draw = F.row_number().over(Window.partitionBy(*bucket).orderBy("_ticket", *rows.columns))
     return (
-        join_null_safe(tickets, quotas, bucket)
+        join_null_safe(tickets, quotas.for_join, bucket)
         .withColumn("_draw", draw)
         .where(F.col("_draw") <= F.col("_quota"))
         .select(*rows.columns)

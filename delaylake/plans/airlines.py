@@ -75,7 +75,7 @@ def delay_bands(flights: DataFrame) -> DataFrame:
 
 
 def seasonal_profile(flights: DataFrame) -> DataFrame:
-    """Each airline's figures by month of the year and weekday (Monday is 1), beside its own mean."""
+    """Each airline's figures by month of the year and weekday (Monday is 1), beside its mean."""
     cells = (
         flights.where(all_present("fl_date"))
         .groupBy(
@@ -154,7 +154,7 @@ def network_changes(flights: DataFrame) -> DataFrame:
         first=F.min(year),
         last=F.max(year),
     )
-    carried_on = yearly.select(CARRIER, (year + 1).alias("fl_year"), F.col("routes").alias("before"))
+    carried_on = yearly.selectExpr(CARRIER, "fl_year + 1 AS fl_year", "routes AS before")
     return (
         yearly.unionByName(carried_on, allowMissingColumns=True)
         .fillna(0)

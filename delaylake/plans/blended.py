@@ -1,17 +1,25 @@
 """Reports that set the live flights beside history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylake.functions.measures import all_present, is_known, merged_figures, sum_where, totals
+from delaylake.functions.measures import (
+    all_present,
+    figures,
+    is_known,
+    merged_figures,
+    sum_where,
+    totals,
+)
+from delaylake.operators.lookup import Lookup
 from delaylake.operators.quantiles import ranks_among
 from delaylake.plans import routes
 from delaylake.schema import CARRIER, CODES, ROUTE
-from delaylake.tables.scratch import measured_snapshot, snapshot
+from delaylake.tables.scratch import measured_snapshot
 
 
 def unified_airlines(live: DataFrame, history: DataFrame) -> DataFrame:
-    """Airline figures over history and the live flights after its last day, so none counts twice."""
+    """Airline figures over history and the live flights after its last day; none counts twice."""
     measures = ("dep_delay", "cancelled")
     past, found = measured_snapshot(
         history.groupBy(CARRIER).agg(*totals(*measures), F.max("fl_date").alias("last_day")),
@@ -33,6 +41,34 @@ def unified_airlines(live: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def layer_overlap(live: DataFrame, history: DataFrame) -> DataFrame:
+    """On the days that both layers have, each airline's flights and mean delay in either one.
+
+    A rollover removes the live rows of such days, so this shows whether history really covers
+    them. History is read only from the first live day to the last.
+    """
+
+    def days(flights: DataFrame, layer: str) -> DataFrame:
+        by_day = flights.where(all_present("fl_date")).groupBy("fl_date", CARRIER)
+        return by_day.agg(*figures("dep_delay"), F.lit(layer).alias("layer"))
+
+    day = F.unix_date("fl_date")
+    recent, span = measured_snapshot(days(live, "live"), first=F.min(day), last=F.max(day))
+    first, last = (F.date_from_unix_date(F.lit(span[end])) for end in ("first", "last"))
+    past = days(history.where(F.col("fl_date").between(first, last)), "history")
+    layers = ("history", "live")
+    compared = (
+        past.unionByName(recent)
+        .groupBy("fl_date", CARRIER)
+        .agg(
+            *(F.expr(f"sum(if(layer = '{n}', total_flights, 0)) AS {n}_rows") for n in layers),
+            *(F.expr(f"max(if(layer = '{n}', avg_dep_delay, NULL)) AS {n}_delay") for n in layers),
+        )
+    )
+    busiest = (F.max(f"{layer}_rows").over(Window.partitionBy("fl_date")) for layer in layers)
+    return compared.withColumn("in_both", F.least(*busiest) > 0).where("in_both").drop("in_both")
+
+
 def routes_against_history(live: DataFrame, history: DataFrame) -> DataFrame:
     """How much later each live route leaves than it does in history, where it is regular there."""
     now = (
@@ -40,7 +76,7 @@ def routes_against_history(live: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy(*ROUTE)
         .agg(F.count("*").alias("live_flights"), F.avg("dep_delay").alias("live_avg_delay"))
     )
-    usual = routes.quality(history).select(*ROUTE, F.col("avg_dep_delay").alias("history_avg_delay"))
+    usual = routes.quality(history).selectExpr(*ROUTE, "avg_dep_delay AS history_avg_delay")
     excess = F.col("live_avg_delay") - F.col("history_avg_delay")
     return now.join(usual, list(ROUTE), "left").withColumn("excess_delay", excess)
 
@@ -49,8 +85,8 @@ def delay_percentiles(live: DataFrame, history: DataFrame) -> DataFrame:
     """For each live flight, the share of its route's past departures that were no later."""
     timed = live.where(is_known("dep_delay"))
     past = history.where(is_known("dep_delay") & all_present(*ROUTE))
-    ranks = snapshot(ranks_among(timed, past, ROUTE, "dep_delay"))
-    return timed.join(ranks, [*ROUTE, "dep_delay"], "left").select(
+    ranks = Lookup.store(ranks_among(timed, past, ROUTE, "dep_delay"))
+    return timed.join(ranks.for_join, [*ROUTE, "dep_delay"], "left").select(
         "ingest_ts",
         *CODES,
         "dep_delay",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from delaylake.functions.csv_text import typed_field, typed_flight
 from delaylake.functions.measures import all_present
+from delaylake.operators.lookup import Lookup, size_in_memory
 from delaylake.plans.yearly import HISTORY_YEARS, load_year_of
 from delaylake.schema import (
     CARRIER,
@@ -60,20 +61,22 @@ def merge_corrections(changes: DataFrame, table: str, quarantine_table: str) ->
     flights = history.read_partitioned(changes.sparkSession, table)
     require_columns(flights, FLIGHT_KEY)
     is_keyed = all_present(*FLIGHT_KEY)
-    latest, found = measured_snapshot(
-        latest_per_flight(changes), years=F.collect_set(F.when(is_keyed, F.year("fl_date")))
-    )
+    latest = latest_per_flight(changes)
+    years = F.collect_set(F.when(is_keyed, F.year("fl_date")))
+    latest, found = measured_snapshot(latest, years=years, size=size_in_memory(latest))
     catalog.replace_table(latest.where(~is_keyed).drop("copies"), quarantine_table)
 
     key = list(FLIGHT_KEY)
     winners = latest.where(is_keyed)
+    winning_keys = Lookup(winners.select(*key), found["size"]).for_join
     stored = flights.where(
         (F.col("load_unit") == history.FULL_LOAD) & F.col("fl_year").isin(found["years"])
     )
-    matched = stored.join(winners, key, "left_semi").select(*key).distinct()
-    applied = winners.join(matched.withColumn("merge_action", F.lit("updated")), key, "left")
+    # Each task merges its own copies of a stored flight before the keys are shuffled.
+    stored_keys = stored.select(*key).distinct().withColumn("merge_action", F.lit("updated"))
+    applied = winners.join(stored_keys, key, "left")
     changed = history.laid_out(applied.fillna({"merge_action": "inserted"}), history.FULL_LOAD)
-    kept = stored.join(winners, key, "left_anti")
+    kept = stored.join(winning_keys, key, "left_anti")
     catalog.overwrite_partitions(kept.unionByName(changed.select(stored.columns)), table)
 
 

@@ -38,7 +38,7 @@ def store_route_sketches(flights: DataFrame, sketch_table: str) -> None:
 
 
 def distinct_routes(spark: SparkSession, sketch_table: str) -> DataFrame:
-    """Each airline's estimated routes per year, and overall (null year), from the sketches alone."""
+    """Each airline's estimated routes per year and overall (null year), from the sketches."""
     sketches = catalog.read_latest(spark, sketch_table, built_by="the route sketch build")
     return (
         sketches.withColumn("fl_year", F.year("month_start"))
@@ -56,9 +56,9 @@ def busiest_routes(flights: DataFrame, min_share: float = 0.002) -> DataFrame:
     Each task hands on one counter per route, which is no more than a heavy-hitter sketch would
     save, so the counts come out exact although callers need only rely on them as estimates.
     """
+    routes = flights.where(all_present(*ROUTE)).groupBy(*ROUTE)
     counts, found = measured_snapshot(
-        flights.where(all_present(*ROUTE)).groupBy(*ROUTE).agg(F.count("*").alias("approx_flights")),
-        flights=F.sum("approx_flights"),
+        routes.agg(F.count("*").alias("approx_flights")), flights=F.sum("approx_flights")
     )
     all_flights = found["flights"] or 0
     busy = counts.where(F.col("approx_flights") > min_share * all_flights)

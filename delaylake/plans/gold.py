@@ -6,23 +6,16 @@ Tables have no order, so nothing is sorted here; ``plans.serving`` sorts when it
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from delaylake.functions.measures import (
-    REGULAR_ROUTE_FLIGHTS,
-    merged_figures,
-    merged_totals,
-    totals,
-)
+
+from delaylake.functions.measures import REGULAR_ROUTE_FLIGHTS, merged_figures, totals
 from delaylake.operators.frames import cached
 from delaylake.plans import airlines, airports, routes, serving
-from delaylake.schema import CARRIER, CODES, FLIGHT_COLUMNS, MEASURES, ROUTE, require_columns
-from delaylake.tables import catalog, history, segments
+from delaylake.schema import CARRIER, CODES, FLIGHT_COLUMNS, MEASURES, require_columns
+from delaylake.tables import catalog, history
 
 log = logging.getLogger(__name__)
 
 _PREVIEW_ROWS = 5
-_INCREMENTS_BEFORE_FOLDING = 32
 
 
 def build(
@@ -41,12 +34,9 @@ def build(
     with cached(flights.groupBy(*CODES).agg(*totals(*MEASURES))) as sums:
         by_airline = sums.groupBy(CARRIER).agg(*merged_figures("dep_delay", "cancelled"))
         catalog.replace_table(by_airline, airline_table)
-        catalog.replace_table(_regular_routes(sums, min_flights), route_table)
-    if log.isEnabledFor(logging.INFO):
-        worst_airlines = serving.airlines_by_delay(spark, airline_table, _PREVIEW_ROWS)
-        worst_routes = serving.worst_routes(spark, route_table, _PREVIEW_ROWS)
-        for row in (*worst_airlines.collect(), *worst_routes.collect()):
-            log.info("most delayed: %s", row.asDict())
+        catalog.replace_table(routes.quality_from_totals(sums, min_flights), route_table)
+    _show("airline", serving.airlines_by_delay(spark, airline_table, _PREVIEW_ROWS))
+    _show("route", serving.worst_routes(spark, route_table, _PREVIEW_ROWS))
 
 
 def build_airlines(spark: SparkSession, history_table: str, airline_table: str) -> None:
@@ -64,41 +54,6 @@ def build_airports(spark: SparkSession, history_table: str, airport_table: str)
     catalog.replace_table(airports.traffic_stats(history.read(spark, history_table)), airport_table)
 
 
-def add_to_routes(
-    flights: DataFrame,
-    increment: str,
-    totals_table: str,
-    route_table: str,
-    min_flights: int = REGULAR_ROUTE_FLIGHTS,
-) -> bool:
-    """Count more flights into the route table without reading the earlier ones again.
-
-    The first increment is history itself. The totals table keeps sums and counts for all routes,
-    rare ones too, so a route appears once it passes min_flights. An increment whose name was
-    applied before is ignored; the result says whether this one was new.
-    """
-    spark, segment = flights.sparkSession, f"increment-{increment}"
-    sums = flights.groupBy(*ROUTE).agg(*totals(*MEASURES))
-    segments.create(spark, totals_table, sums.schema)
-    if catalog.is_done(spark, totals_table, segment):
-        return False
-    segments.write(sums, totals_table, segment)
-    _fold_increments(spark, totals_table)
-    all_sums = segments.read(spark, totals_table)
-    catalog.replace_table(_regular_routes(all_sums, min_flights), route_table)
-    catalog.mark_done(spark, totals_table, segment)
-    return True
-
-
-def _regular_routes(sums: DataFrame, min_flights: int) -> DataFrame:
-    by_route = sums.groupBy(*ROUTE).agg(*merged_figures(*MEASURES))
-    return by_route.where(F.col("total_flights") > min_flights)
-
-
-def _fold_increments(spark: SparkSession, totals_table: str) -> None:
-    """Now and then add the increments up, so that a refresh does not slow down as they pile up."""
-    names = segments.current(spark, totals_table)
-    if len(names) > _INCREMENTS_BEFORE_FOLDING:
-        by_route = segments.read(spark, totals_table, names).groupBy(*ROUTE)
-        folded = by_route.agg(*merged_totals(*MEASURES))
-        segments.rewrite(folded, totals_table, names, folded.count(), "folding")
+def _show(subject: str, worst: DataFrame) -> None:
+    for row in worst.collect():
+        log.info("most delayed %s: %s", subject, row.asDict())

@@ -14,7 +14,9 @@ from delaylake.tables.scratch import snapshot
 _AS_EDGE = {"origin": "src", "dest": "dst"}
 
 
-def airport_importance(flights: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def airport_importance(
+    flights: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Each airport's PageRank, a route weighing its number of flights. The scores add up to 1."""
     return pagerank(_routes(flights), iterations, damping).withColumnRenamed("node", "airport")
 
@@ -30,7 +32,7 @@ def airline_components(flights: DataFrame) -> DataFrame:
 
 
 def fewest_legs(flights: DataFrame, min_flights: int = REGULAR_ROUTE_FLIGHTS) -> DataFrame:
-    """The fewest flights from each airport to each other, over routes with more than min_flights."""
+    """The fewest flights between any two airports, over routes with more than min_flights."""
     regular = _routes(flights).where(F.col("weight") > min_flights)
     return fewest_hops(regular).toDF("origin", "dest", "legs")
 

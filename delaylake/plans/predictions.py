@@ -34,7 +34,7 @@ class Trial:
 
 
 def airline_and_airport_effects(flights: DataFrame, iterations: int = 10) -> DataFrame:
-    """The minutes of departure delay owed to each airline and to each origin, the other held equal."""
+    """The departure delay owed to each airline and to each origin, the other held equal."""
     timed = flights.where(is_known("dep_delay") & all_present(CARRIER, "origin"))
     named = timed.withColumnRenamed(CARRIER, "carrier")
     effects = alternating_effects(named, ["carrier", "origin"], "dep_delay", iterations)

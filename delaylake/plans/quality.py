@@ -1,14 +1,21 @@
 """Checks that show where a load lost, spoiled or skipped flights."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylake.functions.csv_text import is_blank, typed_field
 from delaylake.functions.measures import all_present, is_known, known, sum_where
+from delaylake.operators.frames import row_hash
+from delaylake.operators.running import with_running
 from delaylake.schema import CARRIER, CODES, FLIGHT_COLUMNS, MEASURES
 from delaylake.tables import catalog
+from delaylake.tables.scratch import snapshot
 
 _TYPED_COLUMNS = ("fl_date", *MEASURES)
+# What senders pad codes with: the space and the no-break space.
+_PADDING = " \xa0"
 
 
 def conversion_losses(records: DataFrame) -> DataFrame:
@@ -95,3 +102,58 @@ def reporting_gaps(flights: DataFrame, min_days: int = 3) -> DataFrame:
         (F.datediff("fl_date", "day_before") - 1).alias("missing_days"),
     )
     return gaps.where(F.col("missing_days") >= min_days)
+
+
+def delivery_faults(flights: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """The days that a load seems to have lost, cut short or stored twice.
+
+    The ``finding`` is missing for a run of days without any flight, and doubled for a day whose
+    rows all come in pairs. It is low or high if the day's count is off its month's median,
+    ``usual_flights``, by more than the tolerated share and by more than chance explains.
+    """
+    days = snapshot(
+        flights.where(all_present("fl_date"))
+        .groupBy("fl_date")
+        .agg(
+            F.count("*").alias("total_flights"),
+            # Equal hashes cancel, so pairs show without shuffling the flights to compare them.
+            (F.bit_xor(row_hash(FLIGHT_COLUMNS)) == 0).alias("is_paired"),
+        )
+    )
+    usual = F.median("total_flights").over(Window.partitionBy(F.trunc("fl_date", "month")))
+    allowed = f"greatest({tolerance}D * usual_flights, 4 * sqrt(usual_flights))"
+    finding = f"""
+        CASE WHEN is_paired THEN 'doubled'
+            WHEN total_flights < usual_flights - {allowed} THEN 'low'
+            WHEN total_flights > usual_flights + {allowed} THEN 'high' END AS finding
+    """
+    odd_days = days.withColumn("usual_flights", usual).selectExpr(
+        finding, "fl_date AS first_day", "fl_date AS last_day", "total_flights", "usual_flights"
+    )
+    gaps = (
+        with_running(days, [], F.year("fl_date"), ["fl_date"], ["fl_date"], F.max)
+        .where("datediff(fl_date, fl_date_before) > 1")
+        .selectExpr("'missing'", "fl_date_before + 1", "fl_date - 1", "0L", "NULL")
+    )
+    return odd_days.where(all_present("finding")).union(gaps)
+
+
+def code_variants(flights: DataFrame) -> DataFrame:
+    """The airline and airport codes that are padded or in lower case, and so split gold rows.
+
+    ``mentions`` counts the uses of the code as written, and ``tidy_mentions`` those of tidy_code.
+    """
+    as_kinds = f"stack(3, 'airline', {CARRIER}, 'airport', origin, 'airport', dest) AS (kind, code)"
+    tidy = F.translate(F.btrim("code", F.lit(_PADDING)), ascii_lowercase, ascii_uppercase)
+    is_tidy = F.col("code") == F.col("tidy_code")
+    spellings = Window.partitionBy("kind", "tidy_code")
+    return (
+        flights.groupBy(*CODES)
+        .count()
+        .selectExpr(as_kinds, "count")
+        .groupBy("kind", "code")
+        .agg(F.sum("count").alias("mentions"))
+        .withColumn("tidy_code", tidy)
+        .withColumn("tidy_mentions", sum_where(is_tidy, "mentions").over(spellings))
+        .where(~is_tidy)
+    )

@@ -13,6 +13,7 @@ from delaylake.functions.measures import (
     figures,
     is_known,
     known,
+    merged_figures,
 )
 from delaylake.functions.times import month_number
 from delaylake.operators.kmeans import refine_clusters
@@ -29,11 +30,18 @@ def quality(flights: DataFrame, min_flights: int = REGULAR_ROUTE_FLIGHTS) -> Dat
     return routes.where(F.col("total_flights") > min_flights)
 
 
+def quality_from_totals(sums: DataFrame, min_flights: int = REGULAR_ROUTE_FLIGHTS) -> DataFrame:
+    """The same as ``quality``, from rows of sums and counts in the place of flights."""
+    routes = sums.groupBy(*ROUTE).agg(*merged_figures(*MEASURES))
+    return routes.where(F.col("total_flights") > min_flights)
+
+
 def arrival_percentiles(flights: DataFrame, min_flights: int = REGULAR_ROUTE_FLIGHTS) -> DataFrame:
     """The exact median and tail of each route's arrival delay, which its mean hides."""
     timed = flights.where(is_known("arr_delay"))
     routes = exact_percentiles(timed, ROUTE, "arr_delay", _ARRIVAL_SHARES)
-    return routes.withColumnRenamed("value_count", "arrivals").where(F.col("arrivals") > min_flights)
+    regular = routes.where(F.col("value_count") > min_flights)
+    return regular.withColumnRenamed("value_count", "arrivals")
 
 
 def worst_per_airline(
@@ -52,7 +60,7 @@ def worst_per_airline(
 
 
 def carrier_comparison(flights: DataFrame, min_flights: int = REGULAR_ROUTE_FLIGHTS) -> DataFrame:
-    """On routes with competition, each airline's share and its place by arrival delay, best first."""
+    """On routes with competition, each airline's share and place by arrival delay, best first."""
     route = Window.partitionBy(*ROUTE)
     route_arrivals = F.sum("arrivals").over(route)
     return (

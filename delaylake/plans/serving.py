@@ -47,7 +47,7 @@ class LivePanel:
         return self.flights.agg(F.count("*").alias("total_flights"))
 
     def airline_delays(self) -> DataFrame:
-        """The airlines by mean departure delay, worst first; each row repeats the flight counter."""
+        """The airlines by mean departure delay, worst first; each row repeats the counter."""
         airlines = self.flights.groupBy(CARRIER).agg(
             F.avg("dep_delay").alias("avg_delay"), F.count("*").alias("flights")
         )

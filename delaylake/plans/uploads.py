@@ -6,13 +6,24 @@ them, so that every file is understood by its own header. A file's header is its
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from delaylake.errors import NoCsvFilesError, UnusableHeaderError
-from delaylake.functions.csv_text import is_blank, split_fields, top_folder, typed_flight, unquote
+from delaylake.functions.csv_text import (
+    header_names,
+    is_blank,
+    split_fields,
+    top_folder,
+    typed_flight,
+    unquote,
+)
+from delaylake.operators.frames import from_records
+from delaylake.operators.lookup import Lookup
 from delaylake.plans import yearly
 from delaylake.schema import FLIGHT_COLUMNS, FLIGHT_NUMBER
 from delaylake.sources.csv_tree import CSV_SUFFIX
@@ -22,6 +33,7 @@ from delaylake.tables.scratch import measured_snapshot, snapshot
 log = logging.getLogger(__name__)
 
 _FIELDS = (*FLIGHT_COLUMNS, FLIGHT_NUMBER)
+_OUTCOME_SCHEMA = StructType().add("year", "integer").add("status", "string").add("cause", "string")
 
 
 def inventory(lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:
@@ -64,13 +76,13 @@ class Upload:
 
     def audit_headers(self) -> DataFrame:
         """Per file, what in its header or field counts would make a load fail or go wrong."""
-        field_counts = self._data_lines().select(
+        field_counts = self._data_lines.select(
             "file_path", "field_count", F.size(split_fields(F.col("line_text"))).alias("fields")
         )
         ragged = field_counts.groupBy("file_path").agg(
             F.count_if(F.col("fields") != F.col("field_count")).alias("ragged_lines")
         )
-        return self._headers.join(ragged, "file_path", "left").select(
+        return self._headers.rows.join(ragged, "file_path", "left").select(
             "file_path",
             "field_count",
             "missing_columns",
@@ -81,7 +93,7 @@ class Upload:
 
     def refused_files(self) -> DataFrame:
         """The files that do not name each flight column exactly once, and what is wrong."""
-        refused = self._headers.where(~F.col("is_usable"))
+        refused = self._headers.rows.where(~F.col("is_usable"))
         return refused.select("file_path", "missing_columns", "repeated_columns")
 
     def records(self) -> DataFrame:
@@ -89,8 +101,8 @@ class Upload:
 
         Raises UnusableHeaderError or NoCsvFilesError if that would leave files out or find none.
         """
-        _require_usable(*self._headers.agg(*_file_check()).first(), place="the upload")
-        split = self._split_lines().withColumnRenamed("file_path", "source_path")
+        _require_usable(*self._headers.rows.agg(*_file_check()).first(), place="the upload")
+        split = self._split_lines.withColumnRenamed("file_path", "source_path")
         return split.select("source_path", "line_no", *_FIELDS)
 
     def load_strictly(self, table: str, quarantine_table: str, refused_table: str) -> None:
@@ -100,10 +112,10 @@ class Upload:
         files that were not read at all are listed in the refused table.
         """
         reason = F.when(F.col("is_ragged"), "field_count").when(
-            F.lower("fl_date") == "fl_date", "repeated_header"
+            F.col("fl_date").rlike(r"(?i)^fl_date\z"), "repeated_header"
         )
         checked = snapshot(
-            self._split_lines().select(
+            self._split_lines.select(
                 "file_path",
                 "line_no",
                 *typed_flight(),
@@ -126,76 +138,79 @@ class Upload:
     ) -> list[yearly.YearOutcome]:
         """Load each year folder whole or, if one of its headers is unusable, not at all."""
         checks = {row.load_year: row[1:] for row in self._check_years(years).collect()}
+        records = self._split_lines
 
         def read_year(year: int) -> DataFrame:
             _require_usable(*checks.get(year, (0, 0, None)), place=f"{year}/")
-            return self._split_lines().where(F.col("file_path").startswith(f"{year}/"))
+            return records.where(F.col("file_path").startswith(f"{year}/"))
 
         return yearly.load_years(self._spark, read_year, table, years, mode)
 
     def year_report(self, outcomes: Sequence[yearly.YearOutcome], table: str) -> DataFrame:
         """For each year of a load: status, cause, the folder's CSV files and the rows stored."""
-        statuses = self._spark.createDataFrame(
-            [(each.year, each.status.value, each.cause) for each in outcomes],
-            "load_year int, status string, cause string",
-        )
+        statuses = from_records(self._spark, [asdict(each) for each in outcomes], _OUTCOME_SCHEMA)
+        statuses = statuses.withColumnRenamed("year", "load_year")
         files = self._check_years([each.year for each in outcomes]).select("load_year", "csv_files")
         stored = history.read_with_years(self._spark, table).groupBy("load_year")
         rows = stored.agg(F.count("*").alias("rows_loaded"))
         return statuses.join(files, "load_year", "left").join(rows, "load_year", "left").fillna(0)
 
     @cached_property
-    def _headers(self) -> DataFrame:
+    def _headers(self) -> Lookup:
         """One row per file on what its header says. Built once and stored."""
         firsts = self._lines.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+        # With this bound, the scan for the headers' text skips nearly all other lines.
         last_header_line = firsts.agg(F.max("line_no")).first()[0]
         headers = (
             self._lines.where(F.col("line_no") <= F.lit(last_header_line))
             .groupBy("file_path")
-            .agg(F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("text"))
+            .agg(F.min("line_no"), F.min_by("line_text", "line_no"))
+            .toDF("file_path", "header_line", "text")
         )
-        fields = split_fields(F.regexp_replace("text", "^﻿", ""))
-        named = headers.withColumn("names", F.transform(fields, lambda f: F.lower(unquote(f))))
+        named = headers.withColumn("names", header_names(F.col("text")))
+        needed = F.lit(list(FLIGHT_COLUMNS))
 
-        def times_named(name: str) -> Column:
-            return F.size("names") - F.size(F.array_remove("names", name))
+        def is_repeated(name: Column) -> Column:
+            return F.size("names") - F.size(F.array_remove("names", name)) > 1
 
-        missing = F.concat_ws(",", *(F.when(times_named(n) == 0, n) for n in FLIGHT_COLUMNS))
-        repeated = F.concat_ws(",", *(F.when(times_named(n) > 1, n) for n in FLIGHT_COLUMNS))
-        required = F.filter("names", lambda name: name.isin(*FLIGHT_COLUMNS))
-        places = (F.array_position("names", name).cast("int").alias(name) for name in _FIELDS)
-        return snapshot(
+        missing = F.array_join(F.array_except(needed, "names"), ",")
+        repeated = F.array_join(F.filter(needed, is_repeated), ",")
+        found = F.filter("names", lambda name: F.array_contains(needed, name))
+        places = (F.expr(f"int(array_position(names, '{n}')) - 1 AS {n}_place") for n in _FIELDS)
+        return Lookup.store(
             named.select(
                 "file_path",
                 "header_line",
                 F.size("names").alias("field_count"),
                 missing.alias("missing_columns"),
                 repeated.alias("repeated_columns"),
-                (required == F.lit(list(FLIGHT_COLUMNS))).alias("in_usual_order"),
-                (F.sort_array(required) == F.lit(sorted(FLIGHT_COLUMNS))).alias("is_usable"),
-                F.struct(*places).alias("place"),
+                (found == needed).alias("in_usual_order"),
+                (F.sort_array(found) == F.sort_array(needed)).alias("is_usable"),
+                *places,
             )
         )
 
+    @cached_property
     def _data_lines(self) -> DataFrame:
         """The lines after each header that are not blank, each with its file's header row."""
-        lines = self._lines.where(~is_blank(F.col("line_text"))).join(self._headers, "file_path")
-        return lines.where(F.col("line_no") > F.col("header_line"))
+        lines = self._lines.where(~is_blank(F.col("line_text")))
+        return lines.join(self._headers.for_join, "file_path").where("line_no > header_line")
 
+    @cached_property
     def _split_lines(self) -> DataFrame:
         """The data lines of usable files with their fields by name; null past a line's end."""
-        lines = self._data_lines().where("is_usable")
+        lines = self._data_lines.where("is_usable")
         return lines.withColumn("fields", split_fields(F.col("line_text"))).select(
             "file_path",
             "line_no",
             "line_text",
             (F.size("fields") != F.col("field_count")).alias("is_ragged"),
-            *(unquote(F.get("fields", F.col("place")[name] - 1)).alias(name) for name in _FIELDS),
+            *(unquote(F.get("fields", f"{name}_place")).alias(name) for name in _FIELDS),
         )
 
     def _check_years(self, years: Sequence[int]) -> DataFrame:
         load_year = yearly.load_year_of("file_path", years).alias("load_year")
-        return self._headers.groupBy(load_year).agg(*_file_check())
+        return self._headers.rows.groupBy(load_year).agg(*_file_check())
 
 
 def _file_check() -> list[Column]:

@@ -1,10 +1,14 @@
-"""Loading history one year folder at a time, so that a bad year fails alone."""
+"""Loading history with one Spark job for each year folder, so that a bad year fails alone."""
 
 import logging
+import operator
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from delaylake.tables import catalog, history
 log = logging.getLogger(__name__)
 
 HISTORY_YEARS = range(2018, 2026)
+YEARS_AT_ONCE = 8
 
 # Gives the text records of a year's folder, or raises NoCsvFilesError.
 YearReader = Callable[[int], DataFrame]
@@ -76,15 +81,17 @@ def load_years(
     years: Iterable[int] = HISTORY_YEARS,
     mode: Mode = Mode.REPLACE,
 ) -> list[YearOutcome]:
-    """Load each year in turn into the history table, creating or extending it first if need be.
+    """Load the years into the history table, creating or extending it first if need be.
 
-    A year that fails keeps the rows that it had, and the later years are still loaded.
+    A year that fails keeps the rows that it had, and the other years are still loaded. Years are
+    replaced side by side, so that the cluster does not idle during each one's last tasks. Appends
+    to one table share a staging folder, so they take turns.
     """
     mode = Mode(mode)
     for name in history.prepare(spark, table):
         log.info("added column %s to %s", name, table)
-    outcomes = []
-    for year in years:
+
+    def attempt(year: int) -> YearOutcome:
         try:
             outcome = YearOutcome(year, _load_year(spark, read_year, table, year, mode))
         except NoCsvFilesError as error:
@@ -93,8 +100,12 @@ def load_years(
             outcome = YearOutcome(year, Status.FAILED, str(error))
         level = logging.ERROR if outcome.status is Status.FAILED else logging.INFO
         log.log(level, "year %d: %s %s", year, outcome.status, outcome.cause)
-        outcomes.append(outcome)
-    return outcomes
+        return outcome
+
+    with ThreadPoolExecutor(1 if mode is Mode.APPEND else YEARS_AT_ONCE) as pool:
+        # Each thread needs a copy of its own of the caller's job group and scheduler pool.
+        jobs = {year: partial(inheritable_thread_target(spark)(attempt), year) for year in years}
+        return list(pool.map(operator.call, jobs.values()))
 
 
 def require_no_failures(outcomes: Iterable[YearOutcome]) -> None:

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.plans import airlines, gold, routes, serving
+from delaylake.plans import airlines, gold, increments, routes, serving
 from delaylake.queries.sql_parts import AIRLINE_FIGURES, FLIGHT, ROUTE_FIGURES
 from delaylake.queries.workspace import Workspace
 from delaylake.schema import CODES
@@ -107,22 +107,34 @@ QUALIFY place <= 10
 """
 
 
+def worst_five_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five routes with the highest mean departure delay, as the gold build shows them."""
+    return serving.worst_routes(spark, _route_table(spark, data_dir), top=5)
+
+
+WORST_FIVE_ROUTES_SQL = f"SELECT * FROM ({WORST_TEN_ROUTES_SQL}) WHERE place <= 5"
+
+
 def gold_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     complete_through: date = date(2025, 12, 21),
     refreshed_at: datetime = datetime(2025, 12, 25, tzinfo=UTC),
 ) -> DataFrame:
-    """Build the route table from history, then add the newer live flights in two increments."""
+    """Build the route table from history, then add the newer live flights in two increments.
+
+    The first is offered once more at the end, as a scheduler's retry would, and is ignored.
+    """
     work = Workspace(spark, data_dir)
     newer = work.extract("realtime_flights").where(F.col("fl_date") > complete_through)
-    increments = {
-        "history": work.extract("history_flights"),
-        "live-1": newer.where(F.col("ingest_ts") < refreshed_at),
-        "live-2": newer.where(F.col("ingest_ts") >= refreshed_at),
+    flights = {
+        "first": newer.where(F.col("ingest_ts") < refreshed_at),
+        "second": newer.where(F.col("ingest_ts") >= refreshed_at),
     }
-    for name, flights in increments.items():
-        gold.add_to_routes(flights, name, work.table("route_totals"), work.table("route_stats"))
+    tables = work.table("route_totals"), work.table("route_stats")
+    increments.start(work.extract("history_flights"), *tables)
+    for name in ("first", "second", "first"):
+        increments.add(flights[name], name, *tables)
     return spark.table(work.table("route_stats"))
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.functions.messages import DECLARED_FIELDS, STORED
+from delaylake.plans.replay import as_messages
 from delaylake.plans.serving import LivePanel
-from delaylake.queries.sql_parts import FLIGHT, PARSED_MESSAGES
+from delaylake.queries.sql_parts import FLIGHT, PARSED_MESSAGES, utc
 from delaylake.queries.workspace import Workspace
 from delaylake.schema import POSITION
+from delaylake.sources.topics import FolderTopic, Start
 from delaylake.streaming import ingest
 from delaylake.streaming.batches import finish
 from delaylake.tables import live, segments
@@ -49,6 +51,18 @@ GROUP BY op_unique_carrier
 """
 
 
+def live_message_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the recorded live flights to a topic, ingest it, and return the rebuilt live table."""
+    work = Workspace(spark, data_dir)
+    table, topic = work.table("realtime_flights"), FolderTopic(work.folder("topic"), Start.EARLIEST)
+    topic.send(as_messages(work.extract("realtime_flights")))
+    finish(ingest.start_ingest(topic.stream(spark, work.run.progress), table, work.run))
+    return live.read(spark, table)
+
+
+LIVE_MESSAGE_REPLAY_SQL = f"SELECT {FLIGHT}, {utc('ingest_ts')} AS ingest_ts FROM realtime_flights"
+
+
 def live_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into the live and quarantine tables; return where each one went."""
     work = Workspace(spark, data_dir)

@@ -49,8 +49,7 @@ QUALIFY place <= 10
 
 def unified_airline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airline figures over history and live flights together, overlapping days counted once."""
-    work = Workspace(spark, data_dir)
-    return blended.unified_airlines(work.extract("realtime_flights"), work.extract("history_flights"))
+    return blended.unified_airlines(*_live_and_history(spark, data_dir))
 
 
 UNIFIED_AIRLINE_STATS_SQL = f"""
@@ -67,12 +66,30 @@ GROUP BY op_unique_carrier
 """
 
 
+def layer_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How history and the live table compare on the days that both of them have."""
+    return blended.layer_overlap(*_live_and_history(spark, data_dir))
+
+
+LAYER_OVERLAP_CHECK_SQL = f"""
+SELECT fl_date, op_unique_carrier,
+    count(*) FILTER (NOT is_live) AS history_rows, count(*) FILTER (is_live) AS live_rows,
+    avg(dep_delay) FILTER (NOT is_live) AS history_delay,
+    avg(dep_delay) FILTER (is_live) AS live_delay
+FROM (
+    SELECT {FLIGHT}, false AS is_live FROM history_flights
+    UNION ALL
+    SELECT {FLIGHT}, true FROM realtime_flights
+)
+WHERE fl_date IN (SELECT fl_date FROM history_flights)
+    AND fl_date IN (SELECT fl_date FROM realtime_flights)
+GROUP BY fl_date, op_unique_carrier
+"""
+
+
 def live_vs_history_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which routes run later now than they do historically."""
-    work = Workspace(spark, data_dir)
-    return blended.routes_against_history(
-        work.extract("realtime_flights"), work.extract("history_flights")
-    )
+    return blended.routes_against_history(*_live_and_history(spark, data_dir))
 
 
 LIVE_VS_HISTORY_ROUTES_SQL = """
@@ -90,8 +107,7 @@ LEFT JOIN (
 
 def live_delay_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each live flight's departure delay is for its route."""
-    work = Workspace(spark, data_dir)
-    return blended.delay_percentiles(work.extract("realtime_flights"), work.extract("history_flights"))
+    return blended.delay_percentiles(*_live_and_history(spark, data_dir))
 
 
 LIVE_DELAY_PERCENTILE_SQL = f"""
@@ -108,5 +124,10 @@ GROUP BY id, ingest_ts, op_unique_carrier, origin, dest, live.dep_delay
 """
 
 
+def _live_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    work = Workspace(spark, data_dir)
+    return work.extract("realtime_flights"), work.extract("history_flights")
+
+
 def _panel(spark: SparkSession, data_dir: str) -> LivePanel:
     return LivePanel.refresh(spark, Workspace(spark, data_dir).extract_as_table("realtime_flights"))

@@ -71,7 +71,7 @@ GROUP BY op_unique_carrier
 
 
 def history_add_cancelled_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append year folders to a history that was stored without ``cancelled``; report per airline."""
+    """Append year folders to a history stored without ``cancelled``; report per airline."""
     work = Workspace(spark, data_dir)
     table = work.table("history_flights")
     six_columns = [name for name in FLIGHT_COLUMNS if name != "cancelled"]
@@ -143,9 +143,8 @@ FROM (
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What applying the redelivery would change, per year folder and airline."""
-    return corrections.compare_deliveries(
-        read_extract(spark, data_dir, "csv_flights"), read_extract(spark, data_dir, "csv_redelivery")
-    )
+    old, new = (read_extract(spark, data_dir, name) for name in ("csv_flights", "csv_redelivery"))
+    return corrections.compare_deliveries(old, new)
 
 
 REDELIVERY_DIFF_SQL = f"""

@@ -1,12 +1,14 @@
 """Queries that check the CSV records, the stored history and the topic."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylake.plans import quality, topic_health
 from delaylake.queries.sql_parts import HAS_CODES, PARSED_MESSAGES, typed_records
 from delaylake.queries.workspace import Workspace
-from delaylake.schema import FLIGHT_COLUMNS, MEASURES
-from delaylake.sources.extracts import read_extract
+from delaylake.schema import FLIGHT_COLUMNS, MEASURES, POSITION
+from delaylake.sources.extracts import extract_path, read_extract, spread
 
 
 def csv_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +23,8 @@ CSV_CONVERSION_LOSSES_SQL = " UNION ALL ".join(
         count(*) FILTER (is_lost) AS unreadable_count,
         min(written) FILTER (is_lost) AS example_text
     FROM (
-        SELECT source_path, raw.{name} AS written, coalesce(trim(written, ' '), '') = '' AS is_blank,
+        SELECT source_path, raw.{name} AS written,
+            coalesce(trim(written, ' '), '') = '' AS is_blank,
             NOT is_blank AND typed.{name} IS NULL AS is_lost
         FROM csv_flights AS raw
         JOIN {typed_records("csv_flights")} AS typed USING (source_path, line_no)
@@ -90,6 +93,51 @@ WHERE missing_days >= 3
 """
 
 
+def history_delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that the history loads seem to have lost, cut short or stored twice."""
+    return quality.delivery_faults(read_extract(spark, data_dir, "history_flights"))
+
+
+HISTORY_DELIVERY_FAULTS_SQL = """
+WITH days AS (
+    SELECT fl_date, sum(copies)::BIGINT AS total_flights, bool_and(copies % 2 = 0) AS is_paired,
+        median(total_flights) OVER (PARTITION BY date_trunc('month', fl_date)) AS usual_flights,
+        lead(fl_date) OVER (ORDER BY fl_date) AS next_day
+    FROM (SELECT *, count(*) AS copies FROM history_flights WHERE fl_date IS NOT NULL GROUP BY ALL)
+    GROUP BY fl_date
+)
+SELECT if(is_paired, 'doubled', if(total_flights < usual_flights, 'low', 'high')) AS finding,
+    fl_date AS first_day, fl_date AS last_day, total_flights, usual_flights
+FROM days
+WHERE is_paired
+    OR abs(total_flights - usual_flights) > greatest(usual_flights / 2, 4 * sqrt(usual_flights))
+UNION ALL
+SELECT 'missing', fl_date + 1, next_day - 1, 0, NULL FROM days WHERE next_day > fl_date + 1
+"""
+
+
+def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded and lower-case codes in history, beside the codes that they stand for."""
+    return quality.code_variants(read_extract(spark, data_dir, "history_flights"))
+
+
+CODE_SPELLING_VARIANTS_SQL = f"""
+WITH codes AS (
+    SELECT kind, code, count(*) AS mentions,
+        translate(trim(code, ' ' || chr(160)), '{ascii_lowercase}', '{ascii_uppercase}')
+            AS tidy_code
+    FROM (
+        SELECT 'airline' AS kind, op_unique_carrier AS code FROM history_flights
+        UNION ALL SELECT 'airport', unnest([origin, dest]) FROM history_flights
+    )
+    GROUP BY kind, code
+)
+SELECT codes.*, coalesce(tidy.mentions, 0) AS tidy_mentions
+FROM codes LEFT JOIN codes AS tidy ON tidy.kind = codes.kind AND tidy.code = codes.tidy_code
+WHERE codes.code <> codes.tidy_code
+"""
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition, the lost offsets and how late messages come."""
     return topic_health.audit_offsets(read_extract(spark, data_dir, "live_messages"))
@@ -98,7 +146,8 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 TOPIC_OFFSET_AUDIT_SQL = """
 SELECT msg_partition, count(*) AS message_count,
     min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
-    coalesce(sum(skipped), 0)::BIGINT AS missing_offsets, count(*) FILTER (skipped > 0) AS gap_count,
+    coalesce(sum(skipped), 0)::BIGINT AS missing_offsets,
+    count(*) FILTER (skipped > 0) AS gap_count,
     count(*) FILTER (lateness > 0) AS late_messages, max(lateness) AS max_lateness_seconds
 FROM (
     SELECT *, msg_offset - lag(msg_offset) OVER earlier - 1 AS skipped,
@@ -112,7 +161,8 @@ GROUP BY msg_partition
 
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that senders use, compared with the declared ones."""
-    return topic_health.field_drift(read_extract(spark, data_dir, "live_messages"))
+    path = extract_path(data_dir, "live_messages")
+    return topic_health.field_drift(spread(spark.read.parquet(path), path, *POSITION))
 
 
 MESSAGE_FIELD_DRIFT_SQL = f"""

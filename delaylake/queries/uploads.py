@@ -14,12 +14,14 @@ split AS (
     SELECT file_path, line_no, line_text,
         line_no = min(line_no) OVER (PARTITION BY file_path) AS is_header,
         regexp_extract_all(
-            if(is_header, ltrim(line_text, chr(65279)), line_text) || ',', '((?:"[^"]*"|[^,"])*),', 1
+            if(is_header, ltrim(line_text, chr(65279)), line_text) || ',',
+            '((?:"[^"]*"|[^,"])*),', 1
         ) AS quoted
     FROM landing_lines WHERE file_path LIKE '%.csv'
 ),
 lines AS (
-    SELECT *, [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f) FOR f IN quoted] AS fields FROM split
+    SELECT *, [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f) FOR f IN quoted] AS fields
+    FROM split
 ),
 records AS (FROM lines WHERE NOT is_header AND trim(line_text, ' ') <> ''),
 named AS (

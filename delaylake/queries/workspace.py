@@ -5,7 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylake.sources.extracts import extract_path, read_extract
+from delaylake.schema import POSITION
+from delaylake.sources.extracts import extract_path, read_extract, spread
 from delaylake.sources.topics import FolderTopic, Start
 from delaylake.streaming.batches import Run
 from delaylake.tables import catalog, scratch
@@ -44,8 +45,9 @@ class Workspace:
 
     def messages(self) -> DataFrame:
         """The live_messages extract as a stream, from its first message."""
-        topic = FolderTopic(extract_path(self._data_dir, "live_messages"), Start.EARLIEST)
-        return topic.stream(self._spark, self.run.progress)
+        path = extract_path(self._data_dir, "live_messages")
+        stream = FolderTopic(path, Start.EARLIEST).stream(self._spark, self.run.progress)
+        return spread(stream, path, *POSITION)
 
     @cached_property
     def _root(self) -> str:

@@ -10,6 +10,10 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load writes a handful of flight years; with a file open for each, it need not sort first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Recording the Python call site of each column expression costs more than planning it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -2,7 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from delaylake.operators.frames import from_records
+from delaylake.operators.lookup import Lookup
 from delaylake.tables.files import SharedPath
 from delaylake.tables.scratch import snapshot
 
@@ -32,7 +35,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         _relative_path(F.col("uri"), SharedPath(spark, folder)).alias("file_path"),
         (last_line_no - F.col("last_id")).alias("shift"),
     )
-    return lines.join(snapshot(shifts), ["uri", "block"]).select(
+    return lines.join(Lookup.store(shifts).for_join, ["uri", "block"]).select(
         "file_path", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -40,8 +43,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The file_path of every file under a folder, including those without a single line."""
     uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    listing = spark.createDataFrame([(uri,) for uri in uris], "uri string")
-    return listing.select(_relative_path(F.col("uri"), SharedPath(spark, folder)).alias("file_path"))
+    listing = from_records(spark, [{"uri": uri} for uri in uris], StructType().add("uri", "string"))
+    return listing.select(_relative_path(F.col("uri"), SharedPath(spark, folder))).toDF("file_path")
 
 
 def _relative_path(uri: Column, root: SharedPath) -> Column:

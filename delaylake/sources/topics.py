@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from delaylake.schema import MESSAGE_SCHEMA
 from delaylake.tables.files import SharedPath
 
+# An offset for each of some partitions.
+Offsets = Mapping[int, int]
+
 
 class Start(StrEnum):
     """Where a job without saved progress begins: after the backlog, or at the first message."""
@@ -27,8 +30,8 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, progress: str) -> DataFrame:
         """The messages as a stream. Saved progress overrides the start position."""
 
-    def offset_ranges(self, spark: SparkSession, progress: str) -> dict[int, range]:
-        """For each partition, offsets up to its end that cover all the job has yet to read."""
+    def backlog(self, spark: SparkSession, progress: str, next_offsets: Offsets) -> int:
+        """How many messages wait for a job that has stored all those before the given offsets."""
 
     def send(self, messages: DataFrame) -> None:
         """Add messages whose offsets count from 0 at the end of the topic."""
@@ -58,11 +61,12 @@ class KafkaTopic:
         """The messages as a stream. The connector keeps its start position with the progress."""
         return from_kafka_records(spark.readStream.load(format="kafka", **self.options()))
 
-    def offset_ranges(self, spark: SparkSession, progress: str) -> dict[int, range]:
-        """The offsets that were unread when the job last reported its progress."""
+    def backlog(self, spark: SparkSession, progress: str, next_offsets: Offsets) -> int:
+        """The offsets left before the ends that the job saw when it last reported its progress."""
         query = spark.streams.get(stream_id(spark, progress))
-        report = query and query.lastProgress
-        return unread_offsets(json.loads(report.json)["sources"][0], self.name) if report else {}
+        if not (report := query and query.lastProgress):
+            return 0
+        return count_unread(json.loads(report.json)["sources"][0], self.name, next_offsets)
 
     def send(self, messages: DataFrame) -> None:
         """Add the messages' bytes. Kafka gives them their partitions, offsets and times."""
@@ -85,18 +89,12 @@ class FolderTopic:
             .option("maxBytesPerTrigger", self.max_batch_bytes)
             .parquet(_as_glob(self.path))
         )
-        firsts = self._first_offsets(spark, progress)
-        if not firsts:
-            return messages
-        return messages.where(F.coalesce(F.col("msg_offset") >= by_partition(firsts), F.lit(True)))
-
-    def offset_ranges(self, spark: SparkSession, progress: str) -> dict[int, range]:
-        """For each partition, the offsets from the job's start position to the present end."""
-        firsts = self._first_offsets(spark, progress)
-        return {
-            partition: range(firsts.get(partition, held.start), held.stop)
-            for partition, held in self._held_offsets(spark).items()
-        }
+        return _from_offsets(messages, self._first_offsets(spark, progress))
+
+    def backlog(self, spark: SparkSession, progress: str, next_offsets: Offsets) -> int:
+        """The exact number of messages that the job has yet to store."""
+        unread_from = {**self._first_offsets(spark, progress), **next_offsets}
+        return _from_offsets(self.read(spark), unread_from).count()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now, as a batch."""
@@ -108,24 +106,21 @@ class FolderTopic:
 
     def send(self, messages: DataFrame) -> None:
         """Add messages whose offsets count from 0 at the end of their partitions."""
-        ends = {part: held.stop for part, held in self._held_offsets(messages.sparkSession).items()}
-        shift = F.coalesce(by_partition(ends), F.lit(0))
+        shift = F.coalesce(by_partition(self._end_offsets(messages.sparkSession)), F.lit(0))
         self.publish(messages.withColumn("msg_offset", F.col("msg_offset") + shift))
 
-    def _first_offsets(self, spark: SparkSession, progress: str) -> dict[int, int]:
+    def _first_offsets(self, spark: SparkSession, progress: str) -> Offsets:
         """The lowest offset to read in each partition with a backlog; fixed at the first start."""
         saved = SharedPath(spark, progress) / "start-offsets.json"
         if not saved.exists():
-            backlog = self._held_offsets(spark) if Start(self.start) is Start.LATEST else {}
-            saved.write_json({partition: held.stop for partition, held in backlog.items()})
+            saved.write_json(self._end_offsets(spark) if Start(self.start) is Start.LATEST else {})
         return {int(partition): offset for partition, offset in saved.read_json().items()}
 
-    def _held_offsets(self, spark: SparkSession) -> dict[int, range]:
+    def _end_offsets(self, spark: SparkSession) -> Offsets:
         if not SharedPath(spark, self.path).exists():
             return {}
         partitions = self.read(spark).groupBy("msg_partition")
-        ends = partitions.agg(F.min("msg_offset"), F.max("msg_offset")).collect()
-        return {partition: range(first, last + 1) for partition, first, last in ends}
+        return dict(partitions.agg(F.max("msg_offset") + 1).collect())
 
 
 def by_partition(numbers: Mapping[int, int]) -> Column:
@@ -149,12 +144,24 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def unread_offsets(source_progress: dict, topic: str) -> dict[int, range]:
-    """The unread offsets of each partition, from a Kafka source's part of a progress report."""
+def count_unread(source_progress: dict, topic: str, next_offsets: Offsets) -> int:
+    """The backlog according to a Kafka source's part of a progress report."""
     reached, latest = (
         (source_progress.get(key) or {}).get(topic, {}) for key in ("endOffset", "latestOffset")
     )
-    return {int(part): range(reached.get(part, end), end) for part, end in latest.items()}
+    return sum(
+        max(end - next_offsets.get(int(partition), reached.get(partition, end)), 0)
+        for partition, end in latest.items()
+    )
+
+
+def _from_offsets(messages: DataFrame, firsts: Offsets) -> DataFrame:
+    """The messages from the given offsets on, and all those of other partitions.
+
+    Plain comparisons reach the Parquet reader, which then skips the files of older messages.
+    """
+    clauses = [f"(msg_partition != {p} OR msg_offset >= {first})" for p, first in firsts.items()]
+    return messages.where(" AND ".join(clauses)) if clauses else messages
 
 
 def _as_glob(path: str) -> str:

@@ -51,14 +51,17 @@ class Batch:
         """Store this batch's rows for a table."""
         segments.write(rows, table, self.segment)
 
-    def earlier(self, table: str) -> DataFrame:
-        """What earlier batches appended to a table that only this stream writes and compacts."""
+    def earlier(self, table: str, cluster_by: str) -> DataFrame:
+        """What earlier batches appended to a table that only this stream writes and compacts.
+
+        A filter on the column cluster_by skips the files that lie outside it.
+        """
 
         def names() -> list[str]:
             return [name for name in segments.current(self.spark, table) if name != self.segment]
 
         if self.number and self.number % SEGMENTS_BEFORE_COMPACTING == 0:
-            segments.compact(self.spark, table, among=names())
+            segments.compact(self.spark, table, among=names(), cluster_by=cluster_by)
         return segments.read(self.spark, table, names())
 
     def earlier_segments(self, table: str) -> list[str]:

@@ -134,7 +134,9 @@ def start_flight_days(messages: DataFrame, table: str, run: Run) -> StreamingQue
     return start_upserting(days, table, ["fl_date", CARRIER], F.col("fl_date"), run)
 
 
-def start_route_status(messages: DataFrame, table: str, run: Run, shards: int = 8) -> StreamingQuery:
+def start_route_status(
+    messages: DataFrame, table: str, run: Run, shards: int = 8
+) -> StreamingQuery:
     """The latest report for each airline and route, by send time and then by position.
 
     The number of shards must stay the same for the life of the table.

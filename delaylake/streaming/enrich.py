@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from delaylake.functions.measures import is_known
 from delaylake.functions.messages import parse_flights
 from delaylake.operators.effects import EffectsModel
+from delaylake.operators.lookup import Lookup
 from delaylake.plans import predictions, routes
 from delaylake.schema import CODES, POSITION, ROUTE
 from delaylake.streaming.batches import Run, start_appending
-from delaylake.tables.scratch import snapshot
 
 
 def start_route_alerts(
@@ -23,7 +23,7 @@ def start_route_alerts(
     regular = routes.quality(history).select(*ROUTE, F.col("avg_dep_delay").alias("usual_delay"))
     alerts = (
         parse_flights(messages)
-        .join(snapshot(regular.where(is_known("usual_delay"))), list(ROUTE))
+        .join(Lookup.store(regular.where(is_known("usual_delay"))).for_join, list(ROUTE))
         .where(F.col("dep_delay") > F.col("usual_delay") + excess_minutes)
         .select(*POSITION, *CODES, "dep_delay", "usual_delay")
     )

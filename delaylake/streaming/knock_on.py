@@ -8,7 +8,7 @@ slot before is near enough. Departures without one wait in a table, since theirs
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,7 @@ from delaylake.functions.measures import LATE_MINUTES, all_present
 from delaylake.functions.messages import parse_flights
 from delaylake.functions.times import elapsed, slot_number
 from delaylake.operators.frames import cached
+from delaylake.operators.lookup import Lookup
 from delaylake.schema import CARRIER, POSITION
 from delaylake.streaming import batches
 from delaylake.streaming.batches import Batch, Run
@@ -45,16 +46,17 @@ def start_flagging(messages: DataFrame, table: str, run: Run) -> StreamingQuery:
             if first is None:
                 return
             is_near = F.col("slot").between(first - 1, last + 1)
-            known = batch.earlier(feeder_table).where(is_near)
+            known = batch.earlier(feeder_table, "slot").where(is_near)
             batch.append(_feeders(flights), feeder_table)
             feeders = known.unionByName(segments.read(batch.spark, feeder_table, [batch.segment]))
 
-            flagged = batch.earlier(table).where(is_near)
-            waiting = batch.earlier(waiting_table).where(is_near)
-            candidates = _departures(flights).withColumn("is_new", F.lit(True)).unionByName(
-                waiting.join(flagged, list(POSITION), "left_anti"), allowMissingColumns=True
-            )
-            with cached(_with_is_fed(candidates, feeders)) as checked:
+            flagged = batch.earlier(table, "slot").where(is_near)
+            waiting = batch.earlier(waiting_table, "slot").where(is_near)
+            still_waiting = waiting.join(flagged, list(POSITION), "left_anti")
+            new = _departures(flights).withColumn("is_new", F.lit(True))
+            candidates = new.unionByName(still_waiting, allowMissingColumns=True)
+            with cached(_reach(feeders)) as reach:
+                checked = _with_is_fed(candidates, Lookup.measure(reach))
                 batch.append(checked.where("is_fed").drop("is_fed", "is_new"), table)
                 unfed = checked.where(F.col("is_new") & ~F.col("is_fed"))
                 batch.append(unfed.drop("is_fed", "is_new"), waiting_table)
@@ -65,9 +67,14 @@ def start_flagging(messages: DataFrame, table: str, run: Run) -> StreamingQuery:
     return batches.start(late, run, flag)
 
 
+def read_flagged(spark: SparkSession, table: str) -> DataFrame:
+    """The knock-on departures found so far."""
+    return segments.read(spark, table).drop("slot")
+
+
 def _departures(flights: DataFrame) -> DataFrame:
-    is_late = all_present("origin") & (F.col("dep_delay") >= LATE_MINUTES)
-    return flights.where(is_late).select(*POSITION, "msg_ts", CARRIER, "origin", "dep_delay", "slot")
+    late = flights.where(all_present("origin") & (F.col("dep_delay") >= LATE_MINUTES))
+    return late.select(*POSITION, "msg_ts", CARRIER, "origin", "dep_delay", "slot")
 
 
 def _feeders(flights: DataFrame) -> DataFrame:
@@ -79,18 +86,21 @@ def _feeders(flights: DataFrame) -> DataFrame:
     )
 
 
-def _with_is_fed(departures: DataFrame, feeders: DataFrame) -> DataFrame:
-    ahead = F.col("ahead")
-    reach = (
-        feeders.withColumn("ahead", F.explode(F.lit([0, 1])))
-        .withColumn("slot", F.col("slot") + ahead)
+def _reach(feeders: DataFrame) -> DataFrame:
+    """For each place, its first feeder and the last one of the slot before."""
+    return (
+        feeders.selectExpr("*", "explode(array(0, 1)) AS ahead")
+        .withColumn("slot", F.expr("slot + ahead"))
         .groupBy(_PLACE)
         .agg(
-            F.min(F.when(ahead == 0, F.col("first_ts"))).alias("first_in_slot"),
-            F.max(F.when(ahead == 1, F.col("last_ts"))).alias("last_before_slot"),
+            F.expr("min(first_ts) FILTER (WHERE ahead = 0) AS first_in_slot"),
+            F.expr("max(last_ts) FILTER (WHERE ahead = 1) AS last_before_slot"),
         )
     )
+
+
+def _with_is_fed(departures: DataFrame, reach: Lookup) -> DataFrame:
     from_own_slot = F.col("first_in_slot") < F.col("msg_ts")
     from_slot_before = elapsed("last_before_slot", "msg_ts", FEEDER_REACH) <= 1
     is_fed = F.coalesce(from_own_slot | from_slot_before, F.lit(False)).alias("is_fed")
-    return departures.join(reach, _PLACE, "left").select(*departures.columns, is_fed)
+    return departures.join(reach.for_join, _PLACE, "left").select(*departures.columns, is_fed)

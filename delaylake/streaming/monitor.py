@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, MapType, StructType
 
 from delaylake.functions.messages import parse_flights
-from delaylake.operators.frames import cached
-from delaylake.sources.topics import Topic
+from delaylake.operators.frames import cached, from_records
+from delaylake.sources.topics import Offsets, Topic
 from delaylake.streaming import batches
 from delaylake.streaming.batches import Batch, Run
 from delaylake.tables import live, segments
@@ -31,7 +31,7 @@ _READING_SCHEMA = (
     .add("max_delay_seconds", "double")
     .add("is_behind", "boolean")
     .add("warning", "string")
-    .add("last_offsets", MapType(LongType(), LongType()))
+    .add("next_offsets", MapType(LongType(), LongType()))
 )
 
 
@@ -44,7 +44,7 @@ def start_monitored_ingest(
 ) -> StreamingQuery:
     """Fill the live table, and append a reading for each batch to ``<live_table>_lag``.
 
-    ``backlog`` is the offsets still unread. Delays run from a message's send time until its row is
+    ``backlog`` is the messages still unread. Delays run from a message's send time until its row is
     stored. The job warns if working the backlog off would take longer than the tolerated lag, or
     if even the newest message of some partition was older than that.
     """
@@ -56,14 +56,14 @@ def start_monitored_ingest(
             reading = _measure(rows, time.monotonic() - began)
         if not reading:
             return
-        offsets = _last_offsets(batch, _readings(live_table)) | reading["last_offsets"]
-        backlog = count_backlog(topic.offset_ranges(batch.spark, run.progress), offsets)
+        offsets = {**_next_offsets(batch, _readings(live_table)), **reading["next_offsets"]}
+        backlog = topic.backlog(spark, run.progress, offsets)
         warning = _warning(reading, backlog, tolerated_lag.total_seconds())
         if warning:
-            log.warning("ingest into %s is behind at batch %d: %s", live_table, batch.number, warning)
-        reading.update(batch_id=batch.number, backlog=backlog, last_offsets=offsets)
+            log.warning("%s is behind at batch %d: %s", live_table, batch.number, warning)
+        reading.update(batch_id=batch.number, backlog=backlog, next_offsets=offsets)
         reading.update(is_behind=bool(warning), warning=warning)
-        batch.append(batch.spark.createDataFrame([reading], _READING_SCHEMA), _readings(live_table))
+        batch.append(from_records(batch.spark, [reading], _READING_SCHEMA), _readings(live_table))
 
     live.create(spark, live_table)
     segments.create(spark, _readings(live_table), _READING_SCHEMA)
@@ -72,15 +72,7 @@ def start_monitored_ingest(
 
 def read_readings(spark: SparkSession, live_table: str) -> DataFrame:
     """One row per stored batch: throughput, backlog, delay and any warning."""
-    return segments.read(spark, _readings(live_table)).drop("last_offsets")
-
-
-def count_backlog(ranges: Mapping[int, range], last_offsets: Mapping[int, int]) -> int:
-    """How many offsets in each partition's range lie after the last one stored, in all."""
-    return sum(
-        len(range(max(held.start, last_offsets.get(partition, held.start - 1) + 1), held.stop))
-        for partition, held in ranges.items()
-    )
+    return segments.read(spark, _readings(live_table)).drop("next_offsets")
 
 
 def _measure(rows: DataFrame, seconds: float) -> dict | None:
@@ -88,12 +80,12 @@ def _measure(rows: DataFrame, seconds: float) -> dict | None:
     delay = F.current_timestamp().cast("double") - F.col("ingest_ts").cast("double")
     partitions = rows.groupBy("msg_partition").agg(
         F.count("*").alias("messages"),
-        F.max("msg_offset").alias("last_offset"),
+        (F.max("msg_offset") + 1).alias("next_offset"),
         F.sum(delay).alias("delay_sum"),
         F.min(delay).alias("least_delay"),
         F.max(delay).alias("most_delay"),
     )
-    last_offsets = F.map_from_entries(F.collect_list(F.struct("msg_partition", "last_offset")))
+    next_offsets = F.map_from_entries(F.collect_list(F.struct("msg_partition", "next_offset")))
     reading = partitions.agg(
         F.current_timestamp().alias("stored_at"),
         F.sum("messages").alias("messages"),
@@ -102,14 +94,14 @@ def _measure(rows: DataFrame, seconds: float) -> dict | None:
         (F.sum("delay_sum") / F.sum("messages")).alias("avg_delay_seconds"),
         F.max("most_delay").alias("max_delay_seconds"),
         F.max("least_delay").alias("stalest_partition_seconds"),
-        last_offsets.alias("last_offsets"),
+        next_offsets.alias("next_offsets"),
     ).first()
     return reading.asDict() if reading.messages else None
 
 
-def _last_offsets(batch: Batch, readings_table: str) -> dict[int, int]:
-    newest = batch.earlier(readings_table).orderBy(F.desc("stored_at")).first()
-    return newest.last_offsets if newest else {}
+def _next_offsets(batch: Batch, readings_table: str) -> Offsets:
+    newest = batch.earlier(readings_table, "batch_id").orderBy(F.desc("stored_at")).first()
+    return newest.next_offsets if newest else {}
 
 
 def _warning(reading: Mapping, backlog: int, tolerated_seconds: float) -> str | None:

@@ -51,18 +51,25 @@ def create_table(
 def add_columns(
     spark: SparkSession, table: str, columns: StructType, partition_by: Sequence[str]
 ) -> None:
-    """Extend a table's schema. Stored files stay as they are and read as null in the new columns."""
+    """Extend a table's schema. Stored files stay, and read as null in the new columns."""
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_column_list(columns)})")
     _save_definition(spark, table, partition_by)
 
 
-def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Create or replace a table, schema included. The rows may be derived from the table itself."""
+def replace_table(
+    rows: DataFrame, table: str, partition_by: Sequence[str] = (), done: str | None = None
+) -> None:
+    """Create or replace a table, schema included. The rows may be derived from the table itself.
+
+    ``done`` names a step to note, as by ``mark_done``, together with the new rows.
+    """
     spark = rows.sparkSession
     incoming = f"{table}_incoming_{uuid.uuid4().hex[:8]}"
     create_table(spark, incoming, rows.schema, partition_by)
     try:
         append_rows(rows, incoming)
+        if done:
+            mark_done(spark, incoming, done)
     except Exception:
         spark.sql(f"DROP TABLE {incoming}")
         raise

@@ -14,7 +14,7 @@ class Usage(NamedTuple):
 
 
 class SharedPath:
-    """A path resolved with the session's Hadoop settings. It has no way to delete anything."""
+    """A path resolved with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -61,6 +61,13 @@ class SharedPath:
                 return True
         return False
 
+    def claim_until_exit(self) -> None:
+        """Make a new folder here that goes, with its contents, when the application ends."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         stream = self._fs.open(self._path)

@@ -8,27 +8,25 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from delaylake.errors import DelayLakeError
+from delaylake.tables.files import SharedPath
+
+_snapshot_folders: dict[str, str] = {}
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A path that nothing has used yet, inside this application's checkpoint folder."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.partition("[")[0] != "local":
-            raise DelayLakeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="delaylake-"))
-    return f"{context.getCheckpointDir()}/delaylake-{uuid.uuid4().hex}"
+    """A path that nothing has used yet. All those of one application share a parent folder."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark)}/delaylake-{application}/{uuid.uuid4().hex}"
 
 
 def snapshot(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 
-    This cuts the lineage in a way that outlives any executor, and it tells Spark the true size:
-    in a join it broadcasts the result only if that is under the broadcast threshold, and otherwise
-    shuffles it and splits the partitions of hot keys.
+    This cuts the lineage in a way that outlives any executor. Unlike ``checkpoint()`` it computes
+    the rows only once, and later steps can still skip columns and push filters down. The files
+    last until the application ends.
     """
-    folder = new_folder(rows.sparkSession)
+    folder = f"{_snapshot_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -41,7 +39,29 @@ def measured_snapshot(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 def observed(
     rows: DataFrame, aggregates: Mapping[str, Column], action: Callable[[DataFrame], Any]
 ) -> tuple[Any, dict[str, Any]]:
-    """Run an action that reads all rows once; return its result and the aggregates' values."""
+    """Run an action that reads all rows once; return its result and the aggregates' values.
+
+    The aggregates are taken in the action's last stage, where a retried task counts only once.
+    """
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return action(rows.observe(observation, *named)), observation.get
+
+
+def _snapshot_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _snapshot_folders:
+        folder = new_folder(spark)
+        SharedPath(spark, folder).claim_until_exit()
+        _snapshot_folders[application] = folder
+    return _snapshot_folders[application]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise DelayLakeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="delaylake-"))
+    return context.getCheckpointDir()

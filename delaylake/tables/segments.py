@@ -4,7 +4,7 @@ Writing a segment again replaces it, so a retried append stores nothing twice. U
 sink, such a table takes batch and stream appends alike and can be compacted.
 
 A rewrite puts one merged segment in the place of several. It takes effect when it is entered in
-the table ``<name>_rewrites``: before that, ``read`` skips the merged segment, and afterwards it
+a list in the table's folder: before that, ``read`` skips the merged segment, and afterwards it
 skips the old ones. A stop at any point thus loses and doubles nothing. Streams can go on appending
 during a rewrite, but only one rewrite of a table may run at a time.
 """
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from delaylake.errors import RowCountError
+from delaylake.operators.frames import from_records
 from delaylake.tables import catalog
+from delaylake.tables.files import SharedPath
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +30,9 @@ SEGMENT = "segment"
 TARGET_FILE_BYTES = 128 * 2**20
 
 _MERGED = "merged-"
+_REWRITE_SCHEMA = (
+    StructType().add("merged", "string").add("replaced", "string").add("reason", "string")
+)
 
 
 @dataclass(frozen=True)
@@ -49,12 +54,16 @@ def write(rows: DataFrame, table: str, segment: str) -> None:
     catalog.overwrite_partitions(rows.withColumn(SEGMENT, F.lit(segment)), table)
 
 
+def replace_all(rows: DataFrame, table: str, segment: str) -> None:
+    """Create or replace the table, with the rows as its only segment."""
+    catalog.replace_table(rows.withColumn(SEGMENT, F.lit(segment)), table, [SEGMENT])
+
+
 def current(spark: SparkSession, table: str) -> list[str]:
     """The names of the segments that make up the table now, in order."""
     present = _present(spark, table)
     entered, replaced = set(), set()
-    if present and spark.catalog.tableExists(_log(table)):
-        entries = catalog.read_latest(spark, _log(table))
+    if present and (entries := _rewrites(spark, table)) is not None:
         mentions = entries.unpivot([], ["merged", "replaced"], "role", SEGMENT)
         for role, name in mentions.where(F.col(SEGMENT).isin(present)).distinct().collect():
             (entered if role == "merged" else replaced).add(name)
@@ -82,21 +91,14 @@ def rewrite(
     if written != expected_rows:
         drop(spark, table, [merged])
         raise RowCountError(f"{reason} of {table} wrote {written} rows, not {expected_rows}")
-    entry = spark.range(1, numPartitions=1).select(
-        F.lit(merged).alias("merged"),
-        F.explode(F.lit(list(replaced))).alias("replaced"),
-        F.lit(reason).alias("reason"),
-    )
-    catalog.create_table(spark, _log(table), entry.schema)
-    catalog.append_rows(entry, _log(table))
+    _enter(spark, table, merged, replaced, reason)
     drop_leftovers(spark, table)
 
 
 def count_rewrites(spark: SparkSession, table: str, reason: str) -> int:
     """How many rewrites with that reason have taken effect."""
-    if not spark.catalog.tableExists(_log(table)):
+    if (entries := _rewrites(spark, table)) is None:
         return 0
-    entries = catalog.read_latest(spark, _log(table))
     return entries.where(F.col("reason") == reason).select("merged").distinct().count()
 
 
@@ -115,11 +117,13 @@ def compact(
     table: str,
     target_file_bytes: int = TARGET_FILE_BYTES,
     among: Sequence[str] | None = None,
+    cluster_by: str | None = None,
 ) -> Compaction:
     """Merge the segments with small files into files of about the target size.
 
     A segment whose files average half the target or more is left alone, so the work follows what
-    was appended since the last compaction and not the size of the table.
+    was appended since the last compaction and not the size of the table. With cluster_by, each new
+    file covers a short range of that column, so that a filter on it can still skip most files.
     """
     drop_leftovers(spark, table)
     names = current(spark, table) if among is None else among
@@ -132,12 +136,21 @@ def compact(
         return Compaction(files_before, files_before, 0)
     rows = read(spark, table, small)
     row_count = rows.count()
-    rewrite(rows.repartition(wanted_files), table, small, row_count, "compaction")
+    rewrite(_in_files(rows, wanted_files, cluster_by), table, small, row_count, "compaction")
     done = Compaction(files_before, _count_files(spark, table), row_count)
     log.info("compacted %s from %d to %d files", table, done.files_before, done.files_after)
     return done
 
 
+def _in_files(rows: DataFrame, files: int, cluster_by: str | None) -> DataFrame:
+    if cluster_by is None:
+        return rows.repartition(files)
+    # A row's old place tells copies apart, so even one very frequent value fills several files.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    placed = rows.withColumn("_place", place)
+    return placed.repartitionByRange(files, cluster_by, "_place").drop("_place")
+
+
 def _present(spark: SparkSession, table: str) -> list[str]:
     return [partition[SEGMENT] for partition in catalog.list_partitions(spark, table)]
 
@@ -146,5 +159,19 @@ def _count_files(spark: SparkSession, table: str) -> int:
     return len(catalog.read_latest(spark, table).inputFiles())
 
 
-def _log(table: str) -> str:
-    return f"{table}_rewrites"
+def _enter(
+    spark: SparkSession, table: str, merged: str, replaced: Sequence[str], reason: str
+) -> None:
+    """Add a rewrite to the list, as one file so that it appears whole or not at all."""
+    entries = [{"merged": merged, "replaced": name, "reason": reason} for name in replaced]
+    rows = from_records(spark, entries, _REWRITE_SCHEMA).coalesce(1)
+    rows.write.parquet(str(_rewrites_folder(spark, table)), "append")
+
+
+def _rewrites(spark: SparkSession, table: str) -> DataFrame | None:
+    folder = _rewrites_folder(spark, table)
+    return spark.read.schema(_REWRITE_SCHEMA).parquet(str(folder)) if folder.exists() else None
+
+
+def _rewrites_folder(spark: SparkSession, table: str) -> SharedPath:
+    return catalog.location(spark, table) / "_segments/rewrites"

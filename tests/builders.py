@@ -34,7 +34,7 @@ def flight(**changes) -> dict:
 
 
 def frame(spark: SparkSession, rows: list, schema) -> DataFrame:
-    """A DataFrame of tuples or dicts that lives in the JVM, so reading it needs no Python worker."""
+    """A DataFrame of tuples or dicts that needs no Python worker to read."""
     empty = spark.createDataFrame([], schema)
     records = [row if isinstance(row, dict) else dict(zip(empty.columns, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(empty.schema)))

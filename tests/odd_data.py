@@ -69,7 +69,9 @@ def write_extracts(folder: Path, empty: bool = False) -> str:
     tables = {
         "history_flights": _history(dice, 4000),
         "flight_export": [row | {"remarks": "a, b"} for row in _history(dice, 200)],
-        "csv_flights": _records(dice, ["2018/a.csv", "2024/q1/a.csv", "2024/q1/a_v2.csv", "2022/b.csv"]),
+        "csv_flights": _records(
+            dice, ["2018/a.csv", "2024/q1/a.csv", "2024/q1/a_v2.csv", "2022/b.csv"]
+        ),
         "csv_redelivery": _records(dice, ["2021/a.csv", "2024/q1/a.csv"]),
         "landing_lines": _lines(dice),
         "live_messages": _messages(dice),
@@ -159,7 +161,7 @@ def _lines(dice: random.Random) -> list[dict]:
         "2018/plain.csv": file(usual),
         "2018/q1/turned.csv": file(usual[::-1]),
         "2018/old.csv.bak": file(usual[:3]),
-        "2019/marked.csv": file(usual, "﻿" + ",".join(f'"{name}"' for name in usual)),
+        "2019/marked.csv": file(usual, "\ufeff" + ",".join(f'"{name}"' for name in usual)),
         "2019/trailing.csv": file([*usual, ""]),
         "2020/LOUD.CSV": file(usual),
         "2021/good.csv": file(usual),
@@ -185,7 +187,8 @@ def _messages(dice: random.Random) -> list[dict]:
         fields = {k.upper(): v for k, v in _flight(dice, date(2025, 12, 29), 3).items()}
         usual = json.dumps(fields | _mostly(dice, [{}], _ODD_FIELDS), default=str).encode()
         quarters = number // 6 - _mostly(dice, [0], [1, 2, 8, 9, 60])
-        sent.append((start + timedelta(minutes=15 * quarters), _mostly(dice, [usual], _ODD_MESSAGES)))
+        value = _mostly(dice, [usual], _ODD_MESSAGES)
+        sent.append((start + timedelta(minutes=15 * quarters), value))
         if dice.random() < 0.05:
             sent.append(dice.choice(sent))
     rows = [{"msg_offset": 3, "msg_partition": 9, "msg_ts": start, "msg_value": sent[0][1]}]

@@ -6,7 +6,9 @@ import pytest
 
 from delaylake.cli import main
 from delaylake.sources.extracts import extract_path, read_extract
-from tests.builders import HEADER, csv_line, write_tree
+from delaylake.sources.topics import FolderTopic
+from tests.builders import HEADER, csv_line, flight, flights, message, messages, write_tree
+from tests.compare import sql_rows
 
 
 @pytest.fixture
@@ -52,22 +54,40 @@ def test_corrections(run, tmp_path):
     assert "|AA|1|9.0|" in run("report", "airline-performance")
 
 
+def test_a_refresh_builds_on_the_history_of_the_latest_gold_build(spark, run, tmp_path):
+    flights(spark, flight()).write.parquet(str(tmp_path / "monday"))
+    for loaded in (60, 70):
+        run("run-batch", write_tree(tmp_path / "csv", {"a.csv": [HEADER, *[csv_line()] * loaded]}))
+        for _ in range(2):
+            run("refresh-routes", "monday", tmp_path / "monday")
+        assert f"|1|AAA|BBB|{loaded + 1}|" in run("panel", "--once")
+
+
+def test_what_a_stream_has_stored_can_be_shown(spark, run, tmp_path):
+    FolderTopic(str(tmp_path / "topic")).publish(messages(spark, message(0), message(1)))
+    source = ["--topic-folder", tmp_path / "topic", "--start", "earliest", "--catch-up"]
+    run("show-stream", "airline_hours", exit_code=1)
+    run("stream", "airline_hours", *source, "--progress", tmp_path / "a", "--forget-after", "1 day")
+    assert "|AA|2|0|1.0|" in run("show-stream", "airline_hours")
+
+
 def test_the_speed_layer(spark, run, tmp_path, odd_dir):
     topic = ["--topic-folder", tmp_path / "topic"]
     ingest = ["ingest-live", *topic, "--progress", tmp_path / "progress", "--catch-up"]
-    flights = read_extract(spark, odd_dir, "realtime_flights")
+    recorded = read_extract(spark, odd_dir, "realtime_flights")
 
     run(*ingest)
     for _ in range(2):
         run("replay", extract_path(odd_dir, "realtime_flights"), *topic)
         run(*ingest)
     run("compact")
-    assert f"Flightsprocessed:{2 * flights.count()}\n" in run("panel", "--once")
+    assert f"Flightsprocessed:{2 * recorded.count()}\n" in run("panel", "--once")
     run("roll-over", "2025-12-21", "2025-12-31")
-    undated = flights.where("fl_date IS NULL").count()
+    undated = recorded.where("fl_date IS NULL").count()
     assert f"Flightsprocessed:{2 * undated}\n" in run("panel", "--once")
     assert "|DEP_DELAY|number|" in run("check-topic", tmp_path / "topic", "fields")
 
 
 def test_a_named_query(run, odd_dir):
-    assert "|400|" in run("query", "live_total_flights", odd_dir)
+    [(recorded,)] = sql_rows("SELECT count(*) FROM realtime_flights", odd_dir)
+    assert f"|{recorded}|" in run("query", "live_total_flights", odd_dir)

@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from delaylake.errors import MissingTableError
-from delaylake.plans import airlines, gold, routes, serving
+from delaylake.errors import DelayLakeError, MissingTableError
+from delaylake.plans import airlines, gold, increments, routes, serving
 from delaylake.tables import catalog, history
 from tests.builders import Stop, flight, flights, stopping_at, values
 
@@ -47,15 +47,25 @@ def test_serving_says_so_if_the_gold_table_is_absent(spark, db, serve):
 
 
 def test_an_increment_counts_once_even_after_a_stop_or_a_folding(spark, db, monkeypatch):
-    monkeypatch.setattr(gold, "_INCREMENTS_BEFORE_FOLDING", 1)
+    monkeypatch.setattr(increments, "INCREMENTS_BEFORE_FOLDING", 1)
+    tables = f"{db}.totals", f"{db}.routes"
 
     def add(name, *rows):
-        return gold.add_to_routes(flights(spark, *rows), name, f"{db}.totals", f"{db}.routes")
-
-    assert add("history", *[flight()] * 50)
-    assert values(spark.table(f"{db}.routes")) == []
-    late = flight(dep_delay=52.0, arr_delay=None)
-    with stopping_at(catalog, "replace_table"), pytest.raises(Stop):
-        add("monday", late)
-    assert [add("monday", late), add("monday", late)] == [True, False]
-    assert values(spark.table(f"{db}.routes")) == [("AAA", "BBB", 51, 2.0, 2.0, 0.0)]
+        return increments.add(flights(spark, *rows), name, *tables)
+
+    for _ in range(2):
+        increments.start(flights(spark, *[flight()] * 50), *tables)
+        assert values(spark.table(f"{db}.routes")) == []
+        late = flight(dep_delay=52.0, arr_delay=None)
+        with stopping_at(catalog, "replace_table"), pytest.raises(Stop):
+            add("monday", late)
+        assert [add("monday", late), add("monday", late)] == [True, False]
+        assert values(spark.table(f"{db}.routes")) == [("AAA", "BBB", 51, 2.0, 2.0, 0.0)]
+
+
+def test_totals_from_before_a_gold_build_take_no_more_increments(spark, db):
+    history.replace_all(flights(spark, flight()), f"{db}.history")
+    increments.start(flights(spark, flight()), f"{db}.totals", f"{db}.routes")
+    gold.build_routes(spark, f"{db}.history", f"{db}.routes")
+    with pytest.raises(DelayLakeError, match="start from history"):
+        increments.add(flights(spark, flight()), "monday", f"{db}.totals", f"{db}.routes")

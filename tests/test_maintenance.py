@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from delaylake.errors import RowCountError
 from delaylake.plans.maintenance import Rollover, roll_over
 from delaylake.sources.extracts import read_extract
-from delaylake.tables import catalog, history, live, segments
+from delaylake.tables import history, live, segments
 from tests.builders import NOON, Stop, flight, flights, stopping_at, values
 from tests.compare import assert_same_rows
 
 # Before the merged rows are written, before the rewrite is entered, and before the clean-up.
-STOPS = [(segments, "write"), (catalog, "append_rows"), (segments, "drop")]
+STOPS = [(segments, "write"), (segments, "_enter"), (segments, "drop")]
 
 
 @pytest.fixture
@@ -41,6 +41,23 @@ def test_compaction_keeps_every_row_and_the_table_takes_appends(spark, table, od
     assert_same_rows(live.read(spark, table), rows.union(rows).union(rows).union(rows))
 
 
+def test_compacted_files_follow_time_and_share_the_copies_of_one_row(spark, table):
+    second = F.expr("if(id < 10000, 0, id)")
+    rows = spark.range(30_000).select(
+        *(F.lit(value).alias(name) for name, value in flight().items()),
+        F.timestamp_seconds(second).alias("ingest_ts"),
+    )
+    live.import_rows(rows.repartition(32), table, "a")
+    done = live.compact(spark, table, catalog.location(spark, table).usage().bytes // 8)
+
+    by_file = spark.table(table).groupBy(F.input_file_name())
+    files = by_file.agg(F.min("ingest_ts"), F.max("ingest_ts"), F.count("*")).collect()
+    firsts, lasts, sizes = zip(*sorted(file[1:] for file in files))
+    assert (done.files_before, sum(sizes)) == (32, 30_000)
+    assert max(sizes) < 7_000
+    assert all(last <= first for last, first in zip(lasts, firsts[1:]))
+
+
 def test_files_of_the_target_size_are_left_alone(spark, table):
     for name in "ab":
         add_days(spark, table, name, 20)

@@ -122,7 +122,8 @@ def test_regions_of_the_sample_are_as_good_as_those_in_its_city_names(spark, med
     table = read_extract(spark, medium_dir, "history_flights")
     weights = Counter(ends for ends, _ in between_airports(table.toArrow().to_pylist()))
     cities = read_extract(spark, medium_dir, "flight_export").select("origin", "origin_city_name")
-    stated = defaultdict(str, {code: city[-2:] for code, city in values(cities.dropna().distinct())})
+    named = values(cities.dropna().distinct())
+    stated = defaultdict(str, {code: city[-2:] for code, city in named})
 
     found = dict(values(network.airport_regions(table), "airport", "community"))
     assert found.keys() == {end for ends in weights for end in ends}

@@ -98,11 +98,13 @@ def test_blocked_correlation_equals_pair_by_pair(spark, block_size):
         for name, days in series.items()
         for day, value in days.items()
     ]
-    pairs = correlate_series(frame(spark, points, "name string, day date, value double"), 10, block_size)
+    rows = frame(spark, points, "name string, day date, value double")
+    pairs = correlate_series(rows, 10, block_size)
     assert values(pairs) == [(*names, *figures) for names, figures in expected.items()]
 
 
 def test_the_area_under_the_roc_curve_counts_ties_as_half(spark):
-    rows = frame(spark, [(False, 0.1), (False, 0.4), (True, 0.4), (True, 1.0)], "y boolean, p double")
+    scored = [(False, 0.1), (False, 0.4), (True, 0.4), (True, 1.0)]
+    rows = frame(spark, scored, "y boolean, p double")
     assert math.isclose(area_under_roc(rows, "y", "p"), 3.5 / 4)
     assert area_under_roc(rows.where("y"), "y", "p") is None

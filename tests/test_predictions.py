@@ -81,7 +81,8 @@ def test_the_forecast_beats_each_airlines_mean(history, medium_dir):
             SELECT *, date_trunc('month', fl_date)::DATE AS month_start FROM history_flights
             WHERE isfinite(dep_delay) AND {CARRIER} IS NOT NULL
         )
-        SELECT {CARRIER}, month_start, count(dep_delay) AS departures, avg(dep_delay) AS actual_delay
+        SELECT {CARRIER}, month_start,
+            count(dep_delay) AS departures, avg(dep_delay) AS actual_delay
         FROM (
             SELECT DISTINCT {CARRIER}, make_date(2025, unnest(range(1, 13)), 1) AS month_start
             FROM timed WHERE year(fl_date) = 2024
@@ -134,11 +135,13 @@ def test_a_saved_model_knows_null_as_a_code_and_gives_unseen_codes_the_mean(spar
     predictions.fit_arrival_model(flights(spark, *known * 900)).save(str(tmp_path / "model"))
     model = EffectsModel.load(spark, str(tmp_path / "model"))
     departures = flights(spark, *known, flight(op_unique_carrier="new", fl_date=None))
-    predicted = values(predictions.predict_arrivals(model, departures), CARRIER, "predicted_arr_delay")
+    scored = predictions.predict_arrivals(model, departures)
+    predicted = values(scored, CARRIER, "predicted_arr_delay")
     assert dict(predicted) == pytest.approx({"AA": 20, None: 2, "new": 11})
 
 
 @pytest.mark.parametrize("training", [[], [flight()], [flight(cancelled=1.0)]])
 def test_chances_exist_without_training_rows_of_both_outcomes(spark, training):
-    trial = predictions.try_cancellation_model(flights(spark, *training, flight(fl_date=CUTOFF)), CUTOFF)
+    history = flights(spark, *training, flight(fl_date=CUTOFF))
+    trial = predictions.try_cancellation_model(history, CUTOFF)
     assert 0 <= trial.predictions.first().cancel_probability <= 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from delaylake.plans.serving import LivePanel
 from delaylake.queries import ingest as ingest_queries
-from delaylake.queries import streams as stream_queries
+from delaylake.queries import streams
 from delaylake.schema import POSITION
 from delaylake.sources.extracts import read_extract
 from delaylake.sources.topics import FolderTopic, Start
@@ -66,22 +66,18 @@ def read_outcomes(spark, table):
     return stored.union(kept_out.select(*POSITION, "reason"))
 
 
-def read_knock_ons(spark, table):
-    return segments.read(spark, table).drop("slot")
-
-
 JOBS = [
     (ingest.start_ingest, live.read, ingest_queries.LIVE_STREAM_INGEST_SQL),
     (ingest.start_checked_ingest, read_outcomes, ingest_queries.LIVE_INGEST_QUARANTINE_SQL),
     (ingest.start_deduplicating_ingest, live.read, ingest_queries.STREAM_DROP_RESENT_SQL),
-    (boards.start_airline_totals, keyed.read, stream_queries.STREAM_AIRLINE_STATS_SQL),
-    (boards.start_current_delay, keyed.read, stream_queries.STREAM_CURRENT_AIRLINE_DELAY_SQL),
-    (boards.start_airline_hours, keyed.read, stream_queries.STREAM_AIRLINE_HOURLY_SQL),
-    (boards.start_airport_windows, keyed.read, stream_queries.STREAM_AIRPORT_SLIDING_SQL),
-    (boards.start_flight_days, keyed.read, stream_queries.STREAM_DAILY_RESTATEMENT_SQL),
-    (boards.start_route_status, keyed.read, stream_queries.STREAM_ROUTE_LATEST_SQL),
-    (episodes.start_tracking, episodes.read_episodes, stream_queries.STREAM_DISRUPTION_SESSIONS_SQL),
-    (knock_on.start_flagging, read_knock_ons, stream_queries.STREAM_KNOCK_ON_DELAYS_SQL),
+    (boards.start_airline_totals, keyed.read, streams.STREAM_AIRLINE_STATS_SQL),
+    (boards.start_current_delay, keyed.read, streams.STREAM_CURRENT_AIRLINE_DELAY_SQL),
+    (boards.start_airline_hours, keyed.read, streams.STREAM_AIRLINE_HOURLY_SQL),
+    (boards.start_airport_windows, keyed.read, streams.STREAM_AIRPORT_SLIDING_SQL),
+    (boards.start_flight_days, keyed.read, streams.STREAM_DAILY_RESTATEMENT_SQL),
+    (boards.start_route_status, keyed.read, streams.STREAM_ROUTE_LATEST_SQL),
+    (episodes.start_tracking, episodes.read_episodes, streams.STREAM_DISRUPTION_SESSIONS_SQL),
+    (knock_on.start_flagging, knock_on.read_flagged, streams.STREAM_KNOCK_ON_DELAYS_SQL),
 ]
 
 

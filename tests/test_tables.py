@@ -23,7 +23,8 @@ def test_a_failed_replacement_leaves_the_table_and_nothing_else(spark, db):
     with pytest.raises(Exception, match="no good"):
         catalog.replace_table(spark.range(9).where("id < 8 OR raise_error('no good')"), table)
     assert values(spark.table(table), "id") == [0, 1, 2]
-    assert values(spark.sql(f"SHOW TABLES IN {db}").where("NOT isTemporary"), "tableName") == ["numbers"]
+    tables = spark.sql(f"SHOW TABLES IN {db}").where("NOT isTemporary")
+    assert values(tables, "tableName") == ["numbers"]
 
 
 def test_appends_match_columns_by_name_and_refuse_other_types(spark, db):

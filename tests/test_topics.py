@@ -1,19 +1,23 @@
 """The parts of the Kafka source that need no broker, and replaying flights into a topic."""
 
+import pytest
+
+from delaylake.errors import MissingTableError
 from delaylake.functions.messages import parse_flights
 from delaylake.plans.replay import as_messages
 from delaylake.plans.topic_health import audit_offsets
+from delaylake.queries.ingest import live_stream_ingest
 from delaylake.schema import MESSAGE_SCHEMA
 from delaylake.sources.extracts import read_extract
 from delaylake.sources.topics import (
     FolderTopic,
     KafkaTopic,
     Start,
+    count_unread,
     from_kafka_records,
-    unread_offsets,
 )
 from delaylake.tables import live
-from tests.builders import NOON, frame, values
+from tests.builders import NOON, frame, message, messages, values
 from tests.compare import assert_same_rows
 
 
@@ -25,15 +29,32 @@ def test_a_kafka_topic_starts_at_the_end_unless_told_otherwise():
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     converted = from_kafka_records(frame(spark, [(None, b"{}", "flights", 3, 9, NOON)], schema))
     assert_same_rows(converted, frame(spark, [(3, 9, NOON, b"{}")], MESSAGE_SCHEMA))
 
 
-def test_unread_offsets_come_from_the_progress_report():
-    report = {"endOffset": {"flights": {"0": 5, "1": 9}}, "latestOffset": {"flights": {"0": 8, "1": 9}}}
-    assert unread_offsets(report, "flights") == {0: range(5, 8), 1: range(9, 9)}
-    assert unread_offsets({"endOffset": None}, "flights") == {}
+def test_the_kafka_backlog_comes_from_the_progress_report_and_what_is_stored():
+    report = {
+        "endOffset": {"flights": {"0": 5, "1": 9}},
+        "latestOffset": {"flights": {"0": 8, "1": 9}},
+    }
+    assert count_unread(report, "flights", {}) == 3
+    assert count_unread(report, "flights", {0: 7, 1: 12}) == 1
+    assert count_unread({"endOffset": None}, "flights", {}) == 0
+
+
+def test_the_folder_backlog_counts_messages_and_not_the_gaps_between_them(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), Start.EARLIEST)
+    topic.publish(messages(spark, message(1), message(5), message(2**40), message(0, partition=1)))
+    assert topic.backlog(spark, str(tmp_path / "progress"), {0: 5}) == 3
+
+
+def test_streaming_an_absent_extract_is_an_error_and_not_an_empty_result(spark, tmp_path):
+    with pytest.raises(MissingTableError, match="live_messages"):
+        live_stream_ingest(spark, str(tmp_path))
 
 
 def test_replayed_flights_come_back_whole_in_order_and_without_gaps(spark, odd_dir, tmp_path):
