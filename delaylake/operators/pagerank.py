@@ -29,9 +29,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     moves = Lookup.store(_moves(edges, nodes, node_count, damping))
 
     pool = 1.0
-    held = edges.sparkSession.range(1, numPartitions=1).select(
-        F.lit(None).cast(edges.schema["src"].dataType).alias("src"), F.lit(pool).alias("held")
-    )
+    held = moves.rows.where("src IS NULL AND dst IS NULL").select("src", F.lit(pool).alias("held"))
     receiver, received = F.expr("dst AS src"), F.expr("sum(held * share) AS held")
     for done in range(0, iterations, _STEPS_PER_SNAPSHOT):
         for _ in range(min(_STEPS_PER_SNAPSHOT, iterations - done)):

@@ -15,8 +15,8 @@ _snapshot_folders: dict[str, str] = {}
 
 def new_folder(spark: SparkSession) -> str:
     """A path that nothing has used yet. All those of one application share a parent folder."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/delaylake-{application}/{uuid.uuid4().hex}"
+    parent = f"{_shared_folder(spark)}/delaylake-{spark.sparkContext.applicationId}"
+    return f"{parent}/{uuid.uuid4().hex}"
 
 
 def snapshot(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # Far from UTC and off the full hour, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
+            # The inputs are tiny, so optimising the JVM's code would cost more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

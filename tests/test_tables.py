@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from delaylake.errors import DelayLakeError, MissingTableError, SchemaMismatchError
 from delaylake.tables import catalog, history, keyed, scratch, segments
+from delaylake.tables.files import SharedPath
 from tests.builders import flight, flights, frame, values
 
 
@@ -97,6 +98,11 @@ def test_snapshots_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_only_a_new_folder_can_be_marked_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        SharedPath(spark, str(tmp_path)).claim_until_exit()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(DelayLakeError, match="spark.checkpoint.dir"):
