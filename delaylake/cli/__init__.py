@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from delaylake.cli import batch, live, reports
+from delaylake.cli import batch, dashboard, live, reports
 from delaylake.cli.lake import Lake
 from delaylake.errors import DelayLakeError
 from delaylake.session import build_session
@@ -20,7 +20,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="shared folder that holds the tables")
     parser.add_argument("--database", default="flights", help="name of the tables' database")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for group in (batch, live, reports):
+    for group in (batch, live, dashboard, reports):
         group.add_commands(commands)
     return parser
 

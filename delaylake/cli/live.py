@@ -1,14 +1,11 @@
-"""Subcommands of the speed layer and the panel."""
+"""Subcommands of the speed layer."""
 
-import time
 from argparse import ArgumentParser, Namespace
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from delaylake.cli.lake import Commands, Lake, add_command, add_output_options, put_out
-from delaylake.errors import DelayLakeError, MissingTableError
-from delaylake.plans import maintenance, serving
+from delaylake.errors import DelayLakeError
+from delaylake.plans import maintenance
 from delaylake.plans.replay import as_messages
 from delaylake.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from delaylake.streaming import boards, closed_hours, enrich, episodes, ingest, knock_on, monitor
@@ -34,14 +31,13 @@ _STREAMS = {
     "closed_hours": closed_hours.start_closing,
 }
 _WINDOWED_STREAMS = ("airline_hours", "airport_windows")
+_APPENDING_STREAMS = ("knock_on_delays", "route_alerts", "predicted_arrivals")
 # How to read each table that a stream keeps.
 _READERS = {
     **dict.fromkeys(_STREAMS, keyed.read),
     "troubled_slots": episodes.read_episodes,
-    "knock_on_delays": knock_on.read_flagged,
     "closed_hours": closed_hours.read_account,
-    "route_alerts": segments.read,
-    "predicted_arrivals": segments.read,
+    **dict.fromkeys(_APPENDING_STREAMS, segments.read),
 }
 
 
@@ -63,14 +59,8 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("table", choices=[*_READERS, "quarantine", "lag"])
     add_output_options(parser)
 
-    parser = add_command(commands, panel)
-    parser.add_argument("--every", type=float, default=2, help="seconds between refreshes")
-    parser.add_argument("--once", action="store_true", help="print the panel once and end")
-
     parser = add_command(commands, compact)
-    parser.add_argument(
-        "--table", choices=["route_alerts", "predicted_arrivals"], help="default: the live table"
-    )
+    parser.add_argument("--table", choices=_APPENDING_STREAMS, help="default: the live table")
     parser.add_argument("--file-bytes", type=int, default=segments.TARGET_FILE_BYTES)
 
     parser = add_command(commands, roll_over)
@@ -119,18 +109,6 @@ def show_stream(lake: Lake, args: Namespace) -> None:
     put_out(rows, lake, args)
 
 
-def panel(lake: Lake, args: Namespace) -> None:
-    """Print the all-time rankings, and the live figures again and again."""
-    has_rankings = False
-    while True:
-        has_rankings = has_rankings or _print_rankings(lake)
-        _print_live_figures(lake)
-        if args.once:
-            return
-        time.sleep(args.every)
-        lake.open()
-
-
 def compact(lake: Lake, args: Namespace) -> None:
     """Merge the small files that frequent appends leave."""
     if args.table:
@@ -151,34 +129,6 @@ def replay(lake: Lake, args: Namespace) -> None:
     _topic(args).send(as_messages(lake.spark.read.parquet(args.path)))
 
 
-def _print_rankings(lake: Lake) -> bool:
-    try:
-        _print("Airlines by delay", serving.airlines_by_delay(lake.spark, lake.airlines))
-        _print("Most cancelled", serving.airlines_by_cancellations(lake.spark, lake.airlines))
-        _print("Worst routes", serving.worst_routes(lake.spark, lake.routes))
-    except MissingTableError as error:
-        print(f"No rankings yet: {error}")
-        return False
-    return True
-
-
-def _print_live_figures(lake: Lake) -> None:
-    try:
-        figures = serving.LivePanel.refresh(lake.spark, lake.live)
-        total = figures.total_flights().first().total_flights
-    except MissingTableError:
-        total = 0
-    print(f"Flights processed: {total:,}", flush=True)
-    if total:
-        _print("Live delays", figures.airline_delays().drop("total_processed"))
-        _print("Most recent flights", figures.recent_flights())
-
-
-def _print(title: str, rows: DataFrame) -> None:
-    print(title)
-    rows.show(100, truncate=24)
-
-
 def _add_topic_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of a Kafka cluster")

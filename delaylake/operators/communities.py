@@ -1,9 +1,12 @@
 """Communities of a weighted graph by the Louvain method (Blondel et al., 2008), in parallel."""
 
+from collections.abc import Iterable
+from itertools import count, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.tables.scratch import measured_snapshot, snapshot
+from delaylake.tables.scratch import measured_snapshot
 
 # A level ends when the nodes that want to move hold less than this share of the weight.
 _SETTLED_SHARE = 0.01
@@ -21,9 +24,10 @@ def find_communities(
     both_ways = "stack(4, src, dst, w, dst, src, w, src, src, 0D, dst, dst, 0D)"
     links = edges.withColumn("w", F.col("weight").cast("double")).selectExpr(both_ways)
     links, members = links.toDF("node", "neighbour", "weight"), None
+    sweeps = count()
     for _ in range(max_levels):
         links, graph = measured_snapshot(_summed(links), weight=F.sum("weight"))
-        placed, has_moved = _settle(links, graph["weight"], resolution, max_sweeps)
+        placed, has_moved = _settle(links, graph["weight"], resolution, islice(sweeps, max_sweeps))
         members = placed if members is None else _relabelled(members, "community", placed)
         if not has_moved:
             break
@@ -42,7 +46,7 @@ def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
 
 
 def _settle(
-    links: DataFrame, weight: float | None, resolution: float, max_sweeps: int
+    links: DataFrame, weight: float | None, resolution: float, sweeps: Iterable[int]
 ) -> tuple[DataFrame, bool]:
     """The (node, community) of one level, and whether any node wanted to leave its own.
 
@@ -50,7 +54,7 @@ def _settle(
     """
     placed = links.where("node = neighbour").selectExpr("node", "node AS community")
     has_moved = False
-    for sweep in range(max_sweeps if weight else 0):
+    for sweep in sweeps if weight else ():
         moves, restless = measured_snapshot(
             _sweep(links, placed, resolution / weight, sweep),
             weight=F.expr("sum(if(wants_move, degree, 0))"),

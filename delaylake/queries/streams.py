@@ -131,7 +131,7 @@ GROUP BY origin, episode
 
 def stream_knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late departures that follow a late arrival of the same airline at that airport."""
-    return knock_on.read_flagged(spark, _table_after(spark, data_dir, knock_on.start_flagging))
+    return segments.read(spark, _table_after(spark, data_dir, knock_on.start_flagging))
 
 
 STREAM_KNOCK_ON_DELAYS_SQL = f"""

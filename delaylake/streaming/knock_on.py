@@ -8,13 +8,13 @@ slot before is near enough. Departures without one wait in a table, since theirs
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from delaylake.functions.measures import LATE_MINUTES, all_present
+from delaylake.functions.measures import LATE_MINUTES
 from delaylake.functions.messages import parse_flights
-from delaylake.functions.times import elapsed, slot_number
+from delaylake.functions.times import micros, slot_number
 from delaylake.operators.frames import cached
 from delaylake.operators.lookup import Lookup
 from delaylake.schema import CARRIER, POSITION
@@ -25,17 +25,21 @@ from delaylake.tables import segments
 FEEDER_REACH = timedelta(hours=2)
 
 _PLACE = [CARRIER, "origin", "slot"]
+_DEPARTURE = [*POSITION, "msg_ts", CARRIER, "origin", "dep_delay"]
+# Which feeders count once a batch is in, and which did before it.
+_MOMENTS = {"now": "true", "before": "NOT is_new"}
 
 
 def start_flagging(messages: DataFrame, table: str, run: Run) -> StreamingQuery:
     """Append each knock-on departure once, as soon as both it and a feeder have arrived.
 
-    The job keeps what it must remember in ``<table>_feeders`` and ``<table>_waiting``.
+    The job keeps what it must remember in ``<table>_feeders`` and ``<table>_waiting``. A batch
+    reads only the slots near its own from them.
     """
     feeder_table, waiting_table = f"{table}_feeders", f"{table}_waiting"
     late = (
         parse_flights(messages)
-        .where(all_present(CARRIER) & (F.greatest("dep_delay", "arr_delay") >= LATE_MINUTES))
+        .where(f"{CARRIER} IS NOT NULL AND greatest(dep_delay, arr_delay) >= {LATE_MINUTES}")
         .withColumn("slot", slot_number("msg_ts", FEEDER_REACH))
         .drop("msg_value", "fl_date", "cancelled")
     )
@@ -46,61 +50,54 @@ def start_flagging(messages: DataFrame, table: str, run: Run) -> StreamingQuery:
             if first is None:
                 return
             is_near = F.col("slot").between(first - 1, last + 1)
-            known = batch.earlier(feeder_table, "slot").where(is_near)
+
+            def with_earlier(new: DataFrame, kept_in: str) -> DataFrame:
+                near = batch.earlier(kept_in, "slot").where(is_near)
+                return new.selectExpr("*", "true AS is_new").union(near.selectExpr("*", "false"))
+
+            with cached(_reach(with_earlier(_feeders(flights), feeder_table))) as reach:
+                departures = with_earlier(_departures(flights), waiting_table)
+                checked = departures.join(Lookup.measure(reach).for_join, _PLACE, "left")
+                checked = checked.select("*", *map(_is_fed, _MOMENTS))
+                due = checked.where("fed_now AND (is_new OR NOT fed_before)")
+                waiting = checked.where("is_new AND NOT fed_now")
+                batch.append(due.select(_DEPARTURE), table)
+                batch.append(waiting.select(*_DEPARTURE, "slot"), waiting_table)
             batch.append(_feeders(flights), feeder_table)
-            feeders = known.unionByName(segments.read(batch.spark, feeder_table, [batch.segment]))
-
-            flagged = batch.earlier(table, "slot").where(is_near)
-            waiting = batch.earlier(waiting_table, "slot").where(is_near)
-            still_waiting = waiting.join(flagged, list(POSITION), "left_anti")
-            new = _departures(flights).withColumn("is_new", F.lit(True))
-            candidates = new.unionByName(still_waiting, allowMissingColumns=True)
-            with cached(_reach(feeders)) as reach:
-                checked = _with_is_fed(candidates, Lookup.measure(reach))
-                batch.append(checked.where("is_fed").drop("is_fed", "is_new"), table)
-                unfed = checked.where(F.col("is_new") & ~F.col("is_fed"))
-                batch.append(unfed.drop("is_fed", "is_new"), waiting_table)
-
-    segments.create(messages.sparkSession, table, _departures(late).schema)
+
+    segments.create(messages.sparkSession, table, late.select(_DEPARTURE).schema)
     segments.create(messages.sparkSession, waiting_table, _departures(late).schema)
     segments.create(messages.sparkSession, feeder_table, _feeders(late).schema)
     return batches.start(late, run, flag)
 
 
-def read_flagged(spark: SparkSession, table: str) -> DataFrame:
-    """The knock-on departures found so far."""
-    return segments.read(spark, table).drop("slot")
-
-
 def _departures(flights: DataFrame) -> DataFrame:
-    late = flights.where(all_present("origin") & (F.col("dep_delay") >= LATE_MINUTES))
-    return late.select(*POSITION, "msg_ts", CARRIER, "origin", "dep_delay", "slot")
+    late = flights.where(f"origin IS NOT NULL AND dep_delay >= {LATE_MINUTES}")
+    return late.select(*_DEPARTURE, "slot")
 
 
 def _feeders(flights: DataFrame) -> DataFrame:
     """The first and last late arrival of each slot, at the origin of the flights that they feed."""
     return (
-        flights.where(all_present("dest") & (F.col("arr_delay") >= LATE_MINUTES))
-        .groupBy(CARRIER, F.col("dest").alias("origin"), "slot")
-        .agg(F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"))
+        flights.where(f"dest IS NOT NULL AND arr_delay >= {LATE_MINUTES}")
+        .groupBy(CARRIER, "dest", "slot")
+        .agg(F.min("msg_ts"), F.max("msg_ts"))
+        .toDF(*_PLACE, "first_ts", "last_ts")
     )
 
 
 def _reach(feeders: DataFrame) -> DataFrame:
-    """For each place, its first feeder and the last one of the slot before."""
-    return (
-        feeders.selectExpr("*", "explode(array(0, 1)) AS ahead")
-        .withColumn("slot", F.expr("slot + ahead"))
-        .groupBy(_PLACE)
-        .agg(
-            F.expr("min(first_ts) FILTER (WHERE ahead = 0) AS first_in_slot"),
-            F.expr("max(last_ts) FILTER (WHERE ahead = 1) AS last_before_slot"),
-        )
-    )
-
-
-def _with_is_fed(departures: DataFrame, reach: Lookup) -> DataFrame:
-    from_own_slot = F.col("first_in_slot") < F.col("msg_ts")
-    from_slot_before = elapsed("last_before_slot", "msg_ts", FEEDER_REACH) <= 1
-    is_fed = F.coalesce(from_own_slot | from_slot_before, F.lit(False)).alias("is_fed")
-    return departures.join(reach.for_join, _PLACE, "left").select(*departures.columns, is_fed)
+    """For each place and moment, the slot's first feeder and the last one of the slot before."""
+    ends = [
+        F.expr(f"{pick}({end}_ts) FILTER (WHERE ahead = {ahead} AND {counts}) AS {end}_{moment}")
+        for moment, counts in _MOMENTS.items()
+        for pick, end, ahead in (("min", "first", 0), ("max", "last", 1))
+    ]
+    shifted = feeders.selectExpr("*", "explode(array(0, 1)) AS ahead")
+    return shifted.withColumn("slot", F.expr("slot + ahead")).groupBy(_PLACE).agg(*ends)
+
+
+def _is_fed(moment: str) -> Column:
+    from_own_slot = f"first_{moment} < msg_ts"
+    from_slot_before = f"unix_micros(msg_ts) - unix_micros(last_{moment}) <= {micros(FEEDER_REACH)}"
+    return F.expr(f"coalesce({from_own_slot} OR {from_slot_before}, false) AS fed_{moment}")

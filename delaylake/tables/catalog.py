@@ -19,6 +19,7 @@ from delaylake.tables.files import SharedPath
 Partition = Mapping[str, str | None]
 
 _DEFINITION_FILE = "_table.json"
+_INCOMING = "_incoming_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -33,7 +34,7 @@ def open_database(spark: SparkSession, database: str, folder: str) -> None:
     if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
         return
     for home in root.children():
-        if (home / _DEFINITION_FILE).exists():
+        if _INCOMING not in home.name and (home / _DEFINITION_FILE).exists():
             _register(spark, database, root, home)
 
 
@@ -64,7 +65,7 @@ def replace_table(
     ``done`` names a step to note, as by ``mark_done``, together with the new rows.
     """
     spark = rows.sparkSession
-    incoming = f"{table}_incoming_{uuid.uuid4().hex[:8]}"
+    incoming = f"{table}{_INCOMING}{uuid.uuid4().hex[:8]}"
     create_table(spark, incoming, rows.schema, partition_by)
     try:
         append_rows(rows, incoming)

@@ -1,10 +1,12 @@
 """The command line, from files to printed answers."""
 
 import uuid
+from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 
-from delaylake.cli import main
+from delaylake.cli import dashboard, main
 from delaylake.sources.extracts import extract_path, read_extract
 from delaylake.sources.topics import FolderTopic
 from tests.builders import HEADER, csv_line, flight, flights, message, messages, write_tree
@@ -88,6 +90,17 @@ def test_the_speed_layer(spark, run, tmp_path, odd_dir):
     assert "|DEP_DELAY|number|" in run("check-topic", tmp_path / "topic", "fields")
 
 
+def test_the_panel_outlives_a_failed_refresh_but_not_several_in_a_row(run):
+    # Made-up failures: what a compaction in another process causes, and the user's Ctrl+C.
+    gone = PySparkException("a file is gone")
+    refreshes = [gone, gone, None, gone, KeyboardInterrupt]
+    with mock.patch.object(dashboard, "_print_live_figures", side_effect=refreshes):
+        run("panel", "--every", 0, exit_code=130)
+    with mock.patch.object(dashboard, "_print_live_figures", side_effect=gone):
+        with pytest.raises(PySparkException):
+            run("panel", "--every", 0)
+
+
 def test_a_named_query(run, odd_dir):
     [(recorded,)] = sql_rows("SELECT count(*) FROM realtime_flights", odd_dir)
     assert f"|{recorded}|" in run("query", "live_total_flights", odd_dir)

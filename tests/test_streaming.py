@@ -77,7 +77,7 @@ JOBS = [
     (boards.start_flight_days, keyed.read, streams.STREAM_DAILY_RESTATEMENT_SQL),
     (boards.start_route_status, keyed.read, streams.STREAM_ROUTE_LATEST_SQL),
     (episodes.start_tracking, episodes.read_episodes, streams.STREAM_DISRUPTION_SESSIONS_SQL),
-    (knock_on.start_flagging, knock_on.read_flagged, streams.STREAM_KNOCK_ON_DELAYS_SQL),
+    (knock_on.start_flagging, segments.read, streams.STREAM_KNOCK_ON_DELAYS_SQL),
 ]
 
 
