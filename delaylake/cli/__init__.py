@@ -19,6 +19,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("delaylake", description="Flight-delay analytics on Spark.")
     parser.add_argument("--warehouse", required=True, help="shared folder that holds the tables")
     parser.add_argument("--database", default="flights", help="name of the tables' database")
+    parser.add_argument("--spark-log", default="ERROR", help="level of Spark's own log")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for group in (batch, live, dashboard, reports):
         group.add_commands(commands)
@@ -30,7 +31,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("delaylake").setLevel(logging.INFO)
-    lake = Lake(spark or build_session(f"delaylake {args.command}"), args.database, args.warehouse)
+    spark = spark or build_session(f"delaylake {args.command}", {"spark.log.level": args.spark_log})
+    lake = Lake(spark, args.database, args.warehouse)
     try:
         lake.open()
         args.job(lake, args)

@@ -143,6 +143,7 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--start", choices=list(Start), help="where to begin the first time")
     parser.add_argument("--interval", default=Run.interval, help="time between micro-batches")
     parser.add_argument("--catch-up", action="store_true", help="end when all messages are read")
+    parser.add_argument("--state-partitions", type=int, default=Run.state_partitions)
 
 
 def _topic(args: Namespace) -> Topic:
@@ -152,4 +153,4 @@ def _topic(args: Namespace) -> Topic:
 
 
 def _run(args: Namespace) -> Run:
-    return Run(args.progress, args.interval, args.catch_up)
+    return Run(args.progress, args.interval, args.catch_up, args.state_partitions)

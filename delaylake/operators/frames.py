@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from delaylake.session import session_setting
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    # By default a cached plan keeps every shuffle partition, however little is in them.
+    may_merge = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with session_setting(rows.sparkSession, may_merge, "true"):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

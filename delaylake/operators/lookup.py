@@ -2,7 +2,7 @@
 
 A hub, a large file or a much-copied flight would make one task of a plain shuffle join do most of
 the work. Broadcasting the lookup avoids the shuffle, but only a small one may be broadcast, and
-Spark would judge that by compressed file sizes. So the lookup is measured first.
+Spark would tell that from compressed file sizes. So the lookup is measured first.
 """
 
 from dataclasses import dataclass

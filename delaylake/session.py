@@ -1,6 +1,7 @@
 """The Spark session that the command line uses. Library functions work in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,14 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start or reuse a session. Master, memory and shuffle width come from spark-submit."""
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     return builder.getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from delaylake.session import session_setting
 from delaylake.sources.topics import stream_id
 from delaylake.tables import keyed, segments
 
@@ -22,11 +23,16 @@ class Run:
 
     It runs until stopped or, with catch_up, until it has read what was there when it started.
     Each job needs a progress folder of its own, on storage that the cluster shares.
+
+    An aggregation keeps its state in state_partitions parts, fixed at its first start. Each part
+    costs a task and a file in every batch, and the state is only sums, so few are enough on any
+    cluster. Reading and parsing the messages still use all cores.
     """
 
     progress: str
     interval: str = "5 seconds"
     catch_up: bool = False
+    state_partitions: int = 8
 
 
 @dataclass(frozen=True)
@@ -83,6 +89,15 @@ def start(
     return writer.option("checkpointLocation", run.progress).start()
 
 
+def start_aggregating(
+    totals: DataFrame, run: Run, handle: Callable[[Batch], None], output_mode: str = "update"
+) -> StreamingQuery:
+    """Like ``start``, for an aggregation. A stream keeps the settings that it was started with."""
+    width = str(run.state_partitions)
+    with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", width):
+        return start(totals, run, handle, output_mode)
+
+
 def start_appending(rows: DataFrame, table: str, run: Run) -> StreamingQuery:
     """Append a stream to a table of segments, which is created if absent."""
     segments.create(rows.sparkSession, table, rows.schema)
@@ -94,7 +109,7 @@ def start_upserting(
 ) -> StreamingQuery:
     """Keep a keyed table, created if absent, equal to a streaming aggregation by those keys."""
     keyed.create(totals.sparkSession, table, totals.schema)
-    return start(totals, run, lambda batch: keyed.upsert(batch.rows, table, keys, shard), "update")
+    return start_aggregating(totals, run, lambda new: keyed.upsert(new.rows, table, keys, shard))
 
 
 def finish(query: StreamingQuery) -> None:

@@ -79,7 +79,7 @@ def start_current_delay(
         keyed.upsert(current(batch.rows), table, [CARRIER], _one_shard())
 
     keyed.create(messages.sparkSession, table, current(periods).schema)
-    return batches.start(periods, run, publish, "complete")
+    return batches.start_aggregating(periods, run, publish, "complete")
 
 
 def start_airline_hours(

@@ -6,7 +6,7 @@ time itself, beside the sums of the open hours, and diverts those messages to a
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,7 +36,7 @@ def start_closing(
     spark = messages.sparkSession
     flights = parse_flights(messages).drop("msg_value")
     flights = flights.withColumn("hour_start", slot_start("msg_ts", HOUR))
-    hour = F.unix_micros("hour_start")
+    own_totals, all_totals = totals(*_MEASURES), merged_totals(*_MEASURES)
 
     def close(batch: Batch) -> None:
         *outdated, previous = batch.earlier_segments(_open(table)) or [None]
@@ -45,15 +45,16 @@ def start_closing(
         closed_before = state.closed_before if state else _NOTHING_CLOSED
         with cached(batch.rows) as rows:
             closing = max(closed_before, _closing_time(rows, grace))
-            fresh = rows.where(hour >= closed_before).groupBy(_KEYS).agg(*totals(*_MEASURES))
+            was_closed, is_closed = _is_before(closed_before), _is_before(closing)
+            fresh = rows.where(~was_closed).groupBy(_KEYS).agg(*own_totals)
             both = carried.drop("closed_before").unionByName(fresh)
-            with cached(both.groupBy(_KEYS).agg(*merged_totals(*_MEASURES))) as sums:
-                batch.append(rows.where(hour < closed_before), _late(table))
-                batch.append(_figures(sums.where(hour < closing)), table)
-                batch.append(_as_state(sums.where(hour >= closing), closing), _open(table))
+            with cached(both.groupBy(_KEYS).agg(*all_totals)) as sums:
+                batch.append(rows.where(was_closed), _late(table))
+                batch.append(_figures(sums.where(is_closed)), table)
+                batch.append(_as_state(sums.where(~is_closed), closing), _open(table))
         segments.drop(batch.spark, _open(table), outdated)
 
-    layout = flights.groupBy(_KEYS).agg(*totals(*_MEASURES))
+    layout = flights.groupBy(_KEYS).agg(*own_totals)
     segments.create(spark, table, _figures(layout).schema)
     segments.create(spark, _late(table), flights.schema)
     segments.create(spark, _open(table), _as_state(layout, _NOTHING_CLOSED).schema)
@@ -85,6 +86,10 @@ def _closing_time(rows: DataFrame, grace: timedelta) -> int:
     return _NOTHING_CLOSED if now is None else (now - micros(grace)) // micros(HOUR) * micros(HOUR)
 
 
+def _is_before(micros_since_1970: int) -> Column:
+    return F.expr(f"unix_micros(hour_start) < {micros_since_1970}")
+
+
 def _figures(sums: DataFrame) -> DataFrame:
     return sums.groupBy(_KEYS).agg(*merged_figures(*_MEASURES))
 

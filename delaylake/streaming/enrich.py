@@ -1,4 +1,4 @@
-"""Streams that judge each live flight by what history says."""
+"""Streams that set each live flight against what history says."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

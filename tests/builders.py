@@ -1,8 +1,7 @@
 """Small inputs and situations that tests put together by hand."""
 
 import json
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from types import ModuleType
@@ -88,14 +87,3 @@ class Stop(Exception):
 def stopping_at(module: ModuleType, function: str) -> AbstractContextManager:
     """Within the block, a job is killed when it comes to that function."""
     return mock.patch.object(module, function, side_effect=Stop)
-
-
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)

@@ -12,12 +12,13 @@ from delaylake.plans.serving import LivePanel
 from delaylake.queries import ingest as ingest_queries
 from delaylake.queries import streams
 from delaylake.schema import POSITION
+from delaylake.session import session_setting
 from delaylake.sources.extracts import read_extract
 from delaylake.sources.topics import FolderTopic, Start
 from delaylake.streaming import batches, boards, closed_hours, episodes, ingest, knock_on, monitor
 from delaylake.streaming.batches import Run, finish
 from delaylake.tables import keyed, live, segments
-from tests.builders import NOON, Stop, body, message, messages, session_setting, values
+from tests.builders import NOON, Stop, body, message, messages, values
 from tests.compare import assert_matches_sql
 
 
@@ -27,7 +28,7 @@ class Harness:
     def __init__(self, spark, table, folder):
         self.spark, self.table = spark, table
         self.topic = FolderTopic(str(folder / "topic"), Start.EARLIEST)
-        self.run = Run(str(folder / "progress"), catch_up=True)
+        self.run = Run(str(folder / "progress"), catch_up=True, state_partitions=2)
 
     def catch_up(self, start, **options):
         stream = self.topic.stream(self.spark, self.run.progress)
@@ -119,6 +120,17 @@ def test_each_refresh_of_the_panel_sees_what_a_running_ingest_has_stored(spark,
         query.stop()
 
 
+def test_a_wide_shuffle_setting_multiplies_neither_state_nor_files(spark, job, tmp_path):
+    sent = [message(offset, minute=offset) for offset in range(100)]
+    other = Harness(spark, f"{job.table}_live", tmp_path / "other")
+    with session_setting(spark, "spark.sql.shuffle.partitions", "500"):
+        job.deliver(boards.start_airline_totals, *sent)
+        other.deliver(ingest.start_deduplicating_ingest, *sent)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == job.run.state_partitions
+    assert len(live.read(spark, other.table).inputFiles()) == 1
+
+
 def test_the_quarantine_keeps_the_original_bytes(spark, job):
     # A made-up message that is not UTF-8.
     job.deliver(ingest.start_checked_ingest, message(0), (0, 1, NOON, b"\xff{"))

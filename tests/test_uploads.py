@@ -5,10 +5,11 @@ import pytest
 from delaylake.errors import NoCsvFilesError, SchemaMismatchError, UnusableHeaderError
 from delaylake.plans import corrections
 from delaylake.plans.uploads import Upload, inventory
+from delaylake.session import session_setting
 from delaylake.sources.extracts import read_extract
 from delaylake.sources.text_tree import list_files, read_lines
 from delaylake.tables import history
-from tests.builders import HEADER, csv_line, flight, flights, session_setting, values, write_tree
+from tests.builders import HEADER, csv_line, flight, flights, values, write_tree
 from tests.compare import assert_same_table
 
 
