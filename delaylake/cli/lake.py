@@ -1,4 +1,4 @@
-"""What the subcommands share: the database and its table names."""
+"""What the subcommands share: the database, its table names and some options."""
 
 import argparse
 from collections.abc import Callable
@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delaylake.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from delaylake.tables import catalog
 
 Commands = argparse._SubParsersAction
@@ -70,3 +71,19 @@ def put_out(result: DataFrame, lake: Lake, args: argparse.Namespace) -> None:
         catalog.replace_table(result, lake.table(args.save_as))
     else:
         result.show(args.rows, truncate=60)
+
+
+def add_topic_options(parser: argparse.ArgumentParser) -> None:
+    """Add the options that ``chosen_topic`` reads."""
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of a Kafka cluster")
+    source.add_argument("--topic-folder", help="folder of Parquet files of messages")
+    parser.add_argument("--topic", default="flights_live", help="name of the Kafka topic")
+    parser.set_defaults(start=Start.LATEST)
+
+
+def chosen_topic(args: argparse.Namespace) -> Topic:
+    """The topic that the options name."""
+    if args.kafka:
+        return KafkaTopic(args.kafka, args.topic, args.start)
+    return FolderTopic(args.topic_folder, args.start)

@@ -3,11 +3,19 @@
 from argparse import ArgumentParser, Namespace
 from datetime import date
 
-from delaylake.cli.lake import Commands, Lake, add_command, add_output_options, put_out
+from delaylake.cli.lake import (
+    Commands,
+    Lake,
+    add_command,
+    add_output_options,
+    add_topic_options,
+    chosen_topic,
+    put_out,
+)
 from delaylake.errors import DelayLakeError
 from delaylake.plans import maintenance
 from delaylake.plans.replay import as_messages
-from delaylake.sources.topics import FolderTopic, KafkaTopic, Start, Topic
+from delaylake.sources.topics import Start
 from delaylake.streaming import boards, closed_hours, enrich, episodes, ingest, knock_on, monitor
 from delaylake.streaming.batches import Run, finish
 from delaylake.tables import history, keyed, live, segments
@@ -59,6 +67,10 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("table", choices=[*_READERS, "quarantine", "lag"])
     add_output_options(parser)
 
+    parser = add_command(commands, import_live)
+    parser.add_argument("name", help="name under which the flights are stored once")
+    parser.add_argument("path", help="Parquet file or folder of flights")
+
     parser = add_command(commands, compact)
     parser.add_argument("--table", choices=_APPENDING_STREAMS, help="default: the live table")
     parser.add_argument("--file-bytes", type=int, default=segments.TARGET_FILE_BYTES)
@@ -69,12 +81,12 @@ def add_commands(commands: Commands) -> None:
 
     parser = add_command(commands, replay)
     parser.add_argument("path", help="Parquet file or folder of flights with an ingest_ts")
-    _add_topic_options(parser)
+    add_topic_options(parser)
 
 
 def ingest_live(lake: Lake, args: Namespace) -> None:
     """Append the messages of a topic to the live table until stopped."""
-    topic, run = _topic(args), _run(args)
+    topic, run = chosen_topic(args), _run(args)
     if args.monitor:
         finish(monitor.start_monitored_ingest(lake.spark, topic, lake.live, run))
     else:
@@ -84,7 +96,7 @@ def ingest_live(lake: Lake, args: Namespace) -> None:
 def stream(lake: Lake, args: Namespace) -> None:
     """Keep a table of live figures current until stopped."""
     table, run = lake.table(args.table), _run(args)
-    messages = _topic(args).stream(lake.spark, run.progress)
+    messages = chosen_topic(args).stream(lake.spark, run.progress)
     if args.table == "route_alerts":
         flights = history.read(lake.spark, lake.history)
         finish(enrich.start_route_alerts(messages, flights, table, run))
@@ -109,6 +121,11 @@ def show_stream(lake: Lake, args: Namespace) -> None:
     put_out(rows, lake, args)
 
 
+def import_live(lake: Lake, args: Namespace) -> None:
+    """Add recorded flights to the live table, such as those of an earlier system."""
+    live.import_rows(lake.spark.read.parquet(args.path), lake.live, args.name)
+
+
 def compact(lake: Lake, args: Namespace) -> None:
     """Merge the small files that frequent appends leave."""
     if args.table:
@@ -126,19 +143,11 @@ def roll_over(lake: Lake, args: Namespace) -> None:
 
 def replay(lake: Lake, args: Namespace) -> None:
     """Send recorded flights to a topic as messages, to try the speed layer or fill it again."""
-    _topic(args).send(as_messages(lake.spark.read.parquet(args.path)))
-
-
-def _add_topic_options(parser: ArgumentParser) -> None:
-    source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of a Kafka cluster")
-    source.add_argument("--topic-folder", help="folder of Parquet files of messages")
-    parser.add_argument("--topic", default="flights_live", help="name of the Kafka topic")
-    parser.set_defaults(start=Start.LATEST)
+    chosen_topic(args).send(as_messages(lake.spark.read.parquet(args.path)))
 
 
 def _add_stream_options(parser: ArgumentParser) -> None:
-    _add_topic_options(parser)
+    add_topic_options(parser)
     parser.add_argument("--progress", required=True, help="shared folder for this job's progress")
     parser.add_argument("--start", choices=list(Start), help="where to begin the first time")
     parser.add_argument("--interval", default=Run.interval, help="time between micro-batches")
@@ -146,11 +155,5 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--state-partitions", type=int, default=Run.state_partitions)
 
 
-def _topic(args: Namespace) -> Topic:
-    if args.kafka:
-        return KafkaTopic(args.kafka, args.topic, args.start)
-    return FolderTopic(args.topic_folder, args.start)
-
-
 def _run(args: Namespace) -> Run:
     return Run(args.progress, args.interval, args.catch_up, args.state_partitions)

@@ -3,7 +3,15 @@
 from argparse import Namespace
 from datetime import date
 
-from delaylake.cli.lake import Commands, Lake, add_command, add_output_options, put_out
+from delaylake.cli.lake import (
+    Commands,
+    Lake,
+    add_command,
+    add_output_options,
+    add_topic_options,
+    chosen_topic,
+    put_out,
+)
 from delaylake.plans import (
     airlines,
     airports,
@@ -16,7 +24,6 @@ from delaylake.plans import (
     topic_health,
 )
 from delaylake.queries import all_queries
-from delaylake.sources.topics import FolderTopic
 from delaylake.tables import history, live
 
 _HISTORY_REPORTS = {
@@ -83,7 +90,7 @@ def add_commands(commands: Commands) -> None:
     add_output_options(parser)
 
     parser = add_command(commands, check_topic)
-    parser.add_argument("topic_folder", help="folder of Parquet files of messages")
+    add_topic_options(parser)
     parser.add_argument("check", choices=["offsets", "fields"])
     add_output_options(parser)
 
@@ -118,7 +125,7 @@ def try_model(lake: Lake, args: Namespace) -> None:
 def check_topic(lake: Lake, args: Namespace) -> None:
     """Report a topic's lost offsets and late messages, or the fields that senders use."""
     check = topic_health.audit_offsets if args.check == "offsets" else topic_health.field_drift
-    put_out(check(FolderTopic(args.topic_folder).read(lake.spark)), lake, args)
+    put_out(check(chosen_topic(args).read(lake.spark)), lake, args)
 
 
 def query(lake: Lake, args: Namespace) -> None:

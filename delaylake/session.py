@@ -27,9 +27,12 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

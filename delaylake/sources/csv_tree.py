@@ -24,6 +24,7 @@ def read_csv_tree(spark: SparkSession, folder: str, multi_line: bool = False) ->
         header=True,
         enforceSchema=False,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         multiLine=multi_line,
         recursiveFileLookup=True,
         pathGlobFilter=f"*{CSV_SUFFIX}",

@@ -3,7 +3,7 @@
 import json
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 from typing import Protocol
 
@@ -30,8 +30,11 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, progress: str) -> DataFrame:
         """The messages as a stream. Saved progress overrides the start position."""
 
-    def backlog(self, spark: SparkSession, progress: str, next_offsets: Offsets) -> int:
-        """How many messages wait for a job that has stored all those before the given offsets."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that the topic holds now, as a batch."""
+
+    def unread(self, spark: SparkSession, progress: str, stored: int) -> int:
+        """How many messages are left for a job whose finished batches have stored that many."""
 
     def send(self, messages: DataFrame) -> None:
         """Add messages whose offsets count from 0 at the end of the topic."""
@@ -61,12 +64,17 @@ class KafkaTopic:
         """The messages as a stream. The connector keeps its start position with the progress."""
         return from_kafka_records(spark.readStream.load(format="kafka", **self.options()))
 
-    def backlog(self, spark: SparkSession, progress: str, next_offsets: Offsets) -> int:
-        """The offsets left before the ends that the job saw when it last reported its progress."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that the topic holds now, as a batch."""
+        options = replace(self, start=Start.EARLIEST).options()
+        return from_kafka_records(spark.read.load(format="kafka", **options))
+
+    def unread(self, spark: SparkSession, progress: str, stored: int) -> int:
+        """The offsets that were unread when the job last reported its progress."""
         query = spark.streams.get(stream_id(spark, progress))
         if not (report := query and query.lastProgress):
             return 0
-        return count_unread(json.loads(report.json)["sources"][0], self.name, next_offsets)
+        return count_unread(json.loads(report.json)["sources"][0], self.name)
 
     def send(self, messages: DataFrame) -> None:
         """Add the messages' bytes. Kafka gives them their partitions, offsets and times."""
@@ -91,10 +99,10 @@ class FolderTopic:
         )
         return _from_offsets(messages, self._first_offsets(spark, progress))
 
-    def backlog(self, spark: SparkSession, progress: str, next_offsets: Offsets) -> int:
-        """The exact number of messages that the job has yet to store."""
-        unread_from = {**self._first_offsets(spark, progress), **next_offsets}
-        return _from_offsets(self.read(spark), unread_from).count()
+    def unread(self, spark: SparkSession, progress: str, stored: int) -> int:
+        """A count of messages, since files need not be read in the order of their offsets."""
+        since_start = _from_offsets(self.read(spark), self._first_offsets(spark, progress))
+        return since_start.count() - stored
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now, as a batch."""
@@ -144,15 +152,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def count_unread(source_progress: dict, topic: str, next_offsets: Offsets) -> int:
+def count_unread(source_progress: dict, topic: str) -> int:
     """The backlog according to a Kafka source's part of a progress report."""
     reached, latest = (
         (source_progress.get(key) or {}).get(topic, {}) for key in ("endOffset", "latestOffset")
     )
-    return sum(
-        max(end - next_offsets.get(int(partition), reached.get(partition, end)), 0)
-        for partition, end in latest.items()
-    )
+    return sum(end - reached.get(partition, end) for partition, end in latest.items())
 
 
 def _from_offsets(messages: DataFrame, firsts: Offsets) -> DataFrame:

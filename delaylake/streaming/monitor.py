@@ -2,17 +2,17 @@
 
 import logging
 import time
-from collections.abc import Mapping
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, MapType, StructType
+from pyspark.sql.types import StructType
 
 from delaylake.functions.messages import parse_flights
 from delaylake.operators.frames import cached, from_records
-from delaylake.sources.topics import Offsets, Topic
+from delaylake.sources.topics import Topic
 from delaylake.streaming import batches
 from delaylake.streaming.batches import Batch, Run
 from delaylake.tables import live, segments
@@ -21,17 +21,18 @@ log = logging.getLogger(__name__)
 
 _READING_SCHEMA = (
     StructType()
+    .add("stream", "string")
     .add("batch_id", "long")
     .add("stored_at", "timestamp")
     .add("messages", "long")
+    .add("messages_so_far", "long")
+    .add("backlog", "long")
     .add("batch_seconds", "double")
     .add("messages_per_second", "double")
-    .add("backlog", "long")
     .add("avg_delay_seconds", "double")
     .add("max_delay_seconds", "double")
     .add("is_behind", "boolean")
     .add("warning", "string")
-    .add("next_offsets", MapType(LongType(), LongType()))
 )
 
 
@@ -48,68 +49,71 @@ def start_monitored_ingest(
     stored. The job warns if working the backlog off would take longer than the tolerated lag, or
     if even the newest message of some partition was older than that.
     """
+    readings_table = _readings(live_table)
 
     def store(batch: Batch) -> None:
         began = time.monotonic()
         with cached(batch.rows) as rows:
             batch.append(rows, live_table)
-            reading = _measure(rows, time.monotonic() - began)
-        if not reading:
+            stored_at, seconds = datetime.now(UTC), time.monotonic() - began
+            partitions = _delays_by_partition(rows, stored_at)
+        if not partitions:
             return
-        offsets = {**_next_offsets(batch, _readings(live_table)), **reading["next_offsets"]}
-        backlog = topic.backlog(spark, run.progress, offsets)
-        warning = _warning(reading, backlog, tolerated_lag.total_seconds())
+        messages = sum(partition.messages for partition in partitions)
+        before = _messages_before(batch, readings_table)
+        backlog = max(topic.unread(spark, run.progress, before) - messages, 0)
+        warning = _warning(partitions, backlog * seconds / messages, tolerated_lag)
         if warning:
             log.warning("%s is behind at batch %d: %s", live_table, batch.number, warning)
-        reading.update(batch_id=batch.number, backlog=backlog, next_offsets=offsets)
-        reading.update(is_behind=bool(warning), warning=warning)
-        batch.append(from_records(batch.spark, [reading], _READING_SCHEMA), _readings(live_table))
+        reading = {
+            "stream": batch.stream,
+            "batch_id": batch.number,
+            "stored_at": stored_at,
+            "messages": messages,
+            "messages_so_far": before + messages,
+            "backlog": backlog,
+            "batch_seconds": seconds,
+            "messages_per_second": messages / seconds,
+            "avg_delay_seconds": sum(partition.total for partition in partitions) / messages,
+            "max_delay_seconds": max(partition.longest for partition in partitions),
+            "is_behind": bool(warning),
+            "warning": warning,
+        }
+        batch.append(from_records(batch.spark, [reading], _READING_SCHEMA), readings_table)
 
     live.create(spark, live_table)
-    segments.create(spark, _readings(live_table), _READING_SCHEMA)
+    segments.create(spark, readings_table, _READING_SCHEMA)
     return batches.start(live.as_rows(parse_flights(topic.stream(spark, run.progress))), run, store)
 
 
 def read_readings(spark: SparkSession, live_table: str) -> DataFrame:
     """One row per stored batch: throughput, backlog, delay and any warning."""
-    return segments.read(spark, _readings(live_table)).drop("next_offsets")
+    return segments.read(spark, _readings(live_table)).drop("stream")
 
 
-def _measure(rows: DataFrame, seconds: float) -> dict | None:
-    """The figures of a batch that has just been stored; None if it is empty."""
-    delay = F.current_timestamp().cast("double") - F.col("ingest_ts").cast("double")
+def _delays_by_partition(rows: DataFrame, stored_at: datetime) -> list[Row]:
+    delay = stored_at.timestamp() - F.col("ingest_ts").cast("double")
     partitions = rows.groupBy("msg_partition").agg(
         F.count("*").alias("messages"),
-        (F.max("msg_offset") + 1).alias("next_offset"),
-        F.sum(delay).alias("delay_sum"),
-        F.min(delay).alias("least_delay"),
-        F.max(delay).alias("most_delay"),
+        F.sum(delay).alias("total"),
+        F.min(delay).alias("shortest"),
+        F.max(delay).alias("longest"),
     )
-    next_offsets = F.map_from_entries(F.collect_list(F.struct("msg_partition", "next_offset")))
-    reading = partitions.agg(
-        F.current_timestamp().alias("stored_at"),
-        F.sum("messages").alias("messages"),
-        F.lit(seconds).alias("batch_seconds"),
-        (F.sum("messages") / seconds).alias("messages_per_second"),
-        (F.sum("delay_sum") / F.sum("messages")).alias("avg_delay_seconds"),
-        F.max("most_delay").alias("max_delay_seconds"),
-        F.max("least_delay").alias("stalest_partition_seconds"),
-        next_offsets.alias("next_offsets"),
-    ).first()
-    return reading.asDict() if reading.messages else None
-
-
-def _next_offsets(batch: Batch, readings_table: str) -> Offsets:
-    newest = batch.earlier(readings_table, "batch_id").orderBy(F.desc("stored_at")).first()
-    return newest.next_offsets if newest else {}
-
-
-def _warning(reading: Mapping, backlog: int, tolerated_seconds: float) -> str | None:
+    return partitions.collect()
+
+
+def _messages_before(batch: Batch, readings_table: str) -> int:
+    own = batch.earlier(readings_table, "batch_id").where(F.col("stream") == batch.stream)
+    newest = own.select("messages_so_far").orderBy(F.desc("messages_so_far")).first()
+    return newest.messages_so_far if newest else 0
+
+
+def _warning(partitions: Sequence[Row], backlog_seconds: float, tolerated: timedelta) -> str | None:
     lags = {
-        "the backlog needs {:.0f} s more": backlog / reading["messages_per_second"],
-        "a partition's newest message is {:.0f} s old": reading["stalest_partition_seconds"],
+        "the backlog needs {:.0f} s more": backlog_seconds,
+        "a partition's newest message is {:.0f} s old": max(each.shortest for each in partitions),
     }
-    found = [text.format(lag) for text, lag in lags.items() if lag > tolerated_seconds]
+    found = [text.format(lag) for text, lag in lags.items() if lag > tolerated.total_seconds()]
     return "; ".join(found) or None
 
 

@@ -6,7 +6,7 @@ table as it was.
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -120,12 +120,12 @@ def read_latest(spark: SparkSession, table: str, built_by: str = "its job") -> D
 
 def mark_done(spark: SparkSession, table: str, step: str) -> None:
     """Note in the table's folder that a step is finished. Replacing the table clears the notes."""
-    (location(spark, table) / "_done" / step).write_json(True)
+    _note(spark, table, step).write_json(True)
 
 
 def is_done(spark: SparkSession, table: str, step: str) -> bool:
     """Whether ``mark_done`` was called for the step."""
-    return (location(spark, table) / "_done" / step).exists()
+    return _note(spark, table, step).exists()
 
 
 def location(spark: SparkSession, table: str) -> SharedPath:
@@ -134,6 +134,10 @@ def location(spark: SparkSession, table: str) -> SharedPath:
     return SharedPath(spark, {name: value for name, value, _ in details}["Location"])
 
 
+def _note(spark: SparkSession, table: str, step: str) -> SharedPath:
+    return location(spark, table) / f"_done/{quote(step, safe='')}"
+
+
 def _declare(
     spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str]
 ) -> None:

@@ -14,6 +14,7 @@ import math
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from delaylake.errors import RowCountError
 from delaylake.operators.frames import from_records
 from delaylake.tables import catalog
-from delaylake.tables.files import SharedPath
+from delaylake.tables.files import SharedPath, Usage
 
 log = logging.getLogger(__name__)
 
@@ -107,9 +108,11 @@ def drop(spark: SparkSession, table: str, names: Iterable[str]) -> None:
     catalog.drop_partitions(spark, table, [{SEGMENT: name} for name in names])
 
 
-def drop_leftovers(spark: SparkSession, table: str) -> None:
-    """Drop the segments that a rewrite has replaced or that a stopped rewrite left behind."""
-    drop(spark, table, set(_present(spark, table)) - set(current(spark, table)))
+def drop_leftovers(spark: SparkSession, table: str) -> list[str]:
+    """Drop what a rewrite has replaced or a stopped one left behind; return the current names."""
+    present, names = _present(spark, table), current(spark, table)
+    drop(spark, table, set(present) - set(names))
+    return names
 
 
 def compact(
@@ -125,13 +128,15 @@ def compact(
     was appended since the last compaction and not the size of the table. With cluster_by, each new
     file covers a short range of that column, so that a filter on it can still skip most files.
     """
-    drop_leftovers(spark, table)
-    names = current(spark, table) if among is None else among
-    home = catalog.location(spark, table)
-    usage = {name: (home / f"{SEGMENT}={name}").usage() for name in names}
-    small = [name for name, use in usage.items() if use.bytes < use.files * target_file_bytes / 2]
+    names = drop_leftovers(spark, table)
+    usage = _usage(spark, table, names)
+    small = [
+        name
+        for name in (names if among is None else among)
+        if usage[name].bytes < usage[name].files * target_file_bytes / 2
+    ]
     wanted_files = math.ceil(sum(usage[name].bytes for name in small) / target_file_bytes)
-    files_before = _count_files(spark, table)
+    files_before = sum(use.files for use in usage.values())
     if wanted_files >= sum(usage[name].files for name in small):
         return Compaction(files_before, files_before, 0)
     rows = read(spark, table, small)
@@ -142,6 +147,12 @@ def compact(
     return done
 
 
+def _usage(spark: SparkSession, table: str, names: Iterable[str]) -> dict[str, Usage]:
+    """What lies in each segment's folder, in whose name Spark has escaped any odd characters."""
+    folders = {unquote(each.name): each for each in catalog.location(spark, table).children()}
+    return {name: folders[f"{SEGMENT}={name}"].usage() for name in names}
+
+
 def _in_files(rows: DataFrame, files: int, cluster_by: str | None) -> DataFrame:
     if cluster_by is None:
         return rows.repartition(files)

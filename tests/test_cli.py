@@ -87,7 +87,16 @@ def test_the_speed_layer(spark, run, tmp_path, odd_dir):
     run("roll-over", "2025-12-21", "2025-12-31")
     undated = recorded.where("fl_date IS NULL").count()
     assert f"Flightsprocessed:{2 * undated}\n" in run("panel", "--once")
-    assert "|DEP_DELAY|number|" in run("check-topic", tmp_path / "topic", "fields")
+    assert "|DEP_DELAY|number|" in run("check-topic", "fields", *topic)
+
+
+def test_flights_without_send_times_can_be_imported_once(spark, run, tmp_path):
+    flights(spark, flight(), flight()).write.parquet(str(tmp_path / "old"))
+    for _ in range(2):
+        run("import-live", "old system: 100%", tmp_path / "old")
+        run("compact")
+    assert "Flightsprocessed:2\n" in run("panel", "--once")
+    assert len(list(tmp_path.glob("lake/realtime_flights/segment=*/*.parquet"))) == 1
 
 
 def test_the_panel_outlives_a_failed_refresh_but_not_several_in_a_row(run):

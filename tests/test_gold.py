@@ -58,8 +58,8 @@ def test_an_increment_counts_once_even_after_a_stop_or_a_folding(spark, db, monk
         assert values(spark.table(f"{db}.routes")) == []
         late = flight(dep_delay=52.0, arr_delay=None)
         with stopping_at(catalog, "replace_table"), pytest.raises(Stop):
-            add("monday", late)
-        assert [add("monday", late), add("monday", late)] == [True, False]
+            add("mon 06:00", late)
+        assert [add("mon 06:00", late), add("mon 06:00", late)] == [True, False]
         assert values(spark.table(f"{db}.routes")) == [("AAA", "BBB", 51, 2.0, 2.0, 0.0)]
 
 

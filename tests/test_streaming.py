@@ -194,8 +194,8 @@ def test_a_closed_hour_is_published_once_and_later_messages_are_diverted(spark,
 
 def test_the_monitor_counts_the_backlog_down_and_warns_of_old_messages(spark, job, caplog):
     now = datetime.now(UTC)
-    for partition, age in enumerate([timedelta(hours=3), timedelta(0), timedelta(0)]):
-        sent = [(partition, offset, now - age, body()) for offset in (7, 8)]
+    for partition, first, hours in [(0, 7, 3), (1, 7, 0), (1, 2, 0)]:
+        sent = [(partition, first + n, now - timedelta(hours=hours), body()) for n in range(2)]
         job.topic.publish(messages(spark, *sent))
         time.sleep(0.01)
     one_file_at_a_time = FolderTopic(job.topic.path, Start.EARLIEST, max_batch_bytes=1)

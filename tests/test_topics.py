@@ -36,20 +36,21 @@ def test_kafka_records_become_messages(spark):
     assert_same_rows(converted, frame(spark, [(3, 9, NOON, b"{}")], MESSAGE_SCHEMA))
 
 
-def test_the_kafka_backlog_comes_from_the_progress_report_and_what_is_stored():
+def test_the_kafka_backlog_comes_from_the_progress_report():
     report = {
         "endOffset": {"flights": {"0": 5, "1": 9}},
         "latestOffset": {"flights": {"0": 8, "1": 9}},
     }
-    assert count_unread(report, "flights", {}) == 3
-    assert count_unread(report, "flights", {0: 7, 1: 12}) == 1
-    assert count_unread({"endOffset": None}, "flights", {}) == 0
+    assert count_unread(report, "flights") == 3
+    assert count_unread({"endOffset": None}, "flights") == 0
 
 
-def test_the_folder_backlog_counts_messages_and_not_the_gaps_between_them(spark, tmp_path):
-    topic = FolderTopic(str(tmp_path / "topic"), Start.EARLIEST)
-    topic.publish(messages(spark, message(1), message(5), message(2**40), message(0, partition=1)))
-    assert topic.backlog(spark, str(tmp_path / "progress"), {0: 5}) == 3
+def test_the_folder_backlog_counts_neither_gaps_nor_skipped_messages(spark, tmp_path):
+    topic, progress = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "progress")
+    topic.publish(messages(spark, message(1)))
+    assert topic.unread(spark, progress, stored=0) == 0
+    topic.publish(messages(spark, message(5), message(2**40), message(0, partition=1)))
+    assert topic.unread(spark, progress, stored=1) == 2
 
 
 def test_streaming_an_absent_extract_is_an_error_and_not_an_empty_result(spark, tmp_path):
