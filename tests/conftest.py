@@ -9,6 +9,23 @@ from delaylake.session import build_session
 from delaylake.tables import catalog
 from tests import odd_data
 
+# With tiny inputs, the time goes into compiling code and into the process that Hadoop starts for
+# every local file that it writes, checksum files included.
+_FOR_TINY_INPUTS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,8 +41,7 @@ def spark(tmp_path_factory):
             # Far from UTC and off the full hour, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.maxMetadataStringLength": "1000",
-            # The inputs are tiny, so optimising the JVM's code would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            **_FOR_TINY_INPUTS,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,6 +1,7 @@
-"""Every named query against the SQL that states its result."""
+"""Every named query against the SQL that states its result: on samples, odd rows and no rows."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,24 +15,35 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+CASES = [
+    *((name, folder) for folder in ("small_dir", "odd_dir") for name in STATEMENTS),
+    *((name, "empty_dir") for name in QUERIES),
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), STATEMENTS[name], small_dir)
+@pytest.fixture(scope="module")
+def runs(request, spark, empty_dir):
+    """A future result for each selected case. They run side by side, since none fills the cores."""
+    # The first stream sets up the JVM's way back into Python, which two threads must not both do.
+    QUERIES["live_stream_ingest"](spark, empty_dir)
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
 
+    def submit(name, folder):
+        return pool.submit(QUERIES[name], spark.newSession(), request.getfixturevalue(folder))
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+    yield {case: submit(*case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name == "source_file_inventory":
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_query(request, runs, name, folder):
+    if (name, folder) == ("source_file_inventory", "empty_dir"):
         with pytest.raises(NoCsvFilesError):
-            QUERIES[name](spark, empty_dir)
+            runs[name, folder].result()
     elif name in STATEMENTS:
-        assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+        data_dir = request.getfixturevalue(folder)
+        assert_matches_sql(runs[name, folder].result(), STATEMENTS[name], data_dir)
     else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        assert runs[name, folder].result().collect() == []
