@@ -5,6 +5,7 @@ the work. Broadcasting the lookup avoids the shuffle, but only a small one may b
 Spark would tell that from compressed file sizes. So the lookup is measured first.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from delaylake.tables.scratch import measured_snapshot
 BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_FIELD = 16
+# The most frequent keys of a sample are salted, so any other holds under 0.1% of the rows.
+_SAMPLED_SHARE = 0.01
+_SALTED_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -43,9 +47,35 @@ class Lookup:
         """
         return self.rows.hint("broadcast" if self.size <= BROADCAST_BYTES else "merge")
 
+    def joined_to(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", salt: str | None = None
+    ) -> DataFrame:
+        """Join batch rows, as the left side, to a lookup that has one row per key.
+
+        If the lookup is too large to broadcast, the rows of each frequent key are dealt over all
+        tasks, and each task gets a copy of the key's lookup row. They are dealt by the column
+        ``salt``, or else by the task that reads them.
+        """
+        if self.size <= BROADCAST_BYTES:
+            return rows.join(self.for_join, list(keys), how)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = F.when(_is_frequent(rows, keys), tasks).otherwise(1)
+        dealer = F.hash(salt) if salt else F.spark_partition_id()
+        dealt = rows.withColumn("_share", F.pmod(dealer, shares))
+        copied = self.rows.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        return dealt.join(copied.hint("merge"), [*keys, "_share"], how).drop("_share")
+
 
 def size_in_memory(rows: DataFrame) -> Column:
     """The aggregate that gives the size of a ``Lookup`` of these rows."""
     texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     lengths = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name in texts)
     return F.expr(f"coalesce(sum({_BYTES_PER_FIELD * len(rows.columns)}L{lengths}), 0)")
+
+
+def _is_frequent(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a key is frequent. The sample decides only how work is shared, never the result."""
+    key_hash = F.xxhash64(*keys)
+    counts = rows.select(key_hash.alias("key")).sample(_SAMPLED_SHARE, 0).groupBy("key").count()
+    frequent = counts.where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
+    return key_hash.isin([row.key for row in frequent])

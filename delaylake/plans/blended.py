@@ -86,7 +86,7 @@ def delay_percentiles(live: DataFrame, history: DataFrame) -> DataFrame:
     timed = live.where(is_known("dep_delay"))
     past = history.where(is_known("dep_delay") & all_present(*ROUTE))
     ranks = Lookup.store(ranks_among(timed, past, ROUTE, "dep_delay"))
-    return timed.join(ranks.for_join, [*ROUTE, "dep_delay"], "left").select(
+    return ranks.joined_to(timed, [*ROUTE, "dep_delay"], "left").select(
         "ingest_ts",
         *CODES,
         "dep_delay",

@@ -63,12 +63,12 @@ def merge_corrections(changes: DataFrame, table: str, quarantine_table: str) ->
     is_keyed = all_present(*FLIGHT_KEY)
     latest = latest_per_flight(changes)
     years = F.collect_set(F.when(is_keyed, F.year("fl_date")))
-    latest, found = measured_snapshot(latest, years=years, size=size_in_memory(latest))
+    key_size = size_in_memory(latest.select(*FLIGHT_KEY))
+    latest, found = measured_snapshot(latest, years=years, key_size=key_size)
     catalog.replace_table(latest.where(~is_keyed).drop("copies"), quarantine_table)
 
     key = list(FLIGHT_KEY)
     winners = latest.where(is_keyed)
-    winning_keys = Lookup(winners.select(*key), found["size"]).for_join
     stored = flights.where(
         (F.col("load_unit") == history.FULL_LOAD) & F.col("fl_year").isin(found["years"])
     )
@@ -76,7 +76,7 @@ def merge_corrections(changes: DataFrame, table: str, quarantine_table: str) ->
     stored_keys = stored.select(*key).distinct().withColumn("merge_action", F.lit("updated"))
     applied = winners.join(stored_keys, key, "left")
     changed = history.laid_out(applied.fillna({"merge_action": "inserted"}), history.FULL_LOAD)
-    kept = stored.join(winning_keys, key, "left_anti")
+    kept = Lookup(winners.select(*key), found["key_size"]).joined_to(stored, key, "left_anti")
     catalog.overwrite_partitions(kept.unionByName(changed.select(stored.columns)), table)
 
 

@@ -194,7 +194,8 @@ class Upload:
     def _data_lines(self) -> DataFrame:
         """The lines after each header that are not blank, each with its file's header row."""
         lines = self._lines.where(~is_blank(F.col("line_text")))
-        return lines.join(self._headers.for_join, "file_path").where("line_no > header_line")
+        with_headers = self._headers.joined_to(lines, ["file_path"], salt="line_no")
+        return with_headers.where("line_no > header_line")
 
     @cached_property
     def _split_lines(self) -> DataFrame:

@@ -8,7 +8,7 @@ from delaylake.plans import quality, topic_health
 from delaylake.queries.sql_parts import HAS_CODES, PARSED_MESSAGES, typed_records
 from delaylake.queries.workspace import Workspace
 from delaylake.schema import FLIGHT_COLUMNS, MEASURES, POSITION
-from delaylake.sources.extracts import extract_path, read_extract, spread
+from delaylake.sources.extracts import read_extract, read_spread
 
 
 def csv_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +161,7 @@ GROUP BY msg_partition
 
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that senders use, compared with the declared ones."""
-    path = extract_path(data_dir, "live_messages")
-    return topic_health.field_drift(spread(spark.read.parquet(path), path, *POSITION))
+    return topic_health.field_drift(read_spread(spark, data_dir, "live_messages", *POSITION))
 
 
 MESSAGE_FIELD_DRIFT_SQL = f"""

@@ -6,7 +6,7 @@ from delaylake.plans.uploads import Upload, inventory
 from delaylake.queries.sql_parts import TYPED_FLIGHT, load_year
 from delaylake.queries.workspace import Workspace
 from delaylake.schema import FLIGHT_COLUMNS
-from delaylake.sources.extracts import read_extract
+from delaylake.sources.extracts import read_extract, read_spread
 from delaylake.tables import history
 
 _SPLIT_FILES = f'''
@@ -79,7 +79,7 @@ def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file by its own header, setting bad files and lines aside; return the table."""
     work = Workspace(spark, data_dir)
     table = work.table("history_flights")
-    upload = Upload(work.extract("landing_lines"))
+    upload = Upload(read_spread(spark, data_dir, "landing_lines", "file_path", "line_no"))
     upload.load_strictly(table, work.table("quarantined_lines"), work.table("refused_files"))
     return history.read(spark, table)
 

@@ -21,6 +21,11 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(extract_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str, *identity: str) -> DataFrame:
+    """All rows of an extract of text, dealt out as by ``spread``."""
+    return spread(read_extract(spark, data_dir, name), extract_path(data_dir, name), *identity)
+
+
 def spread(rows: DataFrame, path: str, *identity: str) -> DataFrame:
     """Deal out the rows read from a path, by their identity, if most cores would else be idle.
 

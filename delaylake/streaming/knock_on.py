@@ -57,7 +57,7 @@ def start_flagging(messages: DataFrame, table: str, run: Run) -> StreamingQuery:
 
             with cached(_reach(with_earlier(_feeders(flights), feeder_table))) as reach:
                 departures = with_earlier(_departures(flights), waiting_table)
-                checked = departures.join(Lookup.measure(reach).for_join, _PLACE, "left")
+                checked = Lookup.measure(reach).joined_to(departures, _PLACE, "left", "msg_offset")
                 checked = checked.select("*", *map(_is_fed, _MOMENTS))
                 due = checked.where("fed_now AND (is_new OR NOT fed_before)")
                 waiting = checked.where("is_new AND NOT fed_now")

@@ -4,13 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from delaylake.functions.messages import parse_flights
 from delaylake.operators import lookup
 from delaylake.operators.lookup import Lookup
 from delaylake.queries import airlines, airports, estimates, network, predictions, routes
+from delaylake.session import session_setting
 from delaylake.sources.extracts import extract_path, read_extract, spread
-from tests.compare import assert_matches_sql
+from tests.builders import values
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_queries import QUERIES, STATEMENTS
 
 REPORT_MODULES = {m.__name__ for m in (airlines, airports, estimates, network, predictions, routes)}
@@ -76,6 +79,21 @@ def test_a_lookup_is_broadcast_by_its_size_in_memory_and_not_on_disk(spark, plan
     assert "SortMergeJoin" in join_with(lookup.BROADCAST_BYTES // 100)
 
 
+@pytest.mark.parametrize(("how", "salt"), [("inner", "id"), ("left", None), ("left_anti", None)])
+def test_a_large_lookup_shares_a_hot_key_among_tasks(spark, how, salt):
+    key = "CASE WHEN id % 3 = 0 THEN 6 WHEN id % 3 = 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(30_000, numPartitions=64).selectExpr("id", key)
+    side = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS found")
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", "64"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        joined = Lookup(side, lookup.BROADCAST_BYTES + 1).joined_to(rows, ["key"], how, salt)
+        per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < 0.1 * sum(per_task)
+    assert_same_rows(joined, rows.join(side, "key", how))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -89,6 +107,7 @@ def test_a_lookup_is_broadcast_by_its_size_in_memory_and_not_on_disk(spark, plan
 )
 def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "_SAMPLED_SHARE", 0.5)
     assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
 
 
