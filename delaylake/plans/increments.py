@@ -5,6 +5,8 @@ keeps sums and counts for all routes, one segment per increment, and the route t
 that. A route appears as soon as it has more than min_flights flights in all.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylake.errors import DelayLakeError
@@ -13,6 +15,8 @@ from delaylake.plans.routes import quality_from_totals
 from delaylake.schema import MEASURES, ROUTE
 from delaylake.tables import catalog, segments
 
+log = logging.getLogger(__name__)
+
 INCREMENTS_BEFORE_FOLDING = 32
 
 _FROM_TOTALS = "derived-from-totals"
@@ -27,6 +31,7 @@ def start(
     """Replace both tables with the figures of history. Earlier increments are forgotten."""
     segments.replace_all(_route_totals(history), totals_table, "history")
     _publish(history.sparkSession, totals_table, route_table, min_flights)
+    log.info("%s starts again from history, without any increment", route_table)
 
 
 def is_started(spark: SparkSession, route_table: str) -> bool:

@@ -3,6 +3,7 @@
 import uuid
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -73,6 +74,41 @@ def test_what_a_stream_has_stored_can_be_shown(spark, run, tmp_path):
     assert "|AA|2|0|1.0|" in run("show-stream", "airline_hours")
 
 
+def test_an_upload_is_checked_loaded_and_summed_up(run, tmp_path):
+    lines = [HEADER, csv_line(), csv_line(carrier="aa", delay="N/A"), "too,short"]
+    tree = write_tree(tmp_path / "csv", {"2024/a.csv": lines, "notes.txt": []})
+    assert "|notes.txt|NULL|false|0|" in run("check-upload", tree, "files")
+    assert "|dep_delay|3|1|1|N/A|" in run("check-upload", tree, "losses")
+    run("load-upload", tree)
+    run("split-history")
+    run("build-airports")
+    run("report", "code-variants", "--save-as", "variants")
+    assert "|AA|2024|1|1|" in run("sketch-routes")
+    tables = ["quarantined_lines", "sound_flights", "unsound_flights", "airport_stats", "variants"]
+    assert [pq.read_table(tmp_path / "lake" / name).num_rows for name in tables] == [1, 1, 1, 2, 1]
+
+
+def test_live_flights_are_set_against_an_ingested_export(spark, run, tmp_path):
+    flights(spark, *[flight()] * 51).write.parquet(str(tmp_path / "export"))
+    run("ingest-export", tmp_path / "export")
+    run("train-arrival-model", tmp_path / "model")
+    assert "|AA|2025-01-01|0|NULL|1.0|" in run("try-model", "monthly-forecast", 2025)
+
+    sent = messages(spark, message(0, dep_delay=40.0), message(1, dep_delay="late"))
+    FolderTopic(str(tmp_path / "topic")).publish(sent)
+    source = ["--topic-folder", tmp_path / "topic", "--start", "earliest", "--catch-up"]
+
+    def shown_after(table, *command):
+        run(*command, *source, "--progress", tmp_path / table)
+        return run("show-stream", table)
+
+    assert "|AA|AAA|BBB|40.0|1.0|" in shown_after("route_alerts", "stream", "route_alerts")
+    scoring = ["stream", "predicted_arrivals", "--model", tmp_path / "model"]
+    assert "|40.0|2.0|41.0|" in shown_after("predicted_arrivals", *scoring)
+    assert "|bad_field|" in shown_after("quarantine", "ingest-live", "--keep", "readable")
+    assert "|2|2|0|" in shown_after("lag", "ingest-live", "--monitor")
+
+
 def test_the_speed_layer(spark, run, tmp_path, odd_dir):
     topic = ["--topic-folder", tmp_path / "topic"]
     ingest = ["ingest-live", *topic, "--progress", tmp_path / "progress", "--catch-up"]
