@@ -4,7 +4,7 @@ Operators decide on narrow rows and leave the texts where they lie. Since a ``do
 or repeated, those rows name a document by a key made of its id and a hash of its content.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,20 +40,31 @@ def keyed(docs: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
     return docs.select(*key_columns(content), F.struct("*").alias("row"))
 
 
-def repeat_rows(docs: DataFrame, plan: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
-    """Each document as often as the plan says, which has ``KEY`` and ``copies`` for every row.
+def repeat_rows(
+    docs: DataFrame,
+    plan: DataFrame,
+    content: Sequence[str] = ("text",),
+    combine: Callable[[str], Column] = F.sum,
+) -> DataFrame:
+    """Each document as often as a plan of ``KEY`` and ``copies`` says, or else once.
 
-    Rows with the same key are one document: it comes as often as their copies add up to.
+    Rows with the same key are one document. The plan has a row for each, and ``combine`` makes one
+    number of their copies. Only the exceptions are joined to the texts.
     """
-    wanted = (
+    exceptions = (
         plan.groupBy(*KEY)
-        .agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("is_repeated"))
-        .where("copies > 0")
+        .agg(combine("copies").alias("copies"), (F.count("*") > 1).alias("is_repeated"))
+        .where("copies != 1 OR is_repeated")
+    )
+    exceptions, found = measured_snapshot(
+        exceptions, size=size_in_memory(exceptions), repeated=F.count_if("is_repeated")
     )
-    wanted, found = measured_snapshot(
-        wanted, size=size_in_memory(wanted), repeated=F.count_if("is_repeated")
+    rows = (
+        Lookup(exceptions, found["size"])
+        .joined_to(keyed(docs, content), KEY, "left")
+        .fillna({"copies": 1, "is_repeated": False})
+        .where("copies > 0")
     )
-    rows = Lookup(wanted, found["size"]).joined_to(keyed(docs, content), KEY)
     chosen = rows.where("NOT is_repeated").select("row", "copies")
     if found["repeated"]:
         steady_choice = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
