@@ -9,7 +9,16 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.llm import bpe, exact_dedup, line_templates, mixing, quality, sharding
+from delaylake.llm import (
+    bpe,
+    exact_dedup,
+    jaccard,
+    language_model,
+    line_templates,
+    mixing,
+    quality,
+    sharding,
+)
 from delaylake.llm.documents import WORD, text_or_empty
 from delaylake.llm.vocabulary import Vocabulary
 from delaylake.sources.extracts import read_extract
@@ -78,6 +87,20 @@ EXACT_COPIES_SQL = r"""
 """
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where documents link if their 3-word shingles are 90% alike."""
+    return jaccard.find_near_copies(read_documents(spark, data_dir), width=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score by a model that has learned from all but a seventh of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = language_model.train_language_model(docs.where(~held_out))
+    scores = language_model.score_documents(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs, and which lines those were."""
     return line_templates.dedup_lines(read_documents(spark, data_dir))
