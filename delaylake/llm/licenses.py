@@ -1,8 +1,9 @@
 """Finding the licence of each file in a set of source trees.
 
 Headers and licence files are compared with templates by the cosine of sparse TF-IDF vectors over
-words and word pairs. A file that names no licence itself inherits that of the nearest directory
-above it with a licence file. Everything is done with built-in functions.
+all words and the templates' word pairs. A term is rare if few templates have it, so a file's match
+does not depend on the other files. A file that names no licence itself inherits that of the nearest
+directory above it with a licence file. Everything is done with built-in functions.
 """
 
 import math
@@ -154,6 +155,8 @@ def _best_matches(
     products = (
         _term_frequencies(passages, "row_no", "passage_no")
         .join(index, "term", "left")
+        # Unknown pairs are no dimensions, or one changed word would weigh as three rare terms.
+        .where("idf IS NOT NULL OR NOT contains(term, ' ')")
         .select("*", F.inline(F.coalesce(F.concat("postings", itself), itself)))
         .groupBy("row_no", "passage_no", "template_no")
         .agg(F.round(F.sum(own_weight * F.col("weight")), 9).alias("product"))
