@@ -13,6 +13,10 @@ class NoCsvFilesError(DelayLakeError):
     """A folder that should hold CSV files holds none."""
 
 
+class HiddenFilesError(DelayLakeError):
+    """CSV files lie under names that Spark's readers pass over."""
+
+
 class UnusableHeaderError(DelayLakeError):
     """A CSV header does not name each flight column exactly once."""
 
@@ -27,3 +31,15 @@ class RowCountError(DelayLakeError):
 
 class FailedYearsError(DelayLakeError):
     """Some year folders could not be loaded; the others were."""
+
+
+class UnknownFolderError(DelayLakeError):
+    """History has flights that may stem from a year folder, but does not know which."""
+
+
+class TableBusyError(DelayLakeError):
+    """Another job is rewriting the table."""
+
+
+class NotSettledError(DelayLakeError):
+    """An iterative method reached its safety bound before its result stopped changing."""

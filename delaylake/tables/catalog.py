@@ -1,11 +1,14 @@
 """Creating, replacing and reading Parquet tables by name.
 
 Old rows are given up only once the new ones are completely written, so a job that fails leaves the
-table as it was.
+table as it was. One that is killed in the midst of swapping them leaves both, and whichever job
+next looks for the table finishes the swap.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,33 +19,57 @@ from delaylake.schema import require_schema
 from delaylake.tables import scratch
 from delaylake.tables.files import SharedPath
 
+log = logging.getLogger(__name__)
+
 Partition = Mapping[str, str | None]
 
 _DEFINITION_FILE = "_table.json"
 _INCOMING = "_incoming_"
+_OUTGOING = "_outgoing_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def open_database(spark: SparkSession, database: str, folder: str) -> None:
+def open_database(
+    spark: SparkSession, database: str, folder: str, only: Sequence[str] | None = None
+) -> None:
     """Create a database over a folder unless it exists.
 
     A session without a metastore starts with an empty catalog. There, this also registers the
-    tables and partitions that other processes keep in the folder; call it again to see newer ones.
+    tables and partitions that other processes keep in the folder, or only those of the given full
+    names; call it again to see newer ones.
     """
     root = SharedPath(spark, folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(root)}")
-    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+    if _has_metastore(spark):
         return
-    for home in root.children():
-        if _INCOMING not in home.name and (home / _DEFINITION_FILE).exists():
+    homes = {home.name: home for home in root.children()}
+    for name, home in homes.items():
+        is_unfinished = name.replace(_INCOMING, _OUTGOING) not in homes
+        is_wanted = only is None or f"{database}.{name}" in only
+        if is_wanted and not is_unfinished and (home / _DEFINITION_FILE).exists():
             _register(spark, database, root, home)
 
 
+def exists(spark: SparkSession, table: str) -> bool:
+    """Whether the table is there, once a swap that was stopped halfway has been finished."""
+    if spark.catalog.tableExists(table):
+        return True
+    database, _, name = table.rpartition(".")
+    place = f"IN {database}" if database else ""
+    for aside in spark.sql(f"SHOW TABLES {place} LIKE '{name}{_OUTGOING}*'").collect():
+        incoming = table + _INCOMING + aside.tableName.rpartition("_")[2]
+        if spark.catalog.tableExists(incoming):
+            _rename(spark, incoming, table)
+            log.warning("finished replacing %s; its old rows are in %s", table, aside.tableName)
+            return True
+    return False
+
+
 def create_table(
     spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> None:
     """Create a table unless it exists; if it does, check that it has these columns."""
-    if spark.catalog.tableExists(table):
+    if exists(spark, table):
         require_schema(spark.table(table).schema, schema, f"table {table}")
         return
     _declare(spark, table, schema, partition_by)
@@ -65,7 +92,8 @@ def replace_table(
     ``done`` names a step to note, as by ``mark_done``, together with the new rows.
     """
     spark = rows.sparkSession
-    incoming = f"{table}{_INCOMING}{uuid.uuid4().hex[:8]}"
+    swap = uuid.uuid4().hex[:8]
+    incoming, outgoing = table + _INCOMING + swap, table + _OUTGOING + swap
     create_table(spark, incoming, rows.schema, partition_by)
     try:
         append_rows(rows, incoming)
@@ -74,8 +102,10 @@ def replace_table(
     except Exception:
         spark.sql(f"DROP TABLE {incoming}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
+    if exists(spark, table):
+        _rename(spark, table, outgoing)
+    _rename(spark, incoming, table)
+    spark.sql(f"DROP TABLE IF EXISTS {outgoing}")
 
 
 def append_rows(rows: DataFrame, table: str) -> None:
@@ -99,6 +129,12 @@ def list_partitions(spark: SparkSession, table: str) -> list[Partition]:
     return partitions
 
 
+def sync_partitions(spark: SparkSession, table: str) -> None:
+    """Catch up with the partitions that other processes have added or dropped."""
+    if not _has_metastore(spark):
+        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+
+
 def drop_partitions(spark: SparkSession, table: str, partitions: Iterable[Partition]) -> None:
     """Take whole partitions out of a table."""
     specs = [
@@ -112,26 +148,46 @@ def drop_partitions(spark: SparkSession, table: str, partitions: Iterable[Partit
 
 def read_latest(spark: SparkSession, table: str, built_by: str = "its job") -> DataFrame:
     """A table as it is now, past any file listing that the session has cached."""
-    if not spark.catalog.tableExists(table):
+    if not exists(spark, table):
         raise MissingTableError(f"table {table} does not exist; run {built_by} first")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
-def mark_done(spark: SparkSession, table: str, step: str) -> None:
-    """Note in the table's folder that a step is finished. Replacing the table clears the notes."""
-    _note(spark, table, step).write_json(True)
+def mark_done(spark: SparkSession, table: str, step: str, source: Any = True) -> None:
+    """Note in the table's folder that a step is finished, and perhaps from which source.
+
+    A source of None takes the note back. Replacing the table clears all notes.
+    """
+    _note(spark, table, step).write_json(source)
 
 
-def is_done(spark: SparkSession, table: str, step: str) -> bool:
-    """Whether ``mark_done`` was called for the step."""
-    return _note(spark, table, step).exists()
+def is_done(spark: SparkSession, table: str, step: str, source: Any = True) -> bool:
+    """Whether the step was last marked as done from that source."""
+    note = _note(spark, table, step)
+    return note.exists() and note.usage().bytes > 0 and note.read_json() == source
 
 
 def location(spark: SparkSession, table: str) -> SharedPath:
     """The folder that holds a table's files."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    return SharedPath(spark, {name: value for name, value, _ in details}["Location"])
+    return SharedPath(spark, _details(spark, table)["Location"])
+
+
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return {name: value for name, value, _ in described}
+
+
+def _rename(spark: SparkSession, table: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {table} RENAME TO {new_name}")
+    # Without a metastore, partitions can go on pointing at the old folder. Dropping the table would
+    # then take the files of whichever table has that folder by then.
+    if "# Partition Information" in _details(spark, new_name):
+        sync_partitions(spark, new_name)
+
+
+def _has_metastore(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
 
 
 def _note(spark: SparkSession, table: str, step: str) -> SharedPath:
@@ -167,7 +223,7 @@ def _register(spark: SparkSession, database: str, root: SharedPath, home: Shared
             spark.sql(f"ALTER DATABASE {database} SET LOCATION {_literal(root)}")
         spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(home)}")
     if partition_by:
-        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        sync_partitions(spark, table)
 
 
 def _in_table_order(rows: DataFrame, table: str) -> DataFrame:

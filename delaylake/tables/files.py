@@ -1,10 +1,22 @@
 """Small file operations on any file system that the cluster can reach (HDFS, S3, local)."""
 
 import json
+import threading
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from delaylake.errors import TableBusyError
+
+LEASE_SECONDS = 300
+
+_HALF_WRITTEN = ("ChecksumException", "EOFException")
+_LOST_RACE = ("FileAlreadyExistsException", "FileNotFoundException")
+
 
 class Usage(NamedTuple):
     """How much lies in a folder."""
@@ -13,6 +25,22 @@ class Usage(NamedTuple):
     bytes: int
 
 
+class File(NamedTuple):
+    """A file in a tree: its path relative to the root, its size, and when it last changed."""
+
+    path: str
+    bytes: int
+    modified: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over it, for its own name or that of a folder."""
+        return any(
+            name.startswith(".") or name.startswith("_") and "=" not in name
+            for name in self.path.split("/")
+        )
+
+
 class SharedPath:
     """A path resolved with the session's Hadoop settings."""
 
@@ -51,15 +79,17 @@ class SharedPath:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return [SharedPath(self._spark, entry.getPath().toString()) for entry in entries]
 
-    def holds_file(self, suffix: str) -> bool:
-        """Whether a file with that ending lies at any depth. Stops at the first one found."""
-        if not self.exists():
-            return False
-        files = self._fs.listFiles(self._path, True)
-        while files.hasNext():
-            if files.next().getPath().getName().endswith(suffix):
-                return True
-        return False
+    def walk(self) -> Iterator[File]:
+        """The files at any depth, hidden ones too; none if the path is absent."""
+        folders = [("", self._path)] if self.exists() else []
+        while folders:
+            prefix, folder = folders.pop()
+            for entry in self._fs.listStatus(folder):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    folders.append((f"{prefix}{path.getName()}/", path))
+                else:
+                    yield File(prefix + path.getName(), entry.getLen(), entry.getModificationTime())
 
     def claim_until_exit(self) -> None:
         """Make a new folder here that goes, with its contents, when the application ends."""
@@ -68,6 +98,32 @@ class SharedPath:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def leased(self, patience_seconds: float) -> Iterator[None]:
+        """Keep a file here for the length of a block, as a sign for other processes to wait.
+
+        The file is renewed now and then, so the lease of a killed process runs out by itself.
+        """
+        deadline = time.monotonic() + patience_seconds
+        while not self._take_lease():
+            if time.monotonic() >= deadline:
+                raise TableBusyError(f"another job holds {self}")
+            time.sleep(1)
+        ended = threading.Event()
+
+        def renew() -> None:
+            while not ended.wait(LEASE_SECONDS / 5):
+                self.write_json(True)
+
+        renewal = threading.Thread(target=renew, daemon=True)
+        renewal.start()
+        try:
+            yield
+        finally:
+            ended.set()
+            renewal.join()
+            self._fs.delete(self._path, False)
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         stream = self._fs.open(self._path)
@@ -83,3 +139,52 @@ class SharedPath:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
+
+    def _take_lease(self) -> bool:
+        try:
+            if self._fs.createNewFile(self._path):
+                return True
+            renewed = self._fs.getFileStatus(self._path).getModificationTime() / 1000
+        except Py4JJavaError as error:
+            if _kind_of(error) not in _LOST_RACE:
+                raise
+            return False
+        if has_run_out := time.time() - renewed > LEASE_SECONDS:
+            self.write_json(True)
+        return has_run_out
+
+
+class Note:
+    """A small JSON value in a folder, which readers and a stop at any moment find whole.
+
+    Writes go to two files in turn, so the last finished one is never the one being written.
+    """
+
+    def __init__(self, folder: SharedPath):
+        self._files = [folder / "even.json", folder / "odd.json"]
+
+    def read(self) -> Any:
+        """The last value that was completely written, or None."""
+        return self._latest()[1]
+
+    def write(self, value: Any) -> None:
+        """Replace the value. Only one process may do so at a time."""
+        number = self._latest()[0] + 1
+        self._files[number % 2].write_json([number, value])
+
+    def _latest(self) -> list:
+        found = [[0, None]]
+        for file in self._files:
+            try:
+                if file.exists():
+                    found.append(file.read_json())
+            except json.JSONDecodeError:
+                continue
+            except Py4JJavaError as error:
+                if _kind_of(error) not in _HALF_WRITTEN:
+                    raise
+        return max(found, key=lambda written: written[0])
+
+
+def _kind_of(error: Py4JJavaError) -> str:
+    return error.java_exception.getClass().getSimpleName()

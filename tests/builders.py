@@ -1,14 +1,15 @@
 """Small inputs and situations that tests put together by hand."""
 
 import json
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from types import ModuleType
 from unittest import mock
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from delaylake.schema import FLIGHT_SCHEMA, MESSAGE_SCHEMA
@@ -87,3 +88,16 @@ class Stop(Exception):
 def stopping_at(module: ModuleType, function: str) -> AbstractContextManager:
     """Within the block, a job is killed when it comes to that function."""
     return mock.patch.object(module, function, side_effect=Stop)
+
+
+@contextmanager
+def stored_in_scratch() -> Iterator[list[DataFrame]]:
+    """Collect the intermediate results that jobs store within the block."""
+    stored, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        stored.append(writer._df)
+        return write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield stored

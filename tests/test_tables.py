@@ -1,14 +1,16 @@
 """Replacing, appending to, updating and reopening tables, also when a write fails."""
 
+import re
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from delaylake.errors import DelayLakeError, MissingTableError, SchemaMismatchError
 from delaylake.tables import catalog, history, keyed, scratch, segments
-from delaylake.tables.files import SharedPath
-from tests.builders import flight, flights, frame, values
+from delaylake.tables.files import Note, SharedPath
+from tests.builders import Stop, flight, flights, frame, values
 
 
 def test_replacing_changes_rows_and_schema_and_can_read_the_table_itself(spark, db):
@@ -28,6 +30,39 @@ def test_a_failed_replacement_leaves_the_table_and_nothing_else(spark, db):
     assert values(tables, "tableName") == ["numbers"]
 
 
+@pytest.mark.parametrize("is_reopened", [False, True])
+@pytest.mark.parametrize(
+    ("fatal", "delay"),
+    [("RENAME TO .*_outgoing_", 1.0), ("_incoming_.* RENAME", 2.0), ("DROP TABLE", 2.0)],
+)
+def test_a_stop_during_a_swap_leaves_the_old_rows_or_the_new(
+    spark, db, tmp_path, fatal, delay, is_reopened
+):
+    def run_until_fatal(statement, run=spark.sql):
+        if re.search(fatal, statement):
+            raise Stop
+        return run(statement)
+
+    history.replace_all(flights(spark, flight(dep_delay=1.0)), f"{db}.history")
+    with mock.patch.object(spark, "sql", run_until_fatal), pytest.raises(Stop):
+        history.replace_all(flights(spark, flight(dep_delay=2.0)), f"{db}.history")
+    if is_reopened:
+        catalog.open_database(spark, db := f"{db}_again", str(tmp_path / "tables"))
+    history.prepare(spark, f"{db}.history")
+    assert values(history.read(spark, f"{db}.history"), "dep_delay") == [delay]
+    assert history.replace_all(flights(spark, flight(), flight()), f"{db}.history") == 2
+
+
+def test_a_half_written_note_reads_as_the_one_before(spark, tmp_path):
+    note = Note(SharedPath(spark, str(tmp_path)))
+    assert note.read() is None
+    for value in ("first", "second", "third"):
+        note.write(value)
+    # Made-up damage: what a stop during the third write would leave.
+    (tmp_path / "odd.json").write_text('[3, "th')
+    assert note.read() == "second"
+
+
 def test_appends_match_columns_by_name_and_refuse_other_types(spark, db):
     table = f"{db}.pairs"
     catalog.replace_table(frame(spark, [(1, 2)], "a int, b int"), table)
@@ -59,7 +94,10 @@ def test_a_catalog_without_a_metastore_finds_the_tables_in_its_folder(spark, db,
 
 def test_a_database_folder_may_have_an_awkward_name(spark, db, tmp_path):
     catalog.open_database(spark, f"{db}_odd", str(tmp_path / "it's 100% é"))
-    catalog.replace_table(spark.range(2), f"{db}_odd.numbers")
+    for _ in range(2):
+        rows = spark.range(2).withColumn("part", F.lit(1))
+        catalog.replace_table(rows, f"{db}_odd.numbers", ["part"])
+        assert spark.table(f"{db}_odd.numbers").count() == 2
     catalog.open_database(spark, f"{db}_again", str(tmp_path / "it's 100% é"))
     assert spark.table(f"{db}_again.numbers").count() == 2
 
