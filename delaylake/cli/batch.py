@@ -2,6 +2,8 @@
 
 from argparse import Namespace
 
+from pyspark.sql import DataFrame, SparkSession
+
 from delaylake.cli.lake import Commands, Lake, add_command, add_output_options, put_out
 from delaylake.plans import (
     corrections,
@@ -14,6 +16,7 @@ from delaylake.plans import (
     yearly,
 )
 from delaylake.plans.uploads import Upload, inventory
+from delaylake.sources.csv_tree import read_csv_tree
 from delaylake.sources.text_tree import list_files, read_lines
 from delaylake.tables import history
 
@@ -31,7 +34,7 @@ def add_commands(commands: Commands) -> None:
             reading.add_argument(
                 "--mixed-layouts", action="store_true", help="files differ in their columns"
             )
-    parsers[load_years].add_argument("--years", type=int, nargs="+", default=yearly.HISTORY_YEARS)
+    parsers[load_years].add_argument("--years", type=int, nargs="+", help="default: all found")
     parsers[load_years].add_argument("--mode", choices=list(yearly.Mode), default="replace")
     parsers[check_upload].add_argument("check", choices=["files", "headers", "losses"])
     add_output_options(parsers[check_upload])
@@ -45,7 +48,7 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, diff_redelivery)
     parser.add_argument("old_folder")
     parser.add_argument("new_folder")
-    parser.add_argument("--years", type=int, nargs="+", default=yearly.HISTORY_YEARS)
+    parser.add_argument("--years", type=int, nargs="+", help="default: all found")
     add_output_options(parser)
 
     add_command(commands, ingest_export).add_argument("path", help="Parquet file or folder")
@@ -70,12 +73,15 @@ def reload_history(lake: Lake, args: Namespace) -> None:
 
 def load_years(lake: Lake, args: Namespace) -> None:
     """Load year folders into history; a bad year fails alone."""
-    if args.mixed_layouts:
-        outcomes = _upload(lake, args.folder).load_years(lake.history, args.years, args.mode)
-    else:
-        outcomes = yearly.load_year_folders(
-            lake.spark, args.folder, lake.history, args.years, args.mode, args.multi_line
-        )
+
+    def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+        if args.mixed_layouts:
+            return Upload.from_tree(spark, folder).records()
+        return read_csv_tree(spark, folder, args.multi_line)
+
+    outcomes = yearly.load_year_folders(
+        lake.spark, args.folder, lake.history, args.years, args.mode, read_folder
+    )
     yearly.require_no_failures(outcomes)
 
 
@@ -118,7 +124,8 @@ def merge_corrections(lake: Lake, args: Namespace) -> None:
 def diff_redelivery(lake: Lake, args: Namespace) -> None:
     """Show what loading redelivered year folders would change."""
     old, new = (_upload(lake, folder).records() for folder in (args.old_folder, args.new_folder))
-    put_out(corrections.compare_deliveries(old, new, args.years), lake, args)
+    years = args.years or yearly.find_years(lake.spark, args.new_folder)
+    put_out(corrections.compare_deliveries(old, new, years), lake, args)
 
 
 def ingest_export(lake: Lake, args: Namespace) -> None:
@@ -163,4 +170,4 @@ def train_arrival_model(lake: Lake, args: Namespace) -> None:
 
 
 def _upload(lake: Lake, folder: str) -> Upload:
-    return Upload(read_lines(lake.spark, folder))
+    return Upload.from_tree(lake.spark, folder)

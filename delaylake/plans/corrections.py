@@ -56,7 +56,7 @@ def merge_corrections(changes: DataFrame, table: str, quarantine_table: str) ->
 
     A change replaces all stored rows with its key. If the table has ``merge_action``, that records
     what last happened to each row. Only the flight years with changes are read and rewritten. The
-    changes without a full key become the quarantine table.
+    changes without a full key are added to the quarantine table, unless it has them already.
     """
     flights = history.read_partitioned(changes.sparkSession, table)
     require_columns(flights, FLIGHT_KEY)
@@ -65,7 +65,7 @@ def merge_corrections(changes: DataFrame, table: str, quarantine_table: str) ->
     years = F.collect_set(F.when(is_keyed, F.year("fl_date")))
     key_size = size_in_memory(latest.select(*FLIGHT_KEY))
     latest, found = measured_snapshot(latest, years=years, key_size=key_size)
-    catalog.replace_table(latest.where(~is_keyed).drop("copies"), quarantine_table)
+    _set_aside(latest.where(~is_keyed).drop("copies"), quarantine_table)
 
     key = list(FLIGHT_KEY)
     winners = latest.where(is_keyed)
@@ -109,6 +109,11 @@ def compare_deliveries(
     )
 
 
+def _set_aside(changes: DataFrame, table: str) -> None:
+    catalog.create_table(changes.sparkSession, table, changes.schema)
+    catalog.append_rows(changes.subtract(catalog.read_latest(changes.sparkSession, table)), table)
+
+
 def _typed(records: DataFrame) -> DataFrame:
     fields = (typed_field(name).alias(name) for name in (*FLIGHT_KEY, *MEASURES))
     return records.select(*_RECORD, *fields)

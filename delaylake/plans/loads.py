@@ -24,8 +24,12 @@ def reload_from_csv(spark: SparkSession, folder: str, table: str, multi_line: bo
 
 
 def reload_from_records(records: DataFrame, table: str) -> int:
-    """Replace history with records whose fields are text; return the rows stored."""
-    return _replace(records.select(typed_flight()), table, FLIGHT_SCHEMA)
+    """Replace history with text records that have a source_path; return the rows stored.
+
+    Each row is filed under its year folder, so that a later load of that year replaces it.
+    """
+    flights = records.select(*typed_flight(), history.unit_of("source_path"))
+    return _replace(flights, table, FLIGHT_SCHEMA)
 
 
 def ingest_export(

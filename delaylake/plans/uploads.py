@@ -7,9 +7,9 @@ them, so that every file is understood by its own header. A file's header is its
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,9 +26,10 @@ from delaylake.operators.frames import from_records
 from delaylake.operators.lookup import Lookup
 from delaylake.plans import yearly
 from delaylake.schema import FLIGHT_COLUMNS, FLIGHT_NUMBER
-from delaylake.sources.csv_tree import CSV_SUFFIX
+from delaylake.sources.csv_tree import CSV_SUFFIX, csv_files
+from delaylake.sources.text_tree import read_lines
 from delaylake.tables import catalog, history
-from delaylake.tables.scratch import measured_snapshot, snapshot
+from delaylake.tables.scratch import measured_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +40,8 @@ _OUTCOME_SCHEMA = StructType().add("year", "integer").add("status", "string").ad
 def inventory(lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:
     """One row per file with its line counts and size, so stray and empty files show before a load.
 
-    A listing of file_path values adds the files that have no line at all. Raises NoCsvFilesError if
-    no file is a CSV file.
+    A listing, as by ``list_files``, adds the files that have no line at all, and with null counts
+    those that are hidden from Spark. Raises NoCsvFilesError if no file is a CSV file.
     """
     has_text = ~is_blank(F.col("line_text"))
     header_has_text = F.min("line_no").eqNullSafe(F.min(F.when(has_text, F.col("line_no"))))
@@ -50,7 +51,9 @@ def inventory(lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:
         F.sum(F.octet_length("line_text")).alias("text_bytes"),
     )
     if listing is not None:
-        sizes = listing.join(sizes, "file_path", "left").fillna(0)
+        if_unread = F.when(~F.col("is_hidden"), 0)
+        counts = {name: F.coalesce(name, if_unread) for name in sizes.columns[1:]}
+        sizes = listing.join(sizes, "file_path", "left").withColumns(counts)
     files, found = measured_snapshot(
         sizes.select(
             "file_path",
@@ -70,9 +73,16 @@ def inventory(lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:
 class Upload:
     """The CSV files among an upload's lines, and the jobs that check and load them."""
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, last_header_line: int | None = None):
         self._spark = lines.sparkSession
         self._lines = lines.where(F.col("file_path").endswith(CSV_SUFFIX))
+        self._last_header_line = last_header_line
+
+    @classmethod
+    def from_tree(cls, spark: SparkSession, folder: str) -> "Upload":
+        """The upload in a folder. Fails if it has no CSV file, or one that Spark cannot read."""
+        csv_files(spark, folder)
+        return cls(read_lines(spark, folder), last_header_line=1)
 
     def audit_headers(self) -> DataFrame:
         """Per file, what in its header or field counts would make a load fail or go wrong."""
@@ -109,25 +119,21 @@ class Upload:
         """Replace history with the sound lines of the usable files, keeping file and line number.
 
         Lines with the wrong number of fields and repeated headers go to the quarantine table. The
-        files that were not read at all are listed in the refused table.
+        files that were not read at all are listed in the refused table. Each table is written
+        straight from a scan of the lines.
         """
         reason = F.when(F.col("is_ragged"), "field_count").when(
             F.col("fl_date").rlike(r"(?i)^fl_date\z"), "repeated_header"
         )
-        checked = snapshot(
-            self._split_lines.select(
-                "file_path",
-                "line_no",
-                *typed_flight(),
-                reason.alias("reason"),
-                F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
-            )
-        )
-        accepted = checked.where(F.col("reason").isNull()).drop("reason", "line_text")
-        set_aside = checked.where(F.col("reason").isNotNull()).drop(*FLIGHT_COLUMNS)
+        checked = self._split_lines.withColumn("reason", reason)
+        set_aside = checked.where("reason IS NOT NULL")
+        accepted = checked.where("reason IS NULL").select("file_path", "line_no", *typed_flight())
         catalog.replace_table(self.refused_files(), refused_table)
-        catalog.replace_table(set_aside, quarantine_table)
-        catalog.replace_table(history.laid_out(accepted, history.FULL_LOAD), table, history.LAYOUT)
+        catalog.replace_table(
+            set_aside.select("file_path", "line_no", "reason", "line_text"), quarantine_table
+        )
+        filed = history.laid_out(accepted, history.unit_of("file_path"))
+        catalog.replace_table(filed, table, history.LAYOUT)
         log.info("refused %d files; see %s", self.refused_files().count(), refused_table)
 
     def load_years(
@@ -138,11 +144,13 @@ class Upload:
     ) -> list[yearly.YearOutcome]:
         """Load each year folder whole or, if one of its headers is unusable, not at all."""
         checks = {row.load_year: row[1:] for row in self._check_years(years).collect()}
+        names = yearly.delivery_names(self._lines, "file_path", self._lines.columns)
         records = self._split_lines
 
-        def read_year(year: int) -> DataFrame:
+        def read_year(year: int) -> yearly.Delivery:
             _require_usable(*checks.get(year, (0, 0, None)), place=f"{year}/")
-            return records.where(F.col("file_path").startswith(f"{year}/"))
+            in_folder = F.col("file_path").startswith(f"{year}/")
+            return yearly.Delivery(names[year], partial(records.where, in_folder))
 
         return yearly.load_years(self._spark, read_year, table, years, mode)
 
@@ -160,7 +168,7 @@ class Upload:
         """One row per file on what its header says. Built once and stored."""
         firsts = self._lines.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
         # With this bound, the scan for the headers' text skips nearly all other lines.
-        last_header_line = firsts.agg(F.max("line_no")).first()[0]
+        last_header_line = self._last_header_line or firsts.agg(F.max("line_no")).first()[0]
         headers = (
             self._lines.where(F.col("line_no") <= F.lit(last_header_line))
             .groupBy("file_path")
@@ -201,7 +209,9 @@ class Upload:
     def _split_lines(self) -> DataFrame:
         """The data lines of usable files with their fields by name; null past a line's end."""
         lines = self._data_lines.where("is_usable")
-        return lines.withColumn("fields", split_fields(F.col("line_text"))).select(
+        # Spark does not push filters below a generator, so each line is split only once.
+        fields = F.explode(F.array(split_fields(F.col("line_text"))))
+        return lines.withColumn("fields", fields).select(
             "file_path",
             "line_no",
             "line_text",

@@ -2,35 +2,51 @@
 
 import logging
 import operator
+import re
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.errors import FailedYearsError, NoCsvFilesError
+from delaylake.errors import FailedYearsError, NoCsvFilesError, UnknownFolderError
 from delaylake.functions.csv_text import top_folder, typed_flight
-from delaylake.sources.csv_tree import read_csv_tree
+from delaylake.operators.frames import row_hash
+from delaylake.schema import FLIGHT_COLUMNS
+from delaylake.sources.csv_tree import csv_files, read_csv_tree
 from delaylake.tables import catalog, history
+from delaylake.tables.files import SharedPath
 
 log = logging.getLogger(__name__)
 
 HISTORY_YEARS = range(2018, 2026)
 YEARS_AT_ONCE = 8
 
-# Gives the text records of a year's folder, or raises NoCsvFilesError.
-YearReader = Callable[[int], DataFrame]
+_YEAR = "[1-9][0-9]{3}"
+
+
+class Delivery(NamedTuple):
+    """A year's text records, under a name that changes whenever they do."""
+
+    name: str
+    read: Callable[[], DataFrame]
+
+
+# Gives what was delivered for a year, or raises NoCsvFilesError.
+YearReader = Callable[[int], Delivery]
 
 
 class Mode(StrEnum):
     """What to do with a year that may be stored already.
 
-    REPLACE swaps its rows for the folder's. RESUME skips it if an earlier load finished it, and
-    else replaces what that load left. APPEND adds the folder's rows to any that are there.
+    REPLACE swaps its rows for the folder's. RESUME does the same, unless an earlier load has
+    finished this very delivery. APPEND adds the folder's rows to any that are there.
     """
 
     REPLACE = "replace"
@@ -56,22 +72,37 @@ class YearOutcome:
     cause: str = ""
 
 
+def find_years(spark: SparkSession, base_folder: str) -> list[int]:
+    """The years that have a folder in the base folder. Whatever else lies there is logged."""
+    names = sorted(child.name for child in SharedPath(spark, base_folder).children())
+    years = [name for name in names if re.fullmatch(_YEAR, name)]
+    if not years:
+        raise NoCsvFilesError(f"no year folder under {base_folder}")
+    if others := [name for name in names if name not in years]:
+        log.warning("left out, as they are no year folders: %s", ", ".join(others))
+    return list(map(int, years))
+
+
 def load_year_folders(
     spark: SparkSession,
     base_folder: str,
     table: str,
-    years: Iterable[int] = HISTORY_YEARS,
+    years: Iterable[int] | None = None,
     mode: Mode = Mode.REPLACE,
-    multi_line: bool = False,
+    read_folder: Callable[[SparkSession, str], DataFrame] = read_csv_tree,
 ) -> list[YearOutcome]:
-    """Load the CSV files under ``<base_folder>/<year>`` for each of the years."""
-    return load_years(
-        spark,
-        lambda year: read_csv_tree(spark, f"{base_folder}/{year}", multi_line),
-        table,
-        years,
-        mode,
-    )
+    """Load the CSV files under ``<base_folder>/<year>``, by default for all years found there.
+
+    A delivery is known by its files' names, sizes and times of change.
+    """
+
+    def read_year(year: int) -> Delivery:
+        folder = f"{base_folder}/{year}"
+        listing = repr([tuple(file) for file in csv_files(spark, folder)])
+        return Delivery(sha256(listing.encode()).hexdigest(), partial(read_folder, spark, folder))
+
+    wanted = find_years(spark, base_folder) if years is None else years
+    return load_years(spark, read_year, table, wanted, mode)
 
 
 def load_years(
@@ -86,14 +117,24 @@ def load_years(
     A year that fails keeps the rows that it had, and the other years are still loaded. Years are
     replaced side by side, so that the cluster does not idle during each one's last tasks. Appends
     to one table share a staging folder, so they take turns.
+
+    A year cannot be replaced while history has flights of it whose folder is unknown, as after
+    an export was ingested. They would stay beside the new rows and count twice.
     """
     mode = Mode(mode)
     for name in history.prepare(spark, table):
         log.info("added column %s to %s", name, table)
+    blocked = set() if mode is Mode.APPEND else history.years_without_folder(spark, table)
 
     def attempt(year: int) -> YearOutcome:
         try:
-            outcome = YearOutcome(year, _load_year(spark, read_year, table, year, mode))
+            delivery = read_year(year)
+            if year in blocked:
+                raise UnknownFolderError(
+                    f"{table} has flights of {year} that came without a year folder; reload all "
+                    "of history from the tree, or append if the folder holds other flights"
+                )
+            outcome = YearOutcome(year, _load_year(spark, delivery, table, year, mode))
         except NoCsvFilesError as error:
             outcome = YearOutcome(year, Status.MISSING, str(error))
         except Exception as error:
@@ -117,17 +158,25 @@ def require_no_failures(outcomes: Iterable[YearOutcome]) -> None:
 
 def records_by_year(records: DataFrame) -> YearReader:
     """A reader over CSV records that are already split into fields and carry their source_path."""
-    folders = records.select(top_folder(F.col("source_path")).alias("folder")).distinct()
-    present = {row.folder for row in folders.where(F.col("folder").rlike(r"^\d{4}\z")).collect()}
+    names = delivery_names(records, "source_path", FLIGHT_COLUMNS)
 
-    def read_year(year: int) -> DataFrame:
-        if str(year) not in present:
+    def read_year(year: int) -> Delivery:
+        if year not in names:
             raise NoCsvFilesError(f"no records under {year}/")
-        return records.where(F.col("source_path").startswith(f"{year}/"))
+        in_folder = F.col("source_path").startswith(f"{year}/")
+        return Delivery(names[year], partial(records.where, in_folder))
 
     return read_year
 
 
+def delivery_names(rows: DataFrame, path: str, content: Sequence[str]) -> dict[int, str]:
+    """For rows that have no files to go by: a checksum of the content of each year folder."""
+    checksum = F.sum(F.shiftright(row_hash(content), 32))
+    folders = rows.groupBy(top_folder(F.col(path)).alias("folder")).agg(F.count("*"), checksum)
+    years = folders.where(F.col("folder").rlike(rf"^{_YEAR}\z")).collect()
+    return {int(year): f"{count} rows, checksum {total}" for year, count, total in years}
+
+
 def load_year_of(path: str, years: Sequence[int] = HISTORY_YEARS) -> Column:
     """The year that is the first folder of the path column, if it is exactly one of the years."""
     folder = top_folder(F.col(path))
@@ -135,12 +184,14 @@ def load_year_of(path: str, years: Sequence[int] = HISTORY_YEARS) -> Column:
 
 
 def _load_year(
-    spark: SparkSession, read_year: YearReader, table: str, year: int, mode: Mode
+    spark: SparkSession, delivery: Delivery, table: str, year: int, mode: Mode
 ) -> Status:
     step = f"year-{year}"
-    if mode is Mode.RESUME and catalog.is_done(spark, table, step):
+    if mode is Mode.RESUME and catalog.is_done(spark, table, step, delivery.name):
         return Status.ALREADY_LOADED
     store = history.append_to_unit if mode is Mode.APPEND else history.replace_unit
-    store(read_year(year).select(typed_flight()), table, str(year))
-    catalog.mark_done(spark, table, step)
+    flights = delivery.read().select(typed_flight())
+    catalog.mark_done(spark, table, step, None)
+    store(flights, table, str(year))
+    catalog.mark_done(spark, table, step, delivery.name)
     return Status.LOADED

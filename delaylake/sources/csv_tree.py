@@ -1,24 +1,50 @@
 """Trees of CSV files that share one layout, read with Spark's CSV reader."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from delaylake.errors import NoCsvFilesError
+from delaylake.errors import HiddenFilesError, NoCsvFilesError
 from delaylake.schema import FLIGHT_COLUMNS, require_columns
-from delaylake.tables.files import SharedPath
+from delaylake.tables.files import File, SharedPath
 
 CSV_SUFFIX = ".csv"
 
 
+def csv_files(spark: SparkSession, folder: str) -> list[File]:
+    """The ``.csv`` files at any depth. Fails if there is none, or if a load would miss some.
+
+    Spark cannot be made to read a file whose name starts with ``_`` or ``.``, and skips such
+    folders too. It would do so without a word, so they are named here.
+    """
+    files = sorted(f for f in SharedPath(spark, folder).walk() if f.path.endswith(CSV_SUFFIX))
+    if hidden := [file.path for file in files if file.is_hidden]:
+        raise HiddenFilesError(
+            f"Spark reads no path with a part that starts with _ or a dot; rename or remove these "
+            f"under {folder}: {', '.join(hidden)}"
+        )
+    if not files:
+        raise NoCsvFilesError(f"no {CSV_SUFFIX} file under {folder}")
+    return files
+
+
+def relative_path(uri: Column, root: SharedPath) -> Column:
+    """A file's path below the root, from the URI that Spark's readers give."""
+    encoded = F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?(/[^/]+){{{root.depth}}}/", "")
+    # In a path a plus is a plus, but url_decode would make it a space.
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def read_csv_tree(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
     """The records of all ``.csv`` files at any depth, with the fields as text, named by header.
 
+    ``source_path`` is the record's file, relative to the folder.
+
     Each file's header is checked as the file is read: one that has the needed columns in other
     places fails the job, where Spark would by default read it by position. ``plans.uploads`` reads
     trees of mixed layouts. Set multi_line only if quoted fields hold line breaks, because Spark
     then cannot split a file between tasks.
     """
-    if not SharedPath(spark, folder).holds_file(CSV_SUFFIX):
-        raise NoCsvFilesError(f"no {CSV_SUFFIX} file under {folder}")
+    csv_files(spark, folder)
     records = spark.read.csv(
         folder,
         header=True,
@@ -30,4 +56,5 @@ def read_csv_tree(spark: SparkSession, folder: str, multi_line: bool = False) ->
         pathGlobFilter=f"*{CSV_SUFFIX}",
     )
     require_columns(records, FLIGHT_COLUMNS)
-    return records
+    source_path = relative_path(F.col("_metadata.file_path"), SharedPath(spark, folder))
+    return records.withColumn("source_path", source_path)

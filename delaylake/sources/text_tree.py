@@ -1,28 +1,30 @@
 """Any tree of text files as numbered lines, for uploads whose layout cannot be trusted."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from delaylake.operators.frames import from_records
 from delaylake.operators.lookup import Lookup
+from delaylake.sources.csv_tree import relative_path
 from delaylake.tables.files import SharedPath
-from delaylake.tables.scratch import snapshot
+
+_LISTING_SCHEMA = StructType().add("file_path", "string").add("is_hidden", "boolean")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line under a folder: file_path (relative to it), line_no (from 1) and line_text.
+    """The lines under a folder: file_path (relative to it), line_no (from 1) and line_text.
 
-    Large files are read in parallel blocks. A line's number is its place in its block plus the
-    lines of the file's earlier blocks, so no task ever needs a whole file.
+    Large files are read in parallel blocks. A first scan counts each block's lines. A line's number
+    is then its place in its block plus the lines of the file's earlier blocks, so no task ever
+    needs a whole file, and nothing is copied. Hidden files are not read; see ``list_files``.
     """
-    # The row ids depend on how Spark packs files into tasks, so they are stored before use.
-    lines = snapshot(
+    lines = _with_fixed_tasks(
         spark.read.text(folder, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
+            F.col("value").cast("binary"),
         )
     )
     blocks = lines.groupBy("uri", "block").agg(
@@ -32,22 +34,27 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     shifts = blocks.select(
         "uri",
         "block",
-        _relative_path(F.col("uri"), SharedPath(spark, folder)).alias("file_path"),
+        relative_path(F.col("uri"), SharedPath(spark, folder)).alias("file_path"),
         (last_line_no - F.col("last_id")).alias("shift"),
     )
     return lines.join(Lookup.store(shifts).for_join, ["uri", "block"]).select(
-        "file_path", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
+        "file_path",
+        (F.col("row_id") + F.col("shift")).alias("line_no"),
+        F.col("value").cast("string").alias("line_text"),
     )
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The file_path of every file under a folder, including those without a single line."""
-    uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    listing = from_records(spark, [{"uri": uri} for uri in uris], StructType().add("uri", "string"))
-    return listing.select(_relative_path(F.col("uri"), SharedPath(spark, folder))).toDF("file_path")
+    """The file_path of every file under a folder, and whether it is_hidden from Spark's readers."""
+    files = SharedPath(spark, folder).walk()
+    listed = [{"file_path": file.path, "is_hidden": file.is_hidden} for file in files]
+    return from_records(spark, listed, _LISTING_SCHEMA)
+
 
+def _with_fixed_tasks(scan: DataFrame) -> DataFrame:
+    """The same scan with its blocks and tasks settled now, so that row ids hold in every pass.
 
-def _relative_path(uri: Column, root: SharedPath) -> Column:
-    encoded = F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?(/[^/]+){{{root.depth}}}/", "")
-    # In a path a plus is a plus, but url_decode would make it a space.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    Spark would else pack the files anew for each query, by the settings and cores it has by then.
+    """
+    spark, rows = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)

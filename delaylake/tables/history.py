@@ -1,13 +1,13 @@
 """The history table: flights, partitioned by what loaded them and by the year they flew.
 
-``load_unit`` names a year folder, a full load or a rollover. Replacing one unit therefore never
-touches the rows of another, even where a folder holds undated flights or those of another year.
-``fl_year`` lets a reader skip the years it does not need.
+``load_unit`` names a year folder, the rest of a tree, a load without folders or a rollover.
+Replacing one unit therefore never touches the rows of another, even where a folder holds undated
+flights or those of another year. ``fl_year`` lets a reader skip the years it does not need.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,9 @@ from delaylake.tables import catalog, scratch
 
 LAYOUT = ("load_unit", "fl_year")
 FULL_LOAD = "full"
+OTHER_FOLDERS = "other"
+
+_BEGUN_WITHOUT_YEARS = "begun-without-year-folders"
 
 
 def prepare(spark: SparkSession, table: str) -> list[str]:
@@ -24,7 +27,7 @@ def prepare(spark: SparkSession, table: str) -> list[str]:
     An absent table is created. An older one gains the missing flight columns, null in its rows.
     A table from elsewhere that is not partitioned this way is rewritten once.
     """
-    if not spark.catalog.tableExists(table):
+    if not catalog.exists(spark, table):
         schema = StructType([*FLIGHT_SCHEMA]).add("load_unit", "string").add("fl_year", "integer")
         catalog.create_table(spark, table, schema, LAYOUT)
     stored = spark.table(table)
@@ -37,10 +40,32 @@ def prepare(spark: SparkSession, table: str) -> list[str]:
     return absent.names
 
 
+def unit_of(path: str) -> Column:
+    """The load unit of a record, from the column with its file's path in the tree."""
+    year = F.regexp_extract(path, r"^(\d{4})/", 1)
+    return F.when(year != "", year).otherwise(OTHER_FOLDERS).alias("load_unit")
+
+
+def years_without_folder(spark: SparkSession, table: str) -> set[int]:
+    """The flight years of the rows that came from an export, or a tree without year folders."""
+    partitions = catalog.list_partitions(spark, table)
+    if not any(each["load_unit"].isdigit() for each in partitions):
+        # Once year folders have been added, the partitions no longer show this.
+        catalog.mark_done(spark, table, _BEGUN_WITHOUT_YEARS)
+    began_without = catalog.is_done(spark, table, _BEGUN_WITHOUT_YEARS)
+    units = [FULL_LOAD, OTHER_FOLDERS] if began_without else [FULL_LOAD]
+    years = {each["fl_year"] for each in partitions if each["load_unit"] in units}
+    return set(map(int, years - {None}))
+
+
 def replace_all(flights: DataFrame, table: str, schema: StructType = FLIGHT_SCHEMA) -> int:
-    """Check the flights' columns, make them the whole table, and count the rows stored."""
-    require_schema(flights.schema, schema, "flights for the history table")
-    catalog.replace_table(laid_out(flights, FULL_LOAD), table, LAYOUT)
+    """Check the flights' columns, make them the whole table, and count the rows stored.
+
+    Flights that bring no ``load_unit`` of their own are filed under ``FULL_LOAD``.
+    """
+    require_schema(flights.drop("load_unit").schema, schema, "flights for the history table")
+    unit = F.col("load_unit") if "load_unit" in flights.columns else FULL_LOAD
+    catalog.replace_table(laid_out(flights, unit), table, LAYOUT)
     return flights.sparkSession.table(table).count()
 
 
@@ -91,7 +116,7 @@ def read_days(spark: SparkSession, table: str, first: date, last: date) -> DataF
     return read_partitioned(spark, table).where(in_range).drop(*LAYOUT)
 
 
-def laid_out(flights: DataFrame, unit: str) -> DataFrame:
+def laid_out(flights: DataFrame, unit: Column | str) -> DataFrame:
     """Flights with the partition columns added."""
     return flights.withColumns({"load_unit": F.lit(unit), "fl_year": F.year("fl_date")})
 

@@ -5,10 +5,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from delaylake.errors import FailedYearsError, NoCsvFilesError, SchemaMismatchError
+from delaylake.errors import (
+    FailedYearsError,
+    HiddenFilesError,
+    NoCsvFilesError,
+    SchemaMismatchError,
+)
 from delaylake.plans import gold, loads, yearly
 from delaylake.plans.yearly import Mode, Status
 from delaylake.schema import FLIGHT_COLUMNS
+from delaylake.sources.csv_tree import read_csv_tree
 from delaylake.tables import history
 from tests.builders import HEADER, csv_line, flight, flights, values, write_tree
 
@@ -57,6 +63,11 @@ def test_fields_with_line_breaks_are_read_when_asked_for(spark, table, tmp_path)
     [
         ({}, NoCsvFilesError, "no .csv file"),
         ({"a.csv.bak": [HEADER]}, NoCsvFilesError, "no .csv file"),
+        (
+            dict.fromkeys(["2018/a.csv", "2018/_late.csv", "_resent/b.csv", ".c.csv"], [HEADER]),
+            HiddenFilesError,
+            ": .c.csv, 2018/_late.csv, _resent/b.csv",
+        ),
         ({"a.csv": [HEADER.removesuffix(",CANCELLED")]}, SchemaMismatchError, "cancelled"),
         ({"a.csv": [HEADER, csv_line()], "b.csv": [TURNED_HEADER, csv_line()]}, Exception, ".csv"),
     ],
@@ -97,10 +108,55 @@ def test_a_six_column_history_is_extended_without_rewriting_it(spark, db, table,
 def test_an_unpartitioned_table_from_elsewhere_takes_year_folders(spark, table, tmp_path):
     flights(spark, flight()).drop("cancelled").write.saveAsTable(table)
     tree = write_tree(tmp_path / "csv", {"2024/a.csv": [HEADER, csv_line()]})
-    yearly.load_year_folders(spark, tree, table, [2024])
+    yearly.load_year_folders(spark, tree, table, [2024], Mode.APPEND)
     assert years(spark, table) == [(None, 2024), (2024, 2024)]
 
 
+@pytest.mark.parametrize("mode", [Mode.REPLACE, Mode.RESUME])
+def test_loading_years_after_a_full_reload_stores_each_record_once(spark, table, tmp_path, mode):
+    paths = ["2023/a.csv", "2026/q/a.csv", "unsorted/a.csv"]
+    tree = write_tree(tmp_path / "csv", dict.fromkeys(paths, [HEADER, csv_line()]))
+    loads.reload_from_csv(spark, tree, table)
+    assert statuses(yearly.load_year_folders(spark, tree, table, mode=mode)) == [Status.LOADED] * 2
+    assert years(spark, table) == [(None, 2024), (2023, 2024), (2026, 2024)]
+
+
+@pytest.mark.parametrize("source", ["export", "flat tree"])
+def test_a_year_whose_flights_came_without_a_folder_is_not_replaced(spark, table, tmp_path, source):
+    files = {"2024/a.csv": [HEADER, csv_line()], "2025/a.csv": [HEADER, csv_line("1/1/2025")]}
+    tree = write_tree(tmp_path / "csv", files)
+    if source == "export":
+        history.replace_all(flights(spark, flight()), table)
+    else:
+        loads.reload_from_csv(spark, f"{tree}/2024", table)
+    for _ in range(2):
+        outcomes = yearly.load_year_folders(spark, tree, table)
+        assert statuses(outcomes) == [Status.FAILED, Status.LOADED]
+        assert "without a year folder" in outcomes[0].cause
+    assert years(spark, table) == [(None, 2024), (2025, 2025)]
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_resuming_a_stopped_redelivery_brings_every_year_up_to_date(
+    spark, table, tmp_path, from_files
+):
+    def deliver(delay):
+        lines = [HEADER, csv_line(delay=delay)]
+        return write_tree(tmp_path / "csv", {"2018/a.csv": lines, "2019/a.csv": lines})
+
+    def load(tree, *options):
+        if from_files:
+            return statuses(yearly.load_year_folders(spark, tree, table, *options))
+        records = yearly.records_by_year(read_csv_tree(spark, tree))
+        return statuses(yearly.load_years(spark, records, table, *options))
+
+    load(deliver("1.00"), [2018, 2019])
+    redelivered = deliver("9.00")
+    load(redelivered, [2018])
+    assert load(redelivered, [2018, 2019], Mode.RESUME) == [Status.ALREADY_LOADED, Status.LOADED]
+    assert values(history.read(spark, table), "dep_delay") == [9.0, 9.0]
+
+
 def test_a_bad_year_fails_alone_and_keeps_the_rows_it_had(spark, table, tmp_path):
     good = [HEADER, csv_line()]
     tree = write_tree(tmp_path / "csv", {"2019/a.csv": good})

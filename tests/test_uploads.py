@@ -2,20 +2,25 @@
 
 import pytest
 
-from delaylake.errors import NoCsvFilesError, SchemaMismatchError, UnusableHeaderError
+from delaylake.errors import (
+    HiddenFilesError,
+    NoCsvFilesError,
+    SchemaMismatchError,
+    UnusableHeaderError,
+)
 from delaylake.plans import corrections
 from delaylake.plans.uploads import Upload, inventory
 from delaylake.session import session_setting
 from delaylake.sources.extracts import read_extract
 from delaylake.sources.text_tree import list_files, read_lines
 from delaylake.tables import history
-from tests.builders import HEADER, csv_line, flight, flights, values, write_tree
+from tests.builders import HEADER, csv_line, flight, flights, stored_in_scratch, values, write_tree
 from tests.compare import assert_same_table
 
 
 @pytest.fixture
 def upload_of(spark, tmp_path):
-    return lambda files: Upload(read_lines(spark, write_tree(tmp_path / "upload", files)))
+    return lambda files: Upload.from_tree(spark, write_tree(tmp_path / "upload", files))
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
@@ -38,6 +43,25 @@ def test_the_inventory_shows_stray_and_empty_files(spark, tmp_path):
         inventory(read_lines(spark, tree).where("file_path = 'c.txt'"))
 
 
+def test_hidden_files_are_listed_and_stop_a_load(spark, tmp_path):
+    tree = write_tree(tmp_path, dict.fromkeys(["2018/_late.csv", "_resent/b.csv", "a.csv"], ["x"]))
+    assert values(inventory(read_lines(spark, tree), list_files(spark, tree))) == [
+        ("2018/_late.csv", "2018", True, None, None, None),
+        ("_resent/b.csv", "_resent", True, None, None, None),
+        ("a.csv", None, True, 1, 0, 1),
+    ]
+    with pytest.raises(HiddenFilesError, match="2018/_late.csv, _resent/b.csv"):
+        Upload.from_tree(spark, tree)
+
+
+def test_a_strict_load_copies_no_lines_on_the_way(spark, db, upload_of):
+    with stored_in_scratch() as stored:
+        upload = upload_of({"2024/a.csv": [HEADER, *[csv_line()] * 500]})
+        upload.load_strictly(f"{db}.history", f"{db}.quarantine", f"{db}.refused")
+    assert max(rows.count() for rows in stored) == 1
+    assert values(history.read_with_years(spark, f"{db}.history"), "load_year") == [2024] * 500
+
+
 def test_a_strict_load_accounts_for_every_file_and_line(spark, db, upload_of):
     turned = [",".join(line.split(",")[::-1]) for line in (HEADER, csv_line())]
     files = {"a.csv": [HEADER, csv_line(), "too,short", "", HEADER], "b.csv": turned}
@@ -84,6 +108,16 @@ def test_merging_again_leaves_the_same_flights_and_unchanged_years_alone(spark,
     assert unkeyed and all(None in tuple(key) for key in unkeyed)
 
 
+def test_a_merge_keeps_what_earlier_ones_set_aside(spark, db, odd_dir):
+    table, changes = f"{db}.history", read_extract(spark, odd_dir, "csv_redelivery")
+    corrections.load_first_delivery(changes, table)
+    counts = []
+    for offered in (changes, changes.where("false"), changes):
+        corrections.merge_corrections(offered, table, f"{db}.unkeyed")
+        counts.append(spark.table(f"{db}.unkeyed").count())
+    assert counts[0] and counts == [counts[0]] * 3
+
+
 def test_a_history_without_flight_numbers_takes_no_corrections(spark, db, odd_dir):
     history.replace_all(flights(spark, flight()), f"{db}.history")
     changes = read_extract(spark, odd_dir, "csv_redelivery")
