@@ -1,44 +1,56 @@
 """Communities of a weighted graph by the Louvain method (Blondel et al., 2008), in parallel."""
 
-from collections.abc import Iterable
-from itertools import count, islice
+from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.tables.scratch import measured_snapshot
+from delaylake.errors import NotSettledError
+from delaylake.tables.scratch import measured_snapshot, snapshot
 
-# A level ends when the nodes that want to move hold less than this share of the weight.
-_SETTLED_SHARE = 0.01
+# A gain below this share of the node's degree is rounding error.
+_NEGLIGIBLE = 1e-9
 
 
-def find_communities(
-    edges: DataFrame, resolution: float = 1.0, max_sweeps: int = 8, max_levels: int = 5
-) -> DataFrame:
-    """Give each ``node`` a ``community``, such that modularity is high.
+def find_communities(edges: DataFrame, resolution: float = 1.0, max_sweeps: int = 1000) -> DataFrame:
+    """Give each ``node`` a ``community``, such that no move and no merge would raise modularity.
 
     Edges have a non-null ``src`` and ``dst`` and a positive ``weight``; direction is ignored. A
     higher resolution gives smaller communities. Nodes move to the neighbouring community that gains
-    most; then the communities become the nodes of the next level, until none merge any more.
+    most, then whole communities do, and so on in turn until neither can. Raises NotSettledError if
+    that takes more than max_sweeps.
     """
     both_ways = "stack(4, src, dst, w, dst, src, w, src, src, 0D, dst, dst, 0D)"
     links = edges.withColumn("w", F.col("weight").cast("double")).selectExpr(both_ways)
-    links, members = links.toDF("node", "neighbour", "weight"), None
-    sweeps = count()
-    for _ in range(max_levels):
-        links, graph = measured_snapshot(_summed(links), weight=F.sum("weight"))
-        placed, has_moved = _settle(links, graph["weight"], resolution, islice(sweeps, max_sweeps))
-        members = placed if members is None else _relabelled(members, "community", placed)
-        if not has_moved:
-            break
-        links = _relabelled(_relabelled(links, "node", placed), "neighbour", placed)
-    return members
+    links = _summed(links.toDF("node", "neighbour", "weight"))
+    links, graph = measured_snapshot(links, weight=F.sum("weight"))
+    placed, has_merged = _each_alone(links), bool(graph["weight"])
+    sweeps = _sweep_numbers(max_sweeps)
+    while has_merged:
+        penalty = resolution / graph["weight"]
+        placed, _ = _settle(links, placed, penalty, sweeps)
+        between = _relabelled(_relabelled(links, "node", placed), "neighbour", placed)
+        between = snapshot(_summed(between))
+        merged, has_merged = _settle(between, _each_alone(between), penalty, sweeps)
+        placed = _relabelled(placed, "community", merged)
+    return placed
+
+
+def _sweep_numbers(limit: int) -> Iterator[int]:
+    yield from range(limit)
+    raise NotSettledError(f"the communities were still changing after {limit} sweeps")
 
 
 def _summed(links: DataFrame) -> DataFrame:
     return links.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight"))
 
 
+def _each_alone(links: DataFrame) -> DataFrame:
+    """Every node has a link to itself, if only one of no weight."""
+    return links.where("node = neighbour").selectExpr("node", "node AS community")
+
+
 def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
     """Replace the nodes named in a column by their communities."""
     joined = rows.join(placed.toDF(column, "_community"), column)
@@ -46,50 +58,70 @@ def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
 
 
 def _settle(
-    links: DataFrame, weight: float | None, resolution: float, sweeps: Iterable[int]
+    links: DataFrame, placed: DataFrame, penalty: float, sweeps: Iterator[int]
 ) -> tuple[DataFrame, bool]:
-    """The (node, community) of one level, and whether any node wanted to leave its own.
+    """Move nodes until none gains; return the (node, community) and whether any moved.
 
-    Every node has a link to itself, if only one of no weight.
+    Moves that gain one by one can lose together, so a sweep stands only if modularity has risen.
+    After a failure fewer nodes move, down to the keenest alone, which cannot fail.
     """
-    placed = links.where("node = neighbour").selectExpr("node", "node AS community")
-    has_moved = False
-    for sweep in sweeps if weight else ():
-        moves, restless = measured_snapshot(
-            _sweep(links, placed, resolution / weight, sweep),
-            weight=F.expr("sum(if(wants_move, degree, 0))"),
-        )
-        placed = moves.select("node", "community")
-        has_moved |= restless["weight"] > 0
-        if restless["weight"] <= _SETTLED_SHARE * weight:
-            break
-    return placed, has_moved
-
-
-def _sweep(links: DataFrame, placed: DataFrame, penalty: float, sweep: int) -> DataFrame:
-    """Let each node find its best community, and some of them move there.
+    options, found = _best_moves(links, placed, penalty)
+    has_moved, share = found["restless"] > 0, 1.0
+    while found["restless"]:
+        is_sure = share * found["restless"] <= 1
+        draw = F.pmod(F.xxhash64(F.lit(next(sweeps)), "node"), 2**32) / 2**32
+        joins_in = F.lit(not is_sure) & ~F.col("gives_way") & (draw < share)
+        moves = (F.col("node") == found["keenest"]) | joins_in
+        tried = options.select("node", F.when(moves, F.col("best")).otherwise(F.col("own")))
+        next_options, result = _best_moves(links, tried, penalty)
+        if is_sure or result["quality"] > found["quality"] + _NEGLIGIBLE * abs(found["quality"]):
+            options, found, share = next_options, result, min(1.5 * share, 1.0)
+        else:
+            share /= 2
+    return options.selectExpr("node", "own AS community"), has_moved
+
+
+def _best_moves(
+    links: DataFrame, placed: DataFrame, penalty: float
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Each node's ``own`` and ``best`` community, and a ``quality`` that rises with modularity.
 
     The windows run over summed links, so each holds at most one row for every node.
     """
     others = "volume - if(is_own, degree, 0)"
-    best = (
+    weighed = (
         links.join(placed.toDF("neighbour", "option"), "neighbour")
         .groupBy("node", "option")
-        .agg(F.expr("sum(weight) AS pull"), F.expr("max(node = neighbour) AS is_own"))
-        # Links go both ways, so all that pulls towards a community adds up to its members' degrees.
-        .selectExpr("*", "sum(pull) OVER (PARTITION BY option) AS volume")
-        .selectExpr("*", "sum(pull) OVER (PARTITION BY node) AS degree")
-        .selectExpr("*", f"pull - {penalty!r}D * degree * ({others}) AS gain")
+        .agg(
+            F.expr("sum(weight) AS weight"),
+            # A node's link to itself goes wherever the node goes, so it pulls nowhere.
+            F.expr("sum(if(node = neighbour, 0, weight)) AS pull"),
+            F.expr("max(node = neighbour) AS is_own"),
+        )
+        # Links go both ways, so all that leads to a community adds up to its members' degrees.
+        .selectExpr("*", "sum(weight) OVER (PARTITION BY option) AS volume")
+        .selectExpr("*", "sum(weight) OVER (PARTITION BY node) AS degree")
+        .selectExpr("*", f"pull - {penalty!r}D * degree * ({others}) AS fit")
         .groupBy("node", "degree")
         .agg(
-            F.expr("max(struct(gain, is_own, option)).option AS best"),
-            F.expr("max(option) FILTER (WHERE is_own) AS own"),
+            F.expr("max(struct(fit, volume, option)) AS other"),
+            F.expr("max(struct(fit, volume, option)) FILTER (WHERE is_own) AS here"),
         )
+        .selectExpr("*", f"other.fit - here.fit > {_NEGLIGIBLE} * degree AS gains")
+    )
+    options = weighed.selectExpr(
+        "node",
+        "here.option AS own",
+        "if(gains, other.option, here.option) AS best",
+        "here.fit",
+        "if(gains, other.fit - here.fit, 0) AS gain",
+        # A lone node waits for a lighter one to come to it, or the two would just swap places.
+        "here.volume = degree AND (other.volume, other.option) < (here.volume, here.option)"
+        " AS gives_way",
     )
-    # Moving only towards a lower hash keeps two nodes from swapping places for ever. Every other
-    # sweep turns the order around, so no move is barred twice in a row.
-    salt, is_turned = divmod(sweep, 2)
-    may_move = f"xxhash64({salt}, best) {'>' if is_turned else '<'} xxhash64({salt}, own)"
-    return best.selectExpr(
-        "node", "degree", f"if({may_move}, best, own) AS community", "best != own AS wants_move"
+    return measured_snapshot(
+        options,
+        quality=F.sum("fit"),
+        restless=F.expr("count_if(best != own)"),
+        keenest=F.expr("max(struct(gain, node)).node"),
     )

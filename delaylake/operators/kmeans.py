@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaylake.errors import NotSettledError
+
 Centres = Mapping[int, Sequence[float]]
 
 
@@ -20,7 +22,8 @@ def refine_clusters(
 
     No iteration raises the sum of squared distances, so the result is at least as tight as the
     first grouping. It stops once at most the tolerated share of points is nearer to the mean of
-    another cluster. Each iteration is one aggregation that returns a row per cluster.
+    another cluster, and raises NotSettledError if max_iterations do not get there. Each iteration
+    is one aggregation that returns a row per cluster.
     """
     spreads = points.agg(
         *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(name) for name in features)
@@ -43,9 +46,9 @@ def refine_clusters(
         nearest = _nearest(centres)
         centres, moved_share = summarise(nearest, assignment)
         if moved_share <= tolerance:
-            break
+            return placed.withColumn(cluster, assignment).drop("_at")
         assignment = nearest
-    return placed.withColumn(cluster, assignment).drop("_at")
+    raise NotSettledError(f"the clusters were still changing after {max_iterations} iterations")
 
 
 def _nearest(centres: Centres) -> Column:

@@ -8,9 +8,11 @@ from statistics import fmean
 
 import pytest
 
+from delaylake.errors import NotSettledError
+from delaylake.operators.communities import find_communities
 from delaylake.plans import network
 from delaylake.sources.extracts import read_extract
-from tests.builders import flight, flights, values
+from tests.builders import flight, flights, frame, values
 
 
 def route(origin, dest, times=51, **changes):
@@ -128,3 +130,37 @@ def test_regions_of_the_sample_are_as_good_as_those_in_its_city_names(spark, med
     found = dict(values(network.airport_regions(table), "airport", "community"))
     assert found.keys() == {end for ends in weights for end in ends}
     assert modularity(weights, found) >= 0.98 * modularity(weights, stated)
+
+
+def assert_no_move_or_merge_gains(weights, regions):
+    total, degrees, volumes = 2 * sum(weights.values()), Counter(), Counter()
+    pulls, between = defaultdict(Counter), Counter()
+    for ends, weight in weights.items():
+        for here, there in (ends, ends[::-1]):
+            degrees[here] += weight
+            volumes[regions[here]] += weight
+            pulls[here][regions[there]] += weight
+            between[regions[here], regions[there]] += weight
+    for airport, own in regions.items():
+        staying = total * pulls[airport][own] - degrees[airport] * (volumes[own] - degrees[airport])
+        for other in pulls[airport].keys() - {own}:
+            assert total * pulls[airport][other] - degrees[airport] * volumes[other] <= staying
+    for (one, other), weight in between.items():
+        assert one == other or total * weight <= volumes[one] * volumes[other]
+
+
+def test_no_single_move_and_no_merge_improves_the_regions(history):
+    table, rows = history
+    regions = dict(values(network.airport_regions(table), "airport", "community"))
+    assert_no_move_or_merge_gains(Counter(ends for ends, _ in between_airports(rows)), regions)
+
+
+def test_a_ring_of_triangles_is_merged_on_a_second_level(spark):
+    weights = Counter((3 * n + a, 3 * n + b) for n in range(30) for a, b in combinations(range(3), 2))
+    weights += Counter((3 * n, (3 * n + 4) % 90) for n in range(30))
+    edges = frame(spark, [(*ends, 1) for ends in weights], "src int, dst int, weight int")
+    regions = dict(values(find_communities(edges), "node", "community"))
+    assert len(set(regions.values())) <= 15
+    assert_no_move_or_merge_gains(weights, regions)
+    with pytest.raises(NotSettledError):
+        find_communities(edges, max_sweeps=1)
