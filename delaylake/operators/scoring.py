@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_STEPS = 2000
+from delaylake.operators.running import with_running
+
+_BUCKETS_PER_DOUBLING = 1024
 
 
 def area_under_roc(rows: DataFrame, label: str, chance: str) -> float | None:
-    """The chance that a true row outranks a false one; None unless there are both.
+    """The exact chance that a true row outranks a false one; None unless there are both.
 
-    Chances are counted in narrow steps, which takes one aggregation and no global sort.
+    Ties count half. Outcomes are counted per different chance, and no task sorts them all.
     """
-    outcomes = (F.count_if(label), F.count_if(~F.col(label)))
-    steps = rows.groupBy(F.floor(F.col(chance) * _STEPS)).agg(*outcomes).collect()
-    true_rows = false_rows = well_ordered = 0
-    for _, true_here, false_here in sorted(steps):
-        well_ordered += true_here * (false_rows + false_here / 2)
-        true_rows += true_here
-        false_rows += false_here
-    return well_ordered / (true_rows * false_rows) if true_rows and false_rows else None
+    counts = rows.groupBy(F.col(chance).alias("chance")).agg(
+        F.count_if(label).cast("double").alias("trues"),
+        F.count_if(~F.col(label)).cast("double").alias("falses"),
+    )
+    bucket = F.floor(F.log2("chance") * _BUCKETS_PER_DOUBLING)
+    ranked = with_running(counts, [], bucket, ["chance"], ["falses"])
+    well_ordered = "sum(trues * (coalesce(falses_before, 0) + falses / 2))"
+    return ranked.selectExpr(f"try_divide({well_ordered}, sum(trues) * sum(falses))").first()[0]

@@ -20,8 +20,6 @@ from delaylake.tables.scratch import measured_snapshot
 log = logging.getLogger(__name__)
 
 _FAMILIES = (CODES, ("month", "weekday"))
-# Time gained or lost in the air beyond this many minutes is a diversion or a recording error.
-_LARGEST_USUAL_GAIN = 90.0
 
 
 @dataclass(frozen=True)
@@ -44,8 +42,7 @@ def airline_and_airport_effects(flights: DataFrame, iterations: int = 10) -> Dat
 def fit_arrival_model(flights: DataFrame) -> EffectsModel:
     """Learn how many minutes a flight loses or makes up between departure and arrival."""
     lost = F.col("arr_delay") - F.col("dep_delay")
-    usual = F.greatest(F.least(lost, F.lit(_LARGEST_USUAL_GAIN)), F.lit(-_LARGEST_USUAL_GAIN))
-    rows = _with_calendar(flights.where(_has_both_delays())).withColumn("lost", usual)
+    rows = _with_calendar(flights.where(_has_both_delays())).withColumn("lost", lost)
     return EffectsModel.fit(rows, "lost", _FAMILIES, Link.IDENTITY, prior_rows=100)
 
 

@@ -52,7 +52,9 @@ def test_the_arrival_model_beats_adding_the_mean_difference(history, medium_dir)
     rows = trial.predictions.toArrow().to_pandas()
     shift, _ = training_means("arr_delay - dep_delay", both_known, medium_dir)
     error = (rows.predicted_arr_delay - rows.arr_delay).abs().mean(skipna=False)
-    assert error < 0.97 * (rows.dep_delay + shift - rows.arr_delay).abs().mean()
+    baseline = (rows.dep_delay + shift - rows.arr_delay).abs().mean()
+    assert error < 0.97 * baseline
+    assert trial.quality["baseline_error"] == pytest.approx(baseline, rel=1e-9)
     assert trial.quality["mean_absolute_error"] == pytest.approx(error)
 
 
@@ -71,7 +73,7 @@ def test_chances_beat_the_airlines_own_shares(history, medium_dir, try_model, wh
     assert rows[chance].mean() == pytest.approx(share, rel=0.1)
     assert ((rows[chance] - rows[label]) ** 2).mean() < ((share - rows[label]) ** 2).mean()
     assert area > exact_area(rows[label], rows[CARRIER].map(by_airline).fillna(share))
-    assert trial.quality["area_under_roc"] == pytest.approx(area, abs=0.002)
+    assert trial.quality["area_under_roc"] == pytest.approx(area)
 
 
 def test_the_forecast_beats_each_airlines_mean(history, medium_dir):
