@@ -1,45 +1,83 @@
 """Stratified samples of an exact size that do not depend on how the input is partitioned."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.operators.frames import join_null_safe, row_hash
+from delaylake.operators.frames import row_hash
 from delaylake.operators.lookup import Lookup
-from delaylake.tables.scratch import measured_snapshot
+from delaylake.operators.running import with_running
+from delaylake.tables.scratch import measured_snapshot, snapshot
 
 COPIES_PER_TASK = 100_000
+# How many standard deviations more than the wanted rows are let through at first.
+MARGIN = 8.0
+
+# A stratum's rows are hashed into one cell for each bit of a long.
+_CELLS = 64
+_SIGNS = 8
+_TOLERATED_COPIES = 3
+_RANKING_BUCKETS = 1024
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
     """Draw ceil(n / one_in) of the n rows of each stratum, at random and without replacement.
 
-    Every row, and every copy of a repeated row, gets a ticket from a seeded hash, and a stratum's
-    lowest tickets win. Tickets are first counted in about sqrt(rows) buckets; that settles how many
-    winners each bucket has, so no stratum is ever sorted in one task.
+    Every row gets a ticket from a seeded hash, and a stratum's lowest tickets win. Rows whose
+    ticket is clearly too high are dropped where they lie, so only the sample and a small margin are
+    shuffled and ranked. If a stratum comes up short, the margin is widened.
+
+    Copies of a row hash alike. Where rows are much repeated, the copies are therefore counted and
+    get a ticket each; a row that comes only two or three times is mostly drawn with its copies.
     """
-    distinct, size = measured_snapshot(
-        rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")),
-        total=F.sum("_copies"),
-        most_copies=F.max("_copies"),
-    )
-    if not size["total"]:
-        return rows
-    tickets = (
-        _numbered_copies(distinct, size["most_copies"])
-        .withColumn("_ticket", row_hash([*rows.columns, "_copy"], seed))
-        .withColumn("_bucket", F.pmod("_ticket", F.lit(math.isqrt(size["total"]) // 8 + 1)))
+    keyed = rows.withColumns({"_stratum": row_hash(strata), "_hash": row_hash(rows.columns, ~seed)})
+    sizes = Lookup.store(_measure_strata(keyed, one_in))
+    strata_count, any_repeats = sizes.rows.selectExpr("count(*)", "max(_repetitive != 0)").first()
+    placed = sizes.joined_to(keyed, ["_stratum"])
+    is_repetitive = F.getbit("_repetitive", _cell()) == 1
+    entries = placed.where(~is_repetitive).withColumn("_copy", F.lit(1).cast("bigint"))
+    if any_repeats:
+        distinct = placed.where(is_repetitive).groupBy(placed.columns).count()
+        distinct, found = measured_snapshot(
+            distinct.toDF(*placed.columns, "_copies"), most=F.max("_copies")
+        )
+        entries = entries.union(_numbered_copies(distinct, found["most"]).select(entries.columns))
+    ticket = F.shiftrightunsigned(row_hash([*rows.columns, "_copy"], seed), 11) / 2**53
+    entries = entries.withColumn("_ticket", ticket).drop("_hash", "_repetitive", "_copy")
+
+    margin = MARGIN
+    while True:
+        limit = (F.col("_wanted") + margin * (F.sqrt("_wanted") + 1)) / F.col("_size")
+        bucket = F.floor(F.col("_ticket") / limit * _RANKING_BUCKETS)
+        survivors = snapshot(entries.where(F.col("_ticket") < limit).withColumn("_place", bucket))
+        filled = survivors.groupBy("_stratum", "_wanted").count().where("count >= _wanted")
+        if filled.count() == strata_count:
+            break
+        margin *= 4
+    counted = survivors.withColumn("_one", F.lit(1))
+    ranked = with_running(counted, ["_stratum"], F.col("_place"), ["_ticket"], ["_one"])
+    return ranked.where("coalesce(_one_before, 0) < _wanted").select(*rows.columns)
+
+
+def _cell() -> Column:
+    return F.pmod(F.shiftright("_hash", _SIGNS), _CELLS).cast("int")
+
+
+def _measure_strata(keyed: DataFrame, one_in: int) -> DataFrame:
+    """Per stratum: its size, the rows wanted, and a bit for each cell that is repetitive.
+
+    If each different row counts +1 or -1 by its hash, the square of a cell's sum estimates the sum
+    of the squared numbers of copies (Alon, Matias and Szegedy, 1996). No rows are compared for it.
+    """
+    squares = (F.pow(F.sum(2 * F.getbit("_hash", F.lit(bit)) - 1), 2) for bit in range(_SIGNS))
+    cells = keyed.groupBy("_stratum", _cell().alias("cell")).agg(
+        F.count("*").alias("size"), (sum(squares) / _SIGNS / F.count("*")).alias("copies")
     )
-    bucket = [*strata, "_bucket"]
-    quotas = Lookup.store(_quotas(tickets.groupBy(*bucket).count(), strata, one_in))
-    draw = F.row_number().over(Window.partitionBy(*bucket).orderBy("_ticket", *rows.columns))
-    return (
-        join_null_safe(tickets, quotas.for_join, bucket)
-        .withColumn("_draw", draw)
-        .where(F.col("_draw") <= F.col("_quota"))
-        .select(*rows.columns)
+    return cells.groupBy("_stratum").agg(
+        F.sum("size").alias("_size"),
+        F.expr(f"(sum(size) + {one_in - 1}) div {one_in} AS _wanted"),
+        F.expr(f"bit_or(if(copies > {_TOLERATED_COPIES}, shiftleft(1L, cell), 0)) AS _repetitive"),
     )
 
 
@@ -54,11 +92,3 @@ def _numbered_copies(distinct: DataFrame, most_copies: int) -> DataFrame:
         runs = runs.where(copies <= COPIES_PER_TASK).unionByName(long_runs.repartition(tasks))
     last = F.least(copies, first + (COPIES_PER_TASK - 1))
     return runs.withColumn("_copy", F.explode(F.sequence(first, last)))
-
-
-def _quotas(counts: DataFrame, strata: Sequence[str], one_in: int) -> DataFrame:
-    """For each bucket with winners, how many are still wanted when its turn comes."""
-    stratum = Window.partitionBy(*strata)
-    wanted = F.ceil(F.sum("count").over(stratum) / one_in)
-    before = F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")
-    return counts.select(*strata, "_bucket", (wanted - before).alias("_quota")).where("_quota > 0")

@@ -11,12 +11,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from delaylake.errors import NotSettledError
 from delaylake.operators import sampling
 from delaylake.operators.correlation import correlate_series
+from delaylake.operators.kmeans import refine_clusters
 from delaylake.operators.quantiles import equal_bands, exact_percentiles
+from delaylake.operators.ranges import covering_ranges
 from delaylake.operators.running import with_running
 from delaylake.operators.scoring import area_under_roc
-from tests.builders import frame, values
+from tests.builders import frame, stored_in_scratch, values
 from tests.compare import assert_same_rows
 
 
@@ -73,6 +76,29 @@ def test_the_copies_of_one_row_are_drawn_one_by_one(spark, monkeypatch):
     assert_same_rows(sampling.stratified_sample(rows, ["stratum"], 1, 0), rows)
 
 
+def test_a_sample_stores_little_more_than_itself_whatever_the_margin(spark, monkeypatch):
+    rows = spark.range(200_000).selectExpr("id % 4 AS stratum", "id")
+    with stored_in_scratch() as stored:
+        sample = sampling.stratified_sample(rows, ["stratum"], 20, 0)
+    assert sum(each.count() for each in stored) < 1.5 * sample.count()
+    assert "Range" not in sample._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(sampling, "MARGIN", 0.01)
+    assert_same_rows(sampling.stratified_sample(rows, ["stratum"], 20, 0), sample)
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    points = spark.range(100).selectExpr("double(id) AS x", "int(id > 1) AS cluster")
+    with pytest.raises(NotSettledError):
+        refine_clusters(points, ["x"], "cluster", max_iterations=1)
+
+
+def test_covering_ranges_leave_out_the_widest_gaps(spark):
+    wanted = frame(spark, [(-5,), (0,), (2,), (50,), (None,), (90,), (91,)], "id long")
+    covered = spark.range(-10, 100).where(covering_ranges(wanted, max_ranges=3))
+    assert values(covered, "id") == [*range(-5, 3), 50, 90, 91]
+    assert spark.range(9).where(covering_ranges(wanted.where("id > 99"))).count() == 0
+
+
 @pytest.mark.parametrize("block_size", [3, 100])
 def test_blocked_correlation_equals_pair_by_pair(spark, block_size):
     dice = random.Random(2)
