@@ -5,18 +5,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaylake.operators.frames import row_hash
+from delaylake.operators.lookup import Lookup
 from delaylake.operators.running import magnitude_bucket, with_running
 from delaylake.tables.scratch import snapshot
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], above: int = 0
 ) -> DataFrame:
     """Per group, ``value_count`` and one column for each named share, from counts per value.
 
     A percentile lies at position share * (n - 1) of the sorted values, interpolated linearly.
+    Groups with no more values than ``above`` are left out before anything is sorted.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    counts = snapshot(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
+    if above:
+        keyed = counts.withColumn("_group", row_hash(keys))
+        sizes = keyed.groupBy("_group").agg(F.sum("copies").alias("size"))
+        large = Lookup.store(sizes.where(F.col("size") > above).drop("size"))
+        counts = large.joined_to(keyed, ["_group"], "left_semi").drop("_group")
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("not_above") > position, F.col(value)))

@@ -104,26 +104,27 @@ def reporting_gaps(flights: DataFrame, min_days: int = 3) -> DataFrame:
     return gaps.where(F.col("missing_days") >= min_days)
 
 
-def delivery_faults(flights: DataFrame, tolerance: float = 0.5) -> DataFrame:
+def delivery_faults(
+    flights: DataFrame, tolerance: float = 0.5, paired_share: float = 0.9
+) -> DataFrame:
     """The days that a load seems to have lost, cut short or stored twice.
 
-    The ``finding`` is missing for a run of days without any flight, and doubled for a day whose
-    rows all come in pairs. It is low or high if the day's count is off its month's median,
-    ``usual_flights``, by more than the tolerated share and by more than chance explains.
+    The ``finding`` is missing for a run of days without any flight, and doubled for a day on which
+    at least paired_share of the rows come in pairs. It is low or high if the day's count is off its
+    month's median, ``usual_flights``, by more than the tolerated share and than chance explains.
     """
     days = snapshot(
         flights.where(all_present("fl_date"))
+        # Rows are compared by their hashes, so only those are shuffled.
+        .groupBy("fl_date", row_hash(FLIGHT_COLUMNS))
+        .count()
         .groupBy("fl_date")
-        .agg(
-            F.count("*").alias("total_flights"),
-            # Equal hashes cancel, so pairs show without shuffling the flights to compare them.
-            (F.bit_xor(row_hash(FLIGHT_COLUMNS)) == 0).alias("is_paired"),
-        )
+        .agg(F.sum("count").alias("total_flights"), F.expr("sum(count - count % 2) AS paired"))
     )
     usual = F.median("total_flights").over(Window.partitionBy(F.trunc("fl_date", "month")))
     allowed = f"greatest({tolerance}D * usual_flights, 4 * sqrt(usual_flights))"
     finding = f"""
-        CASE WHEN is_paired THEN 'doubled'
+        CASE WHEN paired >= {paired_share}D * total_flights THEN 'doubled'
             WHEN total_flights < usual_flights - {allowed} THEN 'low'
             WHEN total_flights > usual_flights + {allowed} THEN 'high' END AS finding
     """

@@ -39,9 +39,8 @@ def quality_from_totals(sums: DataFrame, min_flights: int = REGULAR_ROUTE_FLIGHT
 def arrival_percentiles(flights: DataFrame, min_flights: int = REGULAR_ROUTE_FLIGHTS) -> DataFrame:
     """The exact median and tail of each route's arrival delay, which its mean hides."""
     timed = flights.where(is_known("arr_delay"))
-    routes = exact_percentiles(timed, ROUTE, "arr_delay", _ARRIVAL_SHARES)
-    regular = routes.where(F.col("value_count") > min_flights)
-    return regular.withColumnRenamed("value_count", "arrivals")
+    routes = exact_percentiles(timed, ROUTE, "arr_delay", _ARRIVAL_SHARES, above=min_flights)
+    return routes.withColumnRenamed("value_count", "arrivals")
 
 
 def worst_per_airline(

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylake.plans import quality, topic_health
 from delaylake.queries.sql_parts import HAS_CODES, PARSED_MESSAGES, typed_records
 from delaylake.queries.workspace import Workspace
-from delaylake.schema import FLIGHT_COLUMNS, MEASURES, POSITION
-from delaylake.sources.extracts import read_extract, read_spread
+from delaylake.schema import FLIGHT_COLUMNS, MEASURES
+from delaylake.sources.extracts import read_extract
 
 
 def csv_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,8 @@ def history_delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HISTORY_DELIVERY_FAULTS_SQL = """
 WITH days AS (
-    SELECT fl_date, sum(copies)::BIGINT AS total_flights, bool_and(copies % 2 = 0) AS is_paired,
+    SELECT fl_date, sum(copies)::BIGINT AS total_flights,
+        sum(copies - copies % 2) >= 0.9::DOUBLE * total_flights AS is_paired,
         median(total_flights) OVER (PARTITION BY date_trunc('month', fl_date)) AS usual_flights,
         lead(fl_date) OVER (ORDER BY fl_date) AS next_day
     FROM (SELECT *, count(*) AS copies FROM history_flights WHERE fl_date IS NOT NULL GROUP BY ALL)
@@ -161,7 +162,7 @@ GROUP BY msg_partition
 
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that senders use, compared with the declared ones."""
-    return topic_health.field_drift(read_spread(spark, data_dir, "live_messages", *POSITION))
+    return topic_health.field_drift(read_extract(spark, data_dir, "live_messages"))
 
 
 MESSAGE_FIELD_DRIFT_SQL = f"""

@@ -13,11 +13,11 @@ def on(day, count, **changes):
 
 def test_lost_short_swollen_and_doubled_days_are_found(spark):
     rows = [row for day in range(1, 8) for row in on(day, 100)] + on(None, 5)
-    rows += on(8, 100) * 2 + on(9, 49) + on(10, 50) + on(11, 151)
+    rows += on(8, 100) + on(8, 101) + on(9, 49) + on(10, 50) + on(11, 151)
     rows += on(12, 50, origin=None, dest="AAA") + on(12, 50, dest=None)
     rows += [flight(fl_date=date(2025, 1, 2))]
     assert values(quality.delivery_faults(flights(spark, *rows))) == [
-        ("doubled", date(2024, 12, 8), date(2024, 12, 8), 200, 100.0),
+        ("doubled", date(2024, 12, 8), date(2024, 12, 8), 201, 100.0),
         ("high", date(2024, 12, 11), date(2024, 12, 11), 151, 100.0),
         ("low", date(2024, 12, 9), date(2024, 12, 9), 49, 100.0),
         ("missing", date(2024, 12, 13), date(2025, 1, 1), 0, None),
