@@ -4,6 +4,7 @@ Everything here works alike on batch and streaming DataFrames.
 """
 
 import operator
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,23 +25,26 @@ DECLARED_FIELDS = {
 }
 STORED = "stored"
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _SQL_TYPES = {"string": "string", "number": "double"}
 _BODY = ", ".join(f"{key} {_SQL_TYPES[kind]}" for key, kind in DECLARED_FIELDS.items())
 _MEASURES_AS_TEXT = ", ".join(f"{name.upper()} string" for name in MEASURES)
 
 
 def with_body(messages: DataFrame, body_type: str) -> DataFrame:
-    """Add ``body``: msg_value read as the given SQL type; null unless it is one JSON object."""
-    # from_json alone cannot tell broken text from {} and ignores what follows the object.
-    # Inside an envelope, both show: the closing field is only reached after a sound value.
+    """Add ``body``: msg_value as a map or a flight's struct; null unless it is one JSON object."""
+    # from_json alone cannot tell broken text from {} and ignores what follows the object. In an
+    # envelope both show: the seal is the second and last element only after exactly one sound
+    # value. A text could forge that ending only if it knew the seal.
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"is_whole":true}')),
-        f"body {body_type}, is_whole boolean",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"ORIGIN":"{_SEAL}"}}]}}')),
+        f"{_SEAL} array<{body_type}>",
     )
     # Spark does not push filters below a generator, so each message is parsed only once.
     opened = messages.select("*", F.inline(F.array(envelope)))
-    return opened.select(*messages.columns, F.expr("CASE WHEN is_whole THEN body END AS body"))
+    is_sealed = (F.size(_SEAL) == 2) & (F.get(_SEAL, 1)["ORIGIN"].cast("string") == _SEAL)
+    return opened.select(*messages.columns, F.when(is_sealed, F.get(_SEAL, 0)).alias("body"))
 
 
 def parse_flights(messages: DataFrame) -> DataFrame:
@@ -79,6 +83,11 @@ def encode_flight() -> Column:
     return F.to_json(body, {"ignoreNullFields": "false"}).cast("binary")
 
 
+def as_messages(flights: DataFrame) -> DataFrame:
+    """Recorded flights as the messages to send for them, each dated by its ingest_ts."""
+    return flights.select(F.col("ingest_ts").alias("msg_ts"), encode_flight().alias("msg_value"))
+
+
 def _with_flight(messages: DataFrame) -> DataFrame:
     return with_body(messages, f"struct<{_BODY}>").selectExpr(
         "*",

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from delaylake.functions.csv_text import split_fields, typed_field, unquote
 from delaylake.functions.messages import encode_flight, parse_flights, triage_flights
+from delaylake.plans.topic_health import field_drift
 from delaylake.schema import FLIGHT_COLUMNS
 from delaylake.sources.extracts import read_extract
-from tests.builders import body, flight, frame
+from tests.builders import body, flight, frame, values
 from tests.compare import assert_same_rows
 
 NO_FLIGHT = dict.fromkeys(FLIGHT_COLUMNS)
@@ -97,6 +98,24 @@ def test_a_bad_field_is_null_alone_and_a_bad_message_is_null_throughout(spark):
     assert [row.asDict() for row in parsed.collect()] == list(expected.values())
 
 
+def test_text_that_would_complete_an_envelope_is_no_message(spark):
+    # Made-up broken messages.
+    sent = as_messages(
+        spark,
+        [
+            b'{"ORIGIN":"A"},"DEST":"B"',
+            b'7,"body":{"ORIGIN":"A"}',
+            b'{"ORIGIN":"A"},{"ORIGIN":"B"}',
+            b'{"ORIGIN":"A"},{"ORIGIN":"B"}]}',
+            b'{"ORIGIN":"A"}],"more":[1',
+            b'1],"body":[{"ORIGIN":"A"}',
+        ],
+    )
+    assert set(values(parse_flights(sent), *FLIGHT_COLUMNS)) == {(None,) * 7}
+    assert set(values(triage_flights(sent), "outcome")) == {"malformed"}
+    assert field_drift(sent.withColumn("msg_ts", F.current_timestamp())).collect() == []
+
+
 def test_triage_names_the_first_outcome_that_applies(spark):
     expected = {
         body(): "stored",
