@@ -4,19 +4,19 @@ import logging
 import time
 from argparse import Namespace
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 
 from delaylake.cli.lake import Commands, Lake, add_command
 from delaylake.errors import MissingTableError
 from delaylake.plans import serving
+from delaylake.tables import catalog, segments
 
 log = logging.getLogger(__name__)
 
 # A refresh fails if another process replaces the files under it; the next one finds the new files.
 _ATTEMPTS = 3
-_MOST_ROWS = 100
 
 
 def add_commands(commands: Commands) -> None:
@@ -31,7 +31,6 @@ def panel(lake: Lake, args: Namespace) -> None:
     has_rankings, failures = False, 0
     while True:
         try:
-            lake.open()
             has_rankings = has_rankings or _print_rankings(lake)
             _print_live_figures(lake)
         except (Py4JJavaError, PySparkException) as error:
@@ -47,28 +46,43 @@ def panel(lake: Lake, args: Namespace) -> None:
 
 
 def _print_rankings(lake: Lake) -> bool:
+    lake.open(lake.airlines, lake.routes)
     try:
-        _print("Airlines by delay", serving.airlines_by_delay(lake.spark, lake.airlines))
-        _print("Most cancelled", serving.airlines_by_cancellations(lake.spark, lake.airlines))
-        _print("Worst routes", serving.worst_routes(lake.spark, lake.routes))
+        rankings = {
+            "Airlines by delay": serving.airlines_by_delay(lake.spark, lake.airlines),
+            "Most cancelled": serving.airlines_by_cancellations(lake.spark, lake.airlines),
+            "Worst routes": serving.worst_routes(lake.spark, lake.routes),
+        }
     except MissingTableError as error:
         print(f"No rankings yet: {error}")
         return False
+    for title, rows in rankings.items():
+        _print(lake, title, rows.toArrow())
     return True
 
 
 def _print_live_figures(lake: Lake) -> None:
-    try:
-        figures = serving.LivePanel.refresh(lake.spark, lake.live)
-        total = figures.total_flights().first().total_flights
-    except MissingTableError:
-        total = 0
+    if not catalog.exists(lake.spark, lake.live):
+        lake.open(lake.live)
+    delays, recent = _live_figures(lake) if catalog.exists(lake.spark, lake.live) else (None, None)
+    total = delays["total_processed"][0].as_py() if delays else 0
     print(f"Flights processed: {total:,}", flush=True)
     if total:
-        _print("Live delays", figures.airline_delays().drop("total_processed"))
-        _print("Most recent flights", figures.recent_flights())
+        _print(lake, "Live delays", delays.drop_columns("total_processed"))
+        _print(lake, "Most recent flights", recent)
+
+
+def _live_figures(lake: Lake) -> tuple[pa.Table, pa.Table]:
+    """A read during which the table was compacted may have missed rows, and is repeated."""
+    while True:
+        rewrites = segments.count_rewrites(lake.spark, lake.live)
+        catalog.sync_partitions(lake.spark, lake.live)
+        figures = serving.LivePanel.refresh(lake.spark, lake.live)
+        found = figures.airline_delays().toArrow(), figures.recent_flights().toArrow()
+        if segments.count_rewrites(lake.spark, lake.live) == rewrites:
+            return found
 
 
-def _print(title: str, rows: DataFrame) -> None:
+def _print(lake: Lake, title: str, rows: pa.Table) -> None:
     print(title)
-    rows.show(_MOST_ROWS, truncate=24)
+    lake.spark.createDataFrame(rows).show(len(rows), truncate=24)

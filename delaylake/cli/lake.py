@@ -20,9 +20,12 @@ class Lake:
     database: str
     folder: str
 
-    def open(self) -> None:
-        """Create the database if need be, and catch up with what other processes have stored."""
-        catalog.open_database(self.spark, self.database, self.folder)
+    def open(self, *only: str) -> None:
+        """Create the database if need be, and catch up with what other processes have stored.
+
+        Name tables to catch up with those alone.
+        """
+        catalog.open_database(self.spark, self.database, self.folder, only or None)
 
     def table(self, name: str) -> str:
         """The full name of one of its tables."""

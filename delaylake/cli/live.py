@@ -13,8 +13,8 @@ from delaylake.cli.lake import (
     put_out,
 )
 from delaylake.errors import DelayLakeError
+from delaylake.functions.messages import as_messages
 from delaylake.plans import maintenance
-from delaylake.plans.replay import as_messages
 from delaylake.sources.topics import Start
 from delaylake.streaming import boards, closed_hours, enrich, episodes, ingest, knock_on, monitor
 from delaylake.streaming.batches import Run, finish
@@ -38,7 +38,6 @@ _STREAMS = {
     "knock_on_delays": knock_on.start_flagging,
     "closed_hours": closed_hours.start_closing,
 }
-_WINDOWED_STREAMS = ("airline_hours", "airport_windows")
 _APPENDING_STREAMS = ("knock_on_delays", "route_alerts", "predicted_arrivals")
 # How to read each table that a stream keeps.
 _READERS = {
@@ -60,7 +59,6 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, stream)
     parser.add_argument("table", choices=_READERS)
     parser.add_argument("--model", help="folder of the saved model, for predicted_arrivals")
-    parser.add_argument("--forget-after", help=f"watermark for {' and '.join(_WINDOWED_STREAMS)}")
     _add_stream_options(parser)
 
     parser = add_command(commands, show_stream)
@@ -104,8 +102,6 @@ def stream(lake: Lake, args: Namespace) -> None:
         if not args.model:
             raise DelayLakeError("predicted_arrivals needs --model; see train-arrival-model")
         finish(enrich.start_arrival_scoring(messages, args.model, table, run))
-    elif args.table in _WINDOWED_STREAMS:
-        finish(_STREAMS[args.table](messages, table, run, args.forget_after))
     else:
         finish(_STREAMS[args.table](messages, table, run))
 

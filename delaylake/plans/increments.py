@@ -36,8 +36,7 @@ def start(
 
 def is_started(spark: SparkSession, route_table: str) -> bool:
     """Whether the route table stems from the totals, and not from a full gold build since."""
-    exists = spark.catalog.tableExists(route_table)
-    return exists and catalog.is_done(spark, route_table, _FROM_TOTALS)
+    return catalog.exists(spark, route_table) and catalog.is_done(spark, route_table, _FROM_TOTALS)
 
 
 def add(
@@ -74,8 +73,8 @@ def _publish(spark: SparkSession, totals_table: str, route_table: str, min_fligh
 
 def _fold(spark: SparkSession, totals_table: str) -> None:
     """Now and then add the increments up, so that a refresh does not slow down as they pile up."""
-    names = segments.current(spark, totals_table)
-    if len(names) > INCREMENTS_BEFORE_FOLDING:
-        by_route = segments.read(spark, totals_table, names).groupBy(*ROUTE)
-        folded = by_route.agg(*merged_totals(*MEASURES))
-        segments.rewrite(folded, totals_table, names, folded.count(), "folding")
+    if len(segments.current(spark, totals_table)) > INCREMENTS_BEFORE_FOLDING:
+        with segments.rewriting(spark, totals_table) as names:
+            by_route = segments.read(spark, totals_table, names).groupBy(*ROUTE)
+            folded = by_route.agg(*merged_totals(*MEASURES))
+            segments.rewrite(folded, totals_table, names, folded.count(), "folding")

@@ -40,22 +40,19 @@ def roll_over(
     """
     if closed_through < complete_through:
         raise ValueError(f"closed_through {closed_through} is before {complete_through}")
-    names = segments.current(spark, live_table)
-    rows = segments.read(spark, live_table, names)
     day = F.col("fl_date")
     moves = (day > complete_through) & (day <= closed_through)
     is_covered = day <= complete_through
     stays = day.isNull() | (day > closed_through)
-    counts = Rollover(*rows.agg(*map(F.count_if, (moves, is_covered, stays))).first())
-
     reason = f"rollover-after-{complete_through}"
-    if counts.moved:
-        unit = f"{reason}-{segments.count_rewrites(spark, live_table, reason)}"
-        history.prepare(spark, history_table)
-        history.replace_unit(rows.where(moves).select(*FLIGHT_COLUMNS), history_table, unit)
-    if counts.moved or counts.covered:
-        segments.rewrite(rows.where(stays), live_table, names, counts.kept, reason)
-    else:
-        segments.drop_leftovers(spark, live_table)
+    with segments.rewriting(spark, live_table) as names:
+        rows = segments.read(spark, live_table, names)
+        counts = Rollover(*rows.agg(*map(F.count_if, (moves, is_covered, stays))).first())
+        if counts.moved:
+            unit = f"{reason}-{segments.count_rewrites(spark, live_table, reason)}"
+            history.prepare(spark, history_table)
+            history.replace_unit(rows.where(moves).select(*FLIGHT_COLUMNS), history_table, unit)
+        if counts.moved or counts.covered:
+            segments.rewrite(rows.where(stays), live_table, names, counts.kept, reason)
     log.info("rolled %s over: %s", live_table, counts)
     return counts

@@ -33,7 +33,7 @@ def worst_routes(spark: SparkSession, route_table: str, top: int = 10) -> DataFr
 
 @dataclass(frozen=True)
 class LivePanel:
-    """The figures of the live panel, all from the same state of the live table."""
+    """The figures of the live panel. Take a new one for each refresh."""
 
     flights: DataFrame
 

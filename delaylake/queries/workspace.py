@@ -5,11 +5,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylake.schema import POSITION
-from delaylake.sources.extracts import extract_path, read_extract, spread
+from delaylake.errors import MissingTableError
+from delaylake.sources.extracts import extract_path, read_extract
 from delaylake.sources.topics import FolderTopic, Start
 from delaylake.streaming.batches import Run
 from delaylake.tables import catalog, scratch
+from delaylake.tables.files import SharedPath
 
 
 class Workspace:
@@ -46,8 +47,9 @@ class Workspace:
     def messages(self) -> DataFrame:
         """The live_messages extract as a stream, from its first message."""
         path = extract_path(self._data_dir, "live_messages")
-        stream = FolderTopic(path, Start.EARLIEST).stream(self._spark, self.run.progress)
-        return spread(stream, path, *POSITION)
+        if not SharedPath(self._spark, path).exists():
+            raise MissingTableError(f"there is no extract at {path}")
+        return FolderTopic(path, Start.EARLIEST).stream(self._spark, self.run.progress)
 
     @cached_property
     def _root(self) -> str:

@@ -2,14 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylake.errors import MissingTableError
-from delaylake.tables.files import SharedPath
-
-# By default Spark cuts no split below the first size. Compressed text of the second size already
-# takes long enough to parse to be worth a task.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_TASK_BYTES = 2**18
-
 
 def extract_path(data_dir: str, name: str) -> str:
     """Where the extract lies, as one file or as a folder of files."""
@@ -19,22 +11,3 @@ def extract_path(data_dir: str, name: str) -> str:
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of an extract, with the schema that its files declare."""
     return spark.read.parquet(extract_path(data_dir, name))
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str, *identity: str) -> DataFrame:
-    """All rows of an extract of text, dealt out as by ``spread``."""
-    return spread(read_extract(spark, data_dir, name), extract_path(data_dir, name), *identity)
-
-
-def spread(rows: DataFrame, path: str, *identity: str) -> DataFrame:
-    """Deal out the rows read from a path, by their identity, if most cores would else be idle.
-
-    This is for text that is costly to parse. A large input has enough splits and is not shuffled.
-    """
-    source = SharedPath(rows.sparkSession, path)
-    if not source.exists():
-        raise MissingTableError(f"there is no extract at {path}")
-    size = source.usage().bytes
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES)
-    splits = size // _SMALLEST_SPLIT_BYTES + 1
-    return rows.repartition(tasks, *identity) if tasks >= 2 * splits else rows

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.schema import MESSAGE_SCHEMA
-from delaylake.tables.files import SharedPath
+from delaylake.tables.files import Note, SharedPath
 
 # An offset for each of some partitions.
 Offsets = Mapping[int, int]
 
+_ROW_IDS_PER_TASK = 2**33
+
 
 class Start(StrEnum):
     """Where a job without saved progress begins: after the backlog, or at the first message."""
@@ -37,7 +39,7 @@ class Topic(Protocol):
         """How many messages are left for a job whose finished batches have stored that many."""
 
     def send(self, messages: DataFrame) -> None:
-        """Add messages whose offsets count from 0 at the end of the topic."""
+        """Add messages, given by msg_ts and msg_value, at the end of the topic."""
 
 
 @dataclass(frozen=True)
@@ -100,9 +102,20 @@ class FolderTopic:
         return _from_offsets(messages, self._first_offsets(spark, progress))
 
     def unread(self, spark: SparkSession, progress: str, stored: int) -> int:
-        """A count of messages, since files need not be read in the order of their offsets."""
+        """From a running total of messages, kept with the job's progress.
+
+        Only files newer than the last one counted are opened. One that turns up with an older time
+        of change is missed until the job has stored more messages than the total.
+        """
+        tally = Note(SharedPath(spark, progress) / "published")
+        total, counted_until = tally.read() or (0, 0)
+        changed = F.unix_micros("_metadata.file_modification_time")
         since_start = _from_offsets(self.read(spark), self._first_offsets(spark, progress))
-        return since_start.count() - stored
+        newer = since_start.select(changed.alias("changed")).where(F.col("changed") > counted_until)
+        added, newest = newer.agg(F.count("*"), F.max("changed")).first()
+        total = max(total + added, stored)
+        tally.write([total, newest or counted_until])
+        return total - stored
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now, as a batch."""
@@ -113,9 +126,11 @@ class FolderTopic:
         messages.select(*MESSAGE_SCHEMA.names).to(MESSAGE_SCHEMA).write.parquet(self.path, "append")
 
     def send(self, messages: DataFrame) -> None:
-        """Add messages whose offsets count from 0 at the end of their partitions."""
-        shift = F.coalesce(by_partition(self._end_offsets(messages.sparkSession)), F.lit(0))
-        self.publish(messages.withColumn("msg_offset", F.col("msg_offset") + shift))
+        """Add messages without a shuffle: each task appends to the partition of its own number."""
+        end = F.coalesce(by_partition(self._end_offsets(messages.sparkSession)), F.lit(0))
+        in_task = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK
+        dealt = messages.withColumn("msg_partition", F.spark_partition_id().cast("bigint"))
+        self.publish(dealt.withColumn("msg_offset", end + in_task))
 
     def _first_offsets(self, spark: SparkSession, progress: str) -> Offsets:
         """The lowest offset to read in each partition with a backlog; fixed at the first start."""

@@ -5,16 +5,19 @@ here is keyed by that number or by the rows' own keys, so each message takes eff
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from delaylake.errors import TableBusyError
+from delaylake.operators.ranges import covering_ranges
 from delaylake.session import session_setting
 from delaylake.sources.topics import stream_id
 from delaylake.tables import keyed, segments
 
-SEGMENTS_BEFORE_COMPACTING = 64
+SEGMENTS_BEFORE_COMPACTING = 24
 
 
 @dataclass(frozen=True)
@@ -51,24 +54,35 @@ class Batch:
     @property
     def segment(self) -> str:
         """A name that sorts after those of the stream's earlier batches."""
-        return f"{self.stream}-{self.number:012d}"
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Store this batch's rows for a table."""
+        return segments.numbered(self.stream, self.number)
+
+    def append(
+        self,
+        rows: DataFrame,
+        table: str,
+        cluster_by: str | None = None,
+        prune: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Store this batch's rows for a table, and now and then compact those of earlier batches.
+
+        So a table has few segments however long the stream runs. If another job is rewriting it,
+        the compaction is left for next time. What ``earlier`` gave for the table is void after this.
+        """
         segments.write(rows, table, self.segment)
+        if self.number and self.number % SEGMENTS_BEFORE_COMPACTING == 0:
+            options = {"cluster_by": cluster_by, "spare": self.segment, "prune": prune}
+            with suppress(TableBusyError):
+                segments.compact(self.spark, table, patience_seconds=0, **options)
 
-    def earlier(self, table: str, cluster_by: str) -> DataFrame:
+    def earlier(self, table: str, near: DataFrame | None = None) -> DataFrame:
         """What earlier batches appended to a table that only this stream writes and compacts.
 
-        A filter on the column cluster_by skips the files that lie outside it.
+        ``near`` has the wanted values of the column that the table is clustered by. The rows with
+        those values are read, and few others.
         """
-
-        def names() -> list[str]:
-            return [name for name in segments.current(self.spark, table) if name != self.segment]
-
-        if self.number and self.number % SEGMENTS_BEFORE_COMPACTING == 0:
-            segments.compact(self.spark, table, among=names(), cluster_by=cluster_by)
-        return segments.read(self.spark, table, names())
+        names = [name for name in segments.current(self.spark, table) if name != self.segment]
+        rows = segments.read(self.spark, table, names)
+        return rows.where(covering_ranges(near)) if names and near is not None else rows
 
     def earlier_segments(self, table: str) -> list[str]:
         """The segments that this stream's earlier batches have in a table, oldest first."""
@@ -98,10 +112,12 @@ def start_aggregating(
         return start(totals, run, handle, output_mode)
 
 
-def start_appending(rows: DataFrame, table: str, run: Run) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, table: str, run: Run, cluster_by: str | None = None
+) -> StreamingQuery:
     """Append a stream to a table of segments, which is created if absent."""
     segments.create(rows.sparkSession, table, rows.schema)
-    return start(rows, run, lambda batch: batch.append(batch.rows, table))
+    return start(rows, run, lambda batch: batch.append(batch.rows, table, cluster_by))
 
 
 def start_upserting(

@@ -2,8 +2,8 @@
 
 Each is a streaming aggregation: tasks combine their own messages before the shuffle, so a busy
 airline or airport burdens no single task, and the state has one row per row of the table. Read
-them with ``tables.keyed.read``. Every message counts however late it comes, unless a job is given
-``forget_after``, a watermark such as "3 days" behind which its windows leave the state.
+them with ``tables.keyed.read``. Every message counts however late it comes. For hours that
+close and leave the state, see ``closed_hours``, which keeps what comes too late.
 """
 
 from datetime import timedelta
@@ -82,12 +82,10 @@ def start_current_delay(
     return batches.start_aggregating(periods, run, publish, "complete")
 
 
-def start_airline_hours(
-    messages: DataFrame, table: str, run: Run, forget_after: str | None = None
-) -> StreamingQuery:
+def start_airline_hours(messages: DataFrame, table: str, run: Run) -> StreamingQuery:
     """Each airline's flights, cancellations and mean departure delay per UTC hour of send time."""
     hours = (
-        _flights(messages, forget_after)
+        parse_flights(messages)
         .groupBy(F.window("msg_ts", "1 hour"), CARRIER)
         .agg(
             F.count("*").alias("total_flights"),
@@ -100,12 +98,10 @@ def start_airline_hours(
     return start_upserting(hours, table, ["hour_start", CARRIER], utc_day("hour_start"), run)
 
 
-def start_airport_windows(
-    messages: DataFrame, table: str, run: Run, forget_after: str | None = None
-) -> StreamingQuery:
+def start_airport_windows(messages: DataFrame, table: str, run: Run) -> StreamingQuery:
     """Each origin's departures and late ones over an hour, with a new hour every 15 minutes."""
     windows = (
-        _flights(messages, forget_after)
+        parse_flights(messages)
         .where(all_present("origin"))
         .groupBy(F.window("msg_ts", "60 minutes", "15 minutes"), "origin")
         .agg(
@@ -153,11 +149,6 @@ def start_route_status(
     return start_upserting(board, table, CODES, keyed.hash_shard(CODES, shards), run)
 
 
-def _flights(messages: DataFrame, forget_after: str | None) -> DataFrame:
-    flights = parse_flights(messages)
-    return flights.withWatermark("msg_ts", forget_after) if forget_after else flights
-
-
 def _one_shard() -> Column:
     """The shard of a table with one row per airline, which is too small to split."""
     return F.lit("all")

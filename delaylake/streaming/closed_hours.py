@@ -4,6 +4,8 @@ A watermark would close the hours too, but it drops late messages unseen. This j
 time itself, beside the sums of the open hours, and diverts those messages to a table.
 """
 
+import json
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,7 @@ from delaylake.functions.messages import parse_flights
 from delaylake.functions.times import HOUR, micros, slot_start
 from delaylake.operators.frames import cached
 from delaylake.schema import CARRIER
-from delaylake.streaming import batches
+from delaylake.streaming import batches, clocks
 from delaylake.streaming.batches import Batch, Run
 from delaylake.tables import segments
 
@@ -25,13 +27,18 @@ _NOTHING_CLOSED = -(2**62)
 
 
 def start_closing(
-    messages: DataFrame, table: str, run: Run, grace: timedelta = timedelta(hours=2)
+    messages: DataFrame,
+    table: str,
+    run: Run,
+    grace: timedelta = timedelta(hours=2),
+    idle_after: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
-    """Append an hour's figures when the send times are past its end by the grace period.
+    """Append an hour's figures when every partition's clock is past its end by the grace period.
 
-    Time is told by the slowest partition that has messages in the batch, so neither a lagging
-    partition nor one sender's wrong clock closes hours early. Messages for a closed hour go to
-    ``<table>_late``, and the sums of the open hours are kept in ``<table>_open``.
+    A lagging partition keeps hours open even in batches where it has no message, until it has been
+    silent for idle_after. A clock follows the majority of its partition's last few messages, and
+    never one that is dated in the future; see ``streaming.clocks``. Messages for a closed hour go
+    to ``<table>_late``. The sums of the open hours and the clocks are kept in ``<table>_open``.
     """
     spark = messages.sparkSession
     flights = parse_flights(messages).drop("msg_value")
@@ -41,24 +48,27 @@ def start_closing(
     def close(batch: Batch) -> None:
         *outdated, previous = batch.earlier_segments(_open(table)) or [None]
         carried = segments.read(batch.spark, _open(table), [previous] if previous else [])
-        state = carried.select("closed_before").first()
-        closed_before = state.closed_before if state else _NOTHING_CLOSED
+        closed_before, times = _read_state(carried)
         with cached(batch.rows) as rows:
-            closing = max(closed_before, _closing_time(rows, grace))
+            times = clocks.advance(times, rows)
+            reached = clocks.slowest(times, micros(idle_after))
+            closing = max(closed_before, _closing_time(reached, grace))
             was_closed, is_closed = _is_before(closed_before), _is_before(closing)
             fresh = rows.where(~was_closed).groupBy(_KEYS).agg(*own_totals)
-            both = carried.drop("closed_before").unionByName(fresh)
+            both = carried.select(fresh.columns).union(fresh)
             with cached(both.groupBy(_KEYS).agg(*all_totals)) as sums:
-                batch.append(rows.where(was_closed), _late(table))
-                batch.append(_figures(sums.where(is_closed)), table)
-                batch.append(_as_state(sums.where(~is_closed), closing), _open(table))
+                batch.append(rows.where(was_closed).drop("received_at"), _late(table))
+                batch.append(_figures(sums.where(is_closed)), table, "hour_start")
+                state = _as_state(sums.where(~is_closed), closing, times)
+                segments.write(state, _open(table), batch.segment)
         segments.drop(batch.spark, _open(table), outdated)
 
     layout = flights.groupBy(_KEYS).agg(*own_totals)
     segments.create(spark, table, _figures(layout).schema)
     segments.create(spark, _late(table), flights.schema)
-    segments.create(spark, _open(table), _as_state(layout, _NOTHING_CLOSED).schema)
-    return batches.start(flights, run, close)
+    segments.create(spark, _open(table), _as_state(layout, _NOTHING_CLOSED, {}).schema)
+    # In a stream this is the batch's own time, which stays the same if it is offered again.
+    return batches.start(flights.withColumn("received_at", F.current_timestamp()), run, close)
 
 
 def read_account(spark: SparkSession, table: str) -> DataFrame:
@@ -79,10 +89,8 @@ def read_diverted(spark: SparkSession, table: str) -> DataFrame:
     return segments.read(spark, _late(table))
 
 
-def _closing_time(rows: DataFrame, grace: timedelta) -> int:
-    """The start, in microseconds, of the first hour that these messages leave open."""
-    clocks = rows.groupBy("msg_partition").agg(F.max(F.unix_micros("msg_ts")).alias("now"))
-    now = clocks.agg(F.min("now")).first()[0]
+def _closing_time(now: int | None, grace: timedelta) -> int:
+    """The start, in microseconds, of the first hour that is still open at that time."""
     return _NOTHING_CLOSED if now is None else (now - micros(grace)) // micros(HOUR) * micros(HOUR)
 
 
@@ -94,9 +102,16 @@ def _figures(sums: DataFrame) -> DataFrame:
     return sums.groupBy(_KEYS).agg(*merged_figures(*_MEASURES))
 
 
-def _as_state(sums: DataFrame, closed_before: int) -> DataFrame:
-    """The newest message's hour is always open, so there is always a row to carry the time."""
-    return sums.withColumn("closed_before", F.lit(closed_before).cast("bigint"))
+def _as_state(sums: DataFrame, closed_before: int, times: Mapping[int, clocks.Clock]) -> DataFrame:
+    """The newest message's hour is always open, so there is always a row to carry the times."""
+    return sums.withColumns(
+        {"closed_before": F.lit(closed_before).cast("bigint"), "clocks": F.lit(json.dumps(times))}
+    )
+
+
+def _read_state(carried: DataFrame) -> tuple[int, dict[int, clocks.Clock]]:
+    closed_before, saved = carried.select("closed_before", "clocks").first() or (_NOTHING_CLOSED, "{}")
+    return closed_before, {int(key): clocks.Clock(*each) for key, each in json.loads(saved).items()}
 
 
 def _open(table: str) -> str:

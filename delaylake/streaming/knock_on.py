@@ -6,6 +6,7 @@ kept. A departure has a feeder exactly if the first of its own slot is earlier,
 slot before is near enough. Departures without one wait in a table, since theirs may yet arrive.
 """
 
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,9 @@ from delaylake.tables import segments
 
 FEEDER_REACH = timedelta(hours=2)
 
-_PLACE = [CARRIER, "origin", "slot"]
+# A cell is one slot of one bucket of airlines and airports. What is remembered is sorted by cell.
+_CELLS_PER_SLOT = 1024
+_PLACE = [CARRIER, "origin", "cell"]
 _DEPARTURE = [*POSITION, "msg_ts", CARRIER, "origin", "dep_delay"]
 # Which feeders count once a batch is in, and which did before it.
 _MOMENTS = {"now": "true", "before": "NOT is_new"}
@@ -34,7 +37,8 @@ def start_flagging(messages: DataFrame, table: str, run: Run) -> StreamingQuery:
     """Append each knock-on departure once, as soon as both it and a feeder have arrived.
 
     The job keeps what it must remember in ``<table>_feeders`` and ``<table>_waiting``. A batch
-    reads only the slots near its own from them.
+    reads only the cells that its own flights touch. Departures that have found their feeder are
+    dropped when the table is compacted.
     """
     feeder_table, waiting_table = f"{table}_feeders", f"{table}_waiting"
     late = (
@@ -45,25 +49,31 @@ def start_flagging(messages: DataFrame, table: str, run: Run) -> StreamingQuery:
     )
 
     def flag(batch: Batch) -> None:
-        with cached(batch.rows) as flights:
-            first, last = flights.agg(F.min("slot"), F.max("slot")).first()
-            if first is None:
-                return
-            is_near = F.col("slot").between(first - 1, last + 1)
-
-            def with_earlier(new: DataFrame, kept_in: str) -> DataFrame:
-                near = batch.earlier(kept_in, "slot").where(is_near)
-                return new.selectExpr("*", "true AS is_new").union(near.selectExpr("*", "false"))
-
-            with cached(_reach(with_earlier(_feeders(flights), feeder_table))) as reach:
-                departures = with_earlier(_departures(flights), waiting_table)
-                checked = Lookup.measure(reach).joined_to(departures, _PLACE, "left", "msg_offset")
-                checked = checked.select("*", *map(_is_fed, _MOMENTS))
-                due = checked.where("fed_now AND (is_new OR NOT fed_before)")
-                waiting = checked.where("is_new AND NOT fed_now")
-                batch.append(due.select(_DEPARTURE), table)
-                batch.append(waiting.select(*_DEPARTURE, "slot"), waiting_table)
-            batch.append(_feeders(flights), feeder_table)
+        def checked(departures: DataFrame, feeders: DataFrame) -> DataFrame:
+            reach = Lookup.measure(caches.enter_context(cached(_reach(feeders))))
+            joined = reach.joined_to(departures, _PLACE, "left", "msg_offset")
+            return joined.select(*departures.columns, *map(_is_fed, _MOMENTS))
+
+        def earlier(kept_in: str, cells: DataFrame) -> DataFrame:
+            return batch.earlier(kept_in, near=cells).withColumn("is_new", F.lit(False))
+
+        def still_waiting(waiting: DataFrame) -> DataFrame:
+            known = earlier(feeder_table, _cells(waiting, -1, 0))
+            return checked(waiting, known).where("NOT fed_before").select(waiting.columns)
+
+        with ExitStack() as caches:
+            flights = caches.enter_context(cached(batch.rows))
+            departures, feeders = _departures(flights), _feeders(flights)
+            may_feed = _cells(departures, -1, 0).union(_cells(feeders, -1, 0, 1))
+            found = checked(
+                _as_new(departures).union(earlier(waiting_table, _cells(feeders, 0, 1))),
+                _as_new(feeders).union(earlier(feeder_table, may_feed)),
+            )
+            due = found.where("fed_now AND (is_new OR NOT fed_before)")
+            waiting = found.where("is_new AND NOT fed_now")
+            batch.append(due.select(_DEPARTURE), table, "msg_ts")
+            batch.append(waiting.select(departures.columns), waiting_table, "cell", still_waiting)
+            batch.append(feeders, feeder_table, "cell")
 
     segments.create(messages.sparkSession, table, late.select(_DEPARTURE).schema)
     segments.create(messages.sparkSession, waiting_table, _departures(late).schema)
@@ -73,19 +83,34 @@ def start_flagging(messages: DataFrame, table: str, run: Run) -> StreamingQuery:
 
 def _departures(flights: DataFrame) -> DataFrame:
     late = flights.where(f"origin IS NOT NULL AND dep_delay >= {LATE_MINUTES}")
-    return late.select(*_DEPARTURE, "slot")
+    return late.select(*_DEPARTURE, _cell("origin"))
 
 
 def _feeders(flights: DataFrame) -> DataFrame:
     """The first and last late arrival of each slot, at the origin of the flights that they feed."""
     return (
         flights.where(f"dest IS NOT NULL AND arr_delay >= {LATE_MINUTES}")
-        .groupBy(CARRIER, "dest", "slot")
+        .groupBy(CARRIER, "dest", _cell("dest"))
         .agg(F.min("msg_ts"), F.max("msg_ts"))
         .toDF(*_PLACE, "first_ts", "last_ts")
     )
 
 
+def _cell(airport: str) -> Column:
+    bucket = F.pmod(F.xxhash64(CARRIER, airport), _CELLS_PER_SLOT)
+    return (F.col("slot") * _CELLS_PER_SLOT + bucket).alias("cell")
+
+
+def _cells(rows: DataFrame, *slots_ahead: int) -> DataFrame:
+    """The cells of the rows' buckets that lie so many slots after their own."""
+    shifted = (F.col("cell") + ahead * _CELLS_PER_SLOT for ahead in slots_ahead)
+    return rows.select(F.explode(F.array(*shifted)).alias("cell"))
+
+
+def _as_new(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("is_new", F.lit(True))
+
+
 def _reach(feeders: DataFrame) -> DataFrame:
     """For each place and moment, the slot's first feeder and the last one of the slot before."""
     ends = [
@@ -94,7 +119,8 @@ def _reach(feeders: DataFrame) -> DataFrame:
         for pick, end, ahead in (("min", "first", 0), ("max", "last", 1))
     ]
     shifted = feeders.selectExpr("*", "explode(array(0, 1)) AS ahead")
-    return shifted.withColumn("slot", F.expr("slot + ahead")).groupBy(_PLACE).agg(*ends)
+    reached = F.col("cell") + F.col("ahead") * _CELLS_PER_SLOT
+    return shifted.withColumn("cell", reached).groupBy(_PLACE).agg(*ends)
 
 
 def _is_fed(moment: str) -> Column:

@@ -54,7 +54,7 @@ def start_monitored_ingest(
     def store(batch: Batch) -> None:
         began = time.monotonic()
         with cached(batch.rows) as rows:
-            batch.append(rows, live_table)
+            batch.append(rows, live_table, live.CLUSTER_BY)
             stored_at, seconds = datetime.now(UTC), time.monotonic() - began
             partitions = _delays_by_partition(rows, stored_at)
         if not partitions:
@@ -103,7 +103,7 @@ def _delays_by_partition(rows: DataFrame, stored_at: datetime) -> list[Row]:
 
 
 def _messages_before(batch: Batch, readings_table: str) -> int:
-    own = batch.earlier(readings_table, "batch_id").where(F.col("stream") == batch.stream)
+    own = batch.earlier(readings_table).where(F.col("stream") == batch.stream)
     newest = own.select("messages_so_far").orderBy(F.desc("messages_so_far")).first()
     return newest.messages_so_far if newest else 0
 

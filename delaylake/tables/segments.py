@@ -3,17 +3,19 @@
 Writing a segment again replaces it, so a retried append stores nothing twice. Unlike Spark's file
 sink, such a table takes batch and stream appends alike and can be compacted.
 
-A rewrite puts one merged segment in the place of several. It takes effect when it is entered in
-a list in the table's folder: before that, ``read`` skips the merged segment, and afterwards it
-skips the old ones. A stop at any point thus loses and doubles nothing. Streams can go on appending
-during a rewrite, but only one rewrite of a table may run at a time.
+A rewrite puts one merged segment in the place of several. It takes effect when a small note in the
+table's folder says so: before that, ``read`` skips the merged segment, and afterwards it skips the
+old ones. A stop at any point thus loses and doubles nothing. Streams can go on appending during a
+rewrite, and rewrites take turns.
 """
 
 import logging
 import math
-import uuid
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +23,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from delaylake.errors import RowCountError
-from delaylake.operators.frames import from_records
 from delaylake.tables import catalog
-from delaylake.tables.files import SharedPath, Usage
+from delaylake.tables.files import Note, Usage
 
 log = logging.getLogger(__name__)
 
 SEGMENT = "segment"
 TARGET_FILE_BYTES = 128 * 2**20
+PATIENCE_SECONDS = 900
 
-_MERGED = "merged-"
-_REWRITE_SCHEMA = (
-    StructType().add("merged", "string").add("replaced", "string").add("reason", "string")
-)
+_REWRITE = "rewrite"
+
+
+class _Rewrites(NamedTuple):
+    """How many rewrites took effect for each reason, and the replaced segments that may recur."""
+
+    counts: dict[str, int]
+    replaced: list[str]
+
+    @property
+    def next_merged(self) -> str:
+        return numbered(_REWRITE, sum(self.counts.values()))
 
 
 @dataclass(frozen=True)
@@ -50,6 +60,11 @@ def create(spark: SparkSession, table: str, schema: StructType) -> None:
     catalog.create_table(spark, table, StructType([*schema]).add(SEGMENT, "string"), [SEGMENT])
 
 
+def numbered(series: str, number: int) -> str:
+    """The name of a segment in a series, of which only the last may ever be written again."""
+    return f"{series}-{number:012d}"
+
+
 def write(rows: DataFrame, table: str, segment: str) -> None:
     """Store rows as the segment of that name."""
     catalog.overwrite_partitions(rows.withColumn(SEGMENT, F.lit(segment)), table)
@@ -62,14 +77,8 @@ def replace_all(rows: DataFrame, table: str, segment: str) -> None:
 
 def current(spark: SparkSession, table: str) -> list[str]:
     """The names of the segments that make up the table now, in order."""
-    present = _present(spark, table)
-    entered, replaced = set(), set()
-    if present and (entries := _rewrites(spark, table)) is not None:
-        mentions = entries.unpivot([], ["merged", "replaced"], "role", SEGMENT)
-        for role, name in mentions.where(F.col(SEGMENT).isin(present)).distinct().collect():
-            (entered if role == "merged" else replaced).add(name)
-    unfinished = {name for name in present if name.startswith(_MERGED)} - entered
-    return sorted(set(present) - unfinished - replaced)
+    rewrites = _rewrites(spark, table)
+    return sorted(set(_present(spark, table)) - {rewrites.next_merged, *rewrites.replaced})
 
 
 def read(spark: SparkSession, table: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -77,30 +86,48 @@ def read(spark: SparkSession, table: str, names: Sequence[str] | None = None) ->
     stored = catalog.read_latest(spark, table, built_by="the stream that fills it")
     if SEGMENT not in stored.columns:
         return stored
-    wanted = current(spark, table) if names is None else list(names)
-    return stored.where(F.col(SEGMENT).isin(wanted)).drop(SEGMENT)
+    segment = F.col(SEGMENT)
+    if names is not None:
+        return stored.where(segment.isin(list(names))).drop(SEGMENT)
+    rewrites = _rewrites(spark, table)
+    is_unfinished = segment.startswith(f"{_REWRITE}-") & (segment >= rewrites.next_merged)
+    return stored.where(~is_unfinished & ~segment.isin(rewrites.replaced)).drop(SEGMENT)
+
+
+@contextmanager
+def rewriting(
+    spark: SparkSession, table: str, patience_seconds: float = PATIENCE_SECONDS
+) -> Iterator[list[str]]:
+    """Wait for the turn to rewrite the table, and give the names of its current segments."""
+    catalog.read_latest(spark, table, built_by="the stream that fills it")
+    with (catalog.location(spark, table) / "_segments/lease").leased(patience_seconds):
+        catalog.sync_partitions(spark, table)
+        names = current(spark, table)
+        # Whatever else is there was left by a stopped rewrite, or written again after it.
+        rewrites = _rewrites(spark, table)
+        drop(spark, table, {rewrites.next_merged, *rewrites.replaced} & set(_present(spark, table)))
+        yield names
 
 
 def rewrite(
     rows: DataFrame, table: str, replaced: Sequence[str], expected_rows: int, reason: str
 ) -> None:
-    """Put rows in the place of some segments, once the new files hold the expected count."""
+    """While ``rewriting``, put rows in the place of some segments once they are all written."""
     spark = rows.sparkSession
-    merged = _MERGED + uuid.uuid4().hex
+    merged = _rewrites(spark, table).next_merged
     write(rows, table, merged)
     written = read(spark, table, [merged]).count()
     if written != expected_rows:
         drop(spark, table, [merged])
         raise RowCountError(f"{reason} of {table} wrote {written} rows, not {expected_rows}")
-    _enter(spark, table, merged, replaced, reason)
-    drop_leftovers(spark, table)
+    _enter(spark, table, replaced, reason)
+    drop(spark, table, replaced)
 
 
-def count_rewrites(spark: SparkSession, table: str, reason: str) -> int:
-    """How many rewrites with that reason have taken effect."""
-    if (entries := _rewrites(spark, table)) is None:
-        return 0
-    return entries.where(F.col("reason") == reason).select("merged").distinct().count()
+def count_rewrites(spark: SparkSession, table: str, reason: str | None = None) -> int:
+    """How many rewrites have taken effect, for that reason or for any."""
+    counts = _rewrites(spark, table).counts
+    return sum(counts.values()) if reason is None else counts.get(reason, 0)
 
 
 def drop(spark: SparkSession, table: str, names: Iterable[str]) -> None:
@@ -108,41 +135,40 @@ def drop(spark: SparkSession, table: str, names: Iterable[str]) -> None:
     catalog.drop_partitions(spark, table, [{SEGMENT: name} for name in names])
 
 
-def drop_leftovers(spark: SparkSession, table: str) -> list[str]:
-    """Drop what a rewrite has replaced or a stopped one left behind; return the current names."""
-    present, names = _present(spark, table), current(spark, table)
-    drop(spark, table, set(present) - set(names))
-    return names
-
-
 def compact(
     spark: SparkSession,
     table: str,
     target_file_bytes: int = TARGET_FILE_BYTES,
-    among: Sequence[str] | None = None,
     cluster_by: str | None = None,
+    spare: str | None = None,
+    prune: Callable[[DataFrame], DataFrame] | None = None,
+    patience_seconds: float = PATIENCE_SECONDS,
 ) -> Compaction:
-    """Merge the segments with small files into files of about the target size.
+    """Merge the segments with small files, but for a spared one, into files of the target size.
 
     A segment whose files average half the target or more is left alone, so the work follows what
-    was appended since the last compaction and not the size of the table. With cluster_by, each new
-    file covers a short range of that column, so that a filter on it can still skip most files.
+    was appended since the last compaction and not the size of the table. With cluster_by, the rows
+    are sorted by that column, so that a filter on it can skip most files and pages. ``prune``
+    takes the rows that are merged and gives those that are still needed.
     """
-    names = drop_leftovers(spark, table)
-    usage = _usage(spark, table, names)
-    small = [
-        name
-        for name in (names if among is None else among)
-        if usage[name].bytes < usage[name].files * target_file_bytes / 2
-    ]
-    wanted_files = math.ceil(sum(usage[name].bytes for name in small) / target_file_bytes)
-    files_before = sum(use.files for use in usage.values())
-    if wanted_files >= sum(usage[name].files for name in small):
-        return Compaction(files_before, files_before, 0)
-    rows = read(spark, table, small)
-    row_count = rows.count()
-    rewrite(_in_files(rows, wanted_files, cluster_by), table, small, row_count, "compaction")
-    done = Compaction(files_before, _count_files(spark, table), row_count)
+    with rewriting(spark, table, patience_seconds) as names:
+        usage = _usage(spark, table, names)
+        small = [
+            name
+            for name, use in usage.items()
+            if name != spare and use.bytes < use.files * target_file_bytes / 2
+        ]
+        wanted_files = math.ceil(sum(usage[name].bytes for name in small) / target_file_bytes)
+        files_before = sum(use.files for use in usage.values())
+        if wanted_files >= sum(usage[name].files for name in small):
+            return Compaction(files_before, files_before, 0)
+        # A row's old place tells copies apart, so even one very frequent value fills several files.
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        rows = read(spark, table, small).withColumn("_place", place)
+        rows = prune(rows) if prune else rows
+        row_count = rows.count()
+        rewrite(_in_files(rows, wanted_files, cluster_by), table, small, row_count, "compaction")
+        done = Compaction(files_before, _count_files(spark, table), row_count)
     log.info("compacted %s from %d to %d files", table, done.files_before, done.files_after)
     return done
 
@@ -155,11 +181,9 @@ def _usage(spark: SparkSession, table: str, names: Iterable[str]) -> dict[str, U
 
 def _in_files(rows: DataFrame, files: int, cluster_by: str | None) -> DataFrame:
     if cluster_by is None:
-        return rows.repartition(files)
-    # A row's old place tells copies apart, so even one very frequent value fills several files.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    placed = rows.withColumn("_place", place)
-    return placed.repartitionByRange(files, cluster_by, "_place").drop("_place")
+        return rows.repartition(files, "_place").drop("_place")
+    in_ranges = rows.repartitionByRange(files, cluster_by, "_place").drop("_place")
+    return in_ranges.sortWithinPartitions(cluster_by)
 
 
 def _present(spark: SparkSession, table: str) -> list[str]:
@@ -170,19 +194,17 @@ def _count_files(spark: SparkSession, table: str) -> int:
     return len(catalog.read_latest(spark, table).inputFiles())
 
 
-def _enter(
-    spark: SparkSession, table: str, merged: str, replaced: Sequence[str], reason: str
-) -> None:
-    """Add a rewrite to the list, as one file so that it appears whole or not at all."""
-    entries = [{"merged": merged, "replaced": name, "reason": reason} for name in replaced]
-    rows = from_records(spark, entries, _REWRITE_SCHEMA).coalesce(1)
-    rows.write.parquet(str(_rewrites_folder(spark, table)), "append")
+def _enter(spark: SparkSession, table: str, replaced: Sequence[str], reason: str) -> None:
+    """Let a rewrite take effect. Of what was replaced before, each series' last name is enough."""
+    before = _rewrites(spark, table)
+    last_of_series = {re.sub(r"-\d{12}$", "-", name): name for name in sorted(before.replaced)}
+    counts = before.counts | {reason: before.counts.get(reason, 0) + 1}
+    _note(spark, table).write(_Rewrites(counts, [*last_of_series.values(), *replaced]))
 
 
-def _rewrites(spark: SparkSession, table: str) -> DataFrame | None:
-    folder = _rewrites_folder(spark, table)
-    return spark.read.schema(_REWRITE_SCHEMA).parquet(str(folder)) if folder.exists() else None
+def _rewrites(spark: SparkSession, table: str) -> _Rewrites:
+    return _Rewrites(*(_note(spark, table).read() or ({}, [])))
 
 
-def _rewrites_folder(spark: SparkSession, table: str) -> SharedPath:
-    return catalog.location(spark, table) / "_segments/rewrites"
+def _note(spark: SparkSession, table: str) -> Note:
+    return Note(catalog.location(spark, table) / "_segments")

@@ -1,6 +1,7 @@
 """The command line, from files to printed answers."""
 
 import uuid
+from collections import Counter
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 from delaylake.cli import dashboard, main
 from delaylake.sources.extracts import extract_path, read_extract
 from delaylake.sources.topics import FolderTopic
+from delaylake.tables import catalog
 from tests.builders import HEADER, csv_line, flight, flights, message, messages, write_tree
 from tests.compare import sql_rows
 
@@ -45,6 +47,15 @@ def test_the_batch_layer(run, tmp_path):
     assert "|2023/a.csv|2|fl_date," in run("check-upload", tree, "headers")
 
 
+def test_all_year_folders_are_found(run, tmp_path):
+    paths = ["2009/a.csv", "2026/a.csv", "unsorted/a.csv"]
+    tree = write_tree(tmp_path / "csv", dict.fromkeys(paths, [HEADER, csv_line()]))
+    run("load-years", tree)
+    assert "|AA|2|" in run("report", "airline-performance")
+    assert "|2026|AA|1|0|0|" in run("diff-redelivery", tree, tree)
+    run("load-years", f"{tree}/unsorted", exit_code=1)
+
+
 def test_corrections(run, tmp_path):
     def delivery(name, *delays):
         lines = [f"{HEADER},OP_CARRIER_FL_NUM", *(f"{csv_line(delay=d)},7" for d in delays)]
@@ -70,7 +81,7 @@ def test_what_a_stream_has_stored_can_be_shown(spark, run, tmp_path):
     FolderTopic(str(tmp_path / "topic")).publish(messages(spark, message(0), message(1)))
     source = ["--topic-folder", tmp_path / "topic", "--start", "earliest", "--catch-up"]
     run("show-stream", "airline_hours", exit_code=1)
-    run("stream", "airline_hours", *source, "--progress", tmp_path / "a", "--forget-after", "1 day")
+    run("stream", "airline_hours", *source, "--progress", tmp_path / "a")
     assert "|AA|2|0|1.0|" in run("show-stream", "airline_hours")
 
 
@@ -135,6 +146,22 @@ def test_flights_without_send_times_can_be_imported_once(spark, run, tmp_path):
     assert len(list(tmp_path.glob("lake/realtime_flights/segment=*/*.parquet"))) == 1
 
 
+def test_a_refresh_looks_at_the_live_table_alone_and_shows_every_airline(spark, run, tmp_path):
+    rows = [flight(op_unique_carrier=f"C{number}") for number in range(150)]
+    flights(spark, *rows).write.parquet(str(tmp_path / "old"))
+    run("ingest-export", tmp_path / "old")
+    run("import-live", "old", tmp_path / "old")
+    # The interrupt is made up for the test: it ends the panel after its third refresh.
+    with (
+        mock.patch.object(dashboard.time, "sleep", side_effect=[None, None, KeyboardInterrupt]),
+        mock.patch.object(catalog, "sync_partitions", wraps=catalog.sync_partitions) as sync,
+    ):
+        shown = run("panel", exit_code=130)
+    synced = Counter(call.args[1].partition(".")[2] for call in sync.call_args_list)
+    assert synced == {"history_flights": 1, "realtime_flights": 4}
+    assert shown.count("|1.0|150|") == 3
+
+
 def test_the_panel_outlives_a_failed_refresh_but_not_several_in_a_row(run):
     # Made-up failures: what a compaction in another process causes, and the user's Ctrl+C.
     gone = PySparkException("a file is gone")

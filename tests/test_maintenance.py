@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from delaylake.errors import RowCountError
+from delaylake.errors import RowCountError, TableBusyError
 from delaylake.plans.maintenance import Rollover, roll_over
 from delaylake.sources.extracts import read_extract
-from delaylake.tables import catalog, history, live, segments
+from delaylake.tables import catalog, files, history, live, segments
 from tests.builders import NOON, Stop, flight, flights, stopping_at, values
 from tests.compare import assert_same_rows
 
@@ -99,6 +99,16 @@ def test_a_rollover_after_a_stop_loses_and_doubles_nothing(spark, db, table, mod
     assert days_of(spark.table(table)) == [None, 27]
 
 
+def test_rewrites_take_turns_and_the_turn_of_a_killed_one_runs_out(spark, table, monkeypatch):
+    for name in "ab":
+        add_days(spark, table, name, 20)
+    with segments.rewriting(spark, table), pytest.raises(TableBusyError):
+        segments.compact(spark, table, patience_seconds=0)
+    (catalog.location(spark, table) / "_segments/lease").write_json(True)
+    monkeypatch.setattr(files, "LEASE_SECONDS", 1)
+    assert segments.compact(spark, table).files_after == 1
+
+
 def test_late_reports_of_closed_days_join_those_moved_before(spark, db, table):
     for name, day in (("a", 22), ("b", 23)):
         add_days(spark, table, name, day)

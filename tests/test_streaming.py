@@ -3,11 +3,13 @@
 import logging
 import time
 from datetime import UTC, datetime, timedelta
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from delaylake.plans import predictions
 from delaylake.plans.serving import LivePanel
 from delaylake.queries import ingest as ingest_queries
 from delaylake.queries import streams
@@ -15,11 +17,20 @@ from delaylake.schema import POSITION
 from delaylake.session import session_setting
 from delaylake.sources.extracts import read_extract
 from delaylake.sources.topics import FolderTopic, Start
-from delaylake.streaming import batches, boards, closed_hours, episodes, ingest, knock_on, monitor
+from delaylake.streaming import (
+    batches,
+    boards,
+    closed_hours,
+    enrich,
+    episodes,
+    ingest,
+    knock_on,
+    monitor,
+)
 from delaylake.streaming.batches import Run, finish
-from delaylake.tables import keyed, live, segments
+from delaylake.tables import catalog, keyed, live, segments
 from tests.builders import NOON, Stop, body, message, messages, values
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 class Harness:
@@ -54,6 +65,17 @@ class Harness:
             with pytest.raises(StreamingQueryException, match="Stop"):
                 self.catch_up(start, **options)
 
+    def deliver_with_mishaps(self, start, sent):
+        """Three shuffled deliveries, the last two offered twice, with a compaction in the last."""
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(batches, "SEGMENTS_BEFORE_COMPACTING", 2)
+            for delivery in range(3):
+                self.topic.publish(sent.where(F.pmod(F.hash(*POSITION), 3) == delivery))
+                if delivery:
+                    self.crash_after_writing(start)
+                self.catch_up(start)
+            self.catch_up(start)
+
 
 @pytest.fixture
 def job(spark, db, tmp_path):
@@ -83,20 +105,82 @@ JOBS = [
 
 
 @pytest.mark.parametrize(("start", "read", "sql"), JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_order_batches_restarts_and_replays_do_not_matter(
-    spark, job, odd_dir, monkeypatch, start, read, sql
-):
-    monkeypatch.setattr(batches, "SEGMENTS_BEFORE_COMPACTING", 2)
-    sent = read_extract(spark, odd_dir, "live_messages")
-    for delivery in range(3):
-        job.topic.publish(sent.where(F.pmod(F.hash(*POSITION), 3) == delivery))
-        if delivery == 1:
-            job.crash_after_writing(start)
-        job.catch_up(start)
-    job.catch_up(start)
+def test_order_batches_restarts_and_replays_do_not_matter(spark, job, odd_dir, start, read, sql):
+    job.deliver_with_mishaps(start, read_extract(spark, odd_dir, "live_messages"))
     assert_matches_sql(read(spark, job.table), sql, odd_dir)
 
 
+def test_restarts_and_replays_do_not_matter_to_route_alerts(spark, job, odd_dir):
+    def start(stream, table, run):
+        flights = read_extract(spark, odd_dir, "history_flights")
+        return enrich.start_route_alerts(stream, flights, table, run)
+
+    job.deliver_with_mishaps(start, read_extract(spark, odd_dir, "live_messages"))
+    assert_matches_sql(segments.read(spark, job.table), streams.STREAM_ROUTE_ALERTS_SQL, odd_dir)
+
+
+def test_restarts_and_replays_do_not_matter_to_arrival_scoring(spark, job, odd_dir, tmp_path):
+    def start(stream, table, run):
+        return enrich.start_arrival_scoring(stream, str(tmp_path / "model"), table, run)
+
+    flights = read_extract(spark, odd_dir, "history_flights")
+    predictions.fit_arrival_model(flights).save(str(tmp_path / "model"))
+    job.deliver_with_mishaps(start, read_extract(spark, odd_dir, "live_messages"))
+    undisturbed = streams.stream_arrival_scoring(spark, odd_dir)
+    assert_same_rows(segments.read(spark, job.table), undisturbed)
+
+
+def test_restarts_and_replays_do_not_matter_to_quantiles(spark, job):
+    sent = messages(spark, *(message(n, dep_delay=float(n)) for n in range(1, 101)))
+    job.deliver_with_mishaps(boards.start_airline_quantiles, sent)
+    assert [row[:3] for row in values(keyed.read(spark, job.table))] == [("AA", 100, 50.0)]
+
+
+def test_a_long_ingest_keeps_its_table_and_its_notes_small(spark, job, monkeypatch):
+    monkeypatch.setattr(batches, "SEGMENTS_BEFORE_COMPACTING", 4)
+    sent = messages(spark, *(message(offset) for offset in range(30)))
+    sent.write.option("maxRecordsPerFile", 1).parquet(job.topic.path)
+    job.topic = FolderTopic(job.topic.path, Start.EARLIEST, max_batch_bytes=1)
+    job.catch_up(ingest.start_ingest)
+    assert values(segments.read(spark, job.table), "msg_offset") == list(range(30))
+    assert segments.count_rewrites(spark, job.table) == 7
+    assert len(catalog.list_partitions(spark, job.table)) <= 5
+    assert len(segments._rewrites(spark, job.table).replaced) <= 7
+
+
+def test_an_ingest_goes_on_while_another_job_rewrites_its_table(spark, job, monkeypatch):
+    monkeypatch.setattr(batches, "SEGMENTS_BEFORE_COMPACTING", 2)
+    live.create(spark, job.table)
+    with segments.rewriting(spark, job.table):
+        for offset in range(3):
+            job.deliver(ingest.start_ingest, message(offset))
+    assert len(segments.current(spark, job.table)) == 3
+
+
+@pytest.mark.parametrize("start", [ingest.start_deduplicating_ingest, knock_on.start_flagging])
+def test_one_late_message_does_not_open_the_hours_between(job, monkeypatch, start):
+    def late_flight(offset, hour):
+        return message(offset, 60 * hour, dep_delay=20.0, arr_delay=20.0)
+
+    def recording(batch, table, near=None, earlier=batches.Batch.earlier):
+        rows = earlier(batch, table, near)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        reads.append((rows.count(), "PushedFilters: [Or(" in plan))
+        return rows
+
+    reads = []
+    job.deliver(start, *(late_flight(hour, hour) for hour in range(37)))
+    monkeypatch.setattr(batches.Batch, "earlier", recording)
+    job.deliver(start, late_flight(100, 0), late_flight(101, 36))
+    assert reads and all(found <= 4 and is_pushed for found, is_pushed in reads)
+
+
+def test_a_resent_message_leaves_no_second_fingerprint(spark, job):
+    for offset in range(2):
+        job.deliver(ingest.start_deduplicating_ingest, message(offset))
+    assert segments.read(spark, f"{job.table}_seen").count() == 1
+
+
 def test_a_first_start_skips_the_backlog_and_saved_progress_overrides_the_start(spark, job):
     job.topic = FolderTopic(job.topic.path)
     job.deliver(ingest.start_ingest, message(2**33), message(2**33 + 1))
@@ -145,10 +229,10 @@ def test_the_current_delay_fades_across_periods_and_long_silences(spark, job):
     assert keyed.read(spark, job.table).first().current_delay == pytest.approx(138)
 
 
-def test_with_a_watermark_old_hours_stay_in_the_table_but_stop_changing(spark, job):
-    for offset, minute in enumerate([0, 600, 601, 1]):
-        job.deliver(boards.start_airline_hours, message(offset, minute), forget_after="2 hours")
-    assert values(keyed.read(spark, job.table), "total_flights") == [1, 2]
+def test_an_hour_still_counts_a_message_that_is_days_late(spark, job):
+    for offset, minute in enumerate([0, 6000, 6001, 1]):
+        job.deliver(boards.start_airline_hours, message(offset, minute))
+    assert values(keyed.read(spark, job.table), "total_flights") == [2, 2]
 
 
 def test_a_late_message_joins_two_episodes(spark, job):
@@ -160,36 +244,82 @@ def test_a_late_message_joins_two_episodes(spark, job):
     assert sizes_after(40) == [1, 3]
 
 
-def test_a_feeder_counts_for_two_hours_even_if_it_arrives_afterwards(spark, job):
-    minutes = [10, 10.001, 130, 130.001]
-    job.deliver(knock_on.start_flagging, *(message(*m, dep_delay=15.0) for m in enumerate(minutes)))
+def test_a_feeder_counts_for_two_hours_even_if_it_arrives_afterwards(spark, job, monkeypatch):
+    monkeypatch.setattr(batches, "SEGMENTS_BEFORE_COMPACTING", 3)
+    sent = [message(*at, dep_delay=15.0) for at in enumerate([10, 10.001, 130, 130.001])]
+    for half in (sent[:2], sent[2:]):
+        job.deliver(knock_on.start_flagging, *half)
     for offset in (8, 9):
         job.deliver(knock_on.start_flagging, message(offset, 10, dest="AAA", arr_delay=15.0))
     assert values(segments.read(spark, job.table), "msg_offset") == [1, 2]
+    assert values(segments.read(spark, f"{job.table}_waiting"), "msg_offset") == [0, 3]
 
 
-def test_a_closed_hour_is_published_once_and_later_messages_are_diverted(spark, job):
-    def account():
+class ClosingHours:
+    """Deliveries to the job that closes hours, given as each partition's minutes after NOON."""
+
+    def __init__(self, job):
+        self.job, self.offsets = job, count()
+
+    def publish(self, *partitions):
+        sent = [
+            message(next(self.offsets), minute, partition)
+            for partition, minutes in enumerate(partitions)
+            for minute in minutes
+        ]
+        self.job.topic.publish(messages(self.job.spark, *sent))
+
+    def deliver(self, *partitions, **options):
+        self.publish(*partitions)
+        self.job.catch_up(closed_hours.start_closing, **options)
+
+    def account(self):
         hour = (F.unix_seconds("hour_start") - NOON.timestamp()) / 3600
-        rows = closed_hours.read_account(spark, job.table).withColumn("hour", hour)
+        rows = closed_hours.read_account(self.job.spark, self.job.table).withColumn("hour", hour)
         return values(rows, "hour", "status", "total_flights")
 
-    start = closed_hours.start_closing
-    job.deliver(start, message(0, 0), message(1, 500), message(0, 179, partition=1))
-    assert account() == [(0, "open", 1), (2, "open", 1), (8, "open", 1)]
 
-    job.topic.publish(messages(spark, message(1, 59, partition=1), message(2, 180, partition=1)))
-    job.crash_after_writing(start)
-    job.deliver(start)
-    job.deliver(start, message(2, 30))
-    assert account() == [
+def test_a_closed_hour_is_published_once_and_later_messages_are_diverted(spark, job):
+    hours = ClosingHours(job)
+    hours.deliver([0, 500, 500, 500], [179] * 3)
+    assert hours.account() == [(0, "open", 1), (2, "open", 3), (8, "open", 3)]
+
+    hours.publish([], [59, 180, 180, 180])
+    job.crash_after_writing(closed_hours.start_closing)
+    hours.deliver()
+    hours.deliver([30])
+    assert hours.account() == [
         (0, "diverted", 1),
         (0, "final", 2),
-        (2, "open", 1),
-        (3, "open", 1),
-        (8, "open", 1),
+        (2, "open", 3),
+        (3, "open", 3),
+        (8, "open", 3),
     ]
-    assert values(closed_hours.read_diverted(spark, job.table), *POSITION) == [(0, 2)]
+    assert values(closed_hours.read_diverted(spark, job.table), *POSITION) == [(0, 11)]
+
+
+@pytest.mark.parametrize("partitions", [1, 2])
+@pytest.mark.parametrize(("days_ahead", "strays"), [(30, 1), (36_500, 9)])
+def test_a_wrong_clock_alone_in_a_batch_closes_no_hour(job, partitions, days_ahead, strays):
+    hours = ClosingHours(job)
+    hours.deliver(*[[0, 1, 2]] * partitions)
+    hours.deliver([days_ahead * 24 * 60] * strays)
+    hours.deliver(*[[3, 180, 181, 182]] * partitions)
+    assert hours.account() == [
+        (0, "final", 4 * partitions),
+        (3, "open", 3 * partitions),
+        (days_ahead * 24, "open", strays),
+    ]
+
+
+def test_a_lagging_partition_keeps_hours_open_until_it_is_idle(job):
+    hours = ClosingHours(job)
+    hours.deliver([0] * 3, [0] * 3)
+    hours.deliver([600] * 3)
+    hours.deliver([], [5])
+    assert hours.account() == [(0, "open", 7), (10, "open", 3)]
+    hours.deliver([601], idle_after=timedelta(0))
+    assert hours.account() == [(0, "final", 7), (10, "open", 4)]
 
 
 def test_the_monitor_counts_the_backlog_down_and_warns_of_old_messages(spark, job, caplog):

@@ -1,10 +1,11 @@
 """The parts of the Kafka source that need no broker, and replaying flights into a topic."""
 
+import os
+
 import pytest
 
 from delaylake.errors import MissingTableError
-from delaylake.functions.messages import parse_flights
-from delaylake.plans.replay import as_messages
+from delaylake.functions.messages import as_messages, parse_flights
 from delaylake.plans.topic_health import audit_offsets
 from delaylake.queries.ingest import live_stream_ingest
 from delaylake.schema import MESSAGE_SCHEMA
@@ -53,21 +54,29 @@ def test_the_folder_backlog_counts_neither_gaps_nor_skipped_messages(spark, tmp_
     assert topic.unread(spark, progress, stored=1) == 2
 
 
+def test_the_folder_backlog_opens_no_file_twice(spark, tmp_path):
+    topic, progress = FolderTopic(str(tmp_path / "topic"), Start.EARLIEST), str(tmp_path / "progress")
+    topic.publish(messages(spark, message(0), message(1)))
+    assert topic.unread(spark, progress, stored=0) == 2
+    [counted] = tmp_path.glob("topic/*.parquet")
+    # Made-up damage: reading this file again would fail.
+    counted.write_bytes(b"not parquet")
+    os.utime(counted, (1, 1))
+    topic.publish(messages(spark, message(2)))
+    assert topic.unread(spark, progress, stored=1) == 2
+
+
 def test_streaming_an_absent_extract_is_an_error_and_not_an_empty_result(spark, tmp_path):
     with pytest.raises(MissingTableError, match="live_messages"):
         live_stream_ingest(spark, str(tmp_path))
 
 
-def test_replayed_flights_come_back_whole_in_order_and_without_gaps(spark, odd_dir, tmp_path):
+def test_replayed_flights_come_back_whole_and_without_gaps(spark, odd_dir, tmp_path):
     flights = read_extract(spark, odd_dir, "realtime_flights")
     topic = FolderTopic(str(tmp_path / "topic"))
-
-    def audit(*columns):
-        return values(audit_offsets(topic.read(spark)), *columns)
-
-    topic.send(as_messages(flights, partitions=3))
-    assert audit("first_offset", "missing_offsets", "late_messages") == [(0, 0, 0)] * 3
-    topic.send(as_messages(flights, partitions=4))
-    assert audit("first_offset", "missing_offsets") == [(0, 0)] * 4
+    for tasks in (3, 4):
+        topic.send(as_messages(flights.repartition(tasks)))
+        audit = values(audit_offsets(topic.read(spark)), "first_offset", "missing_offsets")
+        assert audit == [(0, 0)] * tasks
     stored = live.as_rows(parse_flights(topic.read(spark))).select(flights.columns)
     assert_same_rows(stored, flights.union(flights))
