@@ -109,7 +109,7 @@ def concatenate(parts: Sequence[np.ndarray], vocabulary: Vocabulary) -> np.ndarr
 
 
 def _leaves(texts: DataFrame, leaf_bytes: int) -> DataFrame:
-    """Cut each text into 2**k nearly equal leaves, moving each cut to the next character's start."""
+    """Cut each text into 2**k nearly equal leaves, moving each cut to a character's start."""
     size = F.length("text").cast("long")
 
     def cut(leaf_no: Column) -> Column:

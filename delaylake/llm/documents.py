@@ -21,6 +21,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def evenly_spaced(text: Column) -> Column:
+    """The text with one space for each run of white space. Lone spaces need not even match."""
+    return F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+
+
 def word_count(text: Column) -> Column:
     """How many words a non-null text has."""
     return F.regexp_count(text, F.lit(WORD)).cast("long")

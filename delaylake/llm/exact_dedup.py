@@ -14,13 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylake.llm.documents import KEY, key_columns, repeat_rows, text_or_empty
+from delaylake.llm.documents import KEY, evenly_spaced, key_columns, repeat_rows, text_or_empty
 from delaylake.llm.frames import stepwise
 from delaylake.operators.lookup import Lookup
 from delaylake.tables.scratch import snapshot
 
-# Every run of ASCII white space but the single space, which is as it should be already.
-_UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 # Splitters hold only the leading bytes and a digest, so their size does not follow the texts'.
 _SPLITTER_BYTES = 16
 _RUNS = """
@@ -62,7 +60,7 @@ def _groups(docs: DataFrame) -> DataFrame:
 
 
 def _sorted_by_content(docs: DataFrame) -> DataFrame:
-    content = F.regexp_replace(text_or_empty(), _UNEVEN_SPACE, " ").cast("binary")
+    content = evenly_spaced(text_or_empty()).cast("binary")
     rows = docs.select(
         F.col("doc_id").cast("long"),
         *key_columns(),

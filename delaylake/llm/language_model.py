@@ -81,7 +81,7 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Count and learn from every token of every row. No rows give a model that is sure of all."""
+    """Count and learn from every token of every row. Without rows, every token is unseen."""
     texts = docs.select("doc_id", "text")
     with stepwise(docs.sparkSession):
         partial_counts = texts.select("text").mapInArrow(_count_tokens, "token long, count long")
@@ -100,20 +100,24 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         for step in range(training.epochs * training.rounds):
             epoch, share = divmod(step, training.rounds)
             draw = F.pmod(F.xxhash64(F.lit(training.seed + epoch), "doc_id"), training.rounds)
-            network = _train_round(texts.where(draw == share), lexicon, network, training.seed + step)
-    return LanguageModel(network, lexicon, Lookup.measure(counts.where(~is_common)), totals["tokens"])
+            due = texts.where(draw == share)
+            network = _train_round(due, lexicon, network, training.seed + step)
+    rare_counts = Lookup.measure(counts.where(~is_common))
+    return LanguageModel(network, lexicon, rare_counts, totals["tokens"])
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row for each row of ``docs``, with the log10 probability of its whole text.
 
-    The columns are ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` (by add-one counts alone), ``score`` (by the model) and its ``perplexity``. A null
-    or empty text is the end token alone. Repeated rows and null ids are scored like any other.
+    The columns are ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
+    ``train_tokens``, ``base_score`` (by add-one counts alone), ``score`` (by the model) and its
+    ``perplexity``. A null or empty text is the end token alone. Repeated rows and null ids are
+    scored like any other.
     """
     score = partial(_score_classes, model.lexicon, model.network)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     with stepwise(docs.sparkSession):
-        scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, _PARTIAL_SCORES)
+        scored = texts.mapInArrow(score, _PARTIAL_SCORES)
         scored = snapshot(scored.withColumn("row_no", F.monotonically_increasing_id()))
     rare_tokens = scored.select("row_no", F.explode("rare").alias("token"))
     rare_sums = (
@@ -185,7 +189,9 @@ def _class_frequencies(lexicon: Lexicon, train_tokens: int) -> np.ndarray:
     return counts / counts.sum()
 
 
-def _train_round(texts: DataFrame, lexicon: Lexicon, network: LogBilinear, seed: int) -> LogBilinear:
+def _train_round(
+    texts: DataFrame, lexicon: Lexicon, network: LogBilinear, seed: int
+) -> LogBilinear:
     """The tasks' models are averaged by Spark, so only one of them is ever collected."""
     train = partial(_train_copy, lexicon, network, seed)
     copies = texts.select("text").mapInArrow(train, "cell long, value float, tokens long")
@@ -205,9 +211,8 @@ def _train_copy(
         network.learn(network.contexts_of(classes, offsets), classes, random)
         tokens += len(classes)
     if tokens:
-        cells = np.arange(network.state.size)
-        found = {"cell": cells, "value": network.state.ravel(), "tokens": np.full_like(cells, tokens)}
-        yield pa.record_batch(found)
+        cells, weights = np.arange(network.state.size), np.full(network.state.size, tokens)
+        yield pa.record_batch({"cell": cells, "value": network.state.ravel(), "tokens": weights})
 
 
 def _score_classes(

@@ -42,7 +42,10 @@ _NAMES = {
         for spdx, (kind, version) in _GNU.items()
     },
     **{
-        f"CC-{short}-4.0": [f"CC {short} 4.0", f"a Creative Commons {long} 4.0 International License"]
+        f"CC-{short}-4.0": [
+            f"CC {short} 4.0",
+            f"a Creative Commons {long} 4.0 International License",
+        ]
         for short, long in _CREATIVE_COMMONS.items()
     },
 }

@@ -9,7 +9,7 @@ directory above it with a licence file. Everything is done with built-in functio
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.llm.documents import text_or_empty
@@ -44,9 +44,9 @@ def scan_licenses(
     a full licence outweighs the "All rights reserved" inside it. Ties go to the earlier template.
 
     The columns are ``doc_id``, ``repo``, ``path``, ``license``, ``basis`` (``header``,
-    ``license_file``, ``inherited`` or ``none``), ``similarity`` and ``inherited_from`` (a directory;
-    the root is empty). A licence file that matches nothing is ``UNRECOGNISED``, and hides those
-    above it. Different licences in one directory are joined by ``AND``.
+    ``license_file``, ``inherited`` or ``none``), ``similarity`` and ``inherited_from`` (a
+    directory; the root is empty). A licence file that matches nothing is ``UNRECOGNISED``, and
+    hides those above it. Different licences in one directory are joined by ``AND``.
 
     A null or empty text has no header. A null path is a file in the root. Files without a repo
     belong to no tree: they neither inherit nor pass on. Repeated rows are each reported.
@@ -71,7 +71,7 @@ def scan_licenses(
         "path",
         F.coalesce("license", "ancestor_license").alias("license"),
         basis.alias("basis"),
-        F.when(is_own, F.col("similarity")).otherwise(F.col("ancestor_similarity")).alias("similarity"),
+        F.coalesce("similarity", F.when(~is_own, F.col("ancestor_similarity"))).alias("similarity"),
         F.when(~is_own, F.col("ancestor")).alias("inherited_from"),
     )
 
@@ -103,7 +103,7 @@ def _located(files: DataFrame, cues: str) -> DataFrame:
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """Each different ``term`` of each ``text`` with its damped frequency ``tf``, without a shuffle."""
+    """Each ``term`` of each ``text`` with its damped frequency ``tf``, without a shuffle."""
     same_versions = F.regexp_replace(F.lower("text"), r"(?<=\d)\.0\b", "")
     words = F.regexp_extract_all(same_versions, F.lit(_TERM), 0)
     following = F.slice("words", 2, F.size("words"))
@@ -114,7 +114,8 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
         "starts",
         F.slice("starts", 2, F.size("starts")),
         lambda start, end: F.struct(
-            terms[start].alias("term"), (1 + F.ln(F.coalesce(end, F.size(terms)) - start)).alias("tf")
+            terms[start].alias("term"),
+            (1 + F.ln(F.coalesce(end, F.size(terms)) - start)).alias("tf"),
         ),
     )
     return (
@@ -126,7 +127,7 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _template_index(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """For each term of the templates: its ``idf``, and its weight in each template's unit vector."""
+    """Each term of the templates, its ``idf``, and its weight in each template's unit vector."""
     records = [{"template_no": at, "text": template.text} for at, template in enumerate(templates)]
     texts = constant_rows(spark, records, "template_no: int, text: string")
     idf = f"1 + ln({len(templates) + 1} / (count(*) OVER (PARTITION BY term) + 1))"

@@ -15,14 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.llm.documents import KEY, key_columns, keyed
+from delaylake.llm.documents import KEY, evenly_spaced, key_columns, keyed
 from delaylake.llm.frames import stepwise
 from delaylake.operators.lookup import Lookup
 from delaylake.tables.scratch import measured_snapshot, snapshot
 
 FIELD = "<*>"
 
-_UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 _LINE = (*KEY, "line_no")
 
@@ -109,7 +108,7 @@ def _with_common_band(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     """The lines that can belong to a recurring template, found without counting every token.
 
     A line with at most f fields is cut into f + 1 bands. One of them has no field, so all lines of
-    its template have that band in the same leaf. Ordinary prose has no band in common with anything.
+    its template have that band in the same leaf. Lines of ordinary prose share no band.
     """
     tokenised = (
         texts.select(*KEY, F.posexplode(_lines_of("text")).alias("line_no", "line"))
@@ -134,23 +133,21 @@ def _generalised(different: DataFrame, rules: TemplateRules) -> DataFrame:
     Those with at most half its support are the fields.
     """
     lines = different.withColumn("tokens", _tokens(F.col("line"))).withColumn("leaf", _leaf(rules))
-    places = lines.select(
-        "line_key", "texts", "leaf", F.posexplode("tokens").alias("position", "token")
-    ).select("line_key", "texts", "position", F.xxhash64("leaf", "position", "token").alias("place"))
+    places = lines.select("line_key", "texts", "leaf", F.posexplode("tokens").alias("at", "token"))
+    places = places.withColumn("place", F.xxhash64("leaf", "at", "token"))
     shared = places.groupBy("place").agg(F.sum("texts").alias("support")).where("support > 1")
-    support = F.struct("position", F.coalesce("support", F.lit(1)).alias("support"))
+    support = F.struct("at", F.coalesce("support", F.lit(1)).alias("support"))
     supports = (
         Lookup.store(shared)
-        .joined_to(places.drop("texts"), ["place"], "left")
+        .joined_to(places, ["place"], "left")
         .groupBy("line_key")
         .agg(F.sort_array(F.collect_list(support))["support"].alias("supports"))
     )
     typical = F.sort_array("supports")[_fields_allowed(rules)]
-    beside_typical = F.arrays_zip("supports", F.array_repeat(typical, F.size("tokens")).alias("bar"))
+    bars = F.array_repeat(typical, F.size("tokens"))
+    is_field = F.zip_with("supports", bars, lambda support, bar: 2 * support <= bar)
     template = F.zip_with(
-        "tokens",
-        beside_typical,
-        lambda token, at: F.when(2 * at["supports"] <= at["bar"], FIELD).otherwise(token),
+        "tokens", is_field, lambda token, varies: F.when(varies, FIELD).otherwise(token)
     )
     return (
         lines.join(supports, "line_key")
@@ -187,7 +184,7 @@ def _lines_of(text: str) -> Column:
 
 def _masked(line: Column) -> Column:
     """The line's tokens with one space between them, and those that hold a digit as fields."""
-    spaced = F.trim(F.regexp_replace(line, _UNEVEN_SPACE, " "))
+    spaced = F.trim(evenly_spaced(line))
     masked = F.regexp_replace(spaced, _TOKEN_WITH_DIGIT, FIELD)
     needs_work = line.rlike(r"[0-9\x09-\x0D]") | line.contains("  ")
     return F.when(needs_work, masked).otherwise(F.trim(line))

@@ -130,7 +130,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values`` where rows may repeat. numpy does that fast only in one dimension."""
+    """``table[rows] += values`` where rows may repeat. numpy is fast at it only when flat."""
     width = table.shape[1]
     cells = rows.reshape(-1, 1) * width + np.arange(width)
     np.add.at(table.reshape(-1), cells.ravel(), values.ravel())

@@ -190,7 +190,8 @@ def _round_to_copies(rated: DataFrame, targets: Sequence[float], seed: int) -> D
         return F.floor("rate").cast("int") + rounds_up.cast("int")
 
     starts = range(0, _ONE_COPY, _ONE_COPY // _STARTS_TRIED)
-    outcomes = summed.groupBy("source_no").agg(*(F.sum(F.col("size") * copies(at)) for at in starts))
+    words_taken = (F.sum(F.col("size") * copies(start)) for start in starts)
+    outcomes = summed.groupBy("source_no").agg(*words_taken)
     best = [
         min(zip(starts, taken), key=lambda tried: abs(tried[1] - targets[index]))[0]
         for index, *taken in sorted(outcomes.collect())

@@ -60,12 +60,13 @@ def format_preferences(
     is_past_fork = F.coalesce(F.col("part") > F.col("fork_part"), F.lit(False))
     shared = F.col("shared")
     nothing = F.slice(shared, 1, 0)
+    in_both = F.when(is_past_fork, shared).otherwise(nothing)
     split = forks.joined_to(parts, ["conv_id"]).select(
         "conv_id",
         "part",
         "is_usable",
         F.when(is_past_fork, nothing).otherwise(shared).alias("prompt"),
-        *(F.concat(F.when(is_past_fork, shared).otherwise(nothing), side).alias(side) for side in SIDES),
+        *(F.concat(in_both, side).alias(side) for side in SIDES),
     )
 
     def has_mark(turn: Column) -> Column:
@@ -112,7 +113,7 @@ def tokenize_preferences(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _paired_parts(
     chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, turns_per_part: int
 ) -> DataFrame:
-    """For each part: the turns that both sides begin it with, as ``shared``, and each side's rest."""
+    """For each part: the ``shared`` turns that both sides begin it with, and each side's rest."""
     number = F.coalesce(F.col("turn").cast("long"), F.lit(0))
     role = F.coalesce("role", F.lit(template.missing_role))
     turn = F.struct(number.alias("number"), role.alias("role"), text_or_empty().alias("text"))

@@ -2,6 +2,7 @@
 
 import os
 from itertools import pairwise
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -26,12 +27,12 @@ def test_any_cuts_concatenate_to_the_ids_of_the_whole(vocabulary, tokenizer, run
     assert concatenate(parts, vocabulary).tolist() == tokenizer.encode(text).ids
 
 
-def test_a_join_in_prose_encodes_only_a_small_window_again(vocabulary, monkeypatch):
-    text, encode, windows = prose(0, 20_000), Vocabulary.encode, []
+def test_a_join_in_prose_encodes_only_a_small_window_again(vocabulary):
+    text = prose(0, 20_000)
     halves = [vocabulary.encode(text[:70_003]), vocabulary.encode(text[70_003:])]
-    monkeypatch.setattr(Vocabulary, "encode", lambda *call: windows.append(call[1]) or encode(*call))
-    concatenate(halves, vocabulary)
-    assert sum(map(len, windows)) < 200
+    with mock.patch.object(Vocabulary, "encode", side_effect=vocabulary.encode) as encode:
+        concatenate(halves, vocabulary)
+    assert 0 < sum(len(call.args[0]) for call in encode.call_args_list) < 200
 
 
 @pytest.mark.parametrize("leaf_bytes", [LEAF_BYTES, 200])

@@ -56,9 +56,9 @@ def test_the_model_beats_the_counts_on_held_out_text_and_minds_the_order(spark):
     unseen = patterned(1000)
     held_out = documents(spark, enumerate(map(" ".join, [unseen, unseen[::-1]])))
     scores = score_documents(held_out, train_language_model(train))
-    (_, base, score), (_, same_base, reversed_score) = values(scores, "doc_id", "base_score", "score")
+    (_, base, score), (_, same_base, backwards) = values(scores, "doc_id", "base_score", "score")
     assert base == pytest.approx(same_base)
-    assert reversed_score < base < 2 * score
+    assert backwards < base < 2 * score
 
 
 def test_probabilities_add_up_to_one_over_all_words_and_the_unseen_one(spark):

@@ -70,8 +70,9 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     def cosine(text, known):
         return sum(own * unit_vector(known).get(term, 0) for term, own in unit_vector(text).items())
 
-    best = [max((round(cosine(text, known), 6), name) for name, known in templates) for text in texts]
-    scanned = scan_licenses(files(spark, *((None, None, text) for text in texts)), templates, 0, ".")
+    best = [max((round(cosine(own, text), 6), name) for name, text in templates) for own in texts]
+    pathless = files(spark, *((None, None, text) for text in texts))
+    scanned = scan_licenses(pathless, templates, min_similarity=0, cues=".")
     assert [row[1:] for row in values(scanned, "doc_id", "similarity", "license")] == best
 
 
@@ -92,7 +93,8 @@ def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark):
         ("b", "two/LICENSE-2.0.txt", APACHE_NOTICE): ("Apache-2.0", "license_file", None),
         ("b", "two/x", ""): ("Apache-2.0 AND MIT", "inherited", "two"),
     }
-    found = values(scan_licenses(files(spark, *tree)), "doc_id", "license", "basis", "inherited_from")
+    scanned = scan_licenses(files(spark, *tree))
+    found = values(scanned, "doc_id", "license", "basis", "inherited_from")
     assert [row[1:] for row in found] == list(tree.values())
 
 

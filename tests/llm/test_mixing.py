@@ -44,7 +44,8 @@ def test_rates_are_tilted_exponentially_and_meet_the_targets(docs):
         assert abs(sum(row.taken for row in rows) - target) <= 0.002 * target
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 3 for row in rows)
     for source in ("hot", "plain", None):
-        tilts = [math.log(row.rate) / row.size for row in groups[source] if row.size and row.rate < 3]
+        uncapped = [row for row in groups[source] if row.size and row.rate < 3]
+        tilts = [math.log(row.rate) / row.size for row in uncapped]
         assert tilts == pytest.approx([tilts[0]] * len(tilts))
     assert {row.copies for row in groups["tiny"] if row.size} == {3}
     assert {row.copies for row in groups["unwanted"]} == {0}

@@ -30,7 +30,8 @@ def test_random_pairs_match_brute_force(spark, turns_per_part):
         count = draw.randint(least, 4)
         return [(draw.choice(["user", "assistant"]), draw.choice(["é😀", ""])) for _ in range(count)]
 
-    pairs = [[start + some_turns(0) for _ in SIDES] for start in (some_turns(1) for _ in range(200))]
+    starts = [some_turns(1) for _ in range(200)]
+    pairs = [[start + some_turns(0) for _ in SIDES] for start in starts]
     tables = (
         [(key, at, *turn) for key, pair in enumerate(pairs) for at, turn in enumerate(pair[side])]
         for side in range(2)
@@ -42,7 +43,8 @@ def test_random_pairs_match_brute_force(spark, turns_per_part):
 
     for key, pair in enumerate(pairs):
         fork, rows = len(commonprefix(pair)), parts[key]
-        answers = [[f"{text}>" for role, text in side[fork:] if role == "assistant"] for side in pair]
+        rests = [side[fork:] for side in pair]
+        answers = [[f"{text}>" for role, text in rest if role == "assistant"] for rest in rests]
         assert "".join(row.prompt for row in rows) == rendered(pair[0][:fork])
         assert sum(row.prompt_turns for row in rows) == fork
         assert {row.is_usable for row in rows} == {all(answers)}
@@ -77,7 +79,9 @@ def test_odd_turns_have_their_stated_results(spark):
         (2, 0, "assistant", "x > y"),
         (None, 0, "user", "lost"),
     )
-    rejected = turns(spark, (1, 0, "unknown", ""), (1, 1, "assistant", "a"), (1, 2, "assistant", "c"))
+    rejected = turns(
+        spark, (1, 0, "unknown", ""), (1, 1, "assistant", "a"), (1, 2, "assistant", "c")
+    )
     pairs = format_preferences(with_clashing_columns(chosen), rejected, SHORT)
     assert values(pairs, "conv_id", "prompt", *SIDES, "is_usable", "has_marks") == [
         (1, "<unknown:> <assistant:a> ", "<assistant:b> ", "<assistant:c> ", True, False),

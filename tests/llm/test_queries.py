@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from delaylake.llm import queries
 from delaylake.llm.licenses import scan_licenses
-from tests.builders import values
+from tests.builders import stored_in_scratch, values
 from tests.compare import assert_matches_sql, connect
-from tests.llm.corpora import in_order, plan_of, stored_plans, tuples
+from tests.llm.corpora import in_order, plan_of, tuples
 
 STATED = [
     (queries.repetition_quality, queries.BASE_QUALITY_MEASURES_SQL),
@@ -51,7 +51,7 @@ def test_the_columns_that_sql_can_state(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir).select(stated), sql, data_dir)
 
 
-def test_the_digests_are_those_of_the_library_ids_and_of_the_text(spark, data_dir, texts, tokenizer):
+def test_the_digests_are_of_the_library_ids_and_the_text(spark, data_dir, texts, tokenizer):
     def digests(text):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         return len(ids), *(sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), text))
@@ -93,6 +93,7 @@ def test_no_files_have_no_licences(spark, no_docs, tmp_path):
 
 @pytest.mark.parametrize("query", [*BUILT_IN_ONLY, scan_as_files])
 def test_no_step_leaves_the_jvm_or_joins_without_keys(spark, small_dir, query):
-    with stored_plans() as plans:
-        plans.append(plan_of(query(spark, small_dir)))
-    assert not re.findall("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
+    with stored_in_scratch() as steps:
+        steps.append(query(spark, small_dir))
+    plans = "".join(map(plan_of, steps))
+    assert not re.findall("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plans)
