@@ -13,7 +13,9 @@ from delaylake.tables.scratch import measured_snapshot, snapshot
 _NEGLIGIBLE = 1e-9
 
 
-def find_communities(edges: DataFrame, resolution: float = 1.0, max_sweeps: int = 1000) -> DataFrame:
+def find_communities(
+    edges: DataFrame, resolution: float = 1.0, max_sweeps: int = 1000
+) -> DataFrame:
     """Give each ``node`` a ``community``, such that no move and no merge would raise modularity.
 
     Edges have a non-null ``src`` and ``dst`` and a positive ``weight``; direction is ignored. A

@@ -66,7 +66,7 @@ class Batch:
         """Store this batch's rows for a table, and now and then compact those of earlier batches.
 
         So a table has few segments however long the stream runs. If another job is rewriting it,
-        the compaction is left for next time. What ``earlier`` gave for the table is void after this.
+        the compaction is left for next time. This voids what ``earlier`` gave for the table.
         """
         segments.write(rows, table, self.segment)
         if self.number and self.number % SEGMENTS_BEFORE_COMPACTING == 0:

@@ -110,7 +110,8 @@ def _as_state(sums: DataFrame, closed_before: int, times: Mapping[int, clocks.Cl
 
 
 def _read_state(carried: DataFrame) -> tuple[int, dict[int, clocks.Clock]]:
-    closed_before, saved = carried.select("closed_before", "clocks").first() or (_NOTHING_CLOSED, "{}")
+    state = carried.select("closed_before", "clocks").first()
+    closed_before, saved = state or (_NOTHING_CLOSED, "{}")
     return closed_before, {int(key): clocks.Clock(*each) for key, each in json.loads(saved).items()}
 
 

@@ -156,7 +156,7 @@ def test_no_single_move_and_no_merge_improves_the_regions(history):
 
 
 def test_a_ring_of_triangles_is_merged_on_a_second_level(spark):
-    weights = Counter((3 * n + a, 3 * n + b) for n in range(30) for a, b in combinations(range(3), 2))
+    weights = Counter(ends for n in range(30) for ends in combinations(range(3 * n, 3 * n + 3), 2))
     weights += Counter((3 * n, (3 * n + 4) % 90) for n in range(30))
     edges = frame(spark, [(*ends, 1) for ends in weights], "src int, dst int, weight int")
     regions = dict(values(find_communities(edges), "node", "community"))

@@ -55,7 +55,8 @@ def test_the_folder_backlog_counts_neither_gaps_nor_skipped_messages(spark, tmp_
 
 
 def test_the_folder_backlog_opens_no_file_twice(spark, tmp_path):
-    topic, progress = FolderTopic(str(tmp_path / "topic"), Start.EARLIEST), str(tmp_path / "progress")
+    topic = FolderTopic(str(tmp_path / "topic"), Start.EARLIEST)
+    progress = str(tmp_path / "progress")
     topic.publish(messages(spark, message(0), message(1)))
     assert topic.unread(spark, progress, stored=0) == 2
     [counted] = tmp_path.glob("topic/*.parquet")
