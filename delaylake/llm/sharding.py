@@ -39,7 +39,7 @@ def assign_shards(
 
     The result depends on the keys and ids only, not on how the rows are partitioned. Rows that tie
     on both get slots of their own, in no set order. Columns named ``shard`` or ``slot`` are
-    replaced. All other columns travel through the shuffles, so leave out those that are not needed.
+    replaced. All other columns travel through the shuffles, so for texts use ``write_shards``.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
@@ -56,9 +56,30 @@ def assign_shards(
                 loads[shard] = min(loads[shard] + asking, capacities[shard])
             placed.append(queued.where("slot < capacity"))
             waiting = queued.where("slot >= capacity").select(*points.columns)
+    return reduce(DataFrame.union, placed).select(*_own_columns(rows), "shard", "slot")
+
+
+def write_shards(
+    rows: DataFrame, folder: str, shards: int, key: Column | str = "doc_id", slack: float = 0.0
+) -> None:
+    """Write rows to a new folder as Parquet, with a subfolder ``shard=N`` for each shard with rows.
+
+    The rows get their ``slot`` and lie in its order. Only keys take part in the placing, and
+    several tasks share the writing of a large shard.
+    """
+    with stepwise(rows.sparkSession):
+        keyed = rows.select(F.monotonically_increasing_id(), "doc_id", key, F.struct("*"))
+        numbered = snapshot(keyed.toDF("row_no", "doc_id", "key", "row"))
+        places = assign_shards(numbered.drop("row"), shards, "key", slack)
+        placed = numbered.select("row_no", "row").join(places, "row_no")
+        ordered = placed.select(*_own_columns(rows), "shard", "slot").orderBy("shard", "slot")
+        ordered.write.partitionBy("shard").parquet(folder)
+
+
+def _own_columns(rows: DataFrame) -> list[Column]:
+    """The columns of the rows, out of the struct ``row``, but for those that are replaced."""
     passed = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
-    columns = [F.col("row")[name].alias(name) for name in passed]
-    return reduce(DataFrame.union, placed).select(*columns, "shard", "slot")
+    return [F.col("row")[name].alias(name) for name in passed]
 
 
 def _capacities(rows: int, shards: int, slack: float) -> dict[int, int]:

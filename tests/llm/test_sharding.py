@@ -3,11 +3,12 @@
 from bisect import bisect_left
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from delaylake.llm import sharding
-from delaylake.llm.sharding import assign_shards
+from delaylake.llm.sharding import assign_shards, write_shards
 from delaylake.session import session_setting
 from tests.builders import values
 from tests.llm.corpora import tuples
@@ -69,3 +70,13 @@ def test_odd_rows_keep_their_columns_in_more_shards_than_rows(odd_docs):
     placed = assign_shards(odd_docs.withColumn("SLOT", F.lit("old")), 20, virtual_nodes=8)
     assert_even_and_gapless(placed, 20)
     assert [row[:-2] for row in tuples(placed)] == tuples(odd_docs)
+
+
+def test_written_shards_hold_every_row_in_its_place(spark, odd_docs, tmp_path):
+    write_shards(odd_docs, str(tmp_path / "shards"), 3, key="text")
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert [row[:-2] for row in tuples(written)] == tuples(odd_docs)
+    places = ("doc_id", "text", "shard", "slot")
+    assert values(written, *places) == values(assign_shards(odd_docs, 3, key="text"), *places)
+    for shard in tmp_path.glob("shards/shard=*"):
+        assert pq.read_table(sorted(shard.glob("*.parquet")))["slot"].to_pylist() == list(range(6))
