@@ -78,3 +78,11 @@ def test_odd_rows_pass_through_with_all_their_columns(spark):
     cleaned = [(n, prose(n, 9) if n else "") for n, _ in planted]
     assert [row[:2] for row in found] == in_order([row[:2] for row in ODD_ROWS] + cleaned)
     assert {row[5:] for row in found} == {CLASHING}
+
+
+def test_a_text_of_very_many_lines_is_cleaned_to_its_end(spark):
+    endless = "\n".join([FOOTER] * 100_000 + ["the last line stays"])
+    cleaned = dedup_lines(documents(spark, [*with_footer(range(5)), (9, endless)]))
+    assert values(cleaned.where("doc_id = 9"), "text", "n_lines") == [
+        ("the last line stays", 100_001)
+    ]
