@@ -53,10 +53,11 @@ def advance(clocks: Mapping[int, Clock], messages: DataFrame) -> dict[int, Clock
 
 
 def slowest(clocks: Mapping[int, Clock], idle_after: int) -> int | None:
-    """The time that all partitions have reached; None while one of them shows none yet.
+    """The time that all partitions' clocks have reached, or None if there is no clock yet.
 
-    A partition that has been silent for idle_after, while others were heard, is not waited for.
+    A partition is not waited for before it has sent enough messages to show a time, nor once it has
+    been silent for idle_after while others were heard.
     """
     now = max((clock.heard_at for clock in clocks.values()), default=0)
-    times = [clock.time for clock in clocks.values() if now - clock.heard_at <= idle_after]
-    return None if None in times else min(times, default=None)
+    times = {clock.time for clock in clocks.values() if now - clock.heard_at <= idle_after}
+    return min(times - {None}, default=None)

@@ -152,8 +152,9 @@ def test_a_refresh_looks_at_the_live_table_alone_and_shows_every_airline(spark,
     run("ingest-export", tmp_path / "old")
     run("import-live", "old", tmp_path / "old")
     # The interrupt is made up for the test: it ends the panel after its third refresh.
+    pauses = mock.Mock(sleep=mock.Mock(side_effect=[None, None, KeyboardInterrupt]))
     with (
-        mock.patch.object(dashboard.time, "sleep", side_effect=[None, None, KeyboardInterrupt]),
+        mock.patch.object(dashboard, "time", pauses),
         mock.patch.object(catalog, "sync_partitions", wraps=catalog.sync_partitions) as sync,
     ):
         shown = run("panel", exit_code=130)
