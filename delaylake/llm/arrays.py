@@ -82,6 +82,11 @@ def joined_ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
 
 
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Which of so many equal ranges each unsigned 64-bit hash lies in."""
+    return ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+
+
 def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Segments as an Arrow array of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -2,8 +2,9 @@
 
 1. A census of all shingles rules out the documents with too many that nobody else has.
 2. Among the rest, equal sets become one node, however many copies there are.
-3. Adaptive multi-match prefixes gather the candidates (``prefixes``).
-4. The candidates' sets are intersected in tiles of bounded size (``verification``).
+3. Their shingles are ordered from rare to frequent (``ordering``).
+4. Adaptive multi-match prefixes gather the candidates (``prefixes``).
+5. The candidates' sets are intersected in tiles of bounded size (``verification``).
 
 A document's set holds its different runs of ``width`` words, with A-Z in lower case. A text with
 fewer words has its whole sequence as the one shingle. A text without words, or null, has the empty
@@ -16,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.llm import prefixes, shingles, verification
+from delaylake.llm import ordering, prefixes, shingles, verification
 from delaylake.llm.documents import KEY, key_columns, repeat_rows
 from delaylake.llm.frames import stepwise
 from delaylake.operators.components import connected_components
@@ -104,7 +105,7 @@ def _find_candidates(docs: DataFrame, width: int, percent: int) -> _Candidates:
         .agg(F.expr(f"min({_PRECEDENCE}) AS first"), F.first("shingles").alias("shingles"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    prefixed = snapshot(prefixes.with_prefixes(sets, percent))
+    prefixed = snapshot(prefixes.with_prefixes(ordering.by_frequency(sets), percent))
     neighbourhoods = snapshot(prefixes.neighbourhoods(prefixed, percent))
     return _Candidates(loners, suspects, sets, prefixed, neighbourhoods)
 

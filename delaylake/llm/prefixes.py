@@ -20,36 +20,19 @@ MAX_PAIRED_HOLDERS = 32
 _SHINGLES_PER_POSTING = 16
 
 
-def with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Order the ``shingles`` of each set (``node``, ``size``) and choose its prefix.
+def with_prefixes(ordered: DataFrame, percent: int) -> DataFrame:
+    """Choose the prefix of each set that ``ordering.by_frequency`` gives.
 
-    Shingles that no other set has come first in the order and match nothing, so they are left out,
-    and so are the sets that have too many of them. ``holders`` has the frequency of each shingle of
-    the prefix, ``matches`` is m, and ``centrality`` is highest in the middle of a group of copies.
+    ``matches`` is its m, and ``holders`` is cut to the length of the prefix. Sets that share too
+    few shingles with anyone are left out.
     """
-    postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    ordered = (
-        Lookup.store(shared)
-        .joined_to(postings, ["shingle"])
-        .repartition("node")
-        .groupBy("node", "size")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ordered"),
-            F.sum(F.floor(F.log2("holders"))).alias("commonness"),
-        )
-        .withColumn("overlap", F.expr(f"int((size * {percent} + 99) div 100)"))
-        .withColumn("slack", F.size("ordered") - F.col("overlap"))
+    return (
+        ordered.withColumn("overlap", F.expr(f"int((size * {percent} + 99) div 100)"))
+        .withColumn("slack", F.size("shingles") - F.col("overlap"))
         .where("slack >= 0")
         .withColumn("matches", _cheapest_matches())
-    )
-    return ordered.select(
-        "node",
-        "size",
-        "matches",
-        (F.col("commonness") / F.col("size")).alias("centrality"),
-        F.slice("ordered.holders", 1, F.col("slack") + F.col("matches")).alias("holders"),
-        F.col("ordered.shingle").alias("shingles"),
+        .withColumn("holders", F.slice("holders", 1, F.col("slack") + F.col("matches")))
+        .drop("overlap", "slack")
     )
 
 
@@ -85,7 +68,7 @@ def _cheapest_matches() -> Column:
     """The m of least estimated cost. Of p postings, at most p / m partners can have m matches."""
 
     def cost(matches: Column) -> Column:
-        holders = F.slice("ordered.holders", 1, F.col("slack") + matches)
+        holders = F.slice("holders", 1, F.col("slack") + matches)
         postings = F.aggregate(holders, F.lit(0.0), lambda total, count: total + count - 1)
         verifying = postings / matches * F.col("size") / _SHINGLES_PER_POSTING
         return F.struct((postings + verifying).alias("cost"), matches.alias("matches"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from delaylake.llm.arrays import (
     Words,
     as_lists,
+    bucket_of,
     offsets_of,
     owners_of,
     run_starts,
@@ -98,7 +99,7 @@ def _send_shingles(
         is_needed = np.ones(len(hashes), bool)
         is_needed[order[2:]] = hashes[order[2:]] != hashes[order[:-2]]
         hashes, owners = hashes[is_needed], ids[owners_of(offsets)[is_needed]]
-        yield _pack(_bucket_of(hashes, buckets), False, owners, hashes)
+        yield _pack(bucket_of(hashes, buckets), False, owners, hashes)
 
         # A null id reports twice, which makes its key ambiguous.
         reports = 1 + batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
@@ -166,9 +167,5 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> 32)) * _SCRAMBLER
 
 
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-
-
 def _home_bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
-    return _bucket_of(_scrambled(ids.view(np.uint64)), buckets)
+    return bucket_of(_scrambled(ids.view(np.uint64)), buckets)

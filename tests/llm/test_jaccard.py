@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from delaylake.llm import prefixes, shingles, verification
+from delaylake.llm import ordering, prefixes, shingles, verification
 from delaylake.llm.jaccard import drop_near_copies, find_near_copies, jaccard_join
 from tests.builders import frame, values
 from tests.llm.corpora import (
@@ -133,6 +133,7 @@ def test_a_prefix_grows_over_cheap_shingles_and_stops_before_a_frequent_one(spar
     sets += [[*range(2000, 2012), *frequent[12:]], [*range(2000, 2012), *frequent[:88]]]
     sets += [list(range(3000, 3100)), list(range(3001, 3101))]
     nodes = frame(spark, list(enumerate(sets)), "node long, shingles array<long>")
-    prefixed = prefixes.with_prefixes(nodes.withColumn("size", F.lit(100).cast("long")), 90)
+    ordered = ordering.by_frequency(nodes.withColumn("size", F.lit(100).cast("long")))
+    prefixed = prefixes.with_prefixes(ordered, 90)
     chosen = prefixed.where("node IN (300, 302)").withColumn("length", F.size("holders"))
     assert values(chosen, "node", "matches", "length") == [(300, 2, 12), (302, 6, 15)]
