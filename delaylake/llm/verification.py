@@ -34,7 +34,6 @@ def spanning_links(members: DataFrame, prefixed: DataFrame, percent: int) -> Dat
     own_blocks = (
         large.joined_to(members, ["pivot"], "left")
         .select("pivot", block.alias("tile"), F.explode(F.array("node", "pivot")).alias("node"))
-        .repartition("node")
         .distinct()
         .withColumn("root", F.col("node"))
     )
