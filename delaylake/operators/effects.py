@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from delaylake.operators.frames import join_null_safe
+from delaylake.operators.frames import row_hash
 from delaylake.operators.lookup import Lookup
 from delaylake.tables.files import SharedPath
 from delaylake.tables.scratch import measured_snapshot
@@ -104,14 +104,15 @@ class EffectsModel:
         return cls(link, overall_mean, factors, effects)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted mean of the target to batch or streaming rows that have the factors."""
+        """Add the predicted mean of the target to rows that have the factors."""
         scored = rows
         for factor in self.factors:
-            effects = self.effects.for_join.where(F.col("factor") == factor).select(
-                F.col("level").alias("_level"), F.col("effect").alias(_effect(factor))
+            effects = self.effects.rows.where(F.col("factor") == factor).select(
+                row_hash(["level"]).alias("_level"), F.col("effect").alias(_effect(factor))
             )
             scored = scored.withColumn("_level", F.col(factor).cast("string"))
-            scored = join_null_safe(scored, effects, ["_level"], "left")
+            scored = scored.withColumn("_level", row_hash(["_level"]))
+            scored = Lookup(effects, self.effects.size).joined_to(scored, ["_level"], "left")
         shift = sum(F.coalesce(_effect(factor), F.lit(0.0)) for factor in self.factors)
         prediction = self.link.mean(self.link.score(F.lit(self.overall_mean)) + shift)
         return scored.select(*rows.columns, prediction.alias(name))

@@ -47,7 +47,7 @@ def fit_arrival_model(flights: DataFrame) -> EffectsModel:
 
 
 def predict_arrivals(model: EffectsModel, departures: DataFrame) -> DataFrame:
-    """Add ``predicted_arr_delay`` to batch or streaming flights that have a departure delay."""
+    """Add ``predicted_arr_delay`` to flights that have a departure delay."""
     scored = model.predict(_with_calendar(departures), "lost")
     predicted = (F.col("dep_delay") + F.col("lost")).alias("predicted_arr_delay")
     return scored.select(*departures.columns, predicted)

@@ -1,5 +1,7 @@
 """Streams that set each live flight against what history says."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from delaylake.functions.measures import is_known
 from delaylake.functions.messages import parse_flights
 from delaylake.operators.effects import EffectsModel
+from delaylake.operators.frames import from_records
 from delaylake.operators.lookup import Lookup
 from delaylake.plans import predictions, routes
 from delaylake.schema import CODES, POSITION, ROUTE
-from delaylake.streaming.batches import Run, start_appending
+from delaylake.streaming import batches
+from delaylake.streaming.batches import Run
+from delaylake.tables import segments
 
 
 def start_route_alerts(
@@ -21,13 +26,16 @@ def start_route_alerts(
     History is summed up once, when the job starts.
     """
     regular = routes.quality(history).select(*ROUTE, F.col("avg_dep_delay").alias("usual_delay"))
-    alerts = (
-        parse_flights(messages)
-        .join(Lookup.store(regular.where(is_known("usual_delay"))).for_join, list(ROUTE))
-        .where(F.col("dep_delay") > F.col("usual_delay") + excess_minutes)
-        .select(*POSITION, *CODES, "dep_delay", "usual_delay")
-    )
-    return start_appending(alerts, table, run)
+    usual = Lookup.store(regular.where(is_known("usual_delay")))
+
+    def alerts(flights: DataFrame) -> DataFrame:
+        return (
+            usual.joined_to(flights, ROUTE, salt="msg_offset")
+            .where(F.col("dep_delay") > F.col("usual_delay") + excess_minutes)
+            .select(*POSITION, *CODES, "dep_delay", "usual_delay")
+        )
+
+    return _start_joining(parse_flights(messages), alerts, table, run)
 
 
 def start_arrival_scoring(
@@ -35,7 +43,18 @@ def start_arrival_scoring(
 ) -> StreamingQuery:
     """Append the arrival delay that a saved model predicts for each flight that has departed."""
     model = EffectsModel.load(messages.sparkSession, model_folder)
-    departed = parse_flights(messages).where(is_known("dep_delay"))
-    scored = predictions.predict_arrivals(model, departed)
-    shown = scored.select(*POSITION, "dep_delay", "arr_delay", "predicted_arr_delay")
-    return start_appending(shown, table, run)
+
+    def scored(departed: DataFrame) -> DataFrame:
+        predicted = predictions.predict_arrivals(model, departed)
+        return predicted.select(*POSITION, "dep_delay", "arr_delay", "predicted_arr_delay")
+
+    return _start_joining(parse_flights(messages).where(is_known("dep_delay")), scored, table, run)
+
+
+def _start_joining(
+    flights: DataFrame, join: Callable[[DataFrame], DataFrame], table: str, run: Run
+) -> StreamingQuery:
+    """Join each batch by itself, since only then can its frequent keys be found and salted."""
+    spark = flights.sparkSession
+    segments.create(spark, table, join(from_records(spark, [], flights.schema)).schema)
+    return batches.start(flights, run, lambda batch: batch.append(join(batch.rows), table))

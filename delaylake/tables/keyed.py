@@ -50,4 +50,5 @@ def read(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, table: str) -> None:
-    catalog.overwrite_partitions(rows.repartition(SHARD), table)
+    """A small shard becomes one file, and adaptive execution splits a large one among tasks."""
+    catalog.overwrite_partitions(rows.hint("rebalance", SHARD), table)
