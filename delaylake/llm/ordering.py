@@ -27,7 +27,7 @@ _SHINGLES_PER_BLOCK = 2**20
 
 
 def by_frequency(sets: DataFrame) -> DataFrame:
-    """Order the ``shingles`` of each set (``node``, ``size``), and give their numbers of ``holders``.
+    """Order the ``shingles`` of each set (``node``, ``size``), and count each one's ``holders``.
 
     Shingles that no other set has would come first and match nothing, so they are left out.
     ``centrality``, the mean log frequency, is highest in the middle of a group of near copies.

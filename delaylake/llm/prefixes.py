@@ -61,7 +61,8 @@ def neighbourhoods(prefixed: DataFrame, percent: int) -> DataFrame:
         F.expr(f"(reach - position) * {100 + percent} div {percent} - size").alias("max_partner"),
     )
     is_rare = F.col("holders") <= MAX_PAIRED_HOLDERS
-    return _by_matches(postings.where(is_rare)).union(_by_pivot(postings.where(~is_rare))).distinct()
+    members = _by_matches(postings.where(is_rare)).union(_by_pivot(postings.where(~is_rare)))
+    return members.distinct()
 
 
 def _cheapest_matches() -> Column:

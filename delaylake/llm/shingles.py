@@ -27,12 +27,15 @@ from delaylake.llm.frames import shuffle_width
 # 2**64 divided by the golden ratio, the usual multiplier for scrambling bits.
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 _TEXT_BYTES_PER_BUCKET = 16 * 2**20
-# The census shuffles packed arrays, since a row for each shingle would cost five times as much.
+_SETS = """
+    doc_id long, id_key long, content_key long, set_key binary, size long, shingles array<long>
+"""
+# The census shuffles packed arrays, since a row for each shingle would cost far more.
 _PARCELS = "bucket int, holds_sizes boolean, owners binary, values binary"
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``KEY``, the hashed ``shingles``, their number ``size`` and a 128-bit ``set_key``."""
+    """``doc_id``, ``KEY``, the set of hashed ``shingles``, its ``size`` and 128-bit ``set_key``."""
 
     def to_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -45,10 +48,8 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
             }
             yield pa.record_batch({name: batch[name] for name in ("doc_id", *KEY)} | found)
 
-    return docs.select(F.col("doc_id").cast("long"), *key_columns(), "text").mapInArrow(
-        to_sets,
-        "doc_id long, id_key long, content_key long, set_key binary, size long, shingles array<long>",
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), *key_columns(), "text")
+    return texts.mapInArrow(to_sets, _SETS)
 
 
 def hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

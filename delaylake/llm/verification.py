@@ -29,7 +29,8 @@ def spanning_links(members: DataFrame, prefixed: DataFrame, percent: int) -> Dat
     pivot need never meet each other, and in a large group of copies that is nearly all of them.
     Only the others are then verified against every block.
     """
-    large = Lookup.store(members.groupBy("pivot").agg(_blocks().alias("blocks")).where("blocks > 1"))
+    sizes = members.groupBy("pivot").agg(_blocks().alias("blocks"))
+    large = Lookup.store(sizes.where("blocks > 1"))
     block = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
     own_blocks = (
         large.joined_to(members, ["pivot"], "left")
@@ -42,7 +43,7 @@ def spanning_links(members: DataFrame, prefixed: DataFrame, percent: int) -> Dat
         split = large.joined_to(roots, ["pivot"]).where("node != pivot").drop("blocks")
         tiles = _block_pairs(split, is_open=F.col("root") != F.col("pivot"))
         roots = roots.union(snapshot(_in_tiles(tiles, prefixed, percent, _Tile.roots, _ROOTS)))
-    return roots.where("node != root").select(F.col("node").alias("src"), F.col("root").alias("dst"))
+    return roots.where("node != root").selectExpr("node AS src", "root AS dst")
 
 
 def all_links(members: DataFrame, prefixed: DataFrame, percent: int) -> DataFrame:

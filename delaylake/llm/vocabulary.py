@@ -12,8 +12,6 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from delaylake.errors import DelayLakeError
-
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How byte-level BPE splits text before it merges. The atomic group only saves backtracking.
@@ -39,7 +37,7 @@ class Vocabulary:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         settings = json.loads(file.read_bytes()) | {"truncation": None, "padding": None}
         if not _is_plain_byte_bpe(settings):
-            raise DelayLakeError(f"{file} is not a plain byte-level BPE with ids in merge order")
+            raise ValueError(f"{file} is not a plain byte-level BPE with ids in merge order")
         special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         alphabet = _byte_alphabet()
         ranks = {

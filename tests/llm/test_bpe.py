@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from delaylake.errors import DelayLakeError
 from delaylake.llm.bpe import LEAF_BYTES, concatenate, decoded, encode_documents
 from delaylake.llm.vocabulary import Vocabulary
 from tests.builders import frame, values
@@ -66,5 +65,5 @@ def test_decoding_any_ids_agrees_with_the_library(spark, vocabulary, tokenizer):
 
 
 def test_a_vocabulary_of_another_kind_is_refused(spark):
-    with pytest.raises(DelayLakeError, match="byte-level"):
+    with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.load(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
