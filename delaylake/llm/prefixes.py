@@ -39,30 +39,29 @@ def with_prefixes(ordered: DataFrame, percent: int) -> DataFrame:
 def neighbourhoods(prefixed: DataFrame, percent: int) -> DataFrame:
     """Groups of candidates (``pivot``, ``node``, ``size``) such that each similar pair shares one.
 
-    Take the first m shingles that a similar pair shares. If all are rare, the pair is found by
-    counting its matches. Otherwise both sets follow a frequent shingle to its most central holder,
-    which gathers a large group of copies in a few neighbourhoods without naming its pairs.
+    Take the first shingle that a similar pair shares. If it is rare, the pair is found by counting
+    its matches. Otherwise both sets follow it to its most central holder, which gathers a large
+    group of copies in a few neighbourhoods without naming its pairs.
     """
     prefix = F.arrays_zip("holders", F.slice("shingles", 1, F.size("holders")).alias("shingle"))
-    postings = prefixed.select(
-        "node",
-        "size",
-        "matches",
-        "centrality",
-        (F.size("shingles").cast("long") + F.col("matches") - 1).alias("reach"),
-        F.posexplode(prefix).alias("position", "posting"),
-    ).select(
-        "node",
-        "size",
-        "matches",
-        "centrality",
-        "posting.*",
-        # One of the first m matches this late leaves too little overlap for a larger partner.
-        F.expr(f"(reach - position) * {100 + percent} div {percent} - size").alias("max_partner"),
+    rare_in_prefix = F.size(F.filter("holders", lambda holders: holders <= MAX_PAIRED_HOLDERS))
+    postings = (
+        prefixed.withColumns({"shared": F.size("shingles"), "rare_in_prefix": rare_in_prefix})
+        .select("*", F.posexplode(prefix).alias("position", "posting"))
+        .selectExpr(
+            *("node", "size", "matches", "centrality", "posting.*"),
+            "shared - position AS from_here",
+            "shared - rare_in_prefix AS uncounted",
+        )
     )
     is_rare = F.col("holders") <= MAX_PAIRED_HOLDERS
-    members = _by_matches(postings.where(is_rare)).union(_by_pivot(postings.where(~is_rare)))
-    return members.distinct()
+    counted = _by_matches(postings.where(is_rare), percent)
+    return counted.union(_by_pivot(postings.where(~is_rare), percent)).distinct()
+
+
+def _max_partner(overlap: str, percent: int) -> Column:
+    """The largest set that is similar enough if the two share no more than this."""
+    return F.expr(f"({overlap}) * {100 + percent}L div {percent} - size")
 
 
 def _cheapest_matches() -> Column:
@@ -78,12 +77,17 @@ def _cheapest_matches() -> Column:
     return F.array_min(F.transform(choices, cost))["matches"]
 
 
-def _by_matches(postings: DataFrame) -> DataFrame:
-    """Each set with its candidates, under the smallest node among them; a clique is one group."""
+def _by_matches(postings: DataFrame, percent: int) -> DataFrame:
+    """Each set with its candidates, under the smallest node among them; a clique is one group.
+
+    A pair with too few matches stays only if its frequent shingles could make up the overlap.
+    """
+    postings = postings.withColumn("max_partner", _max_partner("from_here + matches - 1", percent))
     may_pair = """
         a.shingle = b.shingle AND a.node != b.node
         AND a.size <= b.max_partner AND b.size <= a.max_partner
     """
+    may_make_up = f"(count + uncounted) * {100 + percent} >= {percent} * (own.size + partner.size)"
     candidates = (
         postings.alias("a")
         .join(postings.alias("b").hint("merge"), F.expr(may_pair))
@@ -91,9 +95,10 @@ def _by_matches(postings: DataFrame) -> DataFrame:
             F.struct("a.node", "a.size").alias("own"),
             F.struct("b.node", "b.size").alias("partner"),
             F.least("a.matches", "b.matches").alias("required"),
+            F.least("a.uncounted", "b.uncounted").alias("uncounted"),
         )
         .count()
-        .where("count >= required")
+        .where(f"count >= required OR {may_make_up}")
     )
     members = F.array_append(F.collect_list("partner"), F.col("own"))
     return (
@@ -103,7 +108,9 @@ def _by_matches(postings: DataFrame) -> DataFrame:
     )
 
 
-def _by_pivot(postings: DataFrame) -> DataFrame:
+def _by_pivot(postings: DataFrame, percent: int) -> DataFrame:
+    postings = postings.where(f"100L * from_here >= {percent} * size")
+    postings = postings.withColumn("max_partner", _max_partner("from_here", percent))
     pivots = (
         postings.groupBy("shingle")
         .agg(

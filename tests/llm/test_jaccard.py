@@ -102,8 +102,9 @@ def test_dropping_leaves_one_unchanged_row_of_each_component(odd_docs):
     assert set(kept) < set(tuples(odd_docs)) and kept[0][5:] == CLASHING
 
 
-def test_a_large_group_of_near_copies_costs_no_more_than_its_size(spark, small_blocks, monkeypatch):
-    rows = [(n, f"{prose(0)} {prose(n + 1, 1)}") for n in range(400)]
+@pytest.mark.parametrize("most_changes", [1, 7])
+def test_a_large_group_of_near_copies_costs_no_more_than_its_size(spark, monkeypatch, most_changes):
+    rows = [(n, edited(prose(0, 200), n, 1 + n % most_changes)) for n in range(500)]
     verified, in_tiles = [], verification._in_tiles
 
     def counting(tiles, *others):
@@ -111,7 +112,9 @@ def test_a_large_group_of_near_copies_costs_no_more_than_its_size(spark, small_b
         return in_tiles(tiles, *others)
 
     monkeypatch.setattr(verification, "_in_tiles", counting)
-    assert set(values(find_near_copies(documents(spark, rows)), "component_id")) == {0}
+    monkeypatch.setattr(verification, "BLOCK_SETS", 8)
+    rows.append((500, prose(0, 200)))
+    assert tuples(find_near_copies(documents(spark, rows), 3, 90)) == all_components(rows, 3, 90)
     assert sum(verified) < 1.5 * len(rows)
 
 
