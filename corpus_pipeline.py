@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter, clean, deduplicate, mix and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they
-were given, whatever else those hold, and all return no rows for no rows.
+were given, whatever else those hold, and all return no rows for no rows. The first and the last
+stage run Python only when their result is written, so they leave the session set to small Arrow
+batches; ``run`` puts the setting back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +11,13 @@ from pyspark.sql import functions as F
 
 from delaylake.llm import jaccard, line_templates, mixing, quality, queries
 from delaylake.llm.documents import WORD
-from delaylake.llm.frames import stepwise
+from delaylake.llm.frames import SMALL_ARROW_BATCHES, stepwise
 from delaylake.tables.scratch import snapshot
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, null and empty texts among them."""
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     return quality.keep_good_documents(docs)
 
 
@@ -42,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row of the mix, with digests of the ids and of their decoding."""
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     return queries.with_round_trip(docs)
 
 

@@ -1,6 +1,5 @@
 """Batches of texts as flat numpy arrays, so that tasks need no Python loop over words."""
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,9 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# Working arrays take about twenty times the size of the text that they describe.
-_SLICE_BYTES = 2 * 2**20
-
 
 class Words(NamedTuple):
     """The words of some texts. Those of text i are ``codes[offsets[i]:offsets[i + 1]]``."""
@@ -35,23 +31,6 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
-def slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
-    """Cut texts or lists into (start, length) stretches of about 2 MiB, or one longer value."""
-    if pa.types.is_list(values.type):
-        sizes = 4 * pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)
-    else:
-        sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    starts = np.flatnonzero(run_starts(np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES))
-    return zip(starts.tolist(), np.diff(starts, append=len(values)).tolist())
-
-
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut by the size of their column ``text``."""
-    for batch in batches:
-        for start, length in slice_bounds(batch["text"]):
-            yield batch.slice(start, length)
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where segments of these lengths start, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -7,7 +7,8 @@ Short texts are their own single leaf and are encoded where they lie, without a
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.llm.arrays import as_lists, flat_lists, offsets_of, slice_bounds
+from delaylake.llm.arrays import as_lists, flat_lists, offsets_of
 from delaylake.llm.documents import text_or_empty
+from delaylake.llm.tasks import sliced_udf
 from delaylake.llm.vocabulary import Vocabulary
 
 LEAF_BYTES = 2**15
@@ -28,18 +30,29 @@ _WORD_END = re.compile(r"\S[\x20\x09-\x0D]")
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
+    docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES, round_trip: bool = False
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` for each row: exactly the ids of the text encoded in one piece.
 
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any
-    other. ``leaf_bytes`` decides only how finely the work on a long text is shared.
+    other. ``leaf_bytes`` decides only how finely the work on a long text is shared. A round trip
+    adds the column ``decoded``, without the second Python worker that ``decoded()`` would take.
     """
     if leaf_bytes < 2 * _LONGEST_CHARACTER:
         raise ValueError(f"leaf_bytes must be at least {2 * _LONGEST_CHARACTER}")
+
+    def result(to_ids: Callable[[Vocabulary, pa.Array], pa.Array], column: str) -> Column:
+        def finish(values: pa.Array) -> pa.Array:
+            ids = to_ids(vocabulary, values)
+            texts = {"decoded": _decode(vocabulary, ids)} if round_trip else {}
+            return pa.record_batch({"token_ids": ids} | texts).to_struct_array()
+
+        fields = "token_ids array<int>, decoded string" if round_trip else "token_ids array<int>"
+        return sliced_udf(finish, fields)(column).alias("result")
+
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
     is_long = F.length("text") > leaf_bytes
-    short = texts.where(~is_long).select("doc_id", encoded("text", vocabulary).alias("token_ids"))
+    short = texts.where(~is_long).select("doc_id", result(_encode, "text"))
 
     document = ("doc_id", "digest")
     leaves = (
@@ -51,21 +64,15 @@ def encode_documents(
     long = (
         leaves.groupBy(*document, "repeats")
         .agg(F.sort_array(F.collect_list("leaf"))["ids"].alias("leaves"))
-        .select("doc_id", "repeats", _concatenated("leaves", vocabulary).alias("token_ids"))
+        .select("doc_id", "repeats", result(_join_leaves, "leaves"))
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
     )
-    return short.union(long.select("doc_id", "token_ids"))
+    return short.union(long.select(short.columns)).select("doc_id", "result.*")
 
 
 def encoded(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The ids of a text that is short enough for one task. Null has none."""
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        raw = texts.cast(pa.large_binary())
-        return _id_lists([vocabulary.encode(_as_text(text.as_py() or b"")) for text in raw])
-
-    return encode(text)
+    return sliced_udf(partial(_encode, vocabulary), "array<int>")(text)
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -73,17 +80,7 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Bytes that are no UTF-8, as where ids were cut inside a character, become U+FFFD.
     """
-
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        texts = []
-        for bounds in slice_bounds(lists):
-            ids, offsets = flat_lists(lists.slice(*bounds))
-            raw = pc.binary_join(as_lists(vocabulary.spell(ids), offsets), b"")
-            texts.append(pa.array(map(_as_text, raw.to_pylist()), pa.string()))
-        return pa.concat_arrays(texts)
-
-    return decode(token_ids)
+    return sliced_udf(partial(_decode, vocabulary), "string")(token_ids)
 
 
 def concatenate(parts: Sequence[np.ndarray], vocabulary: Vocabulary) -> np.ndarray:
@@ -129,13 +126,20 @@ def _leaves(texts: DataFrame, leaf_bytes: int) -> DataFrame:
     return numbered.select("doc_id", "digest", "leaf_no", leaf)
 
 
-def _concatenated(leaves: str, vocabulary: Vocabulary) -> Column:
-    @F.arrow_udf("array<int>")
-    def join_leaves(documents: pa.Array) -> pa.Array:
-        trees = ([leaf.values.to_numpy() for leaf in document.values] for document in documents)
-        return _id_lists([concatenate(parts, vocabulary) for parts in trees])
+def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    raw = texts.cast(pa.large_binary())
+    return _id_lists([vocabulary.encode(_as_text(text.as_py() or b"")) for text in raw])
+
+
+def _join_leaves(vocabulary: Vocabulary, documents: pa.Array) -> pa.Array:
+    trees = ([leaf.values.to_numpy() for leaf in document.values] for document in documents)
+    return _id_lists([concatenate(parts, vocabulary) for parts in trees])
+
 
-    return join_leaves(leaves)
+def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    ids, offsets = flat_lists(lists)
+    raw = pc.binary_join(as_lists(vocabulary.spell(ids), offsets), b"")
+    return pa.array(map(_as_text, raw.to_pylist()), pa.string())
 
 
 def _character_start(ids: np.ndarray, at: int, step: int, vocabulary: Vocabulary) -> int:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from delaylake.session import session_setting
 from delaylake.tables.scratch import snapshot
 
+SMALL_ARROW_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
 
 @contextmanager
 def stepwise(spark: SparkSession) -> Iterator[None]:
@@ -21,7 +23,7 @@ def stepwise(spark: SparkSession) -> Iterator[None]:
     """
     with (
         session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
-        session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"),
+        session_setting(spark, *SMALL_ARROW_BATCHES),
     ):
         yield
 

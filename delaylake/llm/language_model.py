@@ -11,7 +11,6 @@ stay in a table that scoring joins. Words are told apart by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -23,9 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.llm.arrays import Words, as_lists, offsets_of, segment_sums, small_batches
+from delaylake.llm.arrays import Words, as_lists, offsets_of, segment_sums
 from delaylake.llm.frames import stepwise
 from delaylake.llm.log_bilinear import LogBilinear
+from delaylake.llm.tasks import Batches, map_batches, small_batches
 from delaylake.operators.lookup import Lookup
 from delaylake.tables.scratch import measured_snapshot, snapshot
 
@@ -84,7 +84,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     """Count and learn from every token of every row. Without rows, every token is unseen."""
     texts = docs.select("doc_id", "text")
     with stepwise(docs.sparkSession):
-        partial_counts = texts.select("text").mapInArrow(_count_tokens, "token long, count long")
+        partial_counts = map_batches(texts.select("text"), _count_tokens, "token long, count long")
         counts, totals = measured_snapshot(
             partial_counts.groupBy("token").agg(F.sum("count").alias("count")),
             tokens=F.coalesce(F.sum("count"), F.lit(0)),
@@ -117,7 +117,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score = partial(_score_classes, model.lexicon, model.network)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with stepwise(docs.sparkSession):
-        scored = texts.mapInArrow(score, _PARTIAL_SCORES)
+        scored = map_batches(texts, score, _PARTIAL_SCORES)
         scored = snapshot(scored.withColumn("row_no", F.monotonically_increasing_id()))
     rare_tokens = scored.select("row_no", F.explode("rare").alias("token"))
     rare_sums = (
@@ -149,7 +149,7 @@ def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return different, codes, words.offsets + np.arange(len(words.offsets))
 
 
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_tokens(batches: Batches) -> Batches:
     for batch in small_batches(batches):
         different, codes, _ = _tokenise(batch["text"])
         yield pa.record_batch({"token": different, "count": np.bincount(codes)})
@@ -194,15 +194,13 @@ def _train_round(
 ) -> LogBilinear:
     """The tasks' models are averaged by Spark, so only one of them is ever collected."""
     train = partial(_train_copy, lexicon, network, seed)
-    copies = texts.select("text").mapInArrow(train, "cell long, value float, tokens long")
+    copies = map_batches(texts.select("text"), train, "cell long, value float, tokens long")
     mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
     averaged = copies.groupBy("cell").agg(mean.alias("value")).toArrow().sort_by("cell")
     return network.with_state(averaged["value"].to_numpy()) if len(averaged) else network
 
 
-def _train_copy(
-    lexicon: Lexicon, network: LogBilinear, seed: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _train_copy(lexicon: Lexicon, network: LogBilinear, seed: int, batches: Batches) -> Batches:
     network, tokens = network.with_state(network.state), 0
     random = np.random.default_rng([seed, TaskContext.get().partitionId()])
     for batch in small_batches(batches):
@@ -215,9 +213,7 @@ def _train_copy(
         yield pa.record_batch({"cell": cells, "value": network.state.ravel(), "tokens": weights})
 
 
-def _score_classes(
-    lexicon: Lexicon, network: LogBilinear, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _score_classes(lexicon: Lexicon, network: LogBilinear, batches: Batches) -> Batches:
     """All of the scores but the counts of rare tokens, which are listed for the join."""
     for batch in small_batches(batches):
         different, codes, offsets = _tokenise(batch["text"])

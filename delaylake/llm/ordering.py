@@ -6,11 +6,10 @@ So a shingle crosses the network once for each block that has it, however many s
 """
 
 import math
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from delaylake.llm.arrays import (
@@ -22,8 +21,10 @@ from delaylake.llm.arrays import (
     segment_sums,
 )
 from delaylake.llm.frames import shuffle_width
+from delaylake.llm.tasks import Batches, map_batches
 
 _SHINGLES_PER_BLOCK = 2**20
+_ORDERED = "node long, size long, shingles array<long>, holders array<long>, centrality double"
 
 
 def by_frequency(sets: DataFrame) -> DataFrame:
@@ -35,29 +36,17 @@ def by_frequency(sets: DataFrame) -> DataFrame:
     shingles = sets.agg(F.sum("size")).first()[0] or 0
     blocks = max(shuffle_width(sets.sparkSession), math.ceil(shingles / _SHINGLES_PER_BLOCK))
 
-    def in_blocks() -> DataFrame:
+    def in_blocks() -> GroupedData:
         block = F.pmod(F.xxhash64("node"), blocks).alias("block")
-        return sets.select(block, "node", "size", "shingles")
-
-    totals = (
-        in_blocks()
-        .groupBy("block")
-        .applyInArrow(
-            lambda block: _count_block(block, buckets=blocks),
-            "block long, bucket int, shingles array<long>, holders array<long>",
-        )
-        .repartitionById(blocks, "bucket")
-        .mapInArrow(_add_up_bucket, "block long, bucket int, holders array<long>")
-    )
-    return (
-        in_blocks()
-        .groupBy("block")
-        .cogroup(totals.groupBy("block"))
-        .applyInArrow(
-            _order_block,
-            "node long, size long, shingles array<long>, holders array<long>, centrality double",
-        )
-    )
+        return sets.select(block, "node", "size", "shingles").groupBy("block")
+
+    def count_block(block: pa.Table) -> pa.Table:
+        return _count_block(block, buckets=blocks)
+
+    parcel = "block long, bucket int, holders array<long>"
+    counts = in_blocks().applyInArrow(count_block, f"{parcel}, shingles array<long>")
+    totals = map_batches(counts.repartitionById(blocks, "bucket"), _add_up_bucket, parcel)
+    return in_blocks().cogroup(totals.groupBy("block")).applyInArrow(_order_block, _ORDERED)
 
 
 def _count_block(block: pa.Table, buckets: int) -> pa.Table:
@@ -75,7 +64,7 @@ def _count_block(block: pa.Table, buckets: int) -> pa.Table:
     )
 
 
-def _add_up_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_up_bucket(batches: Batches) -> Batches:
     if not (batches := list(batches)):
         return
     parcels = pa.Table.from_batches(batches)

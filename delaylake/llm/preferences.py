@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.llm.bpe import encoded
 from delaylake.llm.documents import text_or_empty
 from delaylake.llm.frames import stepwise
 from delaylake.llm.vocabulary import Vocabulary
@@ -21,6 +20,8 @@ from delaylake.tables.scratch import snapshot
 
 SIDES = ("chosen", "rejected")
 
+_SPANS = "array<struct<start: int, end: int>>"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -102,7 +103,7 @@ def tokenize_preferences(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["ids", "mask"])
 
     tokenized = pairs.withColumns(
-        {"prompt_ids": encoded("prompt", vocabulary)}
+        {"prompt_ids": masked("prompt", F.array().cast(_SPANS))["ids"]}
         | {f"{side}_ids": masked(side, f"{side}_spans") for side in SIDES}
     )
     return tokenized.withColumns(
@@ -174,6 +175,5 @@ def _trained_spans(turns: str, template: ChatTemplate) -> Column:
         spans = F.when(turn["role"] == template.trained_role, longer).otherwise(so_far["spans"])
         return F.struct((end + len(template.between)).alias("length"), spans.alias("spans"))
 
-    no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    beginning = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
+    beginning = F.struct(F.lit(0).alias("length"), F.array().cast(_SPANS).alias("spans"))
     return F.aggregate(turns, beginning, advance)["spans"]

@@ -5,18 +5,17 @@ repeats off its longest-common-prefix intervals. Documents are judged one by one
 shuffle, and a lost task is simply run again.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from delaylake.llm.arrays import Words, owners_of, run_starts, segment_sums, slice_bounds
+from delaylake.llm.arrays import Words, owners_of, run_starts, segment_sums
 from delaylake.llm.documents import WORD
 from delaylake.llm.suffix_array import covered_by_repeats, longest_repeats
+from delaylake.llm.tasks import sliced_udf
 
 SYMBOL = "[#*$%&|<>]"
 
@@ -57,21 +56,16 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     Words are compared exactly, over the whole text however long. A null or empty text measures 0
     throughout and is too short. Repeated rows and rows without an id are judged like any other.
     """
-    return docs.select("doc_id", _judge(rules)("text").alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", _judged(rules).alias("found")).select("doc_id", "found.*")
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
-    return docs.where(_judge(rules)("text")["kept"])
+    return docs.where(_judged(rules)["kept"])
 
 
-def _judge(rules: QualityRules) -> Callable[[str], Column]:
-    @F.arrow_udf(_FINDINGS)
-    def judge(texts: pa.Array) -> pa.Array:
-        slices = (texts.slice(*bounds) for bounds in slice_bounds(texts))
-        return pa.concat_arrays([_findings(part.fill_null(""), rules) for part in slices])
-
-    return judge
+def _judged(rules: QualityRules) -> Column:
+    return sliced_udf(lambda texts: _findings(texts.fill_null(""), rules), _FINDINGS)("text")
 
 
 def _findings(texts: pa.Array, rules: QualityRules) -> pa.StructArray:

@@ -115,11 +115,11 @@ def with_round_trip(docs: DataFrame) -> DataFrame:
     """Each document's ids in the default vocabulary, with the digests by which to audit them."""
     vocabulary = Vocabulary.load(docs.sparkSession)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.encode_documents(docs, vocabulary).select(
+    return bpe.encode_documents(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

@@ -1,7 +1,6 @@
 """Documents as sets of word shingles, and a census of the shingles that only one document has."""
 
 import math
-from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -12,17 +11,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.llm.arrays import (
-    Words,
-    as_lists,
-    bucket_of,
-    offsets_of,
-    owners_of,
-    run_starts,
-    small_batches,
-)
+from delaylake.llm.arrays import Words, as_lists, bucket_of, offsets_of, owners_of, run_starts
 from delaylake.llm.documents import KEY, key_columns
 from delaylake.llm.frames import shuffle_width
+from delaylake.llm.tasks import Batches, map_batches, small_batches
 
 # 2**64 divided by the golden ratio, the usual multiplier for scrambling bits.
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
@@ -30,6 +22,7 @@ _TEXT_BYTES_PER_BUCKET = 16 * 2**20
 _SETS = """
     doc_id long, id_key long, content_key long, set_key binary, size long, shingles array<long>
 """
+_CENSUS = "id_key long, size long, private long, is_ambiguous boolean"
 # The census shuffles packed arrays, since a row for each shingle would cost far more.
 _PARCELS = "bucket int, holds_sizes boolean, owners binary, values binary"
 
@@ -37,7 +30,7 @@ _PARCELS = "bucket int, holds_sizes boolean, owners binary, values binary"
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``KEY``, the set of hashed ``shingles``, its ``size`` and 128-bit ``set_key``."""
 
-    def to_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_sets(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             hashes, offsets = hashed_shingles(batch["text"], width)
             keys = [xxhash.xxh3_128_digest(hashes[start:end]) for start, end in pairwise(offsets)]
@@ -49,7 +42,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({name: batch[name] for name in ("doc_id", *KEY)} | found)
 
     texts = docs.select(F.col("doc_id").cast("long"), *key_columns(), "text")
-    return texts.mapInArrow(to_sets, _SETS)
+    return map_batches(texts, to_sets, _SETS)
 
 
 def hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,19 +72,13 @@ def census(docs: DataFrame, width: int) -> DataFrame:
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_width(docs.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
-    return (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(partial(_send_shingles, width, buckets), _PARCELS)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_count_private, buckets), _PARCELS)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(_add_up, "id_key long, size long, private long, is_ambiguous boolean")
-    )
+    parcels = docs.select(F.col("doc_id").cast("long"), "text")
+    for task in (partial(_send_shingles, width, buckets), partial(_count_private, buckets)):
+        parcels = map_batches(parcels, task, _PARCELS).repartitionById(buckets, "bucket")
+    return map_batches(parcels, _add_up, _CENSUS)
 
 
-def _send_shingles(
-    width: int, buckets: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _send_shingles(width: int, buckets: int, batches: Batches) -> Batches:
     for batch in small_batches(batches):
         hashes, offsets = hashed_shingles(batch["text"], width)
         ids = batch["doc_id"].fill_null(0).to_numpy()
@@ -108,7 +95,7 @@ def _send_shingles(
         yield _pack(_home_bucket(ids, buckets), True, ids, sizes)
 
 
-def _count_private(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_private(buckets: int, batches: Batches) -> Batches:
     (owners, shingles), (ids, sizes) = _unpack(batches)
     order = np.argsort(shingles)
     starts = run_starts(shingles[order])
@@ -118,7 +105,7 @@ def _count_private(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
     yield _pack(_home_bucket(ids, buckets), True, ids, sizes)
 
 
-def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_up(batches: Batches) -> Batches:
     (holders, counts), (ids, sizes) = _unpack(batches)
     keys, first, reports = np.unique(ids, return_index=True, return_counts=True)
     private = np.bincount(np.searchsorted(keys, holders), counts, len(keys))
@@ -150,7 +137,7 @@ def _pack(
     )
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> list[tuple[np.ndarray, np.ndarray]]:
+def _unpack(batches: Batches) -> list[tuple[np.ndarray, np.ndarray]]:
     """A bucket's (owners, values): first of the parcels without sizes, then of those with them."""
     found = [(bytearray(), bytearray()) for _ in range(2)]
     for batch in batches:

@@ -1,11 +1,10 @@
 """Fixtures for the corpus operators."""
 
-import io
 import os
-import pickle
+from types import FunctionType
 
 import pytest
-from pyspark.serializers import CloudPickleSerializer
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from delaylake.llm.vocabulary import DEFAULT_FILE, Vocabulary
@@ -21,36 +20,17 @@ def few_partitions(spark):
             yield
 
 
-class Anything(dict):
-    """Stands in for each object of a pickle that is read only for what it imports."""
-
-    __hash__ = object.__hash__
-
-    def __init__(self, *arguments, **options):
-        pass
-
-    def __call__(self, *arguments):
-        return Anything()
-
-    __setstate__ = __call__
-
-
-class ImportChecker(pickle.Unpickler):
-    def find_class(self, module, name):
-        assert not module.startswith("delaylake"), f"a task would import {module}.{name}"
-        return Anything
-
-
 @pytest.fixture(autouse=True)
 def tasks_carry_all_their_code(monkeypatch):
     """Fail any test in which a task would need this library installed on its executor."""
 
-    def checked(serializer, command, dumps=CloudPickleSerializer.dumps):
-        pickled = dumps(serializer, command)
-        ImportChecker(io.BytesIO(pickled)).load()
-        return pickled
+    def checked(pickler, value, reduce=cloudpickle.Pickler.reducer_override):
+        reduced = reduce(pickler, value)
+        if reduced is NotImplemented and isinstance(value, type | FunctionType):
+            assert not value.__module__.startswith("delaylake"), f"a task would import {value}"
+        return reduced
 
-    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", checked)
 
 
 @pytest.fixture
