@@ -1,61 +1,82 @@
 """Connected components of many graphs at once, by randomised contraction."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylake.operators.lookup import Lookup, widest_row
 from delaylake.tables.scratch import measured_snapshot, snapshot
 
 _HOPS_PER_LEVEL = 4
 
 
+class _Graph(NamedTuple):
+    """Stored links, and a bound on the size of a lookup that names one node for each node."""
+
+    links: DataFrame
+    lookup_bytes: int
+
+    def lookup(self, per_node: DataFrame) -> Lookup:
+        return Lookup(per_node, self.lookup_bytes)
+
+
 def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each graph and ``node``: its ``component`` (the smallest member) and ``component_size``.
 
     The non-null keys say which graph an edge from ``src`` to ``dst`` belongs to; direction is
     ignored. Each node joins the nearby node with the lowest hash, these clusters become the nodes
     of a smaller graph, and so on. Even a long chain needs only a logarithmic number of levels.
+
+    Every join is a broadcast or salted, so neither the links of a hub nor the members of a giant
+    component meet in one task. Adaptive execution would not split them, as it leaves a join alone
+    whose other side comes straight from an aggregation.
     """
-    clusters = _clusters(snapshot(_links(edges, keys)), keys, level=0)
+    graph = _stored(edges, keys)
+    clusters = _clusters(graph, keys, level=0)
     components = clusters.groupBy(*keys, "cluster").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return clusters.join(components, [*keys, "cluster"]).drop("cluster")
+    named = graph.lookup(components).joined_to(clusters, [*keys, "cluster"], salt="node")
+    return named.drop("cluster")
 
 
-def _links(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _stored(edges: DataFrame, keys: Sequence[str]) -> _Graph:
     """Each different (node, neighbour) of the edges; a node is its own neighbour too."""
     ends = F.explode(F.array("src", "dst"))
     different = edges.select(*keys, "src", "dst").distinct()
     linked = different.withColumn("node", ends).withColumn("neighbour", ends)
-    return linked.select(*keys, "node", "neighbour").distinct()
+    links = linked.select(*keys, "node", "neighbour").distinct()
+    links, found = measured_snapshot(
+        links, nodes=F.expr("count_if(node = neighbour)"), width=widest_row(links)
+    )
+    # A lookup's row holds two nodes, as a link does, and at most one number more.
+    return _Graph(links, 2 * found["nodes"] * found["width"])
 
 
-def _clusters(links: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
-    """Give each node a ``cluster`` that it shares with exactly the nodes connected to it."""
-    nearby = snapshot(_lowest_nearby(links, keys, level))
-    between = (
-        links.join(nearby.toDF(*keys, "node", "src"), [*keys, "node"])
-        .join(nearby.toDF(*keys, "neighbour", "dst"), [*keys, "neighbour"])
-        .where(F.col("src") < F.col("dst"))
-    )
-    contracted, size = measured_snapshot(_links(between, keys), links=F.count("*"))
-    if size["links"] == 0:
+def _clusters(graph: _Graph, keys: Sequence[str], level: int) -> DataFrame:
+    """Store for each node a ``cluster`` that it shares with exactly the nodes connected to it."""
+    nearby = snapshot(_lowest_nearby(graph, keys, level))
+    sources = graph.lookup(nearby.toDF(*keys, "node", "src"))
+    targets = graph.lookup(nearby.toDF(*keys, "neighbour", "dst"))
+    between = sources.joined_to(graph.links, [*keys, "node"], salt="neighbour")
+    between = targets.joined_to(between, [*keys, "neighbour"], salt="node")
+    contracted = _stored(between.where("src < dst"), keys)
+    if not contracted.lookup_bytes:
         return nearby
     merged = _clusters(contracted, keys, level + 1).toDF(*keys, "cluster", "merged")
-    return nearby.join(merged, [*keys, "cluster"], "left").select(
-        *keys, "node", F.coalesce("merged", "cluster").alias("cluster")
-    )
+    placed = contracted.lookup(merged).joined_to(nearby, [*keys, "cluster"], "left", salt="node")
+    return snapshot(placed.select(*keys, "node", F.coalesce("merged", "cluster").alias("cluster")))
 
 
-def _lowest_nearby(links: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
+def _lowest_nearby(graph: _Graph, keys: Sequence[str], level: int) -> DataFrame:
     def lowest(offers: DataFrame) -> DataFrame:
         by_receiver = offers.groupBy(*keys, F.col("neighbour").alias("node"))
         return by_receiver.agg(F.min("bid").alias("bid"))
 
     own_bid = F.struct(F.xxhash64(F.lit(level), "node").alias("hash"), "node")
-    best = lowest(links.withColumn("bid", own_bid))
+    best = lowest(graph.links.withColumn("bid", own_bid))
     for _ in range(_HOPS_PER_LEVEL - 1):
-        best = lowest(links.join(best, [*keys, "node"]))
+        best = lowest(graph.lookup(best).joined_to(graph.links, [*keys, "node"], salt="neighbour"))
     return best.select(*keys, "node", F.col("bid.node").alias("cluster"))

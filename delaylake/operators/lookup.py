@@ -5,6 +5,8 @@ the work. Broadcasting the lookup avoids the shuffle, but only a small one may b
 Spark would tell that from compressed file sizes. So the lookup is measured first.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +21,8 @@ _BYTES_PER_FIELD = 16
 # The most frequent keys of a sample are salted, so any other holds under 0.1% of the rows.
 _SAMPLED_SHARE = 0.01
 _SALTED_KEYS = 1000
+# Shares fall to tasks by hash. With only one for each task, some would get several and some none.
+_SHARES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -50,32 +54,58 @@ class Lookup:
     def joined_to(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", salt: str | None = None
     ) -> DataFrame:
-        """Join batch rows, as the left side, to a lookup that has one row per key.
-
-        If the lookup is too large to broadcast, the rows of each frequent key are dealt over all
-        tasks, and each task gets a copy of the key's lookup row. They are dealt by the column
-        ``salt``, or else by the task that reads them.
-        """
+        """Join batch rows, as the left side: by broadcast if small, else by ``salted_join``."""
         if self.size <= BROADCAST_BYTES:
             return rows.join(self.for_join, list(keys), how)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shares = F.when(_is_frequent(rows, keys), tasks).otherwise(1)
-        dealer = F.hash(salt) if salt else F.spark_partition_id()
-        dealt = rows.withColumn("_share", F.pmod(dealer, shares))
-        copied = self.rows.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-        return dealt.join(copied.hint("merge"), [*keys, "_share"], how).drop("_share")
+        return salted_join(rows, self.rows, keys, how, salt)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt: str | None = None,
+) -> DataFrame:
+    """An inner or left sort-merge join in which no frequent key of the rows falls to one task.
+
+    The rows of such a key are dealt into shares, and each share gets a copy of the key's lookup
+    rows. They are dealt by the column ``salt``, or else by the task that reads them.
+    """
+    shares = _shares(rows, keys)
+    dealer = F.hash(salt) if salt else F.spark_partition_id()
+    dealt = rows.withColumn("_share", F.pmod(dealer, shares))
+    copied = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_share"], how).drop("_share")
 
 
 def size_in_memory(rows: DataFrame) -> Column:
     """The aggregate that gives the size of a ``Lookup`` of these rows."""
+    return F.coalesce(F.sum(_row_bytes(rows)), F.lit(0))
+
+
+def widest_row(rows: DataFrame) -> Column:
+    """The aggregate that gives the size of the largest of these rows in a ``Lookup``."""
+    return F.coalesce(F.max(_row_bytes(rows)), F.lit(0))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
     texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     lengths = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name in texts)
-    return F.expr(f"coalesce(sum({_BYTES_PER_FIELD * len(rows.columns)}L{lengths}), 0)")
+    return F.expr(f"{_BYTES_PER_FIELD * len(rows.columns)}L{lengths}")
+
 
+def _shares(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many shares a key is dealt: its count in a sample, rounded up to a power of four.
 
-def _is_frequent(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether a key is frequent. The sample decides only how work is shared, never the result."""
+    So the copies of a lookup row stay few beside the rows that they meet. The sample decides only
+    how work is shared, never the result.
+    """
+    most = _SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
     counts = rows.select(key_hash.alias("key")).sample(_SAMPLED_SHARE, 0).groupBy("key").count()
-    frequent = counts.where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
-    return key_hash.isin([row.key for row in frequent])
+    tiers = defaultdict(list)
+    for key, count in counts.where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS):
+        tiers[min(4 ** math.ceil(math.log(count, 4)), most)].append(key)
+    frequent = (F.when(key_hash.isin(hashes), shares) for shares, hashes in tiers.items())
+    return F.coalesce(*frequent, F.lit(1))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.operators.lookup import Lookup
+from delaylake.operators.lookup import Lookup, size_in_memory
 from delaylake.tables.scratch import measured_snapshot, snapshot
 
 _STEPS_PER_SNAPSHOT = 5
@@ -14,26 +14,24 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
 
     This is a breadth-first search from all nodes at once over distinct edges without loops. While
     the frontier is wide it advances one edge at a time. Once it is no larger than the edge list it
-    is extended by whole known ways, which doubles the reach, so long chains take few steps.
+    is extended by whole known ways, which doubles the reach, so long chains take few steps. The
+    ways into a hub are dealt over all tasks before they meet its ways out.
     """
-    edges, size = measured_snapshot(
-        edges.select("src", "dst", F.lit(1).alias("hops")), frontier=F.count("*")
-    )
-    ways, reach, edge_count = edges, 1, size["frontier"]
-    while size["frontier"]:
-        onward, stride = (ways, reach) if size["frontier"] <= edge_count else (edges, 1)
-        frontier = ways.where(F.col("hops") == reach).select("src", F.col("dst").alias("via"))
+    edges, edge_count = _stored(edges.select("src", "dst", F.lit(1).alias("hops")), reach=1)
+    ways, reach, frontier_count = edges, 1, edge_count
+    while frontier_count:
+        onward, stride = (ways, reach) if frontier_count <= edge_count else (edges, 1)
+        frontier = ways.rows.where(F.col("hops") == reach).selectExpr("src", "dst AS via")
         longer = (
-            frontier.join(onward.withColumnRenamed("src", "via"), "via")
+            Lookup(onward.rows.withColumnRenamed("src", "via"), onward.size)
+            .joined_to(frontier, ["via"], salt="src")
             .where(F.col("src") != F.col("dst"))
             .select("src", "dst", (F.col("hops") + reach).alias("hops"))
         )
         reach += stride
-        ways, size = measured_snapshot(
-            ways.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops")),
-            frontier=F.count(F.when(F.col("hops") == reach, 1)),
-        )
-    return ways
+        offers = ways.rows.unionByName(longer).groupBy("src", "dst")
+        ways, frontier_count = _stored(offers.agg(F.min("hops").alias("hops")), reach)
+    return ways.rows
 
 
 def cheapest_ways(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -64,6 +62,14 @@ def cheapest_ways(edges: DataFrame, starts: DataFrame) -> DataFrame:
             return best.drop("is_new")
 
 
+def _stored(ways: DataFrame, reach: int) -> tuple[Lookup, int]:
+    """The ways in scratch space, and how many of them have exactly that many hops."""
+    stored, found = measured_snapshot(
+        ways, size=size_in_memory(ways), frontier=F.count_if(F.col("hops") == reach)
+    )
+    return Lookup(stored, found["size"]), found["frontier"]
+
+
 def _relax(best: DataFrame, steps: Lookup) -> DataFrame:
     kept = "struct(cost, false AS is_new, way)"
     moved = "struct(cost + step AS cost, true AS is_new, array_append(way, next) AS way)"

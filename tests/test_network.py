@@ -7,10 +7,15 @@ from itertools import combinations, pairwise
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from delaylake.errors import NotSettledError
+from delaylake.operators import lookup
 from delaylake.operators.communities import find_communities
+from delaylake.operators.components import connected_components
+from delaylake.operators.paths import fewest_hops
 from delaylake.plans import network
+from delaylake.session import session_setting
 from delaylake.sources.extracts import read_extract
 from tests.builders import flight, flights, frame, values
 
@@ -34,6 +39,17 @@ def history(request, spark, medium_dir, odd_dir):
     return table, table.toArrow().to_pylist()
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Take the joins that a large graph gets, and keep their tasks apart."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
 def between_airports(rows):
     pairs = (((row["origin"], row["dest"]), row) for row in rows)
     return [(ends, row) for ends, row in pairs if None not in ends and ends[0] != ends[1]]
@@ -107,6 +123,23 @@ def test_airline_components(history):
     assert values(network.airline_components(table)) == sorted(expected)
 
 
+def test_a_giant_component_is_shared_among_all_tasks(spark, as_if_large):
+    star = spark.range(1, 20_000).selectExpr("id AS src", "0L AS dst")
+    chain = spark.range(30_000, 30_040).selectExpr("id AS src", "id + 1 AS dst")
+    found = connected_components(star.union(chain), []).withColumn("task", F.spark_partition_id())
+    rows = values(found, "component", "component_size", "task")
+    assert Counter(row[:2] for row in rows) == {(0, 20_000): 20_000, (30_000, 41): 41}
+    assert max(Counter(task for *_, task in rows).values()) < len(rows) / 4
+
+
+def test_the_ways_through_a_hub_are_all_found_when_they_are_dealt_out(spark, as_if_large):
+    inward, outward = range(1, 1000), range(1000, 1005)
+    edges = [(src, 0) for src in inward] + [(0, dst) for dst in outward]
+    through = [(src, dst, 2) for src in inward for dst in outward]
+    found = fewest_hops(frame(spark, edges, "src long, dst long"))
+    assert values(found) == sorted([(*edge, 1) for edge in edges] + through)
+
+
 def test_regions_are_the_groups_that_fly_among_themselves(spark):
     groups = [[f"{letter}{number}" for number in range(5)] for letter in "ABC"] + [["x", "X"]]
     rows = [leg for group in groups for ends in combinations(group, 2) for leg in route(*ends, 9)]
