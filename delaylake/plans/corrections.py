@@ -120,4 +120,4 @@ def _typed(records: DataFrame) -> DataFrame:
 
 
 def _store(flights: DataFrame, table: str) -> None:
-    catalog.replace_table(history.laid_out(flights, history.FULL_LOAD), table, history.LAYOUT)
+    history.replace_laid_out(history.laid_out(flights, history.FULL_LOAD), table)

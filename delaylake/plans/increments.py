@@ -6,6 +6,7 @@ that. A route appears as soon as it has more than min_flights flights in all.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,7 +69,7 @@ def _route_totals(flights: DataFrame) -> DataFrame:
 
 def _publish(spark: SparkSession, totals_table: str, route_table: str, min_flights: int) -> None:
     routes = quality_from_totals(segments.read(spark, totals_table), min_flights)
-    catalog.replace_table(routes, route_table, done=_FROM_TOTALS)
+    catalog.replace_table(routes, route_table, finish=partial(catalog.mark_done, step=_FROM_TOTALS))
 
 
 def _fold(spark: SparkSession, totals_table: str) -> None:

@@ -133,7 +133,7 @@ class Upload:
             set_aside.select("file_path", "line_no", "reason", "line_text"), quarantine_table
         )
         filed = history.laid_out(accepted, history.unit_of("file_path"))
-        catalog.replace_table(filed, table, history.LAYOUT)
+        history.replace_laid_out(filed, table)
         log.info("refused %d files; see %s", self.refused_files().count(), refused_table)
 
     def load_years(

@@ -7,7 +7,7 @@ next looks for the table finishes the swap.
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 from urllib.parse import quote, unquote
 
@@ -23,10 +23,11 @@ log = logging.getLogger(__name__)
 
 Partition = Mapping[str, str | None]
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _DEFINITION_FILE = "_table.json"
 _INCOMING = "_incoming_"
 _OUTGOING = "_outgoing_"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def open_database(
@@ -85,11 +86,14 @@ def add_columns(
 
 
 def replace_table(
-    rows: DataFrame, table: str, partition_by: Sequence[str] = (), done: str | None = None
+    rows: DataFrame,
+    table: str,
+    partition_by: Sequence[str] = (),
+    finish: Callable[[SparkSession, str], None] | None = None,
 ) -> None:
     """Create or replace a table, schema included. The rows may be derived from the table itself.
 
-    ``done`` names a step to note, as by ``mark_done``, together with the new rows.
+    ``finish`` is given the table of the new rows to work on, before any reader can see them.
     """
     spark = rows.sparkSession
     swap = uuid.uuid4().hex[:8]
@@ -97,8 +101,8 @@ def replace_table(
     create_table(spark, incoming, rows.schema, partition_by)
     try:
         append_rows(rows, incoming)
-        if done:
-            mark_done(spark, incoming, done)
+        if finish:
+            finish(spark, incoming)
     except Exception:
         spark.sql(f"DROP TABLE {incoming}")
         raise
@@ -124,7 +128,7 @@ def list_partitions(spark: SparkSession, table: str) -> list[Partition]:
     for (path,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
         levels = (level.split("=", 1) for level in path.split("/"))
         partitions.append(
-            {name: None if value == _NULL_PARTITION else unquote(value) for name, value in levels}
+            {name: None if value == NULL_PARTITION else unquote(value) for name, value in levels}
         )
     return partitions
 

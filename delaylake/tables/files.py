@@ -5,8 +5,10 @@ import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from typing import Any, NamedTuple
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -77,7 +79,7 @@ class SharedPath:
     def children(self) -> list["SharedPath"]:
         """The entries directly inside the folder; none if it is absent."""
         entries = self._fs.listStatus(self._path) if self.exists() else []
-        return [SharedPath(self._spark, entry.getPath().toString()) for entry in entries]
+        return [self._at(entry.getPath()) for entry in entries]
 
     def walk(self) -> Iterator[File]:
         """The files at any depth, hidden ones too; none if the path is absent."""
@@ -140,6 +142,12 @@ class SharedPath:
         finally:
             stream.close()
 
+    def _at(self, hadoop_path: JavaObject) -> "SharedPath":
+        """Another path of the same file system, which need not be looked up again."""
+        other = copy(self)
+        other._path = hadoop_path
+        return other
+
     def _take_lease(self) -> bool:
         try:
             if self._fs.createNewFile(self._path):

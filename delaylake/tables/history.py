@@ -5,7 +5,9 @@ Replacing one unit therefore never touches the rows of another, even where a fol
 flights or those of another year. ``fl_year`` lets a reader skip the years it does not need.
 """
 
+from collections.abc import Iterator
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,15 @@ from pyspark.sql.types import StructType
 
 from delaylake.schema import FLIGHT_SCHEMA, require_schema
 from delaylake.tables import catalog, scratch
+from delaylake.tables.files import SharedPath
 
 LAYOUT = ("load_unit", "fl_year")
 FULL_LOAD = "full"
 OTHER_FOLDERS = "other"
 
 _BEGUN_WITHOUT_YEARS = "begun-without-year-folders"
+_MANY_FILES = 16
+_TINY_FILE_BYTES = 2**20
 
 
 def prepare(spark: SparkSession, table: str) -> list[str]:
@@ -33,7 +38,7 @@ def prepare(spark: SparkSession, table: str) -> list[str]:
     stored = spark.table(table)
     present = {name.lower() for name in stored.columns}
     if not present.issuperset(LAYOUT):
-        catalog.replace_table(laid_out(stored, FULL_LOAD), table, LAYOUT)
+        replace_laid_out(laid_out(stored, FULL_LOAD), table)
     absent = StructType([field for field in FLIGHT_SCHEMA if field.name not in present])
     if absent.fields:
         catalog.add_columns(spark, table, absent, LAYOUT)
@@ -65,10 +70,15 @@ def replace_all(flights: DataFrame, table: str, schema: StructType = FLIGHT_SCHE
     """
     require_schema(flights.drop("load_unit").schema, schema, "flights for the history table")
     unit = F.col("load_unit") if "load_unit" in flights.columns else FULL_LOAD
-    catalog.replace_table(laid_out(flights, unit), table, LAYOUT)
+    replace_laid_out(laid_out(flights, unit), table)
     return flights.sparkSession.table(table).count()
 
 
+def replace_laid_out(rows: DataFrame, table: str) -> None:
+    """Make rows that have the partition columns the whole table, whatever else they hold."""
+    catalog.replace_table(rows, table, LAYOUT, finish=_merge_tiny_files)
+
+
 def append_to_unit(flights: DataFrame, table: str, unit: str) -> None:
     """Add flights to a load unit, beside any that it has."""
     catalog.append_rows(_fitted(flights, table, unit), table)
@@ -90,6 +100,7 @@ def replace_unit(flights: DataFrame, table: str, unit: str) -> None:
         if partition["load_unit"] == unit and [partition["fl_year"]] not in written["years"]
     ]
     catalog.drop_partitions(spark, table, stale)
+    _merge_tiny_files(spark, table, unit)
 
 
 def read(spark: SparkSession, table: str) -> DataFrame:
@@ -125,3 +136,33 @@ def _fitted(flights: DataFrame, table: str, unit: str) -> DataFrame:
     """Checked flights in the table's layout, null in any further columns that it has."""
     require_schema(flights.schema, FLIGHT_SCHEMA, "flights for the history table")
     return laid_out(flights, unit).to(flights.sparkSession.table(table).schema)
+
+
+def _merge_tiny_files(spark: SparkSession, table: str, unit: str | None = None) -> None:
+    """Rewrite the partitions, of one unit or of all, that a load has left in many tiny files.
+
+    Each task writes a file for every flight year that it meets, if only for one late record. Those
+    few rows are shuffled afterwards, so that the bulk of a load need not be. An append leaves its
+    files alone, since repeating it could not bring back older rows that a stop here had lost.
+    """
+    if not (scattered := list(_scattered_partitions(catalog.location(spark, table), unit))):
+        return
+    year = F.coalesce(F.col("fl_year").cast("string"), F.lit(catalog.NULL_PARTITION))
+    rows = read_partitioned(spark, table).where(F.concat_ws("/", "load_unit", year).isin(scattered))
+    catalog.overwrite_partitions(rows.hint("rebalance", *LAYOUT), table)
+
+
+def _scattered_partitions(home: SharedPath, only_unit: str | None) -> Iterator[str]:
+    """The partitions with many tiny files, as ``unit/year``."""
+    for unit, folder in _partition_folders(home):
+        if only_unit in (None, unit) and folder.usage().files > _MANY_FILES:
+            for year, partition in _partition_folders(folder):
+                files, size = partition.usage()
+                if files > _MANY_FILES and size < files * _TINY_FILE_BYTES:
+                    yield f"{unit}/{year}"
+
+
+def _partition_folders(parent: SharedPath) -> Iterator[tuple[str, SharedPath]]:
+    for folder in parent.children():
+        if value := folder.name.partition("=")[2]:
+            yield unquote(value), folder

@@ -14,6 +14,7 @@ from delaylake.errors import (
 from delaylake.plans import gold, loads, yearly
 from delaylake.plans.yearly import Mode, Status
 from delaylake.schema import FLIGHT_COLUMNS
+from delaylake.session import session_setting
 from delaylake.sources.csv_tree import read_csv_tree
 from delaylake.tables import history
 from tests.builders import HEADER, csv_line, flight, flights, values, write_tree
@@ -212,3 +213,20 @@ def test_a_range_of_days_leaves_other_years_unread(spark, table, tmp_path):
     outside.write_bytes(b"not parquet")
     in_range = history.read_days(spark, table, date(2023, 11, 15), date(2024, 5, 14))
     assert values(in_range, "fl_date") == days[2:4]
+
+
+@pytest.mark.parametrize("load", [loads.reload_from_csv, yearly.load_year_folders])
+def test_late_records_of_many_tasks_end_in_one_file(spark, table, tmp_path, monkeypatch, load):
+    monkeypatch.setattr(history, "_TINY_FILE_BYTES", 4000)
+    bulk = [csv_line(delay=str(n**0.5)) for n in range(1000)]
+    lines = [HEADER, *bulk, csv_line("12/31/2023"), csv_line("undated")]
+    tree = write_tree(tmp_path / "csv", {f"2024/{n}.csv": lines for n in range(20)})
+    with session_setting(spark, "spark.sql.files.minPartitionNum", "40"):
+        load(spark, tree, table)
+    by_year = history.read_partitioned(spark, table).groupBy("fl_year")
+    stored = by_year.agg(F.count("*"), F.count_distinct("_metadata.file_path"))
+    assert values(stored.toDF("year", "rows", "files")) == [
+        (None, 20, 1),
+        (2023, 20, 1),
+        (2024, 20_000, 20),
+    ]
