@@ -4,7 +4,8 @@ A small neighbourhood is one tile. A large one is cut into blocks, and a tile is
 Within a tile, two sets are intersected only if their prefixes have as many matches as they require.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.llm.arrays import flat_lists, joined_ranges, offsets_of, segment_sums
-from delaylake.operators.lookup import Lookup
+from delaylake.operators.lookup import Lookup, salted_join
 from delaylake.tables.scratch import snapshot
 
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 2**19
 
+_GROWTH = 4
 _ROOTS = "pivot long, node long, size long, root long"
 _LINKS = "src long, dst long, similarity double"
 
@@ -26,32 +28,56 @@ def spanning_links(members: DataFrame, prefixed: DataFrame, percent: int) -> Dat
     """Edges (``src``, ``dst``) that connect exactly the sets which all links would connect.
 
     First each block is verified together with its pivot. The sets that are now connected with the
-    pivot need never meet each other, and in a large group of copies that is nearly all of them.
-    Only the others are then verified against every block.
+    pivot are settled: they need never meet each other, and in a large group of copies that is most
+    of them. The others are open, and are verified further until they settle or have met everyone.
     """
+
+    def merged(tiles: DataFrame) -> DataFrame:
+        return snapshot(_in_tiles(tiles, prefixed, percent, _Tile.roots, _ROOTS))
+
     sizes = members.groupBy("pivot").agg(_blocks().alias("blocks"))
     large = Lookup.store(sizes.where("blocks > 1"))
     block = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
-    own_blocks = (
+    roots = merged(
         large.joined_to(members, ["pivot"], "left")
         .select("pivot", block.alias("tile"), F.explode(F.array("node", "pivot")).alias("node"))
         .distinct()
         .withColumn("root", F.col("node"))
     )
-    roots = snapshot(_in_tiles(own_blocks, prefixed, percent, _Tile.roots, _ROOTS))
     if large.size:
         split = large.joined_to(roots, ["pivot"]).where("node != pivot").drop("blocks")
-        tiles = _block_pairs(split, is_open=F.col("root") != F.col("pivot"))
-        roots = roots.union(snapshot(_in_tiles(tiles, prefixed, percent, _Tile.roots, _ROOTS)))
+        roots = reduce(DataFrame.union, _further_roots(split, merged), roots)
     return roots.where("node != root").selectExpr("node AS src", "root AS dst")
 
 
 def all_links(members: DataFrame, prefixed: DataFrame, percent: int) -> DataFrame:
     """Every pair of similar sets, once: ``src``, ``dst`` and their ``similarity``."""
-    tiles = _block_pairs(members.withColumn("root", F.col("node")), is_open=F.lit(True))
+    members = members.withColumns({"root": F.col("node"), "is_open": F.lit(True)})
+    tiles = _against_all(members, _layouts(members))
     return _in_tiles(tiles, prefixed, percent, _Tile.links, _LINKS).distinct()
 
 
+def _further_roots(
+    members: DataFrame, merged: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """Let the open sets meet ever more settled blocks, and those that stay open all blocks.
+
+    One link with a settled set is enough to settle. So the work for a set follows how rare its
+    partners are and not the size of its group, unless it has no partner there at all.
+    """
+    is_open, reach = F.col("root") != F.col("pivot"), _GROWTH
+    members = members.withColumn("is_open", is_open)
+    while (layouts := _layouts(members, min_settled=_GROWTH * reach)).size:
+        roots = merged(_against_settled(members, layouts, reach))
+        yield roots
+        settled = roots.where(~is_open).selectExpr("pivot", "node", "root AS found").distinct()
+        members = members.join(settled, ["pivot", "node"], "left")
+        members = members.select("pivot", "node", "size", F.coalesce("found", "root").alias("root"))
+        members, reach = snapshot(members.withColumn("is_open", is_open)), _GROWTH * reach
+    if (layouts := _layouts(members)).size:
+        yield merged(_against_all(members, layouts))
+
+
 def _blocks(counts: Column | None = None) -> Column:
     """The aggregate that says how many blocks some members fill."""
     load = F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
@@ -59,17 +85,36 @@ def _blocks(counts: Column | None = None) -> Column:
     return F.ceil(F.sum(counted) / BLOCK_SHINGLES)
 
 
-def _block_pairs(members: DataFrame, is_open: Column) -> DataFrame:
-    """Copy members into tiles, so that each open one meets all others of its neighbourhood."""
-    members = members.withColumn("is_open", is_open)
+def _layouts(members: DataFrame, min_settled: int = 0) -> Lookup:
+    """How many ``open`` and ``settled`` blocks each neighbourhood with open members has."""
     layouts = members.groupBy("pivot").agg(
         _blocks(F.col("is_open")).alias("open"), _blocks(~F.col("is_open")).alias("settled")
     )
-    laid_out = Lookup.store(layouts.where("open > 0")).joined_to(members, ["pivot"])
+    return Lookup.store(layouts.where(f"open > 0 AND settled >= {min_settled}"))
+
+
+def _against_all(members: DataFrame, layouts: Lookup) -> DataFrame:
+    """Tiles in which each open member meets all others of its neighbourhood."""
+    others = "sequence(0, if(is_open, open + settled, open) - 1)"
+    return _paired(_in_blocks(members, layouts), others)
+
+
+def _against_settled(members: DataFrame, layouts: Lookup, reach: int) -> DataFrame:
+    """Tiles in which each open member meets the first ``reach`` settled blocks."""
+    others = f"if(is_open, sequence(open, open + {reach - 1}), sequence(0, open - 1))"
+    return _paired(_in_blocks(members, layouts).where(f"block < open + {reach}"), others)
+
+
+def _in_blocks(members: DataFrame, layouts: Lookup) -> DataFrame:
+    """Give each member a ``block``. The open blocks come first."""
     block = "if(is_open, pmod(xxhash64(node), open), open + pmod(xxhash64(node), settled))"
-    others = "explode(sequence(0, if(is_open, open + settled, open) - 1))"
+    return layouts.joined_to(members, ["pivot"]).selectExpr("*", f"{block} AS block")
+
+
+def _paired(in_blocks: DataFrame, other_blocks: str) -> DataFrame:
+    """Copy each member into the tiles that pair its block with each of the others."""
     tile = "least(block, other) * (open + settled) + greatest(block, other)"
-    return laid_out.selectExpr("*", f"{block} AS block", f"{others} AS other").selectExpr(
+    return in_blocks.selectExpr("*", f"explode({other_blocks}) AS other").selectExpr(
         "pivot", f"{tile} AS tile", "node", "root"
     )
 
@@ -81,8 +126,9 @@ def _in_tiles(
     method: Callable[["_Tile"], pa.Table],
     schema: str,
 ) -> DataFrame:
+    """Apply a method to each tile. A large group's pivot is in all its tiles, hence the salt."""
     sets = prefixed.select("node", "size", "matches", F.size("holders").alias("prefix"), "shingles")
-    grouped = tiles.join(sets.hint("merge"), "node").groupBy("pivot", "tile")
+    grouped = salted_join(tiles, sets, ["node"], salt="tile").groupBy("pivot", "tile")
     return grouped.applyInArrow(lambda table: method(_Tile(table, percent)), schema)
 
 

@@ -62,6 +62,20 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(prefixes, "MAX_PAIRED_HOLDERS", 5)
 
 
+@pytest.fixture
+def verified(monkeypatch):
+    """How many sets went into tiles in each pass, with blocks of eight."""
+    counts, in_tiles = [], verification._in_tiles
+
+    def counting(tiles, *others):
+        counts.append(tiles.count())
+        return in_tiles(tiles, *others)
+
+    monkeypatch.setattr(verification, "_in_tiles", counting)
+    monkeypatch.setattr(verification, "BLOCK_SETS", 8)
+    return counts
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_components_match_brute_force(spark, width, percent):
     rows = tangled_corpus()
@@ -103,21 +117,30 @@ def test_dropping_leaves_one_unchanged_row_of_each_component(odd_docs):
 
 
 @pytest.mark.parametrize("most_changes", [1, 7])
-def test_a_large_group_of_near_copies_costs_no_more_than_its_size(spark, monkeypatch, most_changes):
+def test_a_large_group_of_near_copies_costs_no_more_than_its_size(spark, verified, most_changes):
     rows = [(n, edited(prose(0, 200), n, 1 + n % most_changes)) for n in range(500)]
-    verified, in_tiles = [], verification._in_tiles
-
-    def counting(tiles, *others):
-        verified.append(tiles.count())
-        return in_tiles(tiles, *others)
-
-    monkeypatch.setattr(verification, "_in_tiles", counting)
-    monkeypatch.setattr(verification, "BLOCK_SETS", 8)
     rows.append((500, prose(0, 200)))
     assert tuples(find_near_copies(documents(spark, rows), 3, 90)) == all_components(rows, 3, 90)
     assert sum(verified) < 1.5 * len(rows)
 
 
+def test_sets_with_few_partners_in_a_large_group_stop_at_the_first(spark, verified):
+    # Without the original, a text with two changes links only with those that have one of them.
+    rows = [(n, edited(prose(0, 40), n, 1 + n % 3 // 2)) for n in range(3000)]
+    found = find_near_copies(documents(spark, rows), 1, 90)
+    assert tuples(found) == [(n, 40, 0) for n, _ in rows]
+    assert sum(verified) < 8 * len(rows)
+
+
+def test_sets_without_a_partner_among_the_settled_still_meet_everyone(spark, verified):
+    head, tail = prose(0, 30), prose(1, 10)
+    rows = [(n, f"{edited(head, n, 1)} {tail}") for n in range(200)]
+    rows += [(n, f"{head} {edited(tail, n, 2)}") for n in range(200, 260)]
+    rows.append((260, f"{head} {edited(tail, 260, 1)}"))
+    assert tuples(find_near_copies(documents(spark, rows), 1, 90)) == all_components(rows, 1, 90)
+    assert len(verified) == 3
+
+
 def test_the_census_counts_what_no_other_document_has(spark):
     rows = [(1, "a b c"), (2, "b c d e"), (3, "b"), (4, "b x"), (4, "y"), (5, None)]
     found = shingles.census(documents(spark, rows), width=1)
