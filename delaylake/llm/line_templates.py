@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.llm.documents import KEY, evenly_spaced, key_columns, keyed
+from delaylake.llm.documents import KEY, evenly_spaced, key_columns, keyed, word_count
 from delaylake.llm.frames import stepwise
 from delaylake.operators.lookup import Lookup
 from delaylake.tables.scratch import measured_snapshot, snapshot
@@ -33,16 +33,20 @@ class TemplateRules:
     A template recurs if ``min_documents`` different texts have it; exact copies of a document count
     once, and so do not erase each other. The tree branches on ``leading_tokens`` tokens. Beside the
     tokens with digits, a line may have ``max_fields`` variable fields, and no more than
-    ``max_field_percent`` of its tokens. A template with fewer than ``min_literals`` fixed tokens
-    says too little, and its lines stay. With ``spare_first``, the text with the smallest id keeps
+    ``max_field_percent`` of its tokens. With ``spare_first``, the text with the smallest id keeps
     its lines, so that nothing vanishes from the corpus altogether.
+
+    Every non-blank line is counted. A template with fields needs ``min_literal_percent`` of its
+    tokens fixed, or ``enough_literals`` of them. Otherwise it says too little, as with a row of
+    numbers, and its lines are compared as they are written.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     max_fields: int = 3
     max_field_percent: int = 30
-    min_literals: int = 3
+    min_literal_percent: int = 30
+    enough_literals: int = 3
     spare_first: bool = False
 
 
@@ -95,7 +99,7 @@ def _parse(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]
     lines = snapshot(
         suspects.withColumn("lines", _lines_of("text"))
         .select(*KEY, "doc_id", "text_key", "lines", F.explode("line_nos").alias("line_no"))
-        .withColumn("line", _masked(F.col("lines")[F.col("line_no")]))
+        .withColumn("line", _masked(F.col("lines")[F.col("line_no")], rules))
         .select(*_LINE, "doc_id", "text_key", "line", F.xxhash64("line").alias("line_key"))
     )
     different = lines.groupBy("line_key", "line").agg(F.count_distinct("text_key").alias("texts"))
@@ -112,21 +116,21 @@ def _with_common_band(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     """
     tokenised = (
         texts.select(*KEY, F.posexplode(_lines_of("text")).alias("line_no", "line"))
-        .select(*_LINE, _tokens(_masked(F.col("line"))).alias("tokens"))
+        .select(*_LINE, _tokens(_masked(F.col("line"), rules)).alias("tokens"))
         .withColumns({"leaf": _leaf(rules), "n_bands": _fields_allowed(rules) + 1})
         .withColumn("band_no", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
     )
     rest = F.greatest(F.size("tokens") - rules.leading_tokens, F.lit(0)).cast("long")
     start, end = (F.floor(rest * (F.col("band_no") + step) / F.col("n_bands")) for step in (0, 1))
     band = F.slice("tokens", rules.leading_tokens + start + 1, end - start)
-    band_key = F.when(F.size("tokens") >= rules.min_literals, F.xxhash64("leaf", "band_no", band))
+    band_key = F.when(F.col("tokens")[0] != "", F.xxhash64("leaf", "band_no", band))
     bands = snapshot(tokenised.select(*_LINE, band_key.alias("band"))).where("band IS NOT NULL")
     common = bands.groupBy("band").count().where(F.col("count") >= rules.min_documents)
     return Lookup.store(common.select("band")).joined_to(bands, ["band"])
 
 
 def _generalised(different: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` of each different line that keeps enough fixed tokens.
+    """The ``template`` of each different line.
 
     A token's support is the number of texts that have it in its place, summed over the leaf's
     different lines. With at most f fields, the (f + 1)-th rarest token of a line is a fixed one.
@@ -149,12 +153,11 @@ def _generalised(different: DataFrame, rules: TemplateRules) -> DataFrame:
     template = F.zip_with(
         "tokens", is_field, lambda token, varies: F.when(varies, FIELD).otherwise(token)
     )
+    says_enough = F.size(F.array_remove(template, FIELD)) >= _literals_needed(F.size("tokens"), rules)
     return (
         lines.join(supports, "line_key")
-        .select("line_key", template.alias("tokens"))
-        .where(F.size(F.array_remove("tokens", FIELD)) >= max(rules.min_literals, 1))
+        .select("line_key", F.when(says_enough, template).otherwise(F.col("tokens")).alias("tokens"))
         .select("line_key", F.array_join("tokens", " ").alias("template"))
-        .where("template != ''")
         .withColumn("template_key", F.xxhash64("template"))
     )
 
@@ -182,10 +185,12 @@ def _lines_of(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _masked(line: Column) -> Column:
-    """The line's tokens with one space between them, and those that hold a digit as fields."""
-    spaced = F.trim(evenly_spaced(line))
-    masked = F.regexp_replace(spaced, _TOKEN_WITH_DIGIT, FIELD)
+def _masked(line: Column, rules: TemplateRules) -> Column:
+    """The line's tokens, one space apart. Those with a digit are fields if enough others remain."""
+    spaced, size = F.trim(evenly_spaced(line)), word_count(line)
+    literals = size - F.regexp_count(spaced, F.lit(_TOKEN_WITH_DIGIT))
+    with_fields = F.regexp_replace(spaced, _TOKEN_WITH_DIGIT, FIELD)
+    masked = F.when(literals >= _literals_needed(size, rules), with_fields).otherwise(spaced)
     needs_work = line.rlike(r"[0-9\x09-\x0D]") | line.contains("  ")
     return F.when(needs_work, masked).otherwise(F.trim(line))
 
@@ -199,8 +204,13 @@ def _leaf(rules: TemplateRules) -> Column:
     return F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.leading_tokens))
 
 
+def _literals_needed(size: Column, rules: TemplateRules) -> Column:
+    by_share = F.ceil(size.cast("long") * rules.min_literal_percent / 100)
+    return F.greatest(F.least(by_share, F.lit(rules.enough_literals)), F.lit(1))
+
+
 def _fields_allowed(rules: TemplateRules) -> Column:
     size = F.size("tokens")
     by_share = F.floor(size.cast("long") * rules.max_field_percent / 100).cast("int")
-    unfixed = size - max(rules.leading_tokens, rules.min_literals, 1)
+    unfixed = size - max(rules.leading_tokens, 1)
     return F.greatest(F.least(F.lit(rules.max_fields), by_share, unfixed), F.lit(0))

@@ -34,9 +34,10 @@ def test_planted_templates_are_found_and_only_their_lines_go(spark, no_broadcast
             f"Posted by {name} from {place} in the travel section",
             f"Last updated {2000 + n}-01-02 at\t{n}:30  sharp\r",
             f"  {FOOTER}",
+            "Yes indeed",
         ]
-        # The first is in the same leaf as a template, and the last two say too little.
-        own = [f"Posted by {prose(200 + n, 7)}", prose(400 + n), "", f"{n} 7 {n}.5", "Yes indeed"]
+        # The first is in the same leaf as a template, and the last has no fixed token.
+        own = [f"Posted by {prose(200 + n, 7)}", prose(400 + n), "", f"{n} 7 {n}.5"]
         lines = draw.sample(planted + own, 8)
         rows.append((n, "\n".join(lines)))
         cleaned = "\n".join(line for line in lines if line in own)
@@ -47,9 +48,17 @@ def test_planted_templates_are_found_and_only_their_lines_go(spark, no_broadcast
         ("Last updated <*> at <*> sharp", 120),
         ("Posted by <*> from <*> in the travel section", 120),
         (FOOTER, 120),
+        ("Yes indeed", 120),
     ]
 
 
+def test_short_lines_and_repeated_numbers_recur_too(spark):
+    own = [f"{prose(n, 2)}\n \n{n} {n}.5" for n in range(5)]
+    shared = "Advertisement\nRead more\nPage {0} of 10\n404\nScores by week" + " {0}" * 9
+    docs = documents(spark, [(n, f"{shared.format(n)}\n{own[n]}") for n in range(5)])
+    assert tuples(dedup_lines(docs)) == [(n, own[n], 8, [0, 1, 2, 3, 4]) for n in range(5)]
+
+
 def test_a_template_recurs_from_the_least_number_of_different_texts_on(spark):
     repeating = (4, "\n".join([FOOTER] * 9))
     copies = [(10 + n, text) for n, text in with_footer(range(3))]
