@@ -1,10 +1,11 @@
 """Line deduplication by templates, as log parsers mine them.
 
 Each line goes down a tree of fixed depth: first by its number of tokens, then by each of its
-leading tokens. Tokens with a digit are variable fields from the start. Within a leaf, a token that
-far fewer documents have in its place than the rest of the line is a variable field too. What is
-left is the line's template, such as ``Posted by <*> on <*> in the travel section``. Lines whose
-template recurs across documents are dropped. Everything is done with built-in functions.
+leading tokens. Tokens with a digit are variable fields from the start. Within a leaf, the lines
+that differ from a central one in few places form a cluster, and the places where they differ are
+variable fields too. What is left is the cluster's template, such as ``Posted by <*> on <*> in the
+travel section``. Lines whose template recurs across documents are dropped. Everything is done with
+built-in functions.
 
 The tree is a grouping key and the counts are partial aggregates, so no leaf has to fit one task,
 and the result does not depend on the order of the lines.
@@ -32,9 +33,11 @@ class TemplateRules:
 
     A template recurs if ``min_documents`` different texts have it; exact copies of a document count
     once, and so do not erase each other. The tree branches on ``leading_tokens`` tokens. Beside the
-    tokens with digits, a line may have ``max_fields`` variable fields, and no more than
-    ``max_field_percent`` of its tokens. With ``spare_first``, the text with the smallest id keeps
-    its lines, so that nothing vanishes from the corpus altogether.
+    tokens with digits, a line may differ from its cluster's centre in ``max_field_percent`` of its
+    tokens.
+
+    With ``spare_first``, the text with the smallest id keeps its lines, so that nothing vanishes
+    from the corpus altogether.
 
     Every non-blank line is counted. A template with fields needs ``min_literal_percent`` of its
     tokens fixed, or ``enough_literals`` of them. Otherwise it says too little, as with a row of
@@ -43,7 +46,6 @@ class TemplateRules:
 
     min_documents: int = 5
     leading_tokens: int = 2
-    max_fields: int = 3
     max_field_percent: int = 30
     min_literal_percent: int = 30
     enough_literals: int = 3
@@ -72,19 +74,32 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """Each ``template`` whose lines are dropped, and ``n_documents``, the texts that have it."""
+    """Each ``template`` whose lines are dropped, and ``n_documents``, the texts that have it.
+
+    A line that fits several clusters is listed under the largest.
+    """
     with stepwise(docs.sparkSession):
-        lines, templates = _parse(docs, rules)
-    spelled = templates.select("template_key", "template").distinct()
-    return _recurring(lines, rules).join(spelled, "template_key").select("template", "n_documents")
+        dropped = snapshot(_recurring_lines(docs, rules))
+        examples = dropped.groupBy("line_key", "template_key").agg(_example())
+        spelled = _spelled(docs, snapshot(examples), rules)
+    token = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(FIELD)
+    in_order = F.sort_array(F.collect_list(F.struct("at", "token")))["token"]
+    return (
+        spelled.select("template_key", F.posexplode(_tokens("line")).alias("at", "token"))
+        .groupBy("template_key", "at")
+        .agg(token.alias("token"))
+        .groupBy("template_key")
+        .agg(F.array_join(in_order, " ").alias("template"))
+        .join(_holders(dropped), "template_key")
+        .select("template", "n_documents")
+    )
 
 
 def _with_cleaned_text(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     with stepwise(docs.sparkSession):
-        lines, _ = _parse(docs, rules)
-        dropped = Lookup.store(_recurring(lines, rules)).joined_to(lines, ["template_key"])
+        dropped = _recurring_lines(docs, rules)
         if rules.spare_first:
-            dropped = dropped.where("text_key != first_text_key")
+            dropped = _not_spared(snapshot(dropped))
         marked = _by_document(dropped).joined_to(keyed(docs), KEY, "left")
     marked = marked.withColumn("lines", F.when(F.isnotnull("line_nos"), _lines_of("row.text")))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "line_nos")
@@ -92,87 +107,170 @@ def _with_cleaned_text(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     return marked.withColumn("cleaned", F.coalesce(cleaned, "row.text"))
 
 
-def _parse(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
-    """The lines that may recur, each with its ``template_key``; and the templates spelled out."""
+def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each line that recurs by itself or in a cluster, with the ``template_key`` of the largest."""
+    # Blank lines go only once stored: a filter pushed down would mask every line again.
+    lines = snapshot(_tokenised(docs, rules).drop("tokens")).where("n_tokens > 0")
+    different = snapshot(
+        lines.groupBy("line_key", _texts_needed(rules).alias("needed")).agg(
+            F.count_distinct("text_key").alias("texts"), _example()
+        )
+    )
+    suspects = _with_shared_band(docs, rules).joined_to(different, ["line_key"])
+    clustered = _clusters(_spelled(docs, snapshot(suspects), rules), lines, rules)
+    alone = different.where("texts >= needed").select(
+        "line_key", F.col("line_key").alias("centre"), F.lit(0).alias("size")
+    )
+    largest = F.max(F.struct("size", "centre"))["centre"].alias("template_key")
+    templates = clustered.unionByName(alone).groupBy("line_key").agg(largest)
+    return Lookup.store(templates).joined_to(lines, ["line_key"])
+
+
+def _tokenised(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each line's masked ``tokens``, their hash ``line_key`` and their number, 0 if it is blank."""
     texts = docs.select(*key_columns(), "doc_id", F.xxhash64("text").alias("text_key"), "text")
-    suspects = _by_document(_with_common_band(texts, rules)).joined_to(texts, KEY)
-    lines = snapshot(
-        suspects.withColumn("lines", _lines_of("text"))
-        .select(*KEY, "doc_id", "text_key", "lines", F.explode("line_nos").alias("line_no"))
-        .withColumn("line", _masked(F.col("lines")[F.col("line_no")], rules))
-        .select(*_LINE, "doc_id", "text_key", "line", F.xxhash64("line").alias("line_key"))
+    return (
+        texts.select("*", F.posexplode(_lines_of("text")).alias("line_no", "line"))
+        .withColumn("line", _masked(F.col("line"), rules))
+        .withColumns({"tokens": _tokens("line"), "line_key": F.xxhash64("line")})
+        .withColumn("n_tokens", F.when(F.col("line") != "", F.size("tokens")).otherwise(0))
+        .drop("text", "line")
     )
-    different = lines.groupBy("line_key", "line").agg(F.count_distinct("text_key").alias("texts"))
-    templates = snapshot(_generalised(snapshot(different), rules))
-    keys = Lookup.measure(templates.select("line_key", "template_key"))
-    return keys.joined_to(lines.drop("line"), ["line_key"]), templates
 
 
-def _with_common_band(texts: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The lines that can belong to a recurring template, found without counting every token.
+def _with_shared_band(docs: DataFrame, rules: TemplateRules) -> Lookup:
+    """The ``line_key`` of each line that may be like another, found without counting every token.
 
-    A line with at most f fields is cut into f + 1 bands. One of them has no field, so all lines of
-    its template have that band in the same leaf. Lines of ordinary prose share no band.
+    A line with at most f fields is cut into f + 1 bands. Two lines that differ in no more than f
+    places have one of them in common, in the same leaf. Lines of ordinary prose share no band.
     """
-    tokenised = (
-        texts.select(*KEY, F.posexplode(_lines_of("text")).alias("line_no", "line"))
-        .select(*_LINE, _tokens(_masked(F.col("line"), rules)).alias("tokens"))
-        .withColumns({"leaf": _leaf(rules), "n_bands": _fields_allowed(rules) + 1})
-        .withColumn("band_no", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
-    )
     rest = F.greatest(F.size("tokens") - rules.leading_tokens, F.lit(0)).cast("long")
     start, end = (F.floor(rest * (F.col("band_no") + step) / F.col("n_bands")) for step in (0, 1))
     band = F.slice("tokens", rules.leading_tokens + start + 1, end - start)
-    band_key = F.when(F.col("tokens")[0] != "", F.xxhash64("leaf", "band_no", band))
-    bands = snapshot(tokenised.select(*_LINE, band_key.alias("band"))).where("band IS NOT NULL")
-    common = bands.groupBy("band").count().where(F.col("count") >= rules.min_documents)
-    return Lookup.store(common.select("band")).joined_to(bands, ["band"])
+    bands = snapshot(
+        _tokenised(docs, rules)
+        .withColumns({"leaf": _leaf(rules), "n_bands": _fields_allowed(rules) + 1})
+        .withColumn("band_no", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
+        .select("line_key", F.xxhash64("leaf", "band_no", band).alias("band"))
+    )
+    is_shared = (F.min("line_key") != F.max("line_key")).alias("is_shared")
+    shared = Lookup.store(bands.groupBy("band").agg(is_shared).where("is_shared").select("band"))
+    return Lookup.store(shared.joined_to(bands, ["band"]).select("line_key").distinct())
+
+
+def _spelled(docs: DataFrame, different: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Different lines with their masked ``line``, read from where their ``example`` stands."""
+    wanted = _by_document(different.select("example.*"))
+    lines = (
+        wanted.joined_to(docs.select(*key_columns(), "text"), KEY)
+        .withColumn("lines", _lines_of("text"))
+        .select("lines", F.explode("line_nos").alias("line_no"))
+        .select(_masked(F.col("lines")[F.col("line_no")], rules).alias("line"))
+        .distinct()
+        .withColumn("line_key", F.xxhash64("line"))
+    )
+    return snapshot(lines.join(different.drop("example").hint("merge"), "line_key"))
 
 
-def _generalised(different: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` of each different line.
+def _clusters(suspects: DataFrame, lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The members of recurring clusters: ``line_key``, and the cluster's ``centre`` and ``size``.
 
-    A token's support is the number of texts that have it in its place, summed over the leaf's
-    different lines. With at most f fields, the (f + 1)-th rarest token of a line is a fixed one.
-    Those with at most half its support are the fields.
+    The most typical line with each cue is tried as a centre first. That settles a large cluster
+    without comparing its members with each other. Every line still open is then tried itself, so
+    none stays that enough texts have, as it is or with other tokens in its fields.
     """
-    lines = different.withColumn("tokens", _tokens(F.col("line"))).withColumn("leaf", _leaf(rules))
-    places = lines.select("line_key", "texts", "leaf", F.posexplode("tokens").alias("at", "token"))
-    places = places.withColumn("place", F.xxhash64("leaf", "at", "token"))
-    shared = places.groupBy("place").agg(F.sum("texts").alias("support")).where("support > 1")
-    support = F.struct("at", F.coalesce("support", F.lit(1)).alias("support"))
-    supports = (
-        Lookup.store(shared)
-        .joined_to(places, ["place"], "left")
-        .groupBy("line_key")
-        .agg(F.sort_array(F.collect_list(support))["support"].alias("supports"))
-    )
-    typical = F.sort_array("supports")[_fields_allowed(rules)]
-    bars = F.array_repeat(typical, F.size("tokens"))
-    is_field = F.zip_with("supports", bars, lambda support, bar: 2 * support <= bar)
-    template = F.zip_with(
-        "tokens", is_field, lambda token, varies: F.when(varies, FIELD).otherwise(token)
+    cues = snapshot(_cues(suspects, rules))
+    rare = Lookup.measure(suspects.where("texts < needed").select("line_key"))
+    holders = rare.joined_to(lines.select("line_key", "text_key"), ["line_key"])
+    holders, members = Lookup.store(holders.distinct()), Lookup.measure(suspects)
+
+    def recurring_around(centres: DataFrame) -> DataFrame:
+        pairs = Lookup.store(centres).joined_to(cues, ["place"]).select("centre", "line_key")
+        return _recurring(_alike(snapshot(pairs.distinct()), members, rules), holders)
+
+    most_typical = F.max(F.struct("weight", "line_key"))["line_key"].alias("centre")
+    found = recurring_around(cues.groupBy("place").agg(most_typical))
+    still_open = cues.join(found.hint("merge"), "line_key", "left_anti")
+    return found.union(recurring_around(still_open.selectExpr("place", "line_key AS centre")))
+
+
+def _cues(suspects: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Of a line with at most f fields, those of its f + 1 rarest places that other lines have too.
+
+    A ``place`` is a token at a position in a leaf, and its support the texts that have it, summed
+    over different lines. Two lines that differ in no more than f places have a cue in common. A
+    line's ``weight`` is the sum of its supports.
+    """
+    places = (
+        suspects.withColumn("tokens", _tokens("line"))
+        .withColumns({"leaf": _leaf(rules), "n_fixed": F.size("tokens") - _fields_allowed(rules)})
+        .select("line_key", "texts", "leaf", "n_fixed", F.posexplode("tokens").alias("at", "token"))
+        .select("line_key", "texts", "n_fixed", F.xxhash64("leaf", "at", "token").alias("place"))
     )
-    says_enough = F.size(F.array_remove(template, FIELD)) >= _literals_needed(F.size("tokens"), rules)
+    supports = places.groupBy("place").agg(F.sum("texts").alias("support"), F.count("*").alias("n"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("support", "place")))["place"]
+    # A line's unshared places are its rarest, and each uses up one of the f + 1.
+    cues = F.slice("places", 1, F.size("places") - F.col("n_fixed") + 1)
     return (
-        lines.join(supports, "line_key")
-        .select("line_key", F.when(says_enough, template).otherwise(F.col("tokens")).alias("tokens"))
-        .select("line_key", F.array_join("tokens", " ").alias("template"))
-        .withColumn("template_key", F.xxhash64("template"))
+        Lookup.store(supports.where("n > 1").drop("n"))
+        .joined_to(places, ["place"])
+        .groupBy("line_key", "n_fixed")
+        .agg(rarest_first.alias("places"), F.sum("support").alias("weight"))
+        .where("size(places) >= n_fixed")
+        .select("line_key", "weight", F.explode(cues).alias("place"))
     )
 
 
-def _recurring(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+def _alike(pairs: DataFrame, suspects: Lookup, rules: TemplateRules) -> DataFrame:
+    """The pairs of ``centre`` and ``line_key`` that fit one template."""
+    centres = suspects.rows.selectExpr("line_key AS centre", "line AS centre_line")
+    pairs = Lookup(centres, suspects.size).joined_to(pairs, ["centre"])
+    agreed = F.zip_with("tokens", _tokens("centre_line"), lambda a, b: F.when(a == b, a))
+    size, n_agreed = F.size("tokens"), F.size("agreed")
+    n_literals = F.size(F.array_remove("agreed", FIELD))
+    return snapshot(
+        suspects.joined_to(pairs, ["line_key"])
+        .withColumn("tokens", _tokens("line"))
+        .withColumn("agreed", F.array_compact(agreed))
+        .where(size - n_agreed <= _fields_allowed(rules))
+        .where(n_literals >= _literals_needed(size, rules))
+        .select("centre", "line_key", "texts", "needed")
+    )
+
+
+def _recurring(members: DataFrame, holders: Lookup) -> DataFrame:
+    """The members of the clusters that enough different texts have.
+
+    One line that recurs by itself decides that, so only the others' ``holders`` are counted.
+    """
+    clusters = (
+        holders.joined_to(members, ["line_key"], "left")
+        .groupBy("centre", "needed")
+        .agg(
+            F.greatest(F.max("texts"), F.count_distinct("text_key")).alias("at_least"),
+            F.sum(F.when(F.isnull("text_key"), F.col("texts")).otherwise(1)).alias("size"),
+        )
+        .where("at_least >= needed")
+        .select("centre", "size")
+    )
+    return Lookup.store(clusters).joined_to(members.select("centre", "line_key"), ["centre"])
+
+
+def _holders(dropped: DataFrame) -> DataFrame:
     by_id = F.struct(F.isnull("doc_id"), "doc_id", "text_key")
     return (
-        lines.groupBy("template_key", "text_key")
+        dropped.groupBy("template_key", "text_key")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("template_key")
         .agg(F.count("*").alias("n_documents"), F.min(by_id)["text_key"].alias("first_text_key"))
-        .where(F.col("n_documents") >= rules.min_documents)
     )
 
 
+def _not_spared(dropped: DataFrame) -> DataFrame:
+    firsts = Lookup.store(_holders(dropped).select("template_key", "first_text_key"))
+    return firsts.joined_to(dropped, ["template_key"]).where("text_key != first_text_key")
+
+
 def _by_document(lines: DataFrame) -> Lookup:
     """The sorted ``line_nos`` of each document that has any of these lines."""
     listed = lines.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
@@ -181,6 +279,10 @@ def _by_document(lines: DataFrame) -> Lookup:
     return Lookup(stored, found["size"])
 
 
+def _example() -> Column:
+    return F.min(F.struct(*_LINE)).alias("example")
+
+
 def _lines_of(text: str) -> Column:
     return F.split(text, "\n")
 
@@ -195,7 +297,7 @@ def _masked(line: Column, rules: TemplateRules) -> Column:
     return F.when(needs_work, masked).otherwise(F.trim(line))
 
 
-def _tokens(masked: Column) -> Column:
+def _tokens(masked: str) -> Column:
     return F.split(masked, " ")
 
 
@@ -204,6 +306,10 @@ def _leaf(rules: TemplateRules) -> Column:
     return F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.leading_tokens))
 
 
+def _texts_needed(rules: TemplateRules) -> Column:
+    return F.lit(rules.min_documents)
+
+
 def _literals_needed(size: Column, rules: TemplateRules) -> Column:
     by_share = F.ceil(size.cast("long") * rules.min_literal_percent / 100)
     return F.greatest(F.least(by_share, F.lit(rules.enough_literals)), F.lit(1))
@@ -213,4 +319,4 @@ def _fields_allowed(rules: TemplateRules) -> Column:
     size = F.size("tokens")
     by_share = F.floor(size.cast("long") * rules.max_field_percent / 100).cast("int")
     unfixed = size - max(rules.leading_tokens, 1)
-    return F.greatest(F.least(F.lit(rules.max_fields), by_share, unfixed), F.lit(0))
+    return F.greatest(F.least(by_share, unfixed), F.lit(0))

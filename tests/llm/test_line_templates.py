@@ -75,11 +75,41 @@ def test_the_first_text_and_its_copies_can_be_spared(spark):
     assert values(cleaned.where(f"contains(text, '{FOOTER}')"), "doc_id") == [3, 20]
 
 
+def test_the_number_of_fields_follows_the_length_of_the_line(spark):
+    shapes = [(16, 4), (14, 6), (70, 30)]
+    rows = [(n, f"{prose(k, k)} {prose(100 + n, free)}") for k, free in shapes for n in range(20)]
+    assert values(recurring_templates(documents(spark, rows))) == sorted(
+        (prose(k, k) + " <*>" * free, 20) for k, free in shapes
+    )
+
+
 def test_lines_with_too_many_fields_are_no_template(spark):
-    rows = [(n, f"{prose(0, 16)} {prose(n + 1, 4)}") for n in range(20)]
+    rows = [(n, f"{prose(0, 13)} {prose(n + 1, 7)}") for n in range(20)]
     assert recurring_templates(documents(spark, rows)).collect() == []
 
 
+def test_variants_that_differ_at_different_places_are_one_template(spark):
+    words = prose(0, 20).split()
+    lines = [words] * 3 + [[*words[:at], "other", *words[at + 1 :]] for at in (5, 9)]
+    docs = documents(spark, [(n, f"{n}\n{' '.join(line)}") for n, line in enumerate(lines)])
+    template = " ".join("<*>" if at in (5, 9) else word for at, word in enumerate(words))
+    assert values(recurring_templates(docs)) == [(template, 5)]
+
+
+def test_a_crowded_leaf_agrees_with_comparing_all_pairs(spark):
+    draw = random.Random(0)
+    lines = [["Seen", "in", *draw.choices("abcd", k=8)] for _ in range(120)]
+    near = [
+        {n for n, other in enumerate(lines) if sum(a != b for a, b in zip(line, other)) <= 3}
+        for line in lines
+    ]
+    centres = {n for n, around in enumerate(near) if len(around) >= 5}
+    members = set().union(*(near[n] for n in centres))
+    docs = documents(spark, [(n, f"{n}\n{' '.join(line)}") for n, line in enumerate(lines)])
+    dropped = set(values(dedup_lines(docs).where("size(dropped_lines) > 0"), "doc_id"))
+    assert set() < centres <= dropped <= members < set(range(120))
+
+
 def test_odd_rows_pass_through_with_all_their_columns(spark):
     planted = with_footer([20, 20, 21, 22, 23]) + [(None, f"{FOOTER}\n")]
     docs = with_clashing_columns(documents(spark, ODD_ROWS + planted))
