@@ -26,8 +26,11 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The first text with a line keeps it. Otherwise a document with many near copies would be erased
     along with them, before the next stage could choose the one that stays.
+
+    Long lines need as many texts as others here. Those that only a few share are mostly the body
+    of near copies, which the next stage must see whole to link them.
     """
-    rules = line_templates.TemplateRules(spare_first=True)
+    rules = line_templates.TemplateRules(min_documents_long=5, spare_first=True)
     cleaned = line_templates.drop_template_lines(docs, rules)
     n_chars = F.length("text").cast("long")
     return cleaned.where(F.col("text").rlike(WORD)).withColumn("n_chars", n_chars)

@@ -34,7 +34,8 @@ class TemplateRules:
     A template recurs if ``min_documents`` different texts have it; exact copies of a document count
     once, and so do not erase each other. The tree branches on ``leading_tokens`` tokens. Beside the
     tokens with digits, a line may differ from its cluster's centre in ``max_field_percent`` of its
-    tokens.
+    tokens. A line of over ``long_line_tokens`` tokens is not shared by chance, and recurs from
+    ``min_documents_long`` texts on.
 
     With ``spare_first``, the text with the smallest id keeps its lines, so that nothing vanishes
     from the corpus altogether.
@@ -45,6 +46,8 @@ class TemplateRules:
     """
 
     min_documents: int = 5
+    min_documents_long: int = 2
+    long_line_tokens: int = 50
     leading_tokens: int = 2
     max_field_percent: int = 30
     min_literal_percent: int = 30
@@ -307,7 +310,9 @@ def _leaf(rules: TemplateRules) -> Column:
 
 
 def _texts_needed(rules: TemplateRules) -> Column:
-    return F.lit(rules.min_documents)
+    if_long = min(rules.min_documents_long, rules.min_documents)
+    is_long = F.col("n_tokens") > rules.long_line_tokens
+    return F.when(is_long, if_long).otherwise(rules.min_documents)
 
 
 def _literals_needed(size: Column, rules: TemplateRules) -> Column:

@@ -68,6 +68,13 @@ def test_a_template_recurs_from_the_least_number_of_different_texts_on(spark):
     assert set(values(cleaned, "text")) == {"", *(prose(n, 9) for n in range(3))}
 
 
+def test_a_long_line_recurs_from_two_different_texts_on(spark):
+    long, shorter, copied = prose(100, 51), prose(101, 50), prose(102, 51)
+    sharing = [(n, f"{prose(n, 9)}\n{long}\n{shorter}") for n in range(2)]
+    cleaned = dedup_lines(documents(spark, [*sharing, (2, copied), (3, copied)]))
+    assert values(cleaned, "doc_id", "dropped_lines") == [(0, [1]), (1, [1]), (2, []), (3, [])]
+
+
 def test_the_first_text_and_its_copies_can_be_spared(spark):
     rows = with_footer(range(3, 9))
     docs = documents(spark, [*rows, (20, rows[0][1]), (None, f"no id\n{FOOTER}")])
