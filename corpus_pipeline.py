@@ -24,13 +24,16 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines and bring ``n_chars`` up to date. Documents without a word left go.
 
-    The first text with a line keeps it. Otherwise a document with many near copies would be erased
-    along with them, before the next stage could choose the one that stays.
+    Boilerplate leaves a document and its near copies alike. The first text with a line keeps it
+    only if most of that text would go: a document with many near copies must not be erased along
+    with them. They then keep the line too, so that the next stage can choose the one that stays.
 
     Long lines need as many texts as others here. Those that only a few share are mostly the body
     of near copies, which the next stage must see whole to link them.
     """
-    rules = line_templates.TemplateRules(min_documents_long=5, spare_first=True)
+    rules = line_templates.TemplateRules(
+        min_documents_long=5, spare_first=True, spare_over_percent=50
+    )
     cleaned = line_templates.drop_template_lines(docs, rules)
     n_chars = F.length("text").cast("long")
     return cleaned.where(F.col("text").rlike(WORD)).withColumn("n_chars", n_chars)

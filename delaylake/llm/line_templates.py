@@ -12,6 +12,7 @@ and the result does not depend on the order of the lines.
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,9 @@ class TemplateRules:
     ``min_documents_long`` texts on.
 
     With ``spare_first``, the text with the smallest id keeps its lines, so that nothing vanishes
-    from the corpus altogether.
+    from the corpus altogether. It does so only if it would otherwise lose more than
+    ``spare_over_percent`` of its bytes. Its near copies keep the same lines and so stay near
+    copies: the texts whose shingles of ``near_copy_width`` words are ``near_copy_percent`` alike.
 
     Every non-blank line is counted. A template with fields needs ``min_literal_percent`` of its
     tokens fixed, or ``enough_literals`` of them. Otherwise it says too little, as with a row of
@@ -53,6 +56,9 @@ class TemplateRules:
     min_literal_percent: int = 30
     enough_literals: int = 3
     spare_first: bool = False
+    spare_over_percent: int = 0
+    near_copy_width: int = 5
+    near_copy_percent: int = 80
 
 
 def dedup_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -102,7 +108,7 @@ def _with_cleaned_text(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     with stepwise(docs.sparkSession):
         dropped = _recurring_lines(docs, rules)
         if rules.spare_first:
-            dropped = _not_spared(snapshot(dropped))
+            dropped = _not_spared(docs, snapshot(dropped), rules)
         marked = _by_document(dropped).joined_to(keyed(docs), KEY, "left")
     marked = marked.withColumn("lines", F.when(F.isnotnull("line_nos"), _lines_of("row.text")))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "line_nos")
@@ -133,7 +139,9 @@ def _tokenised(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each line's masked ``tokens``, their hash ``line_key`` and their number, 0 if it is blank."""
     texts = docs.select(*key_columns(), "doc_id", F.xxhash64("text").alias("text_key"), "text")
     return (
-        texts.select("*", F.posexplode(_lines_of("text")).alias("line_no", "line"))
+        texts.withColumn("text_bytes", F.octet_length("text").cast("long"))
+        .select("*", F.posexplode(_lines_of("text")).alias("line_no", "line"))
+        .withColumn("line_bytes", F.octet_length("line"))
         .withColumn("line", _masked(F.col("line"), rules))
         .withColumns({"tokens": _tokens("line"), "line_key": F.xxhash64("line")})
         .withColumn("n_tokens", F.when(F.col("line") != "", F.size("tokens")).otherwise(0))
@@ -269,9 +277,52 @@ def _holders(dropped: DataFrame) -> DataFrame:
     )
 
 
-def _not_spared(dropped: DataFrame) -> DataFrame:
-    firsts = Lookup.store(_holders(dropped).select("template_key", "first_text_key"))
-    return firsts.joined_to(dropped, ["template_key"]).where("text_key != first_text_key")
+def _not_spared(docs: DataFrame, dropped: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The lines to drop, less those that a first holder keeps, in it and in its near copies."""
+    losing = Lookup.store(
+        dropped.select("text_key", "text_bytes", "line_no", "line_bytes")
+        .distinct()
+        .groupBy("text_key", "text_bytes")
+        .agg(F.sum("line_bytes").alias("lost"))
+        .where(100 * F.col("lost") > rules.spare_over_percent * F.col("text_bytes"))
+        .selectExpr("text_key AS first_text_key")
+    )
+    firsts = losing.joined_to(snapshot(_holders(dropped).drop("n_documents")), ["first_text_key"])
+    marked = Lookup.store(firsts).joined_to(dropped, ["template_key"], "left")
+    pair = ["text_key", "first_text_key"]
+    pairs = Lookup.store(marked.select(*pair).dropna().distinct())
+    spared = Lookup.store(_near_copies(docs, pairs, rules).withColumn("is_spared", F.lit(True)))
+    return spared.joined_to(marked, pair, "left").where("is_spared IS NULL")
+
+
+def _near_copies(docs: DataFrame, pairs: Lookup, rules: TemplateRules) -> DataFrame:
+    """The pairs of ``text_key`` and ``first_text_key`` whose shingles are alike enough."""
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    wanted = Lookup.store(pairs.rows.selectExpr("first_text_key AS text_key").distinct())
+    firsts = _with_shingles(wanted.joined_to(texts, ["text_key"]).distinct(), rules)
+    firsts, found = measured_snapshot(
+        firsts.selectExpr("text_key AS first_text_key", "shingles AS first_shingles"),
+        size=F.coalesce(F.sum(64 + 8 * F.size("first_shingles").cast("long")), F.lit(0)),
+    )
+    paired = snapshot(pairs.joined_to(texts, ["text_key"]))
+    paired = Lookup(firsts, found["size"]).joined_to(paired, ["first_text_key"])
+    n_first, percent = F.size("first_shingles").cast("long"), rules.near_copy_percent
+    long_enough = paired.where(100 * word_count(F.col("text")) >= percent * n_first)
+    sizes = _with_shingles(long_enough, rules).select(
+        *pairs.rows.columns,
+        F.size(F.array_intersect("shingles", "first_shingles")).cast("long").alias("common"),
+        (F.size("shingles") + n_first).alias("both"),
+    )
+    is_alike = 100 * F.col("common") >= percent * (F.col("both") - F.col("common"))
+    return snapshot(sizes).where(is_alike).select(*pairs.rows.columns).distinct()
+
+
+def _with_shingles(texts: DataFrame, rules: TemplateRules) -> DataFrame:
+    lowered = F.translate(F.trim(evenly_spaced(F.col("text"))), ascii_uppercase, ascii_lowercase)
+    count = F.greatest(F.size("words") - rules.near_copy_width + 1, F.lit(1))
+    runs = F.arrays_zip(*(F.slice("words", at + 1, count) for at in range(rules.near_copy_width)))
+    shingles = F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+    return texts.withColumn("words", F.split(lowered, " ")).withColumn("shingles", shingles)
 
 
 def _by_document(lines: DataFrame) -> Lookup:

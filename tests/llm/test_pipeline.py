@@ -25,16 +25,27 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, tokenizer):
 
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     assert values(filtered, "doc_id") == [*clean, 62, 63]
-    assert values(cleaned.where(f"contains(text, '{FOOTER}')"), "doc_id") == [0]
-    final = clean | {0: texts[0]}
-    expected = [(key, text, len(text)) for key, text in final.items()]
+    assert values(cleaned.where(f"contains(text, '{FOOTER}')"), "doc_id") == []
+    expected = [(key, text, len(text)) for key, text in clean.items()]
     assert values(deduplicated, "doc_id", "text", "n_chars") == expected
     assert Counter(values(mixed, "source")) == {"a": 10, "b": 20, "c": 30}
     assert values(encoded, "doc_id", "token_ids") == [
-        (key, tokenizer.encode(final[key]).ids) for key in values(mixed, "doc_id")
+        (key, tokenizer.encode(clean[key]).ids) for key in values(mixed, "doc_id")
     ]
 
 
+def test_line_dedup_keeps_near_copies_linked_and_one_of_a_large_group_whole(spark):
+    notice, body, much_copied = prose(100, 40), prose(0, 100), prose(101, 100)
+    bodies = [body, edited(body, 0, 1), *(prose(n, 100) for n in range(2, 5))]
+    texts = [f"{each}\n{notice}" for each in bodies]
+    texts += [f"{much_copied}\n{prose(200 + n, 5)}" for n in range(5)]
+    texts += [f"{much_copied}\n{prose(300)}"]
+    cleaned = corpus_pipeline.drop_recurring_lines(spark, documents(spark, enumerate(texts)), "")
+    kept = corpus_pipeline.drop_near_copies(spark, snapshot(cleaned), "")
+    expected = [(n, bodies[n]) for n in (0, 2, 3, 4)]
+    assert values(kept, "doc_id", "text") == [*expected, (5, texts[5]), (10, prose(300))]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, odd_docs, no_docs, name, stage):
     result = stage(spark, odd_docs, "")
