@@ -32,11 +32,11 @@ _LINE = (*KEY, "line_no")
 class TemplateRules:
     """What makes a template, and when it recurs.
 
-    A template recurs if ``min_documents`` different texts have it; exact copies of a document count
-    once, and so do not erase each other. The tree branches on ``leading_tokens`` tokens. Beside the
-    tokens with digits, a line may differ from its cluster's centre in ``max_field_percent`` of its
-    tokens. A line of over ``long_line_tokens`` tokens is not shared by chance, and recurs from
-    ``min_documents_long`` texts on.
+    A template recurs if ``min_documents`` different texts have it; copies of a document count once,
+    however they are spaced, and so do not erase each other. The tree branches on ``leading_tokens``
+    tokens. Beside the tokens with digits, a line may differ from its cluster's centre in
+    ``max_field_percent`` of its tokens. A line of over ``long_line_tokens`` tokens is not shared by
+    chance, and recurs from ``min_documents_long`` texts on.
 
     With ``spare_first``, the text with the smallest id keeps its lines, so that nothing vanishes
     from the corpus altogether. It does so only if it would otherwise lose more than
@@ -122,7 +122,7 @@ def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     lines = snapshot(_tokenised(docs, rules).drop("tokens")).where("n_tokens > 0")
     different = snapshot(
         lines.groupBy("line_key", _texts_needed(rules).alias("needed")).agg(
-            F.count_distinct("text_key").alias("texts"), _example()
+            F.count_distinct("copy_key").alias("texts"), _example()
         )
     )
     suspects = _with_shared_band(docs, rules).joined_to(different, ["line_key"])
@@ -140,6 +140,7 @@ def _tokenised(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     texts = docs.select(*key_columns(), "doc_id", F.xxhash64("text").alias("text_key"), "text")
     return (
         texts.withColumn("text_bytes", F.octet_length("text").cast("long"))
+        .withColumn("copy_key", _copy_key(F.col("text")))
         .select("*", F.posexplode(_lines_of("text")).alias("line_no", "line"))
         .withColumn("line_bytes", F.octet_length("line"))
         .withColumn("line", _masked(F.col("line"), rules))
@@ -192,7 +193,7 @@ def _clusters(suspects: DataFrame, lines: DataFrame, rules: TemplateRules) -> Da
     """
     cues = snapshot(_cues(suspects, rules))
     rare = Lookup.measure(suspects.where("texts < needed").select("line_key"))
-    holders = rare.joined_to(lines.select("line_key", "text_key"), ["line_key"])
+    holders = rare.joined_to(lines.select("line_key", "copy_key"), ["line_key"])
     holders, members = Lookup.store(holders.distinct()), Lookup.measure(suspects)
 
     def recurring_around(centres: DataFrame) -> DataFrame:
@@ -258,8 +259,8 @@ def _recurring(members: DataFrame, holders: Lookup) -> DataFrame:
         holders.joined_to(members, ["line_key"], "left")
         .groupBy("centre", "needed")
         .agg(
-            F.greatest(F.max("texts"), F.count_distinct("text_key")).alias("at_least"),
-            F.sum(F.when(F.isnull("text_key"), F.col("texts")).otherwise(1)).alias("size"),
+            F.greatest(F.max("texts"), F.count_distinct("copy_key")).alias("at_least"),
+            F.sum(F.when(F.isnull("copy_key"), F.col("texts")).otherwise(1)).alias("size"),
         )
         .where("at_least >= needed")
         .select("centre", "size")
@@ -269,11 +270,12 @@ def _recurring(members: DataFrame, holders: Lookup) -> DataFrame:
 
 def _holders(dropped: DataFrame) -> DataFrame:
     by_id = F.struct(F.isnull("doc_id"), "doc_id", "text_key")
+    n_documents = F.count_distinct("copy_key").alias("n_documents")
     return (
-        dropped.groupBy("template_key", "text_key")
+        dropped.groupBy("template_key", "copy_key", "text_key")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("template_key")
-        .agg(F.count("*").alias("n_documents"), F.min(by_id)["text_key"].alias("first_text_key"))
+        .agg(n_documents, F.min(by_id)["text_key"].alias("first_text_key"))
     )
 
 
@@ -337,6 +339,14 @@ def _example() -> Column:
     return F.min(F.struct(*_LINE)).alias("example")
 
 
+def _copy_key(text: Column) -> Column:
+    """The hash of the text ``evenly_spaced``. Plain replacements spare most texts the regex."""
+    for space in "\t\v\f\r\n":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    even = F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text)
+    return F.xxhash64(even)
+
+
 def _lines_of(text: str) -> Column:
     return F.split(text, "\n")
 

@@ -75,6 +75,13 @@ def test_a_long_line_recurs_from_two_different_texts_on(spark):
     assert values(cleaned, "doc_id", "dropped_lines") == [(0, [1]), (1, [1]), (2, []), (3, [])]
 
 
+def test_copies_that_differ_only_in_white_space_do_not_erase_each_other(spark):
+    text = f"{prose(0)}\n{prose(1, 9)}"
+    copies = [text.replace(" ", space) for space in (" ", "  ", "\t", "\v", " \f")]
+    rows = list(enumerate([*copies, text.replace("\n", "\r\n\r\n")]))
+    assert values(dedup_lines(documents(spark, rows)), "doc_id", "text") == rows
+
+
 def test_the_first_text_and_its_copies_can_be_spared(spark):
     rows = with_footer(range(3, 9))
     docs = documents(spark, [*rows, (20, rows[0][1]), (None, f"no id\n{FOOTER}")])
