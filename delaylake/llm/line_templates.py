@@ -7,25 +7,30 @@ variable fields too. What is left is the cluster's template, such as ``Posted by
 travel section``. Lines whose template recurs across documents are dropped. Everything is done with
 built-in functions.
 
-The tree is a grouping key and the counts are partial aggregates, so no leaf has to fit one task,
-and the result does not depend on the order of the lines.
+The tree is a grouping key. A small leaf is shuffled as whole lines and taken apart in one task. A
+crowded one is counted by partial aggregates, so it need not fit a task. The result is the same
+either way, and does not depend on the order of the lines.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylake.llm.documents import KEY, evenly_spaced, key_columns, keyed, word_count
-from delaylake.llm.frames import stepwise
+from delaylake.llm.frames import shuffle_width, stepwise
 from delaylake.operators.lookup import Lookup
-from delaylake.tables.scratch import measured_snapshot, snapshot
+from delaylake.tables.scratch import interim, measured_snapshot, snapshot
 
 FIELD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 _LINE = (*KEY, "line_no")
+# A leaf is crowded if its different lines, or all their tokens, are more than this.
+_SMALL_LEAF_LINES = 128
+_SMALL_LEAF_TOKENS = 2**18
 
 
 @dataclass(frozen=True)
@@ -90,7 +95,8 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
     with stepwise(docs.sparkSession):
         dropped = snapshot(_recurring_lines(docs, rules))
         examples = dropped.groupBy("line_key", "template_key").agg(_example())
-        spelled = _spelled(docs, snapshot(examples), rules)
+        examples = snapshot(examples)
+        spelled = _spelled(examples, _example_lines(docs, examples, rules))
     token = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(FIELD)
     in_order = F.sort_array(F.collect_list(F.struct("at", "token")))["token"]
     return (
@@ -105,10 +111,11 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
 
 
 def _with_cleaned_text(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    with stepwise(docs.sparkSession):
-        dropped = _recurring_lines(docs, rules)
-        if rules.spare_first:
-            dropped = _not_spared(docs, snapshot(dropped), rules)
+    def lines_to_drop() -> DataFrame:
+        recurring = _recurring_lines(docs, rules)
+        return _not_spared(docs, snapshot(recurring), rules) if rules.spare_first else recurring
+
+    with stepwise(docs.sparkSession), interim(docs.sparkSession, lines_to_drop) as dropped:
         marked = _by_document(dropped).joined_to(keyed(docs), KEY, "left")
     marked = marked.withColumn("lines", F.when(F.isnotnull("line_nos"), _lines_of("row.text")))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "line_nos")
@@ -118,70 +125,132 @@ def _with_cleaned_text(docs: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each line that recurs by itself or in a cluster, with the ``template_key`` of the largest."""
-    # Blank lines go only once stored: a filter pushed down would mask every line again.
-    lines = snapshot(_tokenised(docs, rules).drop("tokens")).where("n_tokens > 0")
+    lines = _in_busy_leaves(docs, rules)
     different = snapshot(
-        lines.groupBy("line_key", _texts_needed(rules).alias("needed")).agg(
-            F.count_distinct("copy_key").alias("texts"), _example()
-        )
+        lines.groupBy("line_key", "leaf", "n_tokens")
+        .agg(F.count_distinct("copy_key").alias("texts"), _example())
+        .withColumn("needed", _texts_needed(rules))
     )
-    suspects = _with_shared_band(docs, rules).joined_to(different, ["line_key"])
-    clustered = _clusters(_spelled(docs, snapshot(suspects), rules), lines, rules)
+    with interim(docs.sparkSession, lambda: _with_shared_band(docs, different, rules)) as found:
+        suspects = _spelled(different.select("line_key", "texts", "needed"), found)
+    clustered = _clusters(suspects, lines, rules)
     alone = different.where("texts >= needed").select(
         "line_key", F.col("line_key").alias("centre"), F.lit(0).alias("size")
     )
     largest = F.max(F.struct("size", "centre"))["centre"].alias("template_key")
     templates = clustered.unionByName(alone).groupBy("line_key").agg(largest)
-    return Lookup.store(templates).joined_to(lines, ["line_key"])
+    return Lookup.store(templates).joined_to(lines.drop("leaf"), ["line_key"])
 
 
-def _tokenised(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each line's masked ``tokens``, their hash ``line_key`` and their number, 0 if it is blank."""
+def _in_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The hashed lines of each leaf that has as many lines as a template needs texts."""
+    with interim(docs.sparkSession, lambda: snapshot(_hashed_lines(docs, rules))) as stored:
+        # Blank lines go only once stored: a filter pushed down would mask every line again.
+        lines = stored.where("n_tokens > 0")
+        leaves = lines.groupBy("leaf", _texts_needed(rules).alias("needed")).count()
+        busy = Lookup.store(leaves.where("count >= needed").select("leaf"))
+        return snapshot(busy.joined_to(lines, ["leaf"]))
+
+
+def _hashed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each masked line's hash ``line_key``, its ``n_tokens``, 0 if it is blank, and ``leaf``."""
     texts = docs.select(*key_columns(), "doc_id", F.xxhash64("text").alias("text_key"), "text")
+    n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    leading = F.substring_index("line", " ", rules.leading_tokens)
     return (
         texts.withColumn("text_bytes", F.octet_length("text").cast("long"))
         .withColumn("copy_key", _copy_key(F.col("text")))
         .select("*", F.posexplode(_lines_of("text")).alias("line_no", "line"))
         .withColumn("line_bytes", F.octet_length("line"))
         .withColumn("line", _masked(F.col("line"), rules))
-        .withColumns({"tokens": _tokens("line"), "line_key": F.xxhash64("line")})
-        .withColumn("n_tokens", F.when(F.col("line") != "", F.size("tokens")).otherwise(0))
+        .withColumn("n_tokens", F.when(F.col("line") != "", n_spaces + 1).otherwise(0))
+        .withColumns({"line_key": F.xxhash64("line"), "leaf": F.xxhash64("n_tokens", leading)})
         .drop("text", "line")
     )
 
 
-def _with_shared_band(docs: DataFrame, rules: TemplateRules) -> Lookup:
-    """The ``line_key`` of each line that may be like another, found without counting every token.
+def _with_shared_band(docs: DataFrame, different: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``line`` that may be like another, found without counting every token.
 
-    A line with at most f fields is cut into f + 1 bands. Two lines that differ in no more than f
-    places have one of them in common, in the same leaf. Lines of ordinary prose share no band.
+    Only a leaf with several lines and enough texts can hold a recurring cluster, so no other is
+    read again. A line with at most f fields is cut into f + 1 bands. Two lines that differ in no
+    more than f places have one of them in common. Lines of ordinary prose share no band.
     """
+    is_crowded = (F.count("*") > _SMALL_LEAF_LINES) | (F.sum("n_tokens") > _SMALL_LEAF_TOKENS)
+    may_cluster = (F.count("*") > 1) & (F.sum("texts") >= F.min("needed"))
+    leaves = Lookup.store(
+        different.groupBy("leaf")
+        .agg(is_crowded.alias("is_crowded"), may_cluster.alias("may_cluster"))
+        .where("may_cluster")
+        .drop("may_cluster")
+    )
+    wanted = leaves.joined_to(different, ["leaf"])
+    lines = snapshot(_example_lines(docs, wanted, rules, "leaf", "is_crowded"))
+
     rest = F.greatest(F.size("tokens") - rules.leading_tokens, F.lit(0)).cast("long")
     start, end = (F.floor(rest * (F.col("band_no") + step) / F.col("n_bands")) for step in (0, 1))
     band = F.slice("tokens", rules.leading_tokens + start + 1, end - start)
-    bands = snapshot(
-        _tokenised(docs, rules)
-        .withColumns({"leaf": _leaf(rules), "n_bands": _fields_allowed(rules) + 1})
-        .withColumn("band_no", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
-        .select("line_key", F.xxhash64("leaf", "band_no", band).alias("band"))
+
+    def bands(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("tokens", _tokens("line"))
+            .withColumn("n_bands", _fields_allowed(rules) + 1)
+            .withColumn("band_no", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
+            .select("leaf", "line_key", F.xxhash64("leaf", "band_no", band).alias("band"))
+        )
+
+    small, crowded = (
+        shared.select("leaf", "line_key").distinct() for shared in _shared(lines, bands, "band")
     )
-    is_shared = (F.min("line_key") != F.max("line_key")).alias("is_shared")
-    shared = Lookup.store(bands.groupBy("band").agg(is_shared).where("is_shared").select("band"))
-    return Lookup.store(shared.joined_to(bands, ["band"]).select("line_key").distinct())
+    return Lookup.store(small.union(crowded).drop("leaf")).joined_to(lines, ["line_key"])
+
 
+def _shared(
+    lines: DataFrame, cut: Callable[[DataFrame], DataFrame], part: str, **totals: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Cut lines into parts, and keep those that different lines have, with ``totals`` over these.
 
-def _spelled(docs: DataFrame, different: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Different lines with their masked ``line``, read from where their ``example`` stands."""
-    wanted = _by_document(different.select("example.*"))
-    lines = (
-        wanted.joined_to(docs.select(*key_columns(), "text"), KEY)
+    The rows of small leaves come first and apart from those of crowded ones: they are still
+    partitioned by ``leaf``, so grouping them by leaf and line needs no shuffle either.
+    """
+    totals |= {"lowest": F.min("line_key"), "highest": F.max("line_key")}
+
+    def shared(rows: DataFrame) -> DataFrame:
+        return rows.where("lowest != highest").drop("lowest", "highest")
+
+    # The width is named because partitions merged by their size would grow tenfold when cut.
+    small = lines.where("NOT is_crowded").repartition(shuffle_width(lines.sparkSession), "leaf")
+    alike = Window.partitionBy(part, "leaf")
+    small = cut(small).withColumns({name: total.over(alike) for name, total in totals.items()})
+    crowded = cut(lines.where("is_crowded"))
+    counted = crowded.groupBy(part).agg(*(total.alias(name) for name, total in totals.items()))
+    return shared(small), Lookup.store(shared(counted)).joined_to(crowded, [part])
+
+
+def _example_lines(
+    docs: DataFrame, different: DataFrame, rules: TemplateRules, *carried: str
+) -> DataFrame:
+    """The masked ``line`` that stands at each ``example``, once for each repeat of its row."""
+    listed = F.collect_list(F.struct("line_no", *carried)).alias("wanted")
+    size = F.sum(64 + 16 * (len(carried) + 2) * F.size("wanted").cast("long"))
+    wanted, found = measured_snapshot(
+        different.select("example.*", *carried).groupBy(*KEY).agg(listed),
+        size=F.coalesce(size, F.lit(0)),
+    )
+    return (
+        Lookup(wanted, found["size"])
+        .joined_to(docs.select(*key_columns(), "text"), KEY)
         .withColumn("lines", _lines_of("text"))
-        .select("lines", F.explode("line_nos").alias("line_no"))
-        .select(_masked(F.col("lines")[F.col("line_no")], rules).alias("line"))
-        .distinct()
+        .select("lines", F.inline("wanted"))
+        .select(_masked(F.col("lines")[F.col("line_no")], rules).alias("line"), *carried)
         .withColumn("line_key", F.xxhash64("line"))
     )
-    return snapshot(lines.join(different.drop("example").hint("merge"), "line_key"))
+
+
+def _spelled(different: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of the different lines that are among ``lines``, each once and with its ``line``."""
+    once = lines.repartition("line_key").distinct()
+    return snapshot(once.join(different.drop("example").hint("merge"), "line_key"))
 
 
 def _clusters(suspects: DataFrame, lines: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -213,24 +282,28 @@ def _cues(suspects: DataFrame, rules: TemplateRules) -> DataFrame:
     over different lines. Two lines that differ in no more than f places have a cue in common. A
     line's ``weight`` is the sum of its supports.
     """
-    places = (
-        suspects.withColumn("tokens", _tokens("line"))
-        .withColumns({"leaf": _leaf(rules), "n_fixed": F.size("tokens") - _fields_allowed(rules)})
-        .select("line_key", "texts", "leaf", "n_fixed", F.posexplode("tokens").alias("at", "token"))
-        .select("line_key", "texts", "n_fixed", F.xxhash64("leaf", "at", "token").alias("place"))
-    )
-    supports = places.groupBy("place").agg(F.sum("texts").alias("support"), F.count("*").alias("n"))
+
+    def places(rows: DataFrame) -> DataFrame:
+        n_fixed = F.size("tokens") - _fields_allowed(rules)
+        kept = ("leaf", "line_key", "texts", "n_fixed")
+        return (
+            rows.withColumn("tokens", _tokens("line"))
+            .withColumns({"path": _path(rules), "n_fixed": n_fixed})
+            .select(*kept, "path", F.posexplode("tokens").alias("at", "token"))
+            .select(*kept, F.xxhash64("path", "at", "token").alias("place"))
+        )
+
     rarest_first = F.sort_array(F.collect_list(F.struct("support", "place")))["place"]
     # A line's unshared places are its rarest, and each uses up one of the f + 1.
     cues = F.slice("places", 1, F.size("places") - F.col("n_fixed") + 1)
-    return (
-        Lookup.store(supports.where("n > 1").drop("n"))
-        .joined_to(places, ["place"])
-        .groupBy("line_key", "n_fixed")
+    small, crowded = (
+        shared.groupBy("line_key", "leaf", "n_fixed")
         .agg(rarest_first.alias("places"), F.sum("support").alias("weight"))
         .where("size(places) >= n_fixed")
         .select("line_key", "weight", F.explode(cues).alias("place"))
+        for shared in _shared(suspects, places, "place", support=F.sum("texts"))
     )
+    return small.union(crowded)
 
 
 def _alike(pairs: DataFrame, suspects: Lookup, rules: TemplateRules) -> DataFrame:
@@ -357,7 +430,8 @@ def _masked(line: Column, rules: TemplateRules) -> Column:
     literals = size - F.regexp_count(spaced, F.lit(_TOKEN_WITH_DIGIT))
     with_fields = F.regexp_replace(spaced, _TOKEN_WITH_DIGIT, FIELD)
     masked = F.when(literals >= _literals_needed(size, rules), with_fields).otherwise(spaced)
-    needs_work = line.rlike(r"[0-9\x09-\x0D]") | line.contains("  ")
+    # One anchored match takes half the time of a search that starts anew at each character.
+    needs_work = ~line.rlike(r"\A[^0-9\x09-\x0D]*+\z") | line.contains("  ")
     return F.when(needs_work, masked).otherwise(F.trim(line))
 
 
@@ -365,7 +439,7 @@ def _tokens(masked: str) -> Column:
     return F.split(masked, " ")
 
 
-def _leaf(rules: TemplateRules) -> Column:
+def _path(rules: TemplateRules) -> Column:
     """The path through the tree: the number of tokens, then the leading ones."""
     return F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.leading_tokens))
 

@@ -101,3 +101,16 @@ def stored_in_scratch() -> Iterator[list[DataFrame]]:
 
     with mock.patch.object(DataFrameWriter, "parquet", record):
         yield stored
+
+
+@contextmanager
+def rows_written() -> Iterator[list[int]]:
+    """Count the rows of each result stored within the block, even if it is removed again."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        write(writer, path)
+        counts.append(writer._df.sparkSession.read.parquet(path).count())
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield counts

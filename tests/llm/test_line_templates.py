@@ -2,17 +2,21 @@
 
 import random
 
+import pytest
+
+from delaylake.llm import line_templates
 from delaylake.llm.line_templates import (
     TemplateRules,
     dedup_lines,
     drop_template_lines,
     recurring_templates,
 )
-from tests.builders import values
+from tests.builders import rows_written, values
 from tests.llm.corpora import (
     CLASHING,
     ODD_ROWS,
     documents,
+    edited,
     in_order,
     prose,
     tuples,
@@ -139,3 +143,26 @@ def test_a_text_of_very_many_lines_is_cleaned_to_its_end(spark):
     assert values(cleaned.where("doc_id = 9"), "text", "n_lines") == [
         ("the last line stays", 100_001)
     ]
+
+
+def test_lines_that_are_like_no_other_are_not_stored_in_pieces(spark):
+    rows = [(n, f"{prose(n, 200)}\nIn the {prose(100 + n, 200)}") for n in range(30)]
+    with rows_written() as counts:
+        cleaned = dedup_lines(documents(spark, rows))
+    assert values(cleaned, "doc_id", "text") == rows
+    assert max(counts) == 2 * len(rows)
+
+
+@pytest.mark.parametrize("small_leaf_lines", [0, 10, 100])
+def test_small_and_crowded_leaves_lose_the_same_lines(spark, monkeypatch, small_leaf_lines):
+    monkeypatch.setattr(line_templates, "_SMALL_LEAF_LINES", small_leaf_lines)
+    holders = {"Seen in": 20, "Sent by": 5, "Kept by": 4}
+    variants = [
+        f"{start} {edited(prose(count, 18), n, 2)}"
+        for start, count in holders.items()
+        for n in range(count)
+    ]
+    rows = [(n, f"Seen in {prose(100 + n, 18)}\n{line}") for n, line in enumerate(variants)]
+    cleaned = dedup_lines(documents(spark, rows * 2))
+    expected = [(n, [1] if n < 25 else []) for n, _ in rows]
+    assert values(cleaned, "doc_id", "dropped_lines") == sorted(expected * 2)

@@ -141,6 +141,21 @@ def test_only_a_new_folder_can_be_marked_for_removal(spark, tmp_path):
         SharedPath(spark, str(tmp_path)).claim_until_exit()
 
 
+def test_only_a_new_folder_can_be_claimed_for_a_block(spark, tmp_path):
+    with pytest.raises(FileExistsError), SharedPath(spark, str(tmp_path)).claim_for_block():
+        pass
+    assert tmp_path.exists()
+
+
+def test_an_interim_result_takes_only_its_own_snapshots_with_it(spark):
+    earlier = scratch.snapshot(spark.range(5))
+    with pytest.raises(Stop), scratch.interim(spark, lambda: scratch.snapshot(earlier)) as rows:
+        later, files = scratch.snapshot(rows), rows.inputFiles()
+        raise Stop
+    assert files and not any(SharedPath(spark, path).exists() for path in files)
+    assert values(earlier, "id") == values(later, "id") == [0, 1, 2, 3, 4]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(DelayLakeError, match="spark.checkpoint.dir"):
