@@ -22,7 +22,7 @@ from delaylake.llm.documents import KEY, key_columns, repeat_rows
 from delaylake.llm.frames import stepwise
 from delaylake.operators.components import connected_components
 from delaylake.operators.lookup import Lookup
-from delaylake.tables.scratch import snapshot
+from delaylake.tables.scratch import interim, snapshot
 
 _PRECEDENCE = "struct(doc_id IS NULL AS is_unnamed, doc_id, content_key)"
 
@@ -61,8 +61,11 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Of each component the one row with the smallest id, with all its columns."""
-    with stepwise(docs.sparkSession):
-        grouped = _with_leaders(_find_candidates(docs, width, percent), percent)
+
+    def led_suspects() -> DataFrame:
+        return _with_leaders(_find_candidates(docs, width, percent), percent)
+
+    with stepwise(docs.sparkSession), interim(docs.sparkSession, led_suspects) as grouped:
         stays = F.expr(f"{_PRECEDENCE} <=> leader").cast("int").alias("copies")
         return repeat_rows(docs, grouped.select(*KEY, stays), combine=F.max)
 

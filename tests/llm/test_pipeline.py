@@ -2,6 +2,7 @@
 
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +58,17 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, odd_docs, no_docs, name, s
     assert stage(spark, no_docs, "").collect() == []
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "jaccard_join"])
+def test_a_stage_leaves_only_the_scratch_files_that_its_result_reads(spark, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    docs = documents(spark, [(n, f"{prose(n % 6)}\n{FOOTER}") for n in range(8)])
+    before = set(shared.rglob("*.parquet"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    left = {path.name for path in set(shared.rglob("*.parquet")) - before}
+    assert left == {Path(path).name for path in result.inputFiles()}
+    assert values(result, "doc_id") == list(range(8 if name == "line_dedup" else 6))
+
+
 def test_a_whole_run_encodes_no_text_under_two_ids(spark, small_dir):
     encoded = values(corpus_pipeline.run(spark, small_dir), "doc_id", "decoded_sha256")
     assert 1 < max(Counter(encoded).values()) <= 3
