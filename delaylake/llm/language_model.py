@@ -6,12 +6,13 @@ the class by add-one counts. The most frequent words are classes of their own; o
 share one for each doubling of their count; rare and unseen words share the last. So probabilities
 add up to 1 over the whole vocabulary and one unseen word, yet the network stays small.
 
-Only the common words, whose number is a parameter, are sent to the tasks. The counts of all others
+The common words, whose number is a parameter, are sent to the tasks. Scoring tasks also get the
+counts of a bounded number of runners-up, the most frequent rare words. The counts of all others
 stay in a table that scoring joins. Words are told apart by 64-bit hashes.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from delaylake.llm.arrays import Words, as_lists, offsets_of, segment_sums
@@ -30,8 +31,9 @@ from delaylake.operators.lookup import Lookup
 from delaylake.tables.scratch import measured_snapshot, snapshot
 
 _END_TOKEN = 0
+_RUNNERS_UP_PER_COMMON_WORD = 3
 _PARTIAL_SCORES = """
-    doc_id long, n_tokens long, n_common long, log_counts double, log_classes double,
+    doc_id long, n_tokens long, n_found long, log_counts double, log_classes double,
     rare array<long>
 """
 
@@ -67,8 +69,23 @@ class Lexicon(NamedTuple):
 
     def entries(self, tokens: np.ndarray) -> np.ndarray:
         """Where each token lies in the arrays."""
-        places = np.searchsorted(self.tokens[:-1], tokens)
-        return np.where(self.tokens[places] == tokens, places, len(self.tokens) - 1)
+        return _places_in(self.tokens, tokens)
+
+
+class RunnersUp(NamedTuple):
+    """The rare tokens that reach ``least_count``, laid out like those of a ``Lexicon``.
+
+    They are few among the rare words but make up much of their use, so looking them up in the task
+    spares the join many rows. Which words they are has no bearing on any score.
+    """
+
+    tokens: np.ndarray
+    counts: np.ndarray
+    least_count: int
+
+    def counts_of(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's count, or 0 if it is no runner-up."""
+        return self.counts[_places_in(self.tokens, tokens)]
 
 
 class LanguageModel(NamedTuple):
@@ -78,6 +95,7 @@ class LanguageModel(NamedTuple):
     lexicon: Lexicon
     rare_counts: Lookup
     train_tokens: int
+    runners_up: RunnersUp
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -90,9 +108,15 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
             tokens=F.coalesce(F.sum("count"), F.lit(0)),
             different=F.count("*"),
         )
-        is_common = F.col("count") >= _least_common_count(counts, training.common_words)
+        spectrum = _spectrum(counts, training.common_words + 1)
+        sent_words = training.common_words * (1 + _RUNNERS_UP_PER_COMMON_WORD)
+        least_common = _least_common_count(spectrum, training.common_words)
+        least_sent = _least_common_count(spectrum, sent_words)
+        sent = counts.where(F.col("count") >= least_sent).toArrow()
+        is_common = pc.field("count") >= least_common
         whole_mass = totals["tokens"] + totals["different"] + 1
-        lexicon = _lexicon(counts.where(is_common).toArrow(), whole_mass, training.own_classes)
+        lexicon = _lexicon(sent.filter(is_common), whole_mass, training.own_classes)
+        runners_up = _runners_up(sent.filter(~is_common), least_sent)
         frequencies = _class_frequencies(lexicon, totals["tokens"])
         network = LogBilinear.untrained(
             frequencies, training.context, training.dimensions, training.seed
@@ -102,8 +126,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
             draw = F.pmod(F.xxhash64(F.lit(training.seed + epoch), "doc_id"), training.rounds)
             due = texts.where(draw == share)
             network = _train_round(due, lexicon, network, training.seed + step)
-    rare_counts = Lookup.measure(counts.where(~is_common))
-    return LanguageModel(network, lexicon, rare_counts, totals["tokens"])
+    rare_counts = Lookup.measure(counts.where(F.col("count") < least_common))
+    return LanguageModel(network, lexicon, rare_counts, totals["tokens"], runners_up)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -114,14 +138,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``perplexity``. A null or empty text is the end token alone. Repeated rows and null ids are
     scored like any other.
     """
-    score = partial(_score_classes, model.lexicon, model.network)
+    score = partial(_score_classes, model.lexicon, model.runners_up, model.network)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with stepwise(docs.sparkSession):
         scored = map_batches(texts, score, _PARTIAL_SCORES)
         scored = snapshot(scored.withColumn("row_no", F.monotonically_increasing_id()))
     rare_tokens = scored.select("row_no", F.explode("rare").alias("token"))
+    # The measured size of all rare counts is an upper bound for these.
+    rarest = model.rare_counts.rows.where(F.col("count") < model.runners_up.least_count)
     rare_sums = (
-        model.rare_counts.joined_to(rare_tokens, ["token"])
+        replace(model.rare_counts, rows=rarest)
+        .joined_to(rare_tokens, ["token"])
         .groupBy("row_no")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )
@@ -132,7 +159,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .select(
             "doc_id",
             "n_tokens",
-            (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+            (F.col("n_found") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
             F.lit(model.train_tokens).cast("long").alias("train_tokens"),
             (log_counts - F.col("n_tokens") * log_whole_mass).alias("base_score"),
             (log_counts + F.col("log_classes")).alias("score"),
@@ -155,17 +182,30 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"token": different, "count": np.bincount(codes)})
 
 
-def _least_common_count(counts: DataFrame, limit: int) -> int:
-    """The least count that no more than ``limit`` tokens reach.
+def _spectrum(counts: DataFrame, length: int) -> list[Row]:
+    """The highest counts in falling order, each with how many tokens have it."""
+    spectrum = counts.groupBy("count").agg(F.count("*").alias("tokens"))
+    return spectrum.orderBy(F.desc("count")).take(length)
+
+
+def _least_common_count(spectrum: list[Row], limit: int) -> int:
+    """The least count, as far as the spectrum goes, that no more than ``limit`` tokens reach.
 
     Tokens seen once are always rare, so that the model learns how often to expect a new one.
     """
-    spectrum = counts.groupBy("count").agg(F.count("*").alias("tokens"))
-    for count, tokens in spectrum.orderBy(F.desc("count")).take(limit + 1):
+    least = 2
+    for count, tokens in spectrum:
         limit -= tokens
         if limit < 0:
             return count + 1
-    return 2
+        least = max(count, 2)
+    return least
+
+
+def _places_in(known: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Each token's place among sorted ones, whose extra last entry stands for all others."""
+    places = np.searchsorted(known[:-1], tokens)
+    return np.where(known[places] == tokens, places, len(known) - 1)
 
 
 def _lexicon(common: pa.Table, whole_mass: int, own_classes: int) -> Lexicon:
@@ -183,6 +223,12 @@ def _lexicon(common: pa.Table, whole_mass: int, own_classes: int) -> Lexicon:
     )
 
 
+def _runners_up(rare: pa.Table, least_count: int) -> RunnersUp:
+    rare = rare.sort_by("token")
+    tokens, counts = (np.append(rare[name].to_numpy(), 0) for name in ("token", "count"))
+    return RunnersUp(tokens, counts.astype(np.min_scalar_type(counts.max())), least_count)
+
+
 def _class_frequencies(lexicon: Lexicon, train_tokens: int) -> np.ndarray:
     counts = np.bincount(lexicon.classes, lexicon.counts)
     counts[-1] = train_tokens - counts.sum() + 1
@@ -213,12 +259,15 @@ def _train_copy(lexicon: Lexicon, network: LogBilinear, seed: int, batches: Batc
         yield pa.record_batch({"cell": cells, "value": network.state.ravel(), "tokens": weights})
 
 
-def _score_classes(lexicon: Lexicon, network: LogBilinear, batches: Batches) -> Batches:
-    """All of the scores but the counts of rare tokens, which are listed for the join."""
+def _score_classes(
+    lexicon: Lexicon, runners_up: RunnersUp, network: LogBilinear, batches: Batches
+) -> Batches:
+    """All of the scores but the counts of the rarest tokens, which are listed for the join."""
     for batch in small_batches(batches):
         different, codes, offsets = _tokenise(batch["text"])
         entries = lexicon.entries(different)
-        classes, counts = lexicon.classes[entries][codes], lexicon.counts[entries][codes]
+        classes = lexicon.classes[entries][codes]
+        counts = (lexicon.counts[entries] + runners_up.counts_of(different))[codes]
         predicted = network.log_probabilities(network.contexts_of(classes, offsets), classes)
         log_classes = predicted / math.log(10) - np.log10(lexicon.masses)[classes]
         is_rare = counts == 0
@@ -226,7 +275,7 @@ def _score_classes(lexicon: Lexicon, network: LogBilinear, batches: Batches) ->
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(offsets),
-                "n_common": segment_sums(~is_rare, offsets),
+                "n_found": segment_sums(~is_rare, offsets),
                 "log_counts": np.add.reduceat(np.log10(counts + 1), offsets[:-1]),
                 "log_classes": np.add.reduceat(log_classes, offsets[:-1]),
                 "rare": as_lists(different[codes[is_rare]], offsets_of(is_rare)[offsets]),

@@ -18,6 +18,7 @@ _BATCH_TOKENS = 1024
 _GROUP_TOKENS = 16
 _NOISE_SAMPLES = 16
 _CONTEXTS_PER_PRODUCT = 256
+_TOKENS_PER_PRODUCT = 4096
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,10 @@ class LogBilinear:
             highest = scores.max(axis=1)
             scores -= highest[:, None]
             log_totals[rows] = highest + np.log(np.exp(scores, out=scores).sum(axis=1))
-        agreement = np.einsum("td,td->t", predicted[which], outputs[targets])
+        agreement = np.empty(len(targets), predicted.dtype)
+        for first in range(0, len(targets), _TOKENS_PER_PRODUCT):
+            rows = slice(first, first + _TOKENS_PER_PRODUCT)
+            agreement[rows] = np.einsum("td,td->t", predicted[which[rows]], outputs[targets[rows]])
         return agreement + biases[targets] - log_totals[which]
 
     def _gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:

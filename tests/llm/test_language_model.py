@@ -2,15 +2,17 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from delaylake.llm import log_bilinear
+from delaylake.llm import language_model, log_bilinear
 from delaylake.llm.language_model import Training, score_documents, train_language_model
 from delaylake.llm.log_bilinear import LogBilinear
-from tests.builders import values
+from tests.builders import stored_in_scratch, values
 from tests.llm.corpora import ODD_ROWS, documents, in_order, tuples, words_of
 
 SMALL_LEXICON = Training(own_classes=4, common_words=10, rounds=2)
@@ -51,6 +53,44 @@ def test_counts_and_base_scores_of_odd_rows_match_brute_force(odd_docs, no_broad
     assert all(-math.inf < row[5] < 0 for row in found)
 
 
+def test_only_the_rarest_words_are_joined_and_no_score_depends_on_which(
+    spark, no_broadcasts, monkeypatch
+):
+    def scores_and_joined_words():
+        model = train_language_model(docs.where("source = 'web'"), training)
+        with stored_in_scratch() as stored:
+            scores = tuples(score_documents(docs, model))
+        return scores, stored[0].select(F.explode("rare")).count()
+
+    # Made-up texts with 10 words for each count from 2 to 7. The end token is seen once.
+    text = " ".join(f"w{count}-{n} " * count for count in range(2, 8) for n in range(10))
+    others = [(1, None), (2, ""), (None, "W6-0 w2-0 unseen"), *[(3, "w4-1 w3-1")] * 2]
+    docs = documents(spark, [(0, text), *((*row, "books") for row in others)])
+    training = Training(own_classes=4, common_words=10, rounds=1)
+
+    scores, joined = scores_and_joined_words()
+    assert joined == 10 * (2 + 3) + 4 + docs.count()
+    monkeypatch.setattr(language_model, "_RUNNERS_UP_PER_COMMON_WORD", 0)
+    all_joined_scores, all_joined = scores_and_joined_words()
+    assert all_joined == joined + 10 * (4 + 5 + 6) + 3
+    for row, other in zip(scores, all_joined_scores, strict=True):
+        assert row[:4] == other[:4]
+        assert row[4:] == pytest.approx(other[4:], rel=1e-12)
+
+
+def test_scoring_holds_no_vector_for_each_token():
+    model = LogBilinear.untrained(np.full(50, 0.02), context=2, dimensions=16, seed=0)
+    targets = np.random.default_rng(0).integers(50, size=200_000)
+    contexts = model.contexts_of(targets, np.array([0, len(targets)]))
+    tracemalloc.start()
+    try:
+        model.log_probabilities(contexts, targets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(targets) * model.dimensions * model.state.itemsize
+
+
 def test_the_model_beats_the_counts_on_held_out_text_and_minds_the_order(spark):
     train = documents(spark, [(n, " ".join(patterned(n))) for n in range(600)])
     unseen = patterned(1000)
