live_rollover_to_history: write history without sorting it

Symptom: A task that writes history holds all its rows uncompressed, so it spills to disk once its share of the input is large.
Evidence: Spark sorts each task's rows by load unit and year before a partitioned write, unless the session allows several open files, which only the command line did. On 0.06 GB these two sorts took 134 MB in a task for the stored history and 38 MB for the closed days.
Fix: Replacing history or one load unit keeps a file open for each year, up to 16 or the session's own limit, and restores the setting afterwards. A task that meets more years sorts only its remaining rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 607 -> 385 s, shuffle 0.00 -> 0.00 GB, spill 1.84 -> 0.00 GB, read 1.00 -> 0.99 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 906 -> 68 MB; at 6 GB of input CPU 1564 -> 1180 s, shuffle 0.03 -> 0.03 GB, spill 11.06 -> 0.00 GB, read 5.93 -> 5.93 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 940 -> 34 MB; with hot keys, at 1 GB of input CPU 434 -> 376 s, shuffle 0.00 -> 0.00 GB, spill 1.83 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 906 -> 68 MB.

@@ -6,6 +6,7 @@ flights or those of another year. ``fl_year`` lets a reader skip the years it do
 """
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from datetime import date
 from urllib.parse import unquote
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from delaylake.schema import FLIGHT_SCHEMA, require_schema
+from delaylake.session import session_setting
 from delaylake.tables import catalog, scratch
 from delaylake.tables.files import SharedPath
 
@@ -23,6 +25,7 @@ OTHER_FOLDERS = "other"
 
 _BEGUN_WITHOUT_YEARS = "begun-without-year-folders"
 _MANY_FILES = 16
+_OPEN_FILES = 16
 _TINY_FILE_BYTES = 2**20
 
 
@@ -76,7 +79,8 @@ def replace_all(flights: DataFrame, table: str, schema: StructType = FLIGHT_SCHE
 
 def replace_laid_out(rows: DataFrame, table: str) -> None:
     """Make rows that have the partition columns the whole table, whatever else they hold."""
-    catalog.replace_table(rows, table, LAYOUT, finish=_merge_tiny_files)
+    with _without_sorting(rows.sparkSession):
+        catalog.replace_table(rows, table, LAYOUT, finish=_merge_tiny_files)
 
 
 def append_to_unit(flights: DataFrame, table: str, unit: str) -> None:
@@ -89,11 +93,12 @@ def replace_unit(flights: DataFrame, table: str, unit: str) -> None:
     spark = flights.sparkSession
     # collect_set skips nulls, but not an array that holds one.
     years = F.collect_set(F.array(F.col("fl_year").cast("string")))
-    _, written = scratch.observed(
-        _fitted(flights, table, unit),
-        {"years": years},
-        lambda rows: catalog.overwrite_partitions(rows, table),
-    )
+    with _without_sorting(spark):
+        _, written = scratch.observed(
+            _fitted(flights, table, unit),
+            {"years": years},
+            lambda rows: catalog.overwrite_partitions(rows, table),
+        )
     stale = [
         partition
         for partition in catalog.list_partitions(spark, table)
@@ -138,6 +143,17 @@ def _fitted(flights: DataFrame, table: str, unit: str) -> DataFrame:
     return laid_out(flights, unit).to(flights.sparkSession.table(table).schema)
 
 
+def _without_sorting(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, let a writing task keep a file open for each partition it meets.
+
+    By default it sorts all its rows, uncompressed, only to tell a few years apart. An open file
+    holds them encoded, and a row group at most. A task that reaches the limit on open files sorts
+    its remaining rows. If the session has a limit of its own, that stands.
+    """
+    limit = "spark.sql.maxConcurrentOutputFileWriters"
+    return session_setting(spark, limit, str(int(spark.conf.get(limit)) or _OPEN_FILES))
+
+
 def _merge_tiny_files(spark: SparkSession, table: str, unit: str | None = None) -> None:
     """Rewrite the partitions, of one unit or of all, that a load has left in many tiny files.
 
@@ -149,7 +165,8 @@ def _merge_tiny_files(spark: SparkSession, table: str, unit: str | None = None)
         return
     year = F.coalesce(F.col("fl_year").cast("string"), F.lit(catalog.NULL_PARTITION))
     rows = read_partitioned(spark, table).where(F.concat_ws("/", "load_unit", year).isin(scattered))
-    catalog.overwrite_partitions(rows.hint("rebalance", *LAYOUT), table)
+    with _without_sorting(spark):
+        catalog.overwrite_partitions(rows.hint("rebalance", *LAYOUT), table)
 
 
 def _scattered_partitions(home: SharedPath, only_unit: str | None) -> Iterator[str]:

@@ -3,10 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from delaylake.errors import RowCountError, TableBusyError
 from delaylake.plans.maintenance import Rollover, roll_over
+from delaylake.session import session_setting
 from delaylake.sources.extracts import read_extract
 from delaylake.tables import catalog, files, history, live, segments
 from tests.builders import NOON, Stop, flight, flights, stopping_at, values
@@ -14,6 +16,7 @@ from tests.compare import assert_same_rows
 
 # Before the merged rows are written, before the rewrite is entered, and before the clean-up.
 STOPS = [(segments, "write"), (segments, "_enter"), (segments, "drop")]
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture
@@ -99,6 +102,33 @@ def test_a_rollover_after_a_stop_loses_and_doubles_nothing(spark, db, table, mod
     assert days_of(spark.table(table)) == [None, 27]
 
 
+def test_loading_and_rolling_over_sort_no_rows_in_a_default_session(spark, db, table, monkeypatch):
+    def explaining(writer, name, insert=DataFrameWriter.insertInto, **options):
+        explained = spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {{rows}}", rows=writer._df)
+        plans.append(explained.first().plan)
+        insert(writer, name, **options)
+
+    plans = []
+    add_days(spark, table, "a", None, 21, 22, 22, 27)
+    monkeypatch.setattr(DataFrameWriter, "insertInto", explaining)
+    monkeypatch.setattr(history, "_MANY_FILES", 0)
+    with session_setting(spark, OPEN_FILES, "0"):
+        history.replace_all(flights(spark, flight(), flight(fl_date=None)), f"{db}.history")
+        roll_over(spark, table, f"{db}.history", date(2025, 12, 21), date(2025, 12, 26))
+        assert spark.conf.get(OPEN_FILES) == "0"
+    assert plans and all("WriteFiles" in plan and "Sort" not in plan for plan in plans)
+    assert days_of(history.read(spark, f"{db}.history")) == [None, 6, 22, 22]
+    assert days_of(live.read(spark, table)) == [None, 27]
+
+
+def test_a_task_with_more_years_than_open_files_stores_every_flight(spark, db):
+    days = [None, *(date(year, 1, 1) for year in range(1987, 2026))]
+    rows = flights(spark, *(flight(fl_date=day) for day in days * 2)).coalesce(1)
+    with session_setting(spark, OPEN_FILES, "0"):
+        history.replace_all(rows, f"{db}.history")
+    assert values(history.read(spark, f"{db}.history")) == values(rows)
+
+
 def test_rewrites_take_turns_and_the_turn_of_a_killed_one_runs_out(spark, table, monkeypatch):
     for name in "ab":
         add_days(spark, table, name, 20)
