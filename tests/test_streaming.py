@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from delaylake.operators import lookup
 from delaylake.plans import predictions
 from delaylake.plans.serving import LivePanel
 from delaylake.queries import ingest as ingest_queries
@@ -181,6 +182,44 @@ def test_a_resent_message_leaves_no_second_fingerprint(spark, job):
     assert segments.read(spark, f"{job.table}_seen").count() == 1
 
 
+@pytest.mark.parametrize(("resent", "copies_kept"), [(0, 1), (3, 1), (40, 2)])
+def test_a_large_batch_is_kept_twice_only_if_many_of_its_messages_are_resent(
+    spark, job, monkeypatch, resent, copies_kept
+):
+    def recording(rows, cached=ingest.cached):
+        kept.append("flights" if "fl_date" in rows.columns else "fingerprints")
+        return cached(rows)
+
+    def deliver(partition, *bodies):
+        kept.clear()
+        sent = [(partition, offset, NOON, value) for offset, value in enumerate(bodies)]
+        job.deliver(ingest.start_deduplicating_ingest, *sent)
+
+    kept = []
+    monkeypatch.setattr(ingest, "cached", recording)
+    monkeypatch.setattr(ingest, "_FEW_RESENT", 10)
+    for module in (ingest, lookup):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", 1000)
+    # Made-up messages: a null, an empty and a broken one, then sound ones.
+    bodies = [None, b"", b"\xff{", *(body(dep_delay=n) for n in range(77))]
+
+    deliver(0, *bodies[:40], *bodies[:5])
+    assert kept == ["flights"]
+    deliver(1, *bodies[40:], *bodies[:resent])
+    assert kept.count("flights") == copies_kept
+    assert values(live.read(spark, job.table), "dep_delay") == [None] * 3 + list(range(77))
+    assert segments.read(spark, f"{job.table}_seen").count() == 80
+
+
+def test_copies_are_recognised_after_a_compaction_and_with_new_progress(spark, job, tmp_path):
+    for offset in range(2):
+        job.deliver(ingest.start_deduplicating_ingest, message(offset, minute=offset))
+    assert segments.compact(spark, f"{job.table}_seen").files_after == 1
+    job.run = Run(str(tmp_path / "new-progress"), catch_up=True)
+    job.deliver(ingest.start_deduplicating_ingest, message(2, minute=2))
+    assert values(segments.read(spark, job.table), "msg_offset") == [0, 1, 2]
+
+
 def test_a_first_start_skips_the_backlog_and_saved_progress_overrides_the_start(spark, job):
     job.topic = FolderTopic(job.topic.path)
     job.deliver(ingest.start_ingest, message(2**33), message(2**33 + 1))
